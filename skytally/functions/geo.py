@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.values import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371
+KM_PER_NAUTICAL_MILE = 1.852
 
 
 def on_globe(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
@@ -30,6 +31,26 @@ def whole_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: C
     return F.floor(distance_km(lat1, lon1, lat2, lon2)).cast("int")
 
 
+def bearing(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
+    """The compass direction, within ±180, in which the shortest way from the first point to the second sets out."""
+    start, end, east = F.radians(lat1), F.radians(lat2), F.radians(lon2) - F.radians(lon1)
+    northward = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(east)
+    return F.degrees(F.atan2(F.sin(east) * F.cos(end), northward))
+
+
+def travel(latitude: ColumnOrName, longitude: ColumnOrName, heading: ColumnOrName, km: Column) -> dict[str, Column]:
+    """The `latitude` and `longitude` reached after `km` on the great circle that sets out along `heading`."""
+    start, course, arc = F.radians(latitude), F.radians(heading), km / EARTH_RADIUS_KM
+    northward = F.sin(arc) * F.cos(course)
+    # The end point as seen with the start on the prime meridian.
+    end = Vector(
+        F.cos(start) * F.cos(arc) - F.sin(start) * northward,
+        F.sin(arc) * F.sin(course),
+        F.sin(start) * F.cos(arc) + F.cos(start) * northward,
+    )
+    return {"latitude": end.latitude(), "longitude": wrap_longitude(as_column(longitude) + end.longitude())}
+
+
 def wrap_longitude(degrees: Column) -> Column:
     """Bring an angle that is at most one turn out back within ±180, leaving angles already there untouched."""
     return F.when(degrees > 180, degrees - 360).when(degrees < -180, degrees + 360).otherwise(degrees)
