@@ -4,21 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from skytally.functions.values import ColumnOrName, as_column
+from skytally.functions.values import ColumnOrName, as_column, once
 
 # Spark accepts single quotes and a bare NaN by default. Neither is JSON.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: ColumnOrName, schema: DataType) -> Column:
-    """Parse one complete JSON value, or give null. A mistyped field of an object is null on its own.
+    """Parse one complete JSON value, or give null. A mistyped field of an object is null on its own."""
+    return F.transform(F.array(_parse_in_frame(text, schema)), _unframe)[0]
 
-    `from_json` stops reading at the end of the first value, so the text is parsed as a member of a frame
-    whose last member is reached only if nothing trails the value.
-    """
+
+def _parse_in_frame(text: ColumnOrName, schema: DataType) -> Column:
+    """`from_json` ignores whatever trails a value. Inside this frame, trailing text keeps `complete` from being read."""
     frame = StructType().add("content", schema).add("complete", "boolean")
-    parsed = F.from_json(F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}')), frame, _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda framed: framed["complete"]), 0)["content"]
+    return F.from_json(F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}')), frame, _STRICT_JSON)
+
+
+def _unframe(frame: Column) -> Column:
+    return F.when(frame["complete"], frame["content"])
 
 
 def seal(timestamp: ColumnOrName, record: ColumnOrName) -> Column:
@@ -34,6 +38,5 @@ def open_envelopes(messages: DataFrame, record: StructType) -> DataFrame:
     object too. Only the fields of `record` are decoded, so pass no more than are needed.
     """
     schema = StructType().add("timestamp", "string").add("data", record)
-    envelope = parse_json(F.try_validate_utf8(F.col("value").cast("string")), schema)
-    # Catalyst would copy a projected parse into every later filter. It leaves a generator's output alone.
-    return messages.select("*", F.explode(F.array(envelope)).alias("envelope"))
+    frame = _parse_in_frame(F.try_validate_utf8(F.col("value").cast("string")), schema)
+    return messages.withColumn("envelope", once(frame)).withColumn("envelope", _unframe(F.col("envelope")))

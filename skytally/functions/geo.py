@@ -70,9 +70,9 @@ class Vector(NamedTuple):
         return cls(F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
 
     @classmethod
-    def unpack(cls, struct: ColumnOrName) -> "Vector":
+    def unpack(cls, struct: str) -> "Vector":
         """The vector in a column that `pack` made."""
-        return cls(*(as_column(struct)[axis] for axis in cls._fields))
+        return cls(*(F.col(f"{struct}.{axis}") for axis in cls._fields))
 
     def pack(self) -> Column:
         """The vector as one struct column."""

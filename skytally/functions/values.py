@@ -17,6 +17,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def once(costly: Column) -> Column:
+    """A column for `withColumn` that is computed once per row, however later steps use it.
+
+    Catalyst copies a projected expression into every filter that mentions it, but leaves a generator's output alone.
+    """
+    return F.explode(F.array(costly))
+
+
 def is_known(text: ColumnOrName) -> Column:
     """True unless the text is null or a marker. On a stored column, this filter reaches the Parquet scan."""
     return ~as_column(text).isin(*MISSING_MARKERS)

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType, Varian
 from skytally.functions.clock import iso_text
 from skytally.functions.envelope import open_envelopes, parse_json, seal
 from skytally.schemas import AIRPORT, BOX, DIMENSIONS, POLLED_FLIGHT, PROVENANCE
+from skytally.session import run_together
 from skytally.sources.topics import MessageTarget, TopicNames
 
 log = logging.getLogger(__name__)
@@ -106,18 +107,20 @@ def publish_all(
         "airports": shape_airports(responses),
         "flights": shape_flights(polls),
     }
-    receipts = []
-    for kind, publications in shaped.items():
-        publish_topic(publications, kind, target, topics.of(kind))
-        receipts.append(
-            publications.select(
-                F.lit(topics.of(kind)).alias("topic"),
-                "source_id",
-                iso_text("fetched_at").alias("envelope_timestamp"),
-                F.coalesce(F.array_size("records"), F.lit(0)).cast("long").alias("messages"),
-            )
-        )
-    return reduce(DataFrame.union, receipts)
+
+    def send(kind: str) -> None:
+        publish_topic(shaped[kind], kind, target, topics.of(kind))
+
+    run_together(polls.sparkSession, send, DIMENSIONS)
+    send("flights")
+
+    messages = F.coalesce(F.array_size("records"), F.lit(0)).cast("long").alias("messages")
+    receipts = (
+        publications.select(F.lit(topics.of(kind)).alias("topic"), "source_id", "fetched_at", messages)
+        for kind, publications in shaped.items()
+    )
+    stamp = iso_text("fetched_at").alias("envelope_timestamp")
+    return reduce(DataFrame.union, receipts).select("topic", "source_id", stamp, "messages")
 
 
 def published_records(messages: DataFrame, kind: str) -> DataFrame:

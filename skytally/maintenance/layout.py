@@ -16,8 +16,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def write_by_hour(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows as a table partitioned by year, month, day and hour, and return that table."""
-    overwrite_table(partitioned_writer(rows), path)
+    """Store rows as a table partitioned by year, month, day and hour, and return that table.
+
+    Landed rows already lie together by hour, so each task writes few files and nothing is shuffled.
+    """
+    overwrite_table(rows.write.partitionBy(*HOUR_COLUMNS), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -29,13 +32,15 @@ def write_typed_flights(flights: DataFrame, path: str) -> DataFrame:
 def repartition_by_observation_time(flights: DataFrame, path: str) -> DataFrame:
     """Store each row under the hour in which it was observed. A row without a time keeps its landing hour.
 
-    Returns per hour of the new table: its rows, those that `moved_in` from another hour, and the `untimed` ones.
+    Only the rows that change their hour are shuffled, to gather them into few files. Returns per hour of the new
+    table: its rows, those that `moved_in` from another hour, and the `untimed` ones.
     """
-    observed = {name: F.coalesce(value, F.col(name)) for name, value in hour_columns("time").items()}
-    table = write_by_hour(flights.withColumns(observed), path)
+    observed = hour_columns("time")
+    moves = F.col("time").isNotNull() & (F.array(*observed.values()) != F.array(*HOUR_COLUMNS))
+    moved = flights.where(moves).withColumns(observed)
+    table = write_by_hour(flights.where(~moves).union(moved.hint("rebalance", *HOUR_COLUMNS)), path)
 
-    moved = F.array(*observed.values()) != F.array(*HOUR_COLUMNS)
-    arrivals = flights.where(moved).withColumns(observed).groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("moved_in"))
+    arrivals = moved.groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("moved_in"))
     return (
         table.groupBy(*HOUR_COLUMNS)
         .agg(F.count("*").alias("observations"), F.count_if(F.col("time").isNull()).alias("untimed"))

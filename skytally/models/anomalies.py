@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM, on_globe
 from skytally.functions.values import is_airborne, to_number
-from skytally.models.common import vertical_phase
+from skytally.models.common import trimmed_mean, vertical_phase
 from skytally.models.route_frame import route_frames, with_route_position
 from skytally.plans.observations import ROUTE, last_known, timed_observations
 from skytally.sources.storage import materialize
@@ -65,12 +65,11 @@ def _root_mean(aspect: str) -> Column:
 
 
 def _readings(observations: DataFrame, identities: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each flight's median `value` per `aspect` and `stage`, with the key of its `peers`."""
+    """Each flight's typical `value` per `aspect` and `stage`, with the key of its `peers`."""
     motion = ("latitude", "longitude", "altitude", "ground_speed", "vertical_speed")
     points = with_route_position(
         observations.where(is_airborne())
         .select("id", *(to_number(name).alias(name) for name in motion))
-        .distinct()
         .withColumn("latitude", F.when(on_globe(), F.col("latitude")))
         .join(identities, "id")
         .join(materialize(route_frames(identities, airports)), ROUTE, "left")
@@ -87,7 +86,7 @@ def _readings(observations: DataFrame, identities: DataFrame, airports: DataFram
     )
 
     def reading(aspect: str, stage: Column, peers: list[str], value: str) -> Column:
-        fields = {"aspect": F.lit(aspect), "stage": stage, "peers": F.array(*peers), "value": F.col(value)}
+        fields = {"aspect": F.lit(aspect), "stage": stage, "peers": F.concat_ws(">", *peers), "value": F.col(value)}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     aspects = F.array(
@@ -99,7 +98,7 @@ def _readings(observations: DataFrame, identities: DataFrame, airports: DataFram
         points.select("id", F.inline(aspects))
         .dropna(subset=["stage", "value"])
         .groupBy("id", "aspect", "stage", "peers")
-        .agg(F.percentile_approx("value", 0.5).alias("value"))
+        .agg(trimmed_mean("value").alias("value"))
     )
 
 

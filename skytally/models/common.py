@@ -33,6 +33,12 @@ def vertical_phase(vertical_speed: ColumnOrName) -> Column:
     )
 
 
+def trimmed_mean(value: ColumnOrName) -> Column:
+    """An aggregate: the mean without the smallest and the greatest of three or more values, so without a stray one."""
+    count = F.count(value)
+    return F.when(count > 2, (F.sum(value) - F.min(value) - F.max(value)) / (count - 2)).otherwise(F.avg(value))
+
+
 def accuracy_report(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
     """The accuracy on labelled test flights, beside that of always predicting the commonest training label."""
     labelled = predictions.where(F.col(actual).isNotNull())

@@ -1,6 +1,6 @@
 """The usual corridors between airports, found by k-means on the shapes of the tracks of each route.
 
-A track is reduced to its median offset from the direct way in each tenth of the route. Most flights are seen only
+A track is reduced to its typical offset from the direct way in each tenth of the route. Most flights are seen only
 in stretches, so a track is compared with a corridor just where it was seen. The first corridors are bands of similar
 bow, the size of the arc that fits a track best. Tracks are never compared with each other, and the work per track
 is the same on the busiest route as on any other.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM
 from skytally.functions.values import is_airborne
+from skytally.models.common import trimmed_mean
 from skytally.models.route_frame import STATIONS, position_at, route_frames, with_route_position
 from skytally.operators.ranking import first_per_group
 from skytally.plans.observations import ROUTE, located, timed_observations
@@ -22,6 +23,9 @@ _TRACK = [*ROUTE, "id"]
 _CORRIDOR = [*ROUTE, "band"]
 # Tracks that bow out by more than this share of the route's length start in the outermost band of their side.
 _WIDEST_BOW = 0.5
+# The middle of each station, and the offset there of a track whose bow is 1.
+_PROGRESS = [(station + 0.5) / STATIONS for station in range(STATIONS)]
+_ARCH = [math.sin(math.pi * progress) for progress in _PROGRESS]
 
 
 def route_corridors(flights: DataFrame, airports: DataFrame, band_width: float = 0.08, passes: int = 2) -> DataFrame:
@@ -33,81 +37,57 @@ def route_corridors(flights: DataFrame, airports: DataFrame, band_width: float =
     """
     airborne = timed_observations(flights, *ROUTE).where(is_airborne())
     frames = materialize(route_frames(airborne, airports))
-    profiles = materialize(
+    profile = F.array(*(F.expr(f"max(CASE station WHEN {station} THEN offset END)") for station in range(STATIONS)))
+    arch = F.get(F.lit(_ARCH), "station")
+    bow = F.sum(F.col("offset") * arch) / F.sum(arch * arch)
+    first_band = F.floor(F.least(F.greatest(bow, F.lit(-_WIDEST_BOW)), F.lit(_WIDEST_BOW)) / band_width + 0.5)
+    tracks = materialize(
         with_route_position(located(airborne).join(frames, ROUTE))
         .where(F.col("progress").between(0, 1))
         .groupBy(*_TRACK, "station")
-        .agg(F.percentile_approx("offset", 0.5).alias("offset"))
+        .agg(trimmed_mean("offset").alias("offset"))
+        .groupBy(*_TRACK)
+        .agg(profile.alias("profile"), bow.alias("bow"), first_band.alias("band"))
     )
 
-    bow = F.least(F.greatest(_best_bow(), F.lit(-_WIDEST_BOW)), F.lit(_WIDEST_BOW))
-    members = profiles.groupBy(*_TRACK).agg(F.floor(bow / band_width + 0.5).alias("band"))
+    line, misfit = _centre_line(), _misfit()
     for _ in range(passes):
-        members = materialize(_assign(profiles, _centre_lines(profiles.join(members, _TRACK))))
-    return _describe(profiles.join(members, _TRACK), frames)
+        choices = tracks.drop("band").join(tracks.groupBy(*_CORRIDOR).agg(line), ROUTE)
+        tracks = materialize(first_per_group(choices, _TRACK, [F.round(misfit, 12), F.asc("band")]).drop("line"))
 
+    corridors = tracks.groupBy(*_CORRIDOR).agg(line, F.avg("bow").alias("bow"), F.count("*").alias("flights"))
+    spreads = tracks.join(corridors, _CORRIDOR).groupBy(*_CORRIDOR).agg(F.sqrt(F.avg(misfit)).alias("spread"))
+    return _describe(corridors.join(spreads, _CORRIDOR).join(frames, ROUTE))
 
-def _progress(station: Column) -> Column:
-    return (station + 0.5) / STATIONS
 
+def _centre_line() -> Column:
+    """An aggregate: `line`, the mean offset at each station. Where no track was seen, it follows their mean bow."""
+    offsets = (f"coalesce(avg(profile[{station}]), avg(bow) * {height}D)" for station, height in enumerate(_ARCH))
+    return F.array(*map(F.expr, offsets)).alias("line")
 
-def _arch(station: Column) -> Column:
-    return F.sin(_progress(station) * math.pi)
 
+def _misfit() -> Column:
+    """The mean squared gap between a track's `profile` and a corridor's `line`, where the track was seen."""
+    squares = " + ".join(f"nvl(pow(profile[{station}] - line[{station}], 2), 0)" for station in range(STATIONS))
+    seen = " + ".join(f"nvl2(profile[{station}], 1, 0)" for station in range(STATIONS))
+    return F.expr(f"({squares}) / ({seen})")
 
-def _best_bow() -> Column:
-    """An aggregate: the height of the arch that fits the offsets by least squares."""
-    arch = _arch(F.col("station"))
-    return F.sum(F.col("offset") * arch) / F.sum(arch * arch)
 
-
-def _centre_lines(assigned: DataFrame) -> DataFrame:
-    """Per corridor: `line`, its mean offset at every station, and the `spread` of its tracks around that.
-
-    Where none of its tracks was seen, the line follows the arch that fits the rest.
-    """
-    stations = assigned.groupBy(*_CORRIDOR, "station").agg(
-        F.avg("offset").alias("offset"), F.var_pop("offset").alias("variance"), F.count("*").alias("tracks")
-    )
-    corridors = stations.groupBy(*_CORRIDOR).agg(
-        F.map_from_entries(F.collect_list(F.struct("station", "offset"))).alias("seen"),
-        _best_bow().alias("bow"),
-        F.sqrt(F.sum(F.col("variance") * F.col("tracks")) / F.sum("tracks")).alias("spread"),
-    )
-    every_station = F.sequence(F.lit(0), F.lit(STATIONS - 1))
-    line = F.transform(every_station, lambda at: F.coalesce(F.try_element_at("seen", at), F.col("bow") * _arch(at)))
-    return corridors.select(*_CORRIDOR, "bow", "spread", line.alias("line"))
-
-
-def _assign(profiles: DataFrame, lines: DataFrame) -> DataFrame:
-    """Move each track to the corridor of its route that it lies closest to."""
-    gap = F.col("offset") - F.get("line", "station")
-    distances = profiles.join(lines, ROUTE).groupBy(*_TRACK, "band").agg(F.sum(gap * gap).alias("distance"))
-    closest_first = [F.round("distance", 12), F.asc("band")]
-    return first_per_group(distances, _TRACK, closest_first).select(*_TRACK, "band")
-
-
-def _describe(assigned: DataFrame, frames: DataFrame) -> DataFrame:
-    def waypoint(offset: Column, index: Column) -> Column:
-        point = position_at(F.least(F.greatest(_progress(index - 1), F.lit(0.0)), F.lit(1.0)), offset)
+def _describe(corridors: DataFrame) -> DataFrame:
+    def waypoint(progress: Column, offset: Column) -> Column:
+        point = position_at(progress, offset)
         return F.format_string("%.4f %.4f", point.longitude(), point.latitude())
 
-    airport = F.array(F.lit(0.0))
-    waypoints = F.transform(F.concat(airport, "line", airport), waypoint)
-    sizes = assigned.groupBy(*_CORRIDOR).agg(F.count_distinct("id").alias("flights"))
+    at_airport = F.lit([0.0])
+    waypoints = F.zip_with(F.lit([0.0, *_PROGRESS, 1.0]), F.concat(at_airport, "line", at_airport), waypoint)
     on_route, km = Window.partitionBy(*ROUTE), F.col("arc") * EARTH_RADIUS_KM
-    return (
-        _centre_lines(assigned)
-        .join(sizes, _CORRIDOR)
-        .join(frames, ROUTE)
-        .select(
-            *ROUTE,
-            F.row_number().over(on_route.orderBy(F.desc("flights"), "band")).alias("corridor"),
-            "flights",
-            (F.col("flights") / F.sum("flights").over(on_route)).alias("share"),
-            km.alias("route_km"),
-            (F.col("bow") * km).alias("bow_km"),
-            (F.col("spread") * km).alias("spread_km"),
-            F.format_string("LINESTRING (%s)", F.array_join(waypoints, ", ")).alias("path"),
-        )
+    return corridors.select(
+        *ROUTE,
+        F.row_number().over(on_route.orderBy(F.desc("flights"), "band")).alias("corridor"),
+        "flights",
+        (F.col("flights") / F.sum("flights").over(on_route)).alias("share"),
+        km.alias("route_km"),
+        (F.col("bow") * km).alias("bow_km"),
+        (F.col("spread") * km).alias("spread_km"),
+        F.format_string("LINESTRING (%s)", F.array_join(waypoints, ", ")).alias("path"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import KM_PER_NAUTICAL_MILE, bearing, on_globe, travel
-from skytally.functions.values import is_airborne, to_number
+from skytally.functions.values import finite, is_airborne, to_number
 from skytally.models.common import Fitted, accuracy_report, held_out, vertical_phase
 from skytally.operators.nearest import with_nearest_site
 from skytally.operators.ranking import ascending, first_per_group, winner
@@ -23,6 +23,7 @@ from skytally.sources.storage import materialize
 # A situation starts with this many imagined misses, so that a few lucky hits do not make it look certain.
 _PRIOR_MISSES = 2
 _FLIGHT = ["id", "is_test", "destination"]
+_SITUATION = ["source", "first_bin", "second_bin"]
 
 
 def predict_destinations(flights: DataFrame, airports: DataFrame) -> Fitted:
@@ -33,8 +34,8 @@ def predict_destinations(flights: DataFrame, airports: DataFrame) -> Fitted:
     proposals = materialize(reduce(DataFrame.unionByName, sources))
 
     hit_rate = F.count_if(F.col("iata") == F.col("destination")) / (F.count("*") + _PRIOR_MISSES)
-    rates = proposals.where(_trains()).groupBy("situation").agg(hit_rate.alias("hit_rate"))
-    rated = proposals.join(rates, "situation", "left")
+    rates = proposals.where(_trains()).groupBy(*_SITUATION).agg(hit_rate.alias("hit_rate"))
+    rated = proposals.join(rates, _SITUATION, "left")
     best = first_per_group(rated, ["id"], [F.desc_nulls_last("hit_rate"), *ascending("miss", "iata")])
     predictions = materialize(best.select(*_FLIGHT, F.col("iata").alias("predicted_destination")))
     return Fitted(predictions, accuracy_report(predictions, "destination", "predicted_destination"))
@@ -63,10 +64,10 @@ def _describe_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def _proposal(rows: DataFrame, miss: Column, *situation: Column) -> DataFrame:
+def _proposal(rows: DataFrame, miss: Column, source: Column, first_bin: Column, second_bin: Column) -> DataFrame:
     """Proposals of the airport `iata`. Among equally good situations, the one with the smallest `miss` wins."""
-    described = F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("?")) for part in situation))
-    return rows.select(*_FLIGHT, "iata", miss.cast("double").alias("miss"), described.alias("situation"))
+    bins = (F.coalesce(value.cast("int"), F.lit(-1)) for value in (first_bin, second_bin))
+    return rows.select(*_FLIGHT, "iata", miss.cast("float"), source, *bins).toDF(*_FLIGHT, "iata", "miss", *_SITUATION)
 
 
 def _magnitude(value: Column) -> Column:
@@ -80,14 +81,13 @@ def _by_touchdown(described: DataFrame, places: DataFrame) -> DataFrame:
     hours_left = F.try_divide("altitude", -60 * F.col("vertical_speed"))
     glide = F.when(descending, hours_left * F.col("ground_speed") * KM_PER_NAUTICAL_MILE).when(~F.col("airborne"), 0.0)
     spots = (
-        described.withColumn("glide_km", glide)
+        described.withColumn("glide_km", finite(glide))
+        .where(on_globe() & F.col("glide_km").isNotNull())
         .withColumns(travel("latitude", "longitude", F.coalesce("heading", F.lit(0.0)), F.col("glide_km")))
-        .where(on_globe())
     )
-    nearest = with_nearest_site(spots, places.where(on_globe()), "iata").where(F.col("iata").isNotNull())
-    at_origin = F.col("iata") == F.col("origin")
-    distances = _magnitude(F.col("glide_km") / 25), _magnitude(F.col("km") / 10)
-    return _proposal(nearest, F.col("km"), F.lit("touchdown"), at_origin, *distances)
+    nearest = with_nearest_site(materialize(spots), places.where(on_globe()), "iata", refinements=3).dropna(subset="iata")
+    source = F.when(F.col("iata") == F.col("origin"), "still at origin").otherwise("touchdown")
+    return _proposal(nearest, F.col("km"), source, _magnitude(F.col("glide_km") / 25), _magnitude(F.col("km") / 10))
 
 
 def _by_habit(described: DataFrame, places: DataFrame) -> DataFrame:
@@ -100,24 +100,26 @@ def _by_habit(described: DataFrame, places: DataFrame) -> DataFrame:
     # A training flight must not vouch for itself, or its situations would look better than those of a new flight.
     counted = F.coalesce((_trains() & (F.col("origin") != F.col("destination"))).cast("int"), F.lit(0))
     others = F.col("count") - F.when(F.col("iata") == F.col("destination"), counted).otherwise(0)
+    odds_against = F.try_divide(F.col("total") - counted - others, others)
     routes = (
         described.join(links.join(totals, ["airline", "origin"]), ["airline", "origin"])
         .where(others > 0)
-        .select(*described.columns, "iata", F.least(_magnitude((F.col("total") - counted) / others - 1), F.lit(4)))
+        .withColumns({"source": F.lit("route"), "rarity": F.least(_magnitude(odds_against), F.lit(4))})
     )
     departures = training.groupBy("airline", F.col("origin").alias("iata")).count()
     bases = first_per_group(departures, ["airline"], [F.desc("count"), F.asc("iata")])
     homeward = described.join(bases, "airline").where(~F.col("iata").eqNullSafe(F.col("origin")))
-    habits = routes.union(homeward.select(*described.columns, "iata", F.lit(-1))).toDF(*described.columns, "iata", "rarity")
+    habits = routes.unionByName(homeward.withColumn("source", F.lit("base")), allowMissingColumns=True)
 
     direction = bearing("latitude", "longitude", "airport_latitude", "airport_longitude")
     off_the_nose = F.when(F.col("airborne"), F.abs(F.pmod(direction - F.col("heading") + 180, F.lit(360)) - 180))
     aimed = habits.join(places.toDF("iata", "airport_latitude", "airport_longitude"), "iata")
-    return _proposal(aimed, off_the_nose, F.lit("habit"), F.col("rarity"), _magnitude(off_the_nose / 10))
+    return _proposal(aimed, off_the_nose, F.col("source"), F.col("rarity"), _magnitude(off_the_nose / 10))
 
 
 def _by_popularity(described: DataFrame) -> DataFrame:
     """The commonest training destination, which makes sure that every flight has a proposal."""
     counts = described.where(_trains()).groupBy("destination").count()
     commonest = winner(counts, "count", "destination").select("destination")
-    return _proposal(described.withColumn("iata", commonest.scalar()), F.lit(None), F.lit("popularity"))
+    nothing = F.lit(None)
+    return _proposal(described.withColumn("iata", commonest.scalar()), nothing, F.lit("popularity"), nothing, nothing)

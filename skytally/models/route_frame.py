@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM, Vector, on_globe
+from skytally.functions.values import finite, once
 from skytally.plans.dimensions import current_airports, with_route_airports
 from skytally.plans.observations import ROUTE
 
@@ -45,9 +46,11 @@ def with_route_position(points: DataFrame) -> DataFrame:
     point, arc = Vector.unpack("point"), F.col("arc")
     start, ahead, left = (point.dot(Vector.unpack(axis)) for axis in ("start", "ahead", "left"))
     station = F.least(F.greatest(F.floor(F.col("progress") * STATIONS), F.lit(0)), F.lit(STATIONS - 1))
+    position = F.struct((F.atan2(ahead, start) / arc).alias("progress"), (F.asin(left) / arc).alias("offset"))
     return (
         points.withColumn("point", Vector.at("latitude", "longitude").pack())
-        .withColumns({"progress": F.atan2(ahead, start) / arc, "offset": F.atan2(left, F.hypot(ahead, start)) / arc})
+        .withColumn("position", once(position))
+        .select(*points.columns, "position.progress", finite("position.offset").alias("offset"))
         .withColumn("station", F.when(F.col("progress").isNotNull(), station).cast("int"))
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.values import finite
+from skytally.functions.values import finite, once
 from skytally.operators.ranking import first_per_group
 from skytally.schemas import BOX
 
@@ -73,27 +73,44 @@ class BoxLookup:
 
     def attach(self, points: DataFrame, x: str, y: str, **columns: str) -> DataFrame:
         """Add a column for each `new_name=label`, null where no box matches. Every row is kept exactly once."""
-        if self._inline is not None:
-            return points.withColumns({name: F.expr(self._case(x, y, label)) for name, label in columns.items()})
-        places = points.select(F.col(x).alias("_x"), F.col(y).alias("_y")).distinct()
-        matches = join_containing_boxes(places, self.boxes, "_x", "_y")
-        firsts = first_per_group(matches, ["_x", "_y"], [F.asc("ord")])
-        labelled = firsts.select("_x", "_y", *(F.col(label).alias(name) for name, label in columns.items()))
-        return points.join(labelled, (F.col(x) == F.col("_x")) & (F.col(y) == F.col("_y")), "left").drop("_x", "_y")
+        if self._inline is None:
+            return self._attach_by_join(points, x, y, columns)
+        return (
+            points.selectExpr("*", f"{never_null(x)} AS _x", f"{never_null(y)} AS _y")
+            .withColumn("_box", once(F.expr(self._first_match("_x", "_y"))))
+            .withColumns({name: F.expr(self._label_of("_box", label)) for name, label in columns.items()})
+            .drop("_x", "_y", "_box")
+        )
 
     def sql(self, x: str, y: str, label: str, view: str) -> str:
         """The lookup as a scalar SQL expression. If the boxes are too many to spell out, they become `view`."""
-        if self._inline is not None:
-            return self._case(x, y, label)
-        self.boxes.createOrReplaceTempView(view)
-        return f"(SELECT min_by({label}, ord) FROM {view} WHERE {_contains(x, y, *BOX.names)})"
-
-    def _case(self, x: str, y: str, label: str) -> str:
-        branches = [
-            f"WHEN {_contains(x, y, *(f'{box[corner]!r}D' for corner in BOX.names))} THEN {_text_literal(box[label])}"
-            for box in self._inline
-        ]
-        return f"CASE {' '.join(branches)} END" if branches else _text_literal(None)
+        if self._inline is None:
+            self.boxes.createOrReplaceTempView(view)
+            return f"(SELECT min_by({label}, ord) FROM {view} WHERE {_contains(x, y, *BOX.names)})"
+        return self._label_of(self._first_match(x, y), label)
+
+    def _attach_by_join(self, points: DataFrame, x: str, y: str, columns: dict[str, str]) -> DataFrame:
+        places = points.select(x, y).toDF("_x", "_y").distinct()
+        firsts = first_per_group(join_containing_boxes(places, self.boxes, "_x", "_y"), ["_x", "_y"], [F.asc("ord")])
+        labelled = firsts.select("_x", "_y", *columns.values()).toDF("_x", "_y", *columns)
+        return points.join(labelled, (F.col(x) == F.col("_x")) & (F.col(y) == F.col("_y")), "left").drop("_x", "_y")
+
+    def _first_match(self, x: str, y: str) -> str:
+        tests = (_contains(x, y, *(f"{box[corner]!r}D" for corner in BOX.names)) for box in self._inline)
+        branches = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
+        return f"CASE {branches} ELSE -1 END" if branches else "-1"
+
+    def _label_of(self, index: str, label: str) -> str:
+        labels = [_text_literal(box[label]) for box in self._inline] or [_text_literal(None)]
+        return f"get(array({', '.join(labels)}), {index})"
+
+
+def never_null(coordinate: str) -> str:
+    """SQL for a coordinate with NaN, which lies in no box, in place of null.
+
+    Without null checks, the code that Spark generates for a lookup stays small enough for the JVM to compile it.
+    """
+    return f"coalesce({coordinate}, CAST('NaN' AS DOUBLE))"
 
 
 def _contains(x: str, y: str, top: str, left: str, bottom: str, right: str) -> str:

@@ -31,23 +31,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     shares = edges.join(outflow, "src").select("src", "dst", (F.col("weight") / F.col("outflow")).alias("share"))
     links = materialize(shares.unionByName(_loops(edges).withColumn("share", F.lit(0.0))))
 
-    steps = range(_RANK_STEPS_PER_JOB)
-    iterates = [F.col(f"y{step + 1}") for step in steps]
-    moves = [F.col(f"y{step + 1}") - F.col(f"y{step}") for step in steps]
+    # A job starts from y0 and keeps y1, y2, ... side by side, because the next start is a blend of them all.
+    names = [f"y{step}" for step in range(_RANK_STEPS_PER_JOB + 1)]
+    iterates = [F.col(name) for name in names[1:]]
+    kept = [_own(name).alias(name) for name in names]
+    updates = [(1 + damping * F.sum(F.col("share") * F.col(old))).alias(new) for old, new in itertools.pairwise(names)]
+    moves = [f"({new} - {old})" for old, new in itertools.pairwise(names)]
+    measures = {
+        "total": F.sum(iterates[-1]),
+        "largest_move": F.expr(f"max(abs({moves[-1]}))"),
+        "total_move": F.expr(f"sum(abs({moves[-1]}))"),
+        "products": F.expr(f"array({', '.join(f'sum({left} * {right})' for left in moves for right in moves)})"),
+    }
+
     state = links.where(_is_loop()).select(F.col("src").alias("node"), F.lit(1.0).alias("y0"))
     last_total_move, extrapolate = math.inf, True
     while True:
-        for step in steps:
-            history = [_own(f"y{earlier}").alias(f"y{earlier}") for earlier in range(step + 1)]
-            inflow = F.sum(F.col("share") * F.col(f"y{step}"))
-            state = _send(state, links).agg(*history, (1 + damping * inflow).alias(f"y{step + 1}"))
-        state, measured = materialize_and_measure(
-            state,
-            total=F.sum(iterates[-1]),
-            largest_move=F.max(F.abs(moves[-1])),
-            total_move=F.sum(F.abs(moves[-1])),
-            products=F.array(*(F.sum(left * right) for left in moves for right in moves)),
-        )
+        for step, update in enumerate(updates, start=1):
+            state = _send(state, links).agg(*kept[:step], update)
+        state, measured = materialize_and_measure(state, **measures)
         if (measured["largest_move"] or 0.0) <= tolerance / (2 + tolerance):
             return state.select("node", (iterates[-1] / (measured["total"] or 1.0)).alias("score"))
 

@@ -1,5 +1,7 @@
 """An exact nearest-neighbour join on the sphere."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +11,18 @@ from skytally.sources.storage import materialize
 # Each grid is 4 x 4 times finer than the one before. All sizes are exact in binary, so cells nest exactly.
 _HEMISPHERE_DEGREES = 180.0
 _SPLIT = 4
-_REFINEMENTS = 4
+_CELL = ["_row", "_column"]
 _SLACK = 1e-12
 
 
-def with_nearest_site(points: DataFrame, sites: DataFrame, name: str) -> DataFrame:
+def with_nearest_site(points: DataFrame, sites: DataFrame, name: str, refinements: int = 4) -> DataFrame:
     """Add the `name` of the nearest site, however far, and its distance `km`. Ties go to the smallest name.
 
     Points and sites have a valid `latitude` and `longitude`. Each cell of a fine grid lists the few sites that
-    are nearest to some place in it, so a point needs one equi-join and a handful of distances.
+    are nearest to some place in it, so a point needs one equi-join and a handful of distances. Fewer
+    `refinements` give a coarser grid, which is quicker to build and slower to use; the result is the same.
     """
-    size = _HEMISPHERE_DEGREES / _SPLIT**_REFINEMENTS
+    size = _HEMISPHERE_DEGREES / _SPLIT**refinements
     located = points.withColumns({"_row": _cell("latitude", 90, size), "_column": _cell("longitude", 180, size)})
 
     def measured(site: Column) -> Column:
@@ -27,7 +30,7 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, name: str) -> DataFra
         return F.struct(km.alias("km"), site[name].alias(name))
 
     return (
-        located.join(materialize(_contenders_by_cell(sites, name)), ["_row", "_column"], "left")
+        located.join(materialize(_contenders_by_cell(sites, name, refinements)), _CELL, "left")
         .select(*points.columns, F.inline(F.array(F.array_min(F.transform("_sites", measured)))))
         .select(*points.columns, name, "km")
     )
@@ -37,7 +40,7 @@ def _cell(coordinate: str, limit: int, size: float) -> Column:
     return F.least(F.floor((F.col(coordinate) + limit) / size), F.lit(int(2 * limit / size) - 1)).cast("int")
 
 
-def _contenders_by_cell(sites: DataFrame, name: str) -> DataFrame:
+def _contenders_by_cell(sites: DataFrame, name: str, refinements: int) -> DataFrame:
     """Start with every site in both hemispheres, then split the cells and keep in each part who can still win."""
     places = sites.groupBy("latitude", "longitude").agg(F.min(name).alias(name))
     contenders = places.select(
@@ -46,29 +49,34 @@ def _contenders_by_cell(sites: DataFrame, name: str) -> DataFrame:
         F.lit(0).alias("_row"),
         F.explode(F.lit([0, 1])).alias("_column"),
     )
-    for depth in range(1, _REFINEMENTS + 1):
-        for axis in ("_row", "_column"):
-            first = F.col(axis) * _SPLIT
-            contenders = contenders.withColumn(axis, F.explode(F.sequence(first, first + (_SPLIT - 1))))
-        contenders = _drop_beaten(contenders, _HEMISPHERE_DEGREES / _SPLIT**depth)
-    return contenders.groupBy("_row", "_column").agg(F.collect_list("site").alias("_sites"))
+    parts = {axis: F.expr(f"explode(sequence({axis} * {_SPLIT}, ({axis} + 1) * {_SPLIT} - 1))") for axis in _CELL}
+    drop_beaten = _pruning()
+    for depth in range(1, refinements + 1):
+        for axis, part in parts.items():
+            contenders = contenders.withColumn(axis, part)
+        contenders = drop_beaten(contenders, _HEMISPHERE_DEGREES / _SPLIT**depth)
+    return contenders.groupBy(*_CELL).agg(F.collect_list("site").alias("_sites"))
 
 
-def _drop_beaten(contenders: DataFrame, size: float) -> DataFrame:
-    """Drop the sites that lose everywhere in their cell to its favourite, the site nearest to its centre.
+def _pruning() -> Callable[[DataFrame, float], DataFrame]:
+    """A step that drops the sites that lose everywhere in their cell to its favourite, the one nearest its centre.
 
     A site beats the favourite on the hemisphere whose pole lies along site - favourite. That hemisphere reaches
     a cap of radius r around the cell's centre only if the centre is at most 90 degrees + r from the pole.
     """
-    latitude, longitude = (F.col("_row") + 0.5) * size - 90, (F.col("_column") + 0.5) * size - 180
-    widest_parallel = F.cos(F.radians(F.abs(latitude) - size / 2))
-    radius = F.radians(F.hypot(F.lit(1.0), widest_parallel) * (size / 2))
+    latitude, longitude = F.expr("(_row + 0.5D) * size - 90"), F.expr("(_column + 0.5D) * size - 180")
+    half = F.col("size") / 2
+    widest_parallel = F.cos(F.radians(F.abs(latitude) - half))
+    radius = F.radians(F.hypot(F.lit(1.0), widest_parallel) * half)
+    cap = {"centre": Vector.at(latitude, longitude).pack(), "reach": F.sin(radius)}
 
     centre, site = Vector.unpack("centre"), Vector.unpack("direction")
+    favourite = F.max_by("direction", centre.dot(site)).over(Window.partitionBy(*_CELL))
     pole = site.minus(Vector.unpack("favourite"))
-    return (
-        contenders.withColumns({"centre": Vector.at(latitude, longitude).pack(), "reach": F.sin(radius)})
-        .withColumn("favourite", F.max_by("direction", centre.dot(site)).over(Window.partitionBy("_row", "_column")))
-        .where(centre.dot(pole) + pole.length() * F.col("reach") >= -_SLACK)
-        .select(*contenders.columns)
-    )
+    can_win = centre.dot(pole) + pole.length() * F.col("reach") >= -_SLACK
+
+    def drop_beaten(contenders: DataFrame, size: float) -> DataFrame:
+        capped = contenders.withColumn("size", F.lit(size)).withColumns(cap)
+        return capped.withColumn("favourite", favourite).where(can_win).drop("size", "favourite", *cap)
+
+    return drop_beaten

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.sources.storage import materialize
+
 # A cell is this many reaches wide. Wider cells mean fewer copies of each row and more comparisons.
 _CELL_REACHES = 4
 _ROWS_PER_BLOCK = 2_000
@@ -23,13 +25,14 @@ def nearby_pairs(
     different tasks take.
     """
     filed = _file_in_cells(rows, axes)
+    owner_hash = F.xxhash64(f"row.{owner}")
     census = (
         filed.groupBy("cell")
-        .agg(F.count("*").alias("rows"), (F.min(f"row.{owner}") != F.max(f"row.{owner}")).alias("shared"))
+        .agg(F.count("*").alias("rows"), (F.min(owner_hash) < F.max(owner_hash)).alias("shared"))
         .where("shared")
         .select("cell", F.ceil(F.col("rows") / rows_per_block).alias("blocks"))
     )
-    shared = filed.join(census, "cell")
+    shared = materialize(filed.join(materialize(census), "cell"))
 
     own_block = F.pmod(F.xxhash64("row"), "blocks")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -43,7 +46,7 @@ def _file_in_cells(rows: DataFrame, axes: Sequence[tuple[Column, float]]) -> Dat
     """One copy of a row per cell that it touches. A collision of cell hashes only adds candidates."""
     scaled = {f"_axis{number}": value / (reach * _CELL_REACHES) for number, (value, reach) in enumerate(axes)}
     margin = 0.5001 / _CELL_REACHES
-    filed = rows.withColumns(scaled)
+    filed = materialize(rows.withColumns(scaled))
     for axis in scaled:
         touched = F.sequence(F.floor(F.col(axis) - margin), F.floor(F.col(axis) + margin))
         filed = filed.withColumn(axis, F.explode(touched))

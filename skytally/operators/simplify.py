@@ -32,7 +32,8 @@ def simplify(points: DataFrame, tolerance: float, max_points: int = MAX_POINTS_P
     """
     pieces = points.withColumn("piece", F.lit(_FIRST_PIECE))
     ready = []
-    while True:
+    may_be_oversized = _spans_longer_than(points, max_points)
+    while may_be_oversized:
         oversized, found = materialize_and_measure(_oversized(pieces, max_points), pieces=F.count("*"))
         if not found["pieces"]:
             break
@@ -44,6 +45,12 @@ def simplify(points: DataFrame, tolerance: float, max_points: int = MAX_POINTS_P
     return kept.where(F.col("time") != F.col("piece")).select(*points.columns)
 
 
+def _spans_longer_than(points: DataFrame, seconds: int) -> bool:
+    """A track has at most one point per second, and finding its span is far cheaper than counting its points."""
+    spans = points.groupBy("id").agg((F.max("time") - F.min("time") + 1).alias("seconds"))
+    return not spans.where(F.col("seconds") > seconds).isEmpty()
+
+
 def _oversized(pieces: DataFrame, max_points: int) -> DataFrame:
     """The pieces with too many points, and their two ends."""
     head, tail = (

@@ -14,7 +14,7 @@ from skytally.functions.geo import whole_km
 from skytally.functions.values import is_airborne, to_number
 from skytally.operators.ranking import ascending, first_per_group, tied_winners, top_per_group, winner
 from skytally.plans.dimensions import ROLES, Continents, in_role, route_km, with_coordinates, with_route_airports
-from skytally.plans.observations import DESTINATION, ORIGIN, ROUTE, distinct_observations, without_markers
+from skytally.plans.observations import DESTINATION, ORIGIN, ROUTE, without_markers
 from skytally.schemas import FLIGHT_FIELDS
 
 _AIRPORT_FIELDS = [f"{role}_{name}" for role in ROLES for name in ("iata", "latitude", "longitude")]
@@ -93,23 +93,24 @@ def avg_distance_by_continent(flights: DataFrame, airports: DataFrame, continent
     observation of the same flight, which lends its origin's continent. A long flight thus weighs quadratically.
     The pairs are never formed; each side is summed per flight, in doubles because the weights outgrow 64 bits.
     """
-    flown = (
-        distinct_observations(without_markers(flights, "id"))
-        .groupBy("id", *ROUTE)
-        .agg(F.count("*").cast("double").alias("different"), F.sum("copies").cast("double").alias("observations"))
-    )
+    details = F.struct(*(name for name in FLIGHT_FIELDS if name not in ("id", *ROUTE)))
     lengths = (
-        flown.join(_route_lengths(flights, airports), ROUTE, "left")
+        without_markers(flights, "id", *ROUTE)
+        .select("id", *ROUTE, details)
+        .distinct()
+        .join(_route_lengths(flights, airports), ROUTE)
         .groupBy("id")
-        .agg(*(F.sum(F.col("different") * F.col(name)).alias(name) for name in ("km", "routes")))
-        .where(F.col("routes").isNotNull())
+        .agg(*(F.sum(F.col(name).cast("double")).alias(name) for name in ("km", "routes")))
     )
 
     copies = _copies_by_continent(airports, continents)
     arrivals = copies.groupBy("iata").agg(F.sum("copies").alias("copies"))
-    weight = F.col("observations") * F.nvl("origin_copies", F.lit(1)) * F.nvl("destination_copies", F.lit(1))
+    weight = F.col("count") * F.nvl("origin_copies", F.lit(1)) * F.nvl("destination_copies", F.lit(1))
     labels = (
-        flown.join(in_role(copies, "origin", "continent", "copies"), ORIGIN, "left")
+        without_markers(flights, "id")
+        .groupBy("id", *ROUTE)
+        .count()
+        .join(in_role(copies, "origin", "continent", "copies"), ORIGIN, "left")
         .join(in_role(arrivals, "destination", "copies"), DESTINATION, "left")
         .select("id", "origin_continent", weight.alias("weight"))
     )

@@ -87,8 +87,8 @@ def located(observations: DataFrame) -> DataFrame:
 
 def track_points(flights: DataFrame) -> DataFrame:
     """One valid position per flight and time. Of several, the southernmost and then westernmost is taken."""
-    positions = located(timed_observations(flights)).select("id", "time", "latitude", "longitude")
-    return first_per_group(positions, ["id", "time"], ascending("latitude", "longitude"))
+    position = F.min(F.struct("latitude", "longitude")).alias("position")
+    return located(timed_observations(flights)).groupBy("id", "time").agg(position).select("id", "time", "position.*")
 
 
 def ground_states(observations: DataFrame) -> DataFrame:
