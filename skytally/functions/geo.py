@@ -16,6 +16,11 @@ def on_globe(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "lon
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 
+def cell_edge(coordinate: ColumnOrName, cell_degrees: Column | int) -> Column:
+    """The southern or western edge of the map cell around a latitude or longitude, for a size in whole degrees."""
+    return (F.floor(as_column(coordinate) / cell_degrees) * cell_degrees).cast("int")
+
+
 def distance_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
     """The haversine distance between two points. It is null if a coordinate is null, NaN or infinite."""
     lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))

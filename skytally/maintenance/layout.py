@@ -52,10 +52,10 @@ def repartition_by_observation_time(flights: DataFrame, path: str) -> DataFrame:
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file` path and size in `bytes` of each data file of a table, by hour. No file is opened."""
-    columns = ["path string, modificationTime timestamp, length long, content binary"]
-    columns += [f"{name} int" for name in HOUR_COLUMNS]
-    listing = spark.read.format("binaryFile").schema(", ".join(columns)).load(path)
-    return listing.select(*HOUR_COLUMNS, F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
+    listing = spark.read.format("binaryFile").load(path)
+    # A table without rows has no folders from which its partition columns could be discovered.
+    hour = [(F.col(name) if name in listing.columns else F.lit(None)).cast("int").alias(name) for name in HOUR_COLUMNS]
+    return listing.select(*hour, F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
 
 
 def compact(

@@ -23,14 +23,15 @@ def cluster_flight_phases(flights: DataFrame, clusters: int = 4) -> Fitted:
     Each measure is scaled to variance 1. The report holds each cluster's size and its means in the original units.
     """
     readings = without_markers(flights, *MOTION).select(*(to_integer(name).alias(name) for name in MOTION))
-    triples, means = materialize_and_measure(
+    triples, measured = materialize_and_measure(
         readings.dropna().groupBy(*MOTION).agg(F.count("*").alias("observations")),
-        **{name: _weighted_mean(F.col(name)) for name in MOTION},
+        triples=F.count("*"),
+        means=F.array(*(_weighted_mean(F.col(name)) for name in MOTION)),
     )
-    if None in means.values():
+    if measured["triples"] < 2:
         assigned = triples.withColumn("cluster", F.lit(0))
     else:
-        points = triples.withColumn("features", _scaled(triples, means))
+        points = triples.withColumn("features", _scaled(triples, measured["means"]))
         assigned = _best_fit(points, clusters).transform(points).drop("features")
 
     report = assigned.groupBy("cluster").agg(
@@ -43,8 +44,8 @@ def _weighted_mean(value: Column) -> Column:
     return F.sum(value.cast("double") * F.col("observations")) / F.sum("observations")
 
 
-def _scaled(triples: DataFrame, means: dict[str, float]) -> Column:
-    deviations = [F.col(name) - mean for name, mean in means.items()]
+def _scaled(triples: DataFrame, means: list[float]) -> Column:
+    deviations = [F.col(name) - mean for name, mean in zip(MOTION, means)]
     spreads = triples.agg(*(F.sqrt(_weighted_mean(deviation * deviation)) for deviation in deviations)).first()
     return array_to_vector(F.array(*(deviation / (spread or 1.0) for deviation, spread in zip(deviations, spreads))))
 

@@ -6,7 +6,7 @@ edges. A box that is upside down or lacks a finite corner contains nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skytally.functions.values import finite, once
@@ -20,6 +20,7 @@ _MAX_CELLS = 16
 _GRID_EXTENT = 512.0
 
 MAX_INLINE_BOXES = 64
+_MAX_SQL_BOXES = 20_000
 
 
 def usable_boxes(boxes: DataFrame) -> DataFrame:
@@ -67,9 +68,8 @@ class BoxLookup:
 
     def __init__(self, boxes: DataFrame, labels: Sequence[str], max_inline: int = MAX_INLINE_BOXES):
         usable = usable_boxes(boxes).select("ord", *BOX.names, *labels)
-        self.boxes = first_per_group(usable, BOX.names, [F.asc("ord")])
-        leading = self.boxes.orderBy("ord").take(max_inline + 1)
-        self._inline = leading if len(leading) <= max_inline else None
+        self._boxes = first_per_group(usable, BOX.names, [F.asc("ord")])
+        self._inline = self._at_most(max_inline)
 
     def attach(self, points: DataFrame, x: str, y: str, **columns: str) -> DataFrame:
         """Add a column for each `new_name=label`, null where no box matches. Every row is kept exactly once."""
@@ -82,21 +82,30 @@ class BoxLookup:
             .drop("_x", "_y", "_box")
         )
 
-    def sql(self, x: str, y: str, label: str, view: str) -> str:
-        """The lookup as a scalar SQL expression. If the boxes are too many to spell out, they become `view`."""
-        if self._inline is None:
-            self.boxes.createOrReplaceTempView(view)
-            return f"(SELECT min_by({label}, ord) FROM {view} WHERE {_contains(x, y, *BOX.names)})"
-        return self._label_of(self._first_match(x, y), label)
+    def sql(self, x: str, y: str, label: str) -> str:
+        """The lookup as a scalar SQL expression. An expression cannot join, so it has to spell out every box."""
+        if self._inline is not None:
+            return self._label_of(self._first_match(x, y), label)
+        boxes = self._at_most(_MAX_SQL_BOXES)
+        if boxes is None:
+            raise ValueError(f"more than {_MAX_SQL_BOXES} boxes are too many for a SQL function; use `attach`")
+        table = ", ".join(f"struct({', '.join(_corners(box))}, {_text_literal(box[label])})" for box in boxes)
+        test = _contains(x, y, "box.col1", "box.col2", "box.col3", "box.col4")
+        return f"get(filter(array({table}), box -> {test}), 0).col5"
+
+    def _at_most(self, limit: int) -> list[Row] | None:
+        """All boxes in order, or None if there are more than `limit`."""
+        leading = self._boxes.orderBy("ord").take(limit + 1)
+        return leading if len(leading) <= limit else None
 
     def _attach_by_join(self, points: DataFrame, x: str, y: str, columns: dict[str, str]) -> DataFrame:
         places = points.select(x, y).toDF("_x", "_y").distinct()
-        firsts = first_per_group(join_containing_boxes(places, self.boxes, "_x", "_y"), ["_x", "_y"], [F.asc("ord")])
+        firsts = first_per_group(join_containing_boxes(places, self._boxes, "_x", "_y"), ["_x", "_y"], [F.asc("ord")])
         labelled = firsts.select("_x", "_y", *columns.values()).toDF("_x", "_y", *columns)
         return points.join(labelled, (F.col(x) == F.col("_x")) & (F.col(y) == F.col("_y")), "left").drop("_x", "_y")
 
     def _first_match(self, x: str, y: str) -> str:
-        tests = (_contains(x, y, *(f"{box[corner]!r}D" for corner in BOX.names)) for box in self._inline)
+        tests = (_contains(x, y, *_corners(box)) for box in self._inline)
         branches = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
         return f"CASE {branches} ELSE -1 END" if branches else "-1"
 
@@ -113,6 +122,10 @@ def never_null(coordinate: str) -> str:
     return f"coalesce({coordinate}, CAST('NaN' AS DOUBLE))"
 
 
+def _corners(box: Row) -> list[str]:
+    return [f"{box[corner]!r}D" for corner in BOX.names]
+
+
 def _contains(x: str, y: str, top: str, left: str, bottom: str, right: str) -> str:
     return f"{x} >= {left} AND {x} <= {right} AND {y} >= {bottom} AND {y} <= {top}"
 

@@ -56,31 +56,17 @@ def with_previous(
     return reduce(DataFrame.unionByName, [*settled, linked[-1]])
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], fold: Callable[[Column], Column], order: str = "time", **values: Column
-) -> DataFrame:
-    """Add a running `F.sum`, `F.min` or `F.max` of each named value, over the key's rows up to and including this."""
-    combine = {F.sum: _add_ignoring_nulls, F.min: F.least, F.max: F.greatest}[fold]
+def with_running_total(rows: DataFrame, keys: Sequence[str], value: str, name: str, order: str = "time") -> DataFrame:
+    """Add the column `name`: the sum of the non-null `value` over the key's rows up to and including this one."""
     groups = [*keys, "_slice"]
     so_far = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
     sliced = rows.withColumn("_slice", slice_of(order))
-    local = sliced.withColumns({name: fold(value).over(so_far) for name, value in values.items()})
-    carried = (
-        sliced.groupBy(*groups)
-        .agg(*(fold(value).alias(name) for name, value in values.items()))
-        .select(*groups, F.struct(*(fold(F.col(name)).over(earlier).alias(name) for name in values)).alias("_carried"))
-    )
-    return (
-        local.join(carried, groups)
-        .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
-        .drop("_slice", "_carried")
-    )
-
-
-def _add_ignoring_nulls(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+    subtotals = sliced.groupBy(*groups).agg(F.sum(value).alias("subtotal"))
+    carried = subtotals.select(*groups, F.coalesce(F.sum("subtotal").over(earlier), F.lit(0)).alias("_carried"))
+    total = F.col("_carried") + F.sum(value).over(so_far)
+    return sliced.join(carried, groups).select(*rows.columns, total.alias(name))
 
 
 def with_run_numbers(

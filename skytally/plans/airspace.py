@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, ceil_to, floor_to
-from skytally.functions.geo import EARTH_RADIUS_KM, Vector, distance_km
+from skytally.functions.geo import EARTH_RADIUS_KM, Vector, cell_edge, distance_km
 from skytally.functions.values import is_airborne, to_number
 from skytally.operators.boxes import join_containing_boxes
 from skytally.operators.proximity import nearby_pairs
@@ -55,11 +55,7 @@ def traffic_density_grid(flights: DataFrame, cell_sizes: Sequence[int] = (1, 4,
         located(without_markers(flights, "on_ground").where(is_airborne()))
         .select("id", "latitude", "longitude", to_number("altitude").alias("altitude"))
         .withColumn("cell_degrees", F.explode(F.lit(list(cell_sizes))))
-        .groupBy(
-            size,
-            (F.floor(F.col("latitude") / size) * size).cast("int").alias("south"),
-            (F.floor(F.col("longitude") / size) * size).cast("int").alias("west"),
-        )
+        .groupBy(size, cell_edge("latitude", size).alias("south"), cell_edge("longitude", size).alias("west"))
         .agg(*_traffic(), F.avg("altitude").alias("mean_altitude"))
     )
 

@@ -80,6 +80,6 @@ class Continents:
         """Like `label`, but add both `zone` and `subzone` of the matching box."""
         return self._lookup.attach(rows, "longitude", "latitude", zone="zone", subzone="subzone")
 
-    def sql(self, view: str) -> str:
-        """The zone of `latitude` and `longitude` as SQL text, which may rely on a new temporary `view`."""
-        return self._lookup.sql("longitude", "latitude", "zone", view)
+    def sql(self) -> str:
+        """The zone of `latitude` and `longitude` as a SQL expression."""
+        return self._lookup.sql("longitude", "latitude", "zone")

@@ -65,13 +65,15 @@ def heavy_routes(flights: DataFrame, min_share: float = 0.0025, share_error: flo
     tracked, reported = math.ceil(3.5 / share_error), math.ceil(1 / (min_share - share_error))
     # The sketch takes text. The length in front keeps the two codes apart whatever characters they hold.
     label = F.concat(F.length(ORIGIN), F.lit(":"), ORIGIN, DESTINATION)
-    sketched = (
+    grouped = (
         without_markers(flights, *ROUTE)
         .select((F.spark_partition_id() % _MERGE_GROUPS).alias("group"), label.alias("route"))
         .groupBy("group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
-        .agg(F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .where(F.col("total") > 0)
+    )
+    # Merging fails in a task that has no sketch. With a grouping key, such a task does not try.
+    sketched = grouped.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     prefix = F.substring_index("item", ":", 1)
     codes, split = F.substr("item", F.length(prefix) + 2), prefix.cast("int")

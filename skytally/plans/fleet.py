@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, floor_to
 from skytally.functions.values import is_airborne
-from skytally.operators.sequences import slice_of, with_previous, with_running
+from skytally.operators.sequences import slice_of, with_previous, with_running_total
 from skytally.plans.dimensions import airline_names
 from skytally.plans.observations import (
     DESTINATION,
@@ -81,7 +81,7 @@ def airline_peak_concurrency(flights: DataFrame) -> DataFrame:
     intervals = _airborne_intervals(flights, "airline_icao")
     boundaries = _boundaries(intervals, ["airline_icao"], F.col("first_time"), F.col("last_time") + 1)
     return (
-        with_running(boundaries, ["airline_icao"], F.sum, aloft=F.col("change"))
+        with_running_total(boundaries, ["airline_icao"], "change", "aloft")
         .groupBy("airline_icao")
         .agg(
             F.sum("starts").alias("flights"),

@@ -4,13 +4,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.functions.clock import DAY, HOUR, MICROS_PER_SECOND, floor_to, parse_iso
 from skytally.functions.envelope import open_envelopes
 from skytally.functions.values import is_known, known, to_number
-from skytally.operators.sequences import slice_of, with_previous, with_running
+from skytally.operators.sequences import slice_of, with_previous, with_running_total
 from skytally.plans.observations import DESTINATION, ORIGIN, without_markers
-from skytally.schemas import FLIGHT, FLIGHT_FIELDS, only
+from skytally.schemas import DIMENSIONS, FLIGHT, FLIGHT_FIELDS, only
+from skytally.sources.storage import materialize
 
 NUMERIC_FIELDS = ("latitude", "longitude", "heading", "altitude", "ground_speed", "on_ground", "vertical_speed")
 
@@ -88,6 +90,42 @@ def _repeated_keys(dimension: DataFrame, name: str, key: str) -> DataFrame:
     )
 
 
+def shared_transponder_addresses(flights: DataFrame) -> DataFrame:
+    """The addresses that several registrations use. Figures per aircraft mix up different airframes for these."""
+    uses = without_markers(flights, "icao_24bit", "registration").groupBy("icao_24bit", "registration").count()
+    return (
+        uses.groupBy("icao_24bit")
+        .agg(
+            F.count("*").alias("registrations"),
+            F.sum("count").alias("observations"),
+            F.min(F.struct(-F.col("count"), "registration"))["registration"].alias("main_registration"),
+            (F.max("count") / F.sum("count")).alias("main_share"),
+        )
+        .where(F.col("registrations") > 1)
+    )
+
+
+def dimension_publications(messages: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """The size of each publication on the dimension topics, and whether it was cut short.
+
+    It was if it has fewer different entries than `min_share` of those in its topic's largest publication.
+    """
+    keys = StructType.fromDDL("icao string, iata string, zone string, subzone string")
+    entry = F.expr(
+        "CASE topic WHEN 'airlines' THEN array(icao) WHEN 'airports' THEN array(iata) ELSE array(zone, subzone) END"
+    )
+    publications = (
+        open_envelopes(messages.where(F.col("topic").isin(*DIMENSIONS)), keys)
+        .select("topic", parse_iso("envelope.timestamp").alias("published_at"), "envelope.data.*")
+        .groupBy("topic", "published_at")
+        .agg(F.count("*").alias("messages"), F.count_distinct(F.when(is_known(entry[0]), entry)).alias("entries"))
+        .dropna(subset="published_at")
+    )
+    largest = publications.groupBy("topic").agg(F.max("entries").alias("largest"))
+    cut_short = F.col("entries") < min_share * F.col("largest")
+    return publications.join(largest, "topic").select(*publications.columns, cut_short.alias("cut_short"))
+
+
 def poll_health(messages: DataFrame, poll_interval_seconds: int = 60) -> DataFrame:
     """The size of each poll and the time since the one before. More than two intervals counts as a pause."""
     polls = (
@@ -113,12 +151,12 @@ def arrival_lag_by_hour(messages: DataFrame) -> DataFrame:
     The quantiles are read off a histogram of the lags, so an hour's messages are never sorted in one place.
     """
     arrival, time = F.unix_seconds("received_at"), F.col("envelope.data.time")
-    misplaced = floor_to(time, HOUR) != floor_to(arrival, HOUR)
-    histogram = (
+    hour = floor_to(arrival, HOUR)
+    histogram = materialize(
         open_envelopes(messages, only(FLIGHT, "time"))
         .where(time.isNotNull())
-        .groupBy(floor_to(arrival, HOUR).alias("hour_start"), (arrival - time).alias("lag"), misplaced.alias("misplaced"))
-        .agg(F.count("*").alias("count"))
+        .groupBy(hour.alias("hour_start"), (arrival - time).alias("lag"))
+        .agg(F.count("*").alias("count"), F.count_if(floor_to(time, HOUR) != hour).alias("misplaced"))
     )
     totals = histogram.groupBy("hour_start").agg(F.sum("count").alias("messages"))
 
@@ -126,13 +164,13 @@ def arrival_lag_by_hour(messages: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("reached") * 100 >= F.col("messages") * percent, F.col("lag")))
 
     return (
-        with_running(histogram, ["hour_start"], F.sum, order="lag", reached=F.col("count"))
+        with_running_total(histogram, ["hour_start"], "count", "reached", order="lag")
         .join(totals, "hour_start")
         .groupBy("hour_start", "messages")
         .agg(
             percentile(50).alias("median_lag"),
             percentile(99).alias("p99_lag"),
             F.max("lag").alias("max_lag"),
-            F.sum(F.col("count") * F.col("misplaced").cast("int")).alias("other_hour"),
+            F.sum("misplaced").alias("other_hour"),
         )
     )

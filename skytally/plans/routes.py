@@ -90,16 +90,49 @@ def diverted_flights(flights: DataFrame, airports: DataFrame, min_km: int = 50)
     return astray.join(flown, "id").where(F.col("first_airborne") < F.col("time")).drop("first_airborne")
 
 
-def airport_hourly_movements(flights: DataFrame) -> DataFrame:
-    """Takeoffs and landings per airport and hour, credited to the last origin and destination a flight named."""
+def _movements_with_routes(flights: DataFrame) -> DataFrame:
+    """Each takeoff and landing, with the last origin and destination that its flight named."""
     observations = timed_observations(flights).where(is_airborne().isNotNull())
     routes = observations.groupBy("id").agg(*(last_known(code).alias(code) for code in ROUTE))
+    return takeoffs_and_landings(observations).join(routes, "id")
+
+
+def airport_hourly_movements(flights: DataFrame) -> DataFrame:
+    """Takeoffs and landings per airport and hour. A takeoff belongs to the origin, a landing to the destination."""
     is_takeoff = F.col("event") == "takeoff"
     return (
-        takeoffs_and_landings(observations)
-        .join(routes, "id")
+        _movements_with_routes(flights)
         .withColumn("iata", F.when(is_takeoff, F.col(ORIGIN)).otherwise(F.col(DESTINATION)))
         .where(F.col("iata").isNotNull())
         .groupBy("iata", floor_to("time", HOUR).alias("hour_start"))
         .agg(F.count_if(is_takeoff).alias("takeoffs"), F.count_if(~is_takeoff).alias("landings"))
     )
+
+
+def route_air_times(flights: DataFrame, airports: DataFrame, max_uncertainty_seconds: int = 300) -> DataFrame:
+    """Per route: how long its flights really took from takeoff to landing, and the speed that this implies.
+
+    A takeoff or landing is known only to lie between two reports, and is used if those are close enough in time.
+    """
+    is_takeoff, seconds = F.col("event") == "takeoff", F.col("seconds")
+    air_time = F.max(F.when(~is_takeoff, F.col("time"))) - F.min(F.when(is_takeoff, F.col("time")))
+    times = (
+        _movements_with_routes(flights)
+        .where(F.col("time") - F.col("previous_time") <= max_uncertainty_seconds)
+        .dropna(subset=ROUTE)
+        .groupBy("id", *ROUTE)
+        .agg(air_time.alias("seconds"))
+        .where(seconds > 0)
+        .groupBy(*ROUTE)
+        .agg(
+            F.count("*").alias("flights"),
+            F.min(seconds).alias("min_seconds"),
+            F.avg(seconds).alias("avg_seconds"),
+            F.max(seconds).alias("max_seconds"),
+        )
+    )
+    return (
+        with_route_airports(times, current_airports(airports), "latitude", "longitude")
+        .select(*times.columns, route_km().alias("route_km"))
+        .withColumn("avg_kmh", F.col("route_km") * HOUR / F.col("avg_seconds"))
+    )

@@ -44,7 +44,7 @@ def register_geo_functions(zones: DataFrame) -> None:
     point = ["latitude", "longitude"]
     lookups = {"continent_of": Continents(zones), "legacy_continent_of": Continents.legacy(zones)}
     for name, continents in lookups.items():
-        define(f"{name}_point", point, continents.sql(view=f"{name}_boxes"))
+        define(f"{name}_point", point, continents.sql())
         define(name, point, f"{name}_point({', '.join(map(never_null, point))})")
     define("distance_km", ["lat1", "lon1", "lat2", "lon2"], _WHOLE_KM)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, ceil_to
-from skytally.functions.geo import distance_km, on_globe, wrap_longitude
+from skytally.functions.geo import cell_edge, distance_km, on_globe, wrap_longitude
 from skytally.functions.values import is_airborne, to_integer, to_number
 from skytally.operators.nearest import with_nearest_site
 from skytally.operators.sequences import with_previous, with_run_numbers
@@ -52,6 +52,19 @@ def position_jumps(flights: DataFrame, max_kmh: float = 2000) -> DataFrame:
     )
 
 
+def coverage_gaps(flights: DataFrame, cell_degrees: int = 4, max_silence_seconds: int = 300) -> DataFrame:
+    """A map of where receivers lose flights: per cell, how often a report is followed by a long silence."""
+    silence = F.when(_step_seconds() > max_silence_seconds, _step_seconds())
+    south, west = (cell_edge(f"previous.{axis}", cell_degrees) for axis in ("latitude", "longitude"))
+    return (
+        with_previous(track_points(flights), ["id"])
+        .where(F.col("previous").isNotNull())
+        .groupBy(south.alias("south"), west.alias("west"))
+        .agg(F.count("*").alias("steps"), F.count(silence).alias("losses"), F.avg(silence).alias("avg_silence_seconds"))
+        .withColumn("loss_share", F.col("losses") / F.col("steps"))
+    )
+
+
 def flown_distance(flights: DataFrame) -> DataFrame:
     """The length of each track of two or more points, the direct way between its ends, and their ratio."""
     ends = (pick(axis, "time") for pick in (F.min_by, F.max_by) for axis in ("latitude", "longitude"))

@@ -23,6 +23,16 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dimension_key_conflicts(*read_tables(spark, data_dir, "flights", "airports", "airlines"))
 
 
+def shared_transponder_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft addresses that more than one registration uses."""
+    return quality.shared_transponder_addresses(read_table(spark, data_dir, "flights"))
+
+
+def dimension_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each publication of airlines, airports and zones, flagging those that were cut short."""
+    return quality.dimension_publications(read_table(spark, data_dir, "reference_messages"))
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each poll, and the pauses in which the feed was down."""
     return quality.poll_health(read_table(spark, data_dir, "flight_messages"))

@@ -7,6 +7,7 @@ from skytally.plans.dimensions import Continents
 from skytally.sources.storage import scratch_path
 from skytally.sources.tables import read_table
 from skytally.sources.topics import TopicArchive
+from skytally.streaming.alerts import LostContacts
 from skytally.streaming.events import TakeoffsAndLandings, TrackingSessions
 from skytally.streaming.landing import DistinctObservations, Quarantine
 from skytally.streaming.runner import LiveTable
@@ -58,3 +59,8 @@ def stream_tracking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect takeoffs and landings, correcting them when reports come out of order."""
     return _caught_up(TakeoffsAndLandings(spark, scratch_path(spark, "movements")), data_dir)
+
+
+def stream_lost_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert for each airborne flight from which nothing has arrived for ten minutes."""
+    return _caught_up(LostContacts(spark, scratch_path(spark, "lost-contacts")), data_dir)

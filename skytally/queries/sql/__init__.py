@@ -39,7 +39,12 @@ def statement_names() -> list[str]:
 
 def statement(query: str) -> str:
     """A self-contained statement for a query, over tables that are registered under their own names."""
-    text = _expanded(f"{query}.sql")
+    return with_views(_read(f"{query}.sql"))
+
+
+def with_views(sql: str) -> str:
+    """Make any SQL text self-contained, by spelling out the shorthands and the views that it uses."""
+    text = _spelled_out(sql)
     views = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in _views(text).items())
     return f"WITH {views}\nSELECT * FROM (\n{text}\n)" if views else text
 
@@ -48,9 +53,12 @@ def _names(folder: Traversable) -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in folder.iterdir() if entry.name.endswith(".sql"))
 
 
-def _expanded(path: str) -> str:
-    text = files(__name__).joinpath(path).read_text(encoding="utf-8").strip()
-    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].format(*map(str.strip, call[2].split(","))), text)
+def _read(path: str) -> str:
+    return files(__name__).joinpath(path).read_text(encoding="utf-8").strip()
+
+
+def _spelled_out(sql: str) -> str:
+    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].format(*map(str.strip, call[2].split(","))), sql)
 
 
 def _views(text: str) -> dict[str, str]:
@@ -60,6 +68,6 @@ def _views(text: str) -> dict[str, str]:
     views = {}
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
         if name in paths:
-            body = _expanded(paths[name])
+            body = _spelled_out(_read(paths[name]))
             views |= _views(body) | {name: body}
     return views

@@ -1,21 +1,5 @@
-WITH flagged AS (
-    SELECT id, time, airborne, origin_airport_iata AS origin, destination_airport_iata AS destination
-    FROM timed_flights
-    WHERE airborne IS NOT NULL
-), changes AS (
-    SELECT id, time, bool_or(airborne) AS takeoff
-    FROM flagged
-    GROUP BY id, time
-    QUALIFY takeoff <> lag(takeoff) OVER (PARTITION BY id ORDER BY time)
-), routes AS (
-    SELECT id, first(origin ORDER BY time DESC, origin) FILTER (origin IS NOT NULL) AS origin,
-           first(destination ORDER BY time DESC, destination) FILTER (destination IS NOT NULL) AS destination
-    FROM flagged
-    GROUP BY id
-)
 SELECT CASE WHEN takeoff THEN origin ELSE destination END AS iata, floor_to(time, 3600) AS hour_start,
        count(*) FILTER (takeoff) AS takeoffs, count(*) FILTER (NOT takeoff) AS landings
-FROM changes
-JOIN routes USING (id)
+FROM routed_movements
 WHERE iata IS NOT NULL
 GROUP BY ALL

@@ -1,9 +1,12 @@
-SELECT 'flights' AS topic, poll_id AS source_id, iso_text(fetched_at) AS envelope_timestamp,
-       (SELECT count(*) FROM polled_records r WHERE r.poll_id = p.poll_id) AS messages
+SELECT 'flights' AS topic, p.poll_id AS source_id, iso_text(p.fetched_at) AS envelope_timestamp,
+       count(r.poll_id) AS messages
 FROM flight_polls p
+LEFT JOIN polled_records r ON r.poll_id = p.poll_id
+GROUP BY ALL
 UNION ALL
-SELECT topic, response_id, iso_text(fetched_at),
-       (SELECT count(*) FROM listed_records l WHERE l.response_id = r.response_id)
-       + (SELECT count(*) FROM flattened_zones z WHERE z.response_id = r.response_id)
+SELECT topic, r.response_id, iso_text(fetched_at), count(m.response_id)
 FROM reference_responses r
+LEFT JOIN (SELECT response_id FROM listed_records UNION ALL SELECT response_id FROM flattened_zones) m
+    ON m.response_id = r.response_id
 WHERE topic IN ('airlines', 'airports', 'zones')
+GROUP BY ALL

@@ -2,8 +2,9 @@
 WITH top AS (
     SELECT r.response_id, r.fetched_at, z.key AS zone, z.id AS zone_place, z.value AS node,
            coalesce(json_type(z.value -> 'subzones') = 'OBJECT', false) AS divided
-    FROM (SELECT *, TRY_CAST(body AS JSON) AS parsed FROM reference_responses) r, json_each(r.parsed) z
-    WHERE r.topic = 'zones' AND json_type(r.parsed) = 'OBJECT'
+    FROM (SELECT *, TRY_CAST(body AS JSON) AS parsed FROM reference_responses WHERE topic = 'zones') r,
+         json_each(r.parsed) z
+    WHERE json_type(r.parsed) = 'OBJECT'
 )
 SELECT response_id, fetched_at, zone, zone_place, s.key AS subzone, s.id AS subzone_place, s.value AS node
 FROM top, json_each(top.node -> 'subzones') s

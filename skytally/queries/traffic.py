@@ -48,6 +48,11 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.position_jumps(read_table(spark, data_dir, "flights"))
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map of how often, and for how long, flights drop out of coverage."""
+    return tracks.coverage_gaps(read_table(spark, data_dir, "flights"))
+
+
 def flown_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each flight was seen to travel, against the direct way."""
     return tracks.flown_distance(read_table(spark, data_dir, "flights"))
@@ -106,6 +111,11 @@ def airport_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.airport_hourly_movements(read_table(spark, data_dir, "flights"))
 
 
+def route_air_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from takeoff to landing on each route, and the speed that it implies."""
+    return routes.route_air_times(*read_tables(spark, data_dir, "flights", "airports"))
+
+
 def airline_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many aircraft of each type every airline operates."""
     return fleet.airline_fleet_mix(*read_tables(spark, data_dir, "flights", "airlines"))

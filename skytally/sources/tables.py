@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.schemas import HOUR_COLUMNS, TABLES
+from skytally.schemas import DIMENSIONS, HOUR_COLUMNS, TABLES
 from skytally.sources.storage import exists, list_names
 
 
@@ -22,9 +22,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan a table with its declared schema.
 
     The scan starts at the table's top folder. That keeps the partition columns, lets filters on them skip
-    folders, and hides files that a stream has not committed.
+    folders, and hides files that a stream has not committed. A dimension that another tool wrote as one file
+    without `ord` gets that from the order of its rows.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(spark, root, name))
+    table = spark.read.schema(TABLES[name]).parquet(table_path(spark, root, name))
+    return table.withColumn("ord", F.expr("coalesce(ord, _metadata.row_index)")) if name in DIMENSIONS else table
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

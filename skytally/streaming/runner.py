@@ -29,10 +29,12 @@ def flight_reports(messages: DataFrame, *fields: str) -> DataFrame:
 class LiveTable(ABC):
     """A result that a stream of flight messages keeps up to date in one folder, next to the stream's progress.
 
-    None of these uses a watermark. A watermark drops rows according to how they happen to be batched, whereas these
+    Only the alerts use a watermark. A watermark drops rows according to how they happen to be batched, and the other
     results must come out the same for any batching and any order of arrival.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -51,7 +53,7 @@ class LiveTable(ABC):
 
     def follow(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
-        writer = self.changes(messages).writeStream.outputMode("update").foreachBatch(self._write_cached)
+        writer = self.changes(messages).writeStream.outputMode(self.output_mode).foreachBatch(self._write_cached)
         return start(writer, f"{self.folder}/checkpoint", interval)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
