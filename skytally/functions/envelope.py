@@ -6,19 +6,18 @@ from pyspark.sql.types import DataType, StructType
 
 from skytally.functions.values import ColumnOrName, as_column, once
 
-# Spark accepts single quotes and a bare NaN by default. Neither is JSON.
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def parse_json(text: ColumnOrName, schema: DataType) -> Column:
     """Parse one complete JSON value, or give null. A mistyped field of an object is null on its own."""
     return F.transform(F.array(_parse_in_frame(text, schema)), _unframe)[0]
 
 
-def _parse_in_frame(text: ColumnOrName, schema: DataType) -> Column:
-    """`from_json` ignores whatever trails a value. Inside this frame, trailing text keeps `complete` from being read."""
+def _parse_in_frame(text: ColumnOrName, schema: DataType, non_finite: bool = False) -> Column:
+    """`from_json` ignores whatever trails a value. In this frame, trailing text keeps `complete` from being read."""
     frame = StructType().add("content", schema).add("complete", "boolean")
-    return F.from_json(F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}')), frame, _STRICT_JSON)
+    # Spark accepts single quotes and NaN by default. Neither is JSON.
+    options = {"allowSingleQuotes": False, "allowNonNumericNumbers": non_finite}
+    return F.from_json(F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}')), frame, options)
 
 
 def _unframe(frame: Column) -> Column:
@@ -31,12 +30,13 @@ def seal(timestamp: ColumnOrName, record: ColumnOrName) -> Column:
     return F.to_json(envelope, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def open_envelopes(messages: DataFrame, record: StructType) -> DataFrame:
+def open_envelopes(messages: DataFrame, record: StructType, non_finite: bool = False) -> DataFrame:
     """Add the struct `envelope` (timestamp, data), decoded from `value`, to a batch or a stream of messages.
 
     `envelope` is null unless the value is a UTF-8 JSON object, and `envelope.data` is null unless that is an
-    object too. Only the fields of `record` are decoded, so pass no more than are needed.
+    object too. Only the fields of `record` are decoded, so pass no more than are needed. With `non_finite`,
+    a double field also reads the texts that `seal` writes for NaN and the infinities.
     """
     schema = StructType().add("timestamp", "string").add("data", record)
-    frame = _parse_in_frame(F.try_validate_utf8(F.col("value").cast("string")), schema)
+    frame = _parse_in_frame(F.try_validate_utf8(F.col("value").cast("string")), schema, non_finite)
     return messages.withColumn("envelope", once(frame)).withColumn("envelope", _unframe(F.col("envelope")))

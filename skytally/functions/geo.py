@@ -21,18 +21,23 @@ def cell_edge(coordinate: ColumnOrName, cell_degrees: Column | int) -> Column:
     return (F.floor(as_column(coordinate) / cell_degrees) * cell_degrees).cast("int")
 
 
-def distance_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
-    """The haversine distance between two points. It is null if a coordinate is null, NaN or infinite."""
+def haversine(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
+    """The haversine of the angle between two points. It rises with their distance, and is cheaper to compare."""
     lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))
     north, east = (F.pow(F.sin(F.radians(difference) / 2), 2) for difference in (lat2 - lat1, lon2 - lon1))
-    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
+    return north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
+
+
+def distance_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
+    """The great-circle distance between two points. It is null if a coordinate is null, NaN or infinite."""
+    share = haversine(lat1, lon1, lat2, lon2)
     # Floating point can carry the haversine just outside 0..1 for equal and for opposite points.
-    half_angle = F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.greatest(1 - haversine, F.lit(0.0))))
+    half_angle = F.atan2(F.sqrt(F.abs(share)), F.sqrt(F.greatest(1 - share, F.lit(0.0))))
     return F.nanvl(half_angle * (2 * EARTH_RADIUS_KM), F.lit(None))
 
 
 def whole_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
-    """The haversine distance in whole kilometres, without its fraction."""
+    """The great-circle distance in whole kilometres, without its fraction."""
     return F.floor(distance_km(lat1, lon1, lat2, lon2)).cast("int")
 
 

@@ -56,7 +56,7 @@ def load_dimension(messages: DataFrame, kind: str, root: str) -> None:
     if not read_if_present(messages.sparkSession, path, TABLES[kind]).isEmpty() and messages.isEmpty():
         raise EmptyLoadError(f"there are no {kind} messages; {path} is left as it is")
     rows = open_envelopes(messages, DIMENSIONS[kind]).select(F.col("msg_offset").alias("ord"), "envelope.data.*")
-    overwrite_table(rows.write, path)
+    overwrite_table(rows, path)
 
 
 def ingest_all(

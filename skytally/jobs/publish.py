@@ -50,8 +50,8 @@ def shape_zones(responses: DataFrame) -> DataFrame:
     """
 
     def box(zone: Column, subzone: Column, node: Column) -> Column:
-        corners = parse_json(node, BOX)
-        return F.struct(zone.alias("zone"), subzone.alias("subzone"), *(corners[name].alias(name) for name in BOX.names))
+        corners = F.coalesce(parse_json(node, BOX), parse_json(F.lit("{}"), BOX))
+        return corners.withField("zone", zone).withField("subzone", subzone)
 
     def boxes(zone: Column) -> Column:
         subzones = F.map_entries(parse_json(zone["value"], _ZONE_NODE)["subzones"])
@@ -125,6 +125,6 @@ def publish_all(
 
 def published_records(messages: DataFrame, kind: str) -> DataFrame:
     """Published messages decoded again: their provenance, `envelope_timestamp` and the record's fields."""
-    return open_envelopes(messages, RECORDS[kind]).select(
+    return open_envelopes(messages, RECORDS[kind], non_finite=True).select(
         *PROVENANCE.names, F.col("envelope.timestamp").alias("envelope_timestamp"), "envelope.data.*"
     )

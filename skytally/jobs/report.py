@@ -47,7 +47,7 @@ def run_report(spark: SparkSession, root: str, output: str) -> dict[str, DataFra
     answers = answer_questions(flights, airports, zones)
 
     def store(question: str) -> DataFrame:
-        overwrite_table(answers[question].write, f"{output}/{question}")
+        overwrite_table(answers[question], f"{output}/{question}")
         return spark.read.schema(answers[question].schema).parquet(f"{output}/{question}")
 
     stored = dict(zip(answers, run_together(spark, store, answers)))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY, parse_iso
+from skytally.functions.clock import parse_iso
 from skytally.functions.envelope import open_envelopes
-from skytally.operators.sequences import with_run_numbers
+from skytally.operators.sequences import slice_of, with_run_numbers
 from skytally.plans.observations import without_markers
 from skytally.schemas import AIRLINE
 from skytally.sources.tables import overwrite_table
@@ -24,7 +24,7 @@ def airline_versions(messages: DataFrame) -> DataFrame:
         "msg_offset", parse_iso("envelope.timestamp").alias("published_at"), "envelope.data.*"
     )
     publications = without_markers(decoded, "icao", "published_at")
-    day = F.floor(F.unix_seconds("published_at") / DAY)
+    day = slice_of(F.unix_seconds("published_at"))
     versions = (
         with_run_numbers(publications, ["icao"], unchanged, ["published_at", "msg_offset"], day)
         .groupBy("icao", F.col("run").cast("int").alias("version"), "name", "code")
@@ -37,5 +37,5 @@ def airline_versions(messages: DataFrame) -> DataFrame:
 def write_airline_history(messages: DataFrame, path: str) -> DataFrame:
     """Replace the history table by the versions in the airlines topic, and return it."""
     history = airline_versions(messages)
-    overwrite_table(history.write, path)
+    overwrite_table(history, path)
     return messages.sparkSession.read.schema(history.schema).parquet(path)

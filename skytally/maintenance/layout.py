@@ -3,14 +3,15 @@
 Each job writes to another place than it reads from, so a stop does no harm and a rerun simply replaces its output.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import hour_columns
 from skytally.plans.observations import typed_observations
-from skytally.schemas import HOUR_COLUMNS, LANDED_FLIGHT
-from skytally.sources.storage import materialize_and_measure, same_place
-from skytally.sources.tables import overwrite_partitions, overwrite_table, partitioned_writer, read_if_present
+from skytally.schemas import HOUR_COLUMNS, LANDED_FLIGHT, only
+from skytally.session import run_together
+from skytally.sources.storage import list_names, same_place
+from skytally.sources.tables import no_rows, overwrite_table, read_if_present
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -20,7 +21,7 @@ def write_by_hour(rows: DataFrame, path: str) -> DataFrame:
 
     Landed rows already lie together by hour, so each task writes few files and nothing is shuffled.
     """
-    overwrite_table(rows.write.partitionBy(*HOUR_COLUMNS), path)
+    overwrite_table(rows, path, HOUR_COLUMNS)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,11 +52,10 @@ def repartition_by_observation_time(flights: DataFrame, path: str) -> DataFrame:
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file` path and size in `bytes` of each data file of a table, by hour. No file is opened."""
-    listing = spark.read.format("binaryFile").load(path)
-    # A table without rows has no folders from which its partition columns could be discovered.
-    hour = [(F.col(name) if name in listing.columns else F.lit(None)).cast("int").alias(name) for name in HOUR_COLUMNS]
-    return listing.select(*hour, F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
+    """The hour and the size in `bytes` of each committed data file of a table. No file is opened."""
+    if not list_names(spark, path):
+        return no_rows(spark, only(LANDED_FLIGHT, *HOUR_COLUMNS).add("bytes", "long"))
+    return spark.read.format("binaryFile").load(path).select(*HOUR_COLUMNS, F.col("length").alias("bytes"))
 
 
 def compact(
@@ -67,37 +67,21 @@ def compact(
 ) -> None:
     """Merge the small files of each hour of `source` into files of about the target size, under `target`.
 
-    `hours` is a partition filter such as `landed_between(...)`; the other hours of `target` stay as they are. Whole
-    files are packed into bins and each bin is one task, so a crowded hour is written by many tasks and no hour
-    ends up with more files than it had.
+    `hours` is a partition filter such as `landed_between(...)`; the other hours of `target` stay as they are. Each
+    hour is a job of its own with one task per new file, so nothing is shuffled and no hour gains files.
     """
     if same_place(spark, source, target):
         raise ValueError("compaction needs a target apart from its source, or a stop could lose rows")
-    selected = F.lit(True) if hours is None else hours
-
-    in_hour = Window.partitionBy(*HOUR_COLUMNS)
-    bytes_before = F.sum("bytes").over(in_hour.orderBy("file")) - F.col("bytes")
-    bins, measured = materialize_and_measure(
-        data_files(spark, source)
-        .where(selected)
-        .withColumn("bin", F.floor(bytes_before / target_file_bytes))
-        .withColumn("opens_hour", bytes_before == 0),
-        bytes=F.sum("bytes"),
-        hours=F.count_if("opens_hour"),
-    )
-    tasks = max((measured["bytes"] or 0) // target_file_bytes + measured["hours"], 1)
-    # The bins of an hour go to consecutive tasks, so two of them never merge into one oversized file.
-    task = F.pmod(F.hash(*HOUR_COLUMNS) + F.col("bin"), F.lit(tasks)).cast("int")
-
-    rows = spark.read.schema(LANDED_FLIGHT).parquet(source).where(selected)
-    packed = (
-        rows.withColumn("file", F.col("_metadata.file_path"))
-        .join(bins.select("file", task.alias("task")), "file")
-        .select(*rows.columns, "task")
-        .repartitionById(tasks, "task")
-        .drop("task")
-    )
-    overwrite_partitions(packed.write.partitionBy(*HOUR_COLUMNS), target)
+    table = spark.read.schema(LANDED_FLIGHT).parquet(source)
+    files = data_files(spark, source) if hours is None else data_files(spark, source).where(hours)
+    new_files = F.least(F.ceil(F.sum("bytes") / target_file_bytes), F.count("*"))
+
+    def rewrite(hour: Row) -> None:
+        partition = [f"{name}={hour[name]}" for name in HOUR_COLUMNS]
+        rows = table.where(" AND ".join(partition)).drop(*HOUR_COLUMNS)
+        overwrite_table(rows.coalesce(hour.files), "/".join([target, *partition]))
+
+    run_together(spark, rewrite, files.groupBy(*HOUR_COLUMNS).agg(new_files.alias("files")).collect())
 
 
 def compaction_summary(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -10,10 +10,10 @@ from skytally.jobs.ingest import landed_rows
 from skytally.operators.ranking import first_per_group
 from skytally.plans.dimensions import current_rows
 from skytally.plans.observations import latest_flight_state, without_markers
-from skytally.schemas import AIRPORT, FLIGHT, FLIGHT_FIELDS, LANDED_FLIGHT
+from skytally.schemas import AIRPORT, FLIGHT, FLIGHT_FIELDS, HOUR_COLUMNS, LANDED_FLIGHT
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.storage import exists, materialize, materialize_and_measure
-from skytally.sources.tables import append_rows, partitioned_writer, read_if_present
+from skytally.sources.tables import append_rows, read_if_present
 from skytally.streaming.runner import flight_reports
 
 _OBSERVATION_KEY = ["id", "time"]
@@ -27,7 +27,7 @@ def merge_new_observations(messages: DataFrame, path: str) -> DataFrame:
     """
     spark = messages.sparkSession
     if exists(spark, f"{path}/_spark_metadata"):
-        raise ValueError(f"a stream owns {path}, and its readers would not see merged rows; merge into a compacted copy")
+        raise ValueError(f"a stream owns {path}, so readers would not see merged rows; merge into a compacted copy")
 
     opened = open_envelopes(messages, FLIGHT).select("*", "envelope.data.id", "envelope.data.time")
     firsts = first_per_group(
@@ -41,7 +41,7 @@ def merge_new_observations(messages: DataFrame, path: str) -> DataFrame:
 
     held = stored_in_range().select(*_OBSERVATION_KEY).distinct()
     missing = materialize(candidates.join(held, _OBSERVATION_KEY, "left_anti").select(*LANDED_FLIGHT.names))
-    append_rows(partitioned_writer(missing), path)
+    append_rows(missing, path, HOUR_COLUMNS)
     return stored_in_range().join(missing, _OBSERVATION_KEY, "left_semi").select(*LANDED_FLIGHT.names)
 
 

@@ -10,7 +10,7 @@ from skytally.functions.clock import HOUR, floor_to
 from skytally.plans.estimates import hourly_aircraft_sketches
 from skytally.plans.observations import without_markers
 from skytally.sources.storage import list_names, touch
-from skytally.sources.tables import overwrite_partitions, partitioned_writer, read_if_present, read_partitions
+from skytally.sources.tables import overwrite_partitions, read_if_present, read_partitions
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,12 @@ class HourlyRollup:
         touched = Observation()
         parts = parts.withColumn("delivery", F.lit(delivery).cast("long"))
         observed = parts.observe(touched, F.collect_set("hour_start").alias("hours"))
-        overwrite_partitions(partitioned_writer(observed, ["hour_start", "delivery"]), f"{self.path}/parts")
+        overwrite_partitions(observed, f"{self.path}/parts", ["hour_start", "delivery"])
 
         hours = touched.get.get("hours")
         if hours:
             affected = read_partitions(self.spark, f"{self.path}/parts", parts.schema, "hour_start", hours)
-            overwrite_partitions(partitioned_writer(self.summarise(affected), ["hour_start"]), f"{self.path}/summary")
+            overwrite_partitions(self.summarise(affected), f"{self.path}/summary", ["hour_start"])
 
     def read(self) -> DataFrame:
         """The summary as it stands."""
@@ -72,5 +72,5 @@ def _count_airline_hours(parts: DataFrame) -> DataFrame:
 def store_aircraft_sketches(flights: DataFrame, path: str) -> DataFrame:
     """Write the hourly aircraft sketches of the landing days in `flights`, and return all sketches stored so far."""
     sketches = hourly_aircraft_sketches(flights)
-    overwrite_partitions(partitioned_writer(sketches, ["year", "month", "day"]), path)
+    overwrite_partitions(sketches, path, ["year", "month", "day"])
     return read_if_present(flights.sparkSession, path, sketches.schema)

@@ -89,10 +89,11 @@ def _weigh_clues(training: DataFrame) -> DataFrame:
     )
     clues = pairs.groupBy("clue").agg(F.sum("together").alias("with_clue"))
     lift = (F.col("together") / F.col("of_type")) / (F.col("with_clue") / total)
-    seen = pairs.join(types, "aircraft_code").join(clues, "clue")
-    weighted = seen.select("aircraft_code", "of_type", "clue", F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING))
+    # The two speed clues say the same thing, so each counts half.
+    weight = F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING) * F.when(F.col("clue").startswith("speed"), 0.5).otherwise(1)
+    seen = pairs.join(types, "aircraft_code").join(clues, "clue").select("aircraft_code", "of_type", "clue", weight)
     fallback = winner(types, "of_type", "aircraft_code").select("*", F.lit(_ANY_FLIGHT), F.lit(0.0))
-    evidence = weighted.union(fallback).toDF("predicted_code", "of_type", "clue", "weight")
+    evidence = seen.union(fallback).toDF("predicted_code", "of_type", "clue", "weight")
     # Decimals add up the same in any order, which keeps the winner independent of the partitioning.
     exact = "decimal(8, 5)"
-    return evidence.select("clue", "predicted_code", F.log("of_type").cast(exact).alias("prior"), F.col("weight").cast(exact))
+    return evidence.withColumns({"prior": F.log("of_type").cast(exact), "weight": F.col("weight").cast(exact)})

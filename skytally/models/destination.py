@@ -18,7 +18,7 @@ from skytally.operators.nearest import with_nearest_site
 from skytally.operators.ranking import ascending, first_per_group, winner
 from skytally.plans.dimensions import current_airports
 from skytally.plans.observations import DESTINATION, ORIGIN, last_known, timed_observations
-from skytally.sources.storage import materialize
+from skytally.sources.storage import materialize, materialize_and_measure
 
 # A situation starts with this many imagined misses, so that a few lucky hits do not make it look certain.
 _PRIOR_MISSES = 2
@@ -36,7 +36,7 @@ def predict_destinations(flights: DataFrame, airports: DataFrame) -> Fitted:
     hit_rate = F.count_if(F.col("iata") == F.col("destination")) / (F.count("*") + _PRIOR_MISSES)
     rates = proposals.where(_trains()).groupBy(*_SITUATION).agg(hit_rate.alias("hit_rate"))
     rated = proposals.join(rates, _SITUATION, "left")
-    best = first_per_group(rated, ["id"], [F.desc_nulls_last("hit_rate"), *ascending("miss", "iata")])
+    best = first_per_group(rated, ["id"], [F.isnull("iata"), F.desc_nulls_last("hit_rate"), *ascending("miss", "iata")])
     predictions = materialize(best.select(*_FLIGHT, F.col("iata").alias("predicted_destination")))
     return Fitted(predictions, accuracy_report(predictions, "destination", "predicted_destination"))
 
@@ -80,12 +80,13 @@ def _by_touchdown(described: DataFrame, places: DataFrame) -> DataFrame:
     descending = F.col("airborne") & (vertical_phase("vertical_speed") == "descent")
     hours_left = F.try_divide("altitude", -60 * F.col("vertical_speed"))
     glide = F.when(descending, hours_left * F.col("ground_speed") * KM_PER_NAUTICAL_MILE).when(~F.col("airborne"), 0.0)
-    spots = (
+    spots, counted = materialize_and_measure(
         described.withColumn("glide_km", finite(glide))
         .where(on_globe() & F.col("glide_km").isNotNull())
-        .withColumns(travel("latitude", "longitude", F.coalesce("heading", F.lit(0.0)), F.col("glide_km")))
+        .withColumns(travel("latitude", "longitude", F.coalesce("heading", F.lit(0.0)), F.col("glide_km"))),
+        spots=F.count("*"),
     )
-    nearest = with_nearest_site(materialize(spots), places.where(on_globe()), "iata", refinements=3).dropna(subset="iata")
+    nearest = with_nearest_site(spots, places.where(on_globe()), "iata", counted["spots"])
     source = F.when(F.col("iata") == F.col("origin"), "still at origin").otherwise("touchdown")
     return _proposal(nearest, F.col("km"), source, _magnitude(F.col("glide_km") / 25), _magnitude(F.col("km") / 10))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skytally.functions.values import finite, once
 from skytally.operators.ranking import first_per_group
 from skytally.schemas import BOX
+from skytally.sources.storage import materialize
 
 # Cell sizes of the grids, in degrees. A box is filed in the finest grid on which it is at most _MAX_CELLS wide.
 _CELL_SIZES = (0.5, 8.0, 128.0)
@@ -35,7 +36,7 @@ def join_containing_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -
     each grid. So no pair is found twice, and a point meets only boxes that lie near it for their size.
     """
     extent = F.greatest(_clamp("br_x") - _clamp("tl_x"), _clamp("tl_y") - _clamp("br_y"))
-    filed = (
+    filed = materialize(
         usable_boxes(boxes)
         .withColumn("_size", F.coalesce(*(F.when(extent <= size * _MAX_CELLS, size) for size in _CELL_SIZES)))
         .withColumn("_column", F.explode(F.sequence(_cell("tl_x"), _cell("br_x"))))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import Vector, distance_km
+from skytally.functions.geo import Vector, distance_km, haversine
 from skytally.sources.storage import materialize
 
 # Each grid is 4 x 4 times finer than the one before. All sizes are exact in binary, so cells nest exactly.
@@ -13,26 +13,28 @@ _HEMISPHERE_DEGREES = 180.0
 _SPLIT = 4
 _CELL = ["_row", "_column"]
 _SLACK = 1e-12
+_POINTS_FOR_FINEST_GRID = 2_000_000
 
 
-def with_nearest_site(points: DataFrame, sites: DataFrame, name: str, refinements: int = 4) -> DataFrame:
+def with_nearest_site(points: DataFrame, sites: DataFrame, name: str, expected_points: int) -> DataFrame:
     """Add the `name` of the nearest site, however far, and its distance `km`. Ties go to the smallest name.
 
-    Points and sites have a valid `latitude` and `longitude`. Each cell of a fine grid lists the few sites that
-    are nearest to some place in it, so a point needs one equi-join and a handful of distances. Fewer
-    `refinements` give a coarser grid, which is quicker to build and slower to use; the result is the same.
+    Points and sites have a valid `latitude` and `longitude`. Each cell of a grid lists the few sites that are
+    nearest to some place in it, so a point needs one equi-join and a handful of comparisons. `expected_points`
+    only decides how fine a grid is worth building; the result is the same.
     """
+    refinements = 4 if expected_points >= _POINTS_FOR_FINEST_GRID else 3
     size = _HEMISPHERE_DEGREES / _SPLIT**refinements
     located = points.withColumns({"_row": _cell("latitude", 90, size), "_column": _cell("longitude", 180, size)})
 
-    def measured(site: Column) -> Column:
-        km = distance_km("latitude", "longitude", site["latitude"], site["longitude"])
-        return F.struct(km.alias("km"), site[name].alias(name))
+    def ranked(site: Column) -> Column:
+        return F.struct(haversine("latitude", "longitude", site["latitude"], site["longitude"]), site.alias("site"))
 
+    km = distance_km("latitude", "longitude", "_nearest.latitude", "_nearest.longitude")
     return (
         located.join(materialize(_contenders_by_cell(sites, name, refinements)), _CELL, "left")
-        .select(*points.columns, F.inline(F.array(F.array_min(F.transform("_sites", measured)))))
-        .select(*points.columns, name, "km")
+        .withColumn("_nearest", F.array_min(F.transform("_sites", ranked))["site"])
+        .select(*points.columns, f"_nearest.{name}", km.alias("km"))
     )
 
 
@@ -44,7 +46,7 @@ def _contenders_by_cell(sites: DataFrame, name: str, refinements: int) -> DataFr
     """Start with every site in both hemispheres, then split the cells and keep in each part who can still win."""
     places = sites.groupBy("latitude", "longitude").agg(F.min(name).alias(name))
     contenders = places.select(
-        F.struct(*places.columns).alias("site"),
+        F.struct(name, "latitude", "longitude").alias("site"),
         Vector.at("latitude", "longitude").pack().alias("direction"),
         F.lit(0).alias("_row"),
         F.explode(F.lit([0, 1])).alias("_column"),

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY
+from skytally.functions.values import ColumnOrName, as_column
 
 
-def slice_of(column: str, width: int = DAY) -> Column:
-    """The number of the slice of the given width in which a numeric column lies."""
-    return F.floor(F.col(column) / width)
+def slice_of(position: ColumnOrName, width: int = DAY) -> Column:
+    """The number of the slice of the given width in which a position lies."""
+    # Were the slice nullable, Catalyst would add null checks to some uses of the input only, and then read it twice.
+    return F.coalesce(F.floor(as_column(position) / width), F.lit(0))
 
 
 def with_previous(
@@ -34,22 +36,20 @@ def with_previous(
     values = [name for name in rows.columns if name not in keys]
     levels = {f"_slice{depth}": cut for depth, cut in enumerate(slices or [slice_of(order[0])])}
     groups = [*keys, *levels]
+    sliced, row = rows.withColumns(levels), F.struct(*values)
+    previous = F.lag(row).over(Window.partitionBy(*groups).orderBy(*order))
+    linked = [sliced.select(*keys, *values, previous.alias("previous"))]
 
-    # A stretch is a single row at first, then a whole slice, and is known by its two ends.
-    stretches = rows.withColumns(levels).select(
-        *groups, F.struct(*values).alias("head"), F.struct(*values).alias("tail")
-    )
+    # Each level up knows a slice only by its two ends, and links its head to the tail of the slice before.
     position = F.col(f"head.{order[0]}") if len(order) == 1 else F.struct(*(f"head.{name}" for name in order))
     head = F.struct(*(F.min_by(f"head.{name}", position).alias(name) for name in values))
     tail = F.struct(*(F.max_by(f"tail.{name}", position).alias(name) for name in values))
-
-    in_slice = Window.partitionBy(*groups).orderBy(*order)
-    linked = [rows.withColumns(levels).select(*keys, *values, F.lag(F.struct(*values)).over(in_slice).alias("previous"))]
+    ends = sliced.select(*groups, row.alias("head"), row.alias("tail"))
     for _ in levels:
-        stretches = stretches.groupBy(*groups).agg(head.alias("head"), tail.alias("tail"))
+        ends = ends.groupBy(*groups).agg(head.alias("head"), tail.alias("tail"))
         *groups, level = groups
         previous = F.lag("tail").over(Window.partitionBy(*groups).orderBy(level))
-        linked.append(stretches.select(*keys, "head.*", previous.alias("previous")))
+        linked.append(ends.select(*keys, "head.*", previous.alias("previous")))
 
     # A row that opens its slice gets its predecessor from the level above.
     settled = [part.where(F.col("previous").isNotNull()) for part in linked[:-1]]

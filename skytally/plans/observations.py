@@ -25,9 +25,10 @@ def without_markers(table: DataFrame, *required: str) -> DataFrame:
 
     The rows are tested on their stored values, so that the test reaches the Parquet scan.
     """
-    types = dict(table.dtypes)
-    tests = [is_known(name) if types[name] == "string" else F.col(name).isNotNull() for name in required]
-    return reduce(DataFrame.where, tests, table).replace(list(MISSING_MARKERS), None)
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    tests = [is_known(name) if name in texts else F.col(name).isNotNull() for name in required]
+    optional = [name for name in texts if name not in required]
+    return reduce(DataFrame.where, tests, table).replace(list(MISSING_MARKERS), None, optional)
 
 
 def typed_observations(flights: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,21 +22,19 @@ def flight_field_profile(flights: DataFrame) -> DataFrame:
 
     All fields are profiled in one scan, and each different value is examined once.
     """
-    texts = flights.select(*(F.col(name).cast("string") for name in FLIGHT_FIELDS))
-    values = texts.unpivot([], list(FLIGHT_FIELDS), "field", "value").withColumn("rows", F.lit(1))
+    texts = F.array(*(F.col(name).cast("string") for name in FLIGHT_FIELDS))
+    values = flights.select(F.posexplode(texts).alias("place", "value")).groupBy("place", "value").count()
     # A weightless row per field keeps the field in the profile of an empty table.
-    fields = flights.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(FLIGHT_FIELDS))).alias("field"), F.lit(0).alias("rows")
-    )
-    counted = values.unionByName(fields, allowMissingColumns=True).groupBy("field", "value")
+    blanks = flights.sparkSession.range(0, len(FLIGHT_FIELDS), numPartitions=1).selectExpr("id", "NULL", "0")
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     numeric = F.col("field").isin(*NUMERIC_FIELDS)
     unreadable = F.when(numeric & is_known("value"), to_number("value").isNull())
     return (
-        counted.agg(F.sum("rows").alias("rows"))
+        values.union(blanks)
+        .withColumn("field", F.get(F.lit(list(FLIGHT_FIELDS)), F.col("place").cast("int")))
         .groupBy("field")
         .agg(
             rows_where(F.col("value").isNull()).alias("nulls"),
@@ -121,9 +119,8 @@ def dimension_publications(messages: DataFrame, min_share: float = 0.9) -> DataF
         .agg(F.count("*").alias("messages"), F.count_distinct(F.when(is_known(entry[0]), entry)).alias("entries"))
         .dropna(subset="published_at")
     )
-    largest = publications.groupBy("topic").agg(F.max("entries").alias("largest"))
-    cut_short = F.col("entries") < min_share * F.col("largest")
-    return publications.join(largest, "topic").select(*publications.columns, cut_short.alias("cut_short"))
+    largest = F.max("entries").over(Window.partitionBy("topic"))
+    return publications.withColumn("cut_short", F.col("entries") < min_share * largest)
 
 
 def poll_health(messages: DataFrame, poll_interval_seconds: int = 60) -> DataFrame:

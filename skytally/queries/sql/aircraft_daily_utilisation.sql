@@ -5,7 +5,8 @@ WITH intervals AS (
     GROUP BY icao_24bit, id
     HAVING min(time) < max(time)
 ), parts AS (
-    SELECT icao_24bit, id, day_start, greatest(first_time, day_start) AS since, least(last_time, day_start + 86400) AS till
+    SELECT icao_24bit, id, day_start,
+           greatest(first_time, day_start) AS since, least(last_time, day_start + 86400) AS till
     FROM (SELECT *, unnest(range(floor_to(first_time, 86400), last_time, 86400)) AS day_start FROM intervals)
 ), swept AS (
     SELECT *, max(till) OVER (

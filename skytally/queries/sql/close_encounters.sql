@@ -3,7 +3,8 @@ WITH reports AS (
     FROM timed_flights
     WHERE airborne AND alt >= 10000 AND abs(lat) <= 90 AND abs(lon) <= 180
 ), meetings AS (
-    SELECT a.id AS id_a, b.id AS id_b, a.time AS time_a, b.time AS time_b, haversine_km(a.lat, a.lon, b.lat, b.lon) AS km
+    SELECT a.id AS id_a, b.id AS id_b, a.time AS time_a, b.time AS time_b,
+           haversine_km(a.lat, a.lon, b.lat, b.lon) AS km
     FROM (SELECT *, time + unnest(range(-15, 16)) AS partner_time FROM reports) a
     JOIN reports b ON b.time = a.partner_time
     WHERE a.id < b.id AND abs(a.alt - b.alt) < 1000

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -37,8 +37,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+def run_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 16
+) -> list[Result]:
     """Submit independent Spark actions at the same time, so that one's idle executors work on another."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]

@@ -56,7 +56,7 @@ class KeyedTable:
         if len(folders) >= self.snapshot_every:
             self.replace(self._apply(changes, self._read(folders)), version)
         else:
-            self._write(changes, version, _CHANGES)
+            self._write(changes.hint("rebalance"), version, _CHANGES)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither the table nor a replay of its newest version needs, for a retention job."""
@@ -81,8 +81,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if version < self.next_version() - 1:
             raise ValueError(f"{self.path} is past version {version}; was the stream's checkpoint lost?")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        overwrite_table(writer, f"{self.path}/{version:012d}.{kind}")
+        overwrite_table(rows, f"{self.path}/{version:012d}.{kind}")
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest complete snapshot and the complete changes after it, oldest first."""

@@ -1,16 +1,19 @@
 """Reading the named tables under a storage root, and writing partitioned ones."""
 
+import re
 import secrets
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.schemas import DIMENSIONS, HOUR_COLUMNS, TABLES
+from skytally.schemas import DIMENSIONS, TABLES
 from skytally.sources.storage import exists, list_names
 
+_TABLE_ENTRY = re.compile(r"part-|\w+=")
+
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Where a table lies: `<root>/<name>.parquet` if that is there, else the folder `<root>/<name>`."""
@@ -53,28 +56,34 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str] = HOUR_COLUMNS) -> DataFrameWriter:
-    """A writer that leaves few, well-sized files in each partition and splits a crowded one over many tasks."""
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
-
-
-def overwrite_table(writer: DataFrameWriter, path: str) -> None:
-    """Replace a whole table."""
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole table and mark it complete. A folder that holds anything but a table is refused."""
+    foreign = [name for name in list_names(rows.sparkSession, path) if not _TABLE_ENTRY.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a table; it will not be overwritten")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**options).parquet(path, "overwrite", list(partition_by))
 
 
-def overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
-    """Replace just the partitions that receive rows."""
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], gather: bool = True) -> None:
+    """Replace just the partitions that receive rows. Do not `gather` rows that already lie together by partition."""
+    rows = _gathered(rows, partition_by) if gather else rows
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
 
 
-def append_rows(writer: DataFrameWriter, path: str) -> None:
-    """Add rows to a table.
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a table, with few files per partition.
 
     Appends normally share one staging folder, so the files that a killed job left there would be committed
     together with the next job's. An attempt number of its own gives this job a private staging folder.
     """
-    writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(path)
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    _gathered(rows, partition_by).write.options(**attempt).parquet(path, "append", list(partition_by))
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each partition gets few, well-sized files, and a crowded one many tasks."""
+    return rows.hint("rebalance", *partition_by)
 
 
 def landed_between(start: datetime, end: datetime) -> Column:

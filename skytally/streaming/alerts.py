@@ -44,7 +44,7 @@ class LostContacts(LiveTable):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch.write, f"{self.folder}/alerts/batch={batch_id}")
+        overwrite_table(batch, f"{self.folder}/alerts/batch={batch_id}")
 
     def read(self) -> DataFrame:
         columns = ["id string", "last_heard_at timestamp", "time long", "callsign string"]

@@ -8,7 +8,7 @@ from skytally.functions.clock import HOUR, floor_to
 from skytally.functions.envelope import open_envelopes, parse_json
 from skytally.jobs.ingest import landed_rows
 from skytally.schemas import FLIGHT, FLIGHT_FIELDS, HOUR_COLUMNS, LANDED_FLIGHT
-from skytally.sources.tables import overwrite_partitions, partitioned_writer, read_if_present, read_partitions
+from skytally.sources.tables import overwrite_partitions, overwrite_table, read_if_present, read_partitions
 from skytally.streaming.runner import LiveTable, flight_reports
 
 _TIME_AS_TEXT = StructType().add("data", StructType().add("time", "string"))
@@ -38,11 +38,9 @@ class Quarantine(LiveTable):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         sound = landed_rows(batch.where(F.col("reason").isNull())).withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(sound.write.partitionBy(*HOUR_COLUMNS, "batch"), f"{self.folder}/flights")
-        rejected = batch.where(F.col("reason").isNotNull()).select(
-            "msg_offset", "received_at", "reason", "value", F.lit(batch_id).alias("batch")
-        )
-        overwrite_partitions(rejected.write.partitionBy("batch"), f"{self.folder}/rejected")
+        overwrite_partitions(sound, f"{self.folder}/flights", [*HOUR_COLUMNS, "batch"], gather=False)
+        rejected = batch.where(F.col("reason").isNotNull()).select("msg_offset", "received_at", "reason", "value")
+        overwrite_table(rejected, f"{self.folder}/rejected/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rejected messages, with their reason and their original bytes."""
@@ -72,7 +70,7 @@ class DistinctObservations(LiveTable):
         hours = batch.agg(F.collect_set("hour_start")).first()[0]
         stored = read_partitions(self.spark, path, self._STORED, "hour_start", hours)
         new = batch.distinct().subtract(stored.where(F.col("batch") != batch_id).select(*batch.columns))
-        overwrite_partitions(partitioned_writer(new.withColumn("batch", F.lit(batch_id)), ["hour_start", "batch"]), path)
+        overwrite_partitions(new.withColumn("batch", F.lit(batch_id)), path, ["hour_start", "batch"])
 
     def read(self) -> DataFrame:
         return read_if_present(self.spark, f"{self.folder}/observations", self._STORED).select(*FLIGHT_FIELDS)

@@ -41,7 +41,7 @@ class AirlineWindows(LiveTable):
         return reports.withColumns({"late": late, "value": F.when(late, F.col("value"))})
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch.where("late").select(*MESSAGE.names).write, f"{self.folder}/late/batch={batch_id}")
+        overwrite_table(batch.where("late").select(*MESSAGE.names), f"{self.folder}/late/batch={batch_id}")
         punctual = _in_windows(batch.where(~F.col("late")), self.window_seconds, self.window_seconds)
         tallies = punctual.withColumns({"observations": F.lit(1), "airborne": F.when(is_airborne(), 1).otherwise(0)})
         self._counts.take_in(self._add_up(tallies), batch_id)
@@ -63,7 +63,12 @@ class ZoneSlidingTraffic(LiveTable):
     """The airborne observations and the different flights over each continent, per sliding window."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, continents: Continents, window_seconds: int = 900, slide_seconds: int = 300
+        self,
+        spark: SparkSession,
+        folder: str,
+        continents: Continents,
+        window_seconds: int = 900,
+        slide_seconds: int = 300,
     ):
         super().__init__(spark, folder)
         self.continents = continents

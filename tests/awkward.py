@@ -131,7 +131,8 @@ def _topic(chance: random.Random, records: list[dict]) -> list[dict]:
 def _poll(chance: random.Random, poll_id: int) -> dict:
     def record() -> dict | None:
         texts = {name: _pick(chance, CHOICES[name]) for name in ("id", "callsign", "airline_icao")}
-        numbers = {"latitude": chance.choice([None, 1e-7, -33.25]), "time": MIDNIGHT, "on_ground": chance.randrange(2)}
+        numbers = {"latitude": chance.choice([None, 1e-7, -33.25, math.inf]), "time": MIDNIGHT}
+        numbers["on_ground"] = chance.randrange(2)
         return None if chance.random() < 0.1 else texts | numbers
 
     records = None if poll_id == 0 else [record() for _ in range(abs(poll_id - 1))]
@@ -178,7 +179,8 @@ def _responses(chance: random.Random) -> list[dict]:
         ("weather", "[{}]"),
         *((topic, body) for topic in ("airlines", "zones") for body in (None, "", "[]", "{}", "[{}, {", '{"a": {}} x')),
     ]
+    fetched = [NEW_YEAR + timedelta(seconds=chance.random()) for _ in bodies]
     return [
-        {"response_id": number, "topic": topic, "fetched_at": NEW_YEAR + timedelta(seconds=chance.random()), "body": body}
+        {"response_id": number, "topic": topic, "fetched_at": fetched[number], "body": body}
         for number, (topic, body) in enumerate(bodies)
     ]

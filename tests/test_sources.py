@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.storage import materialize, shared_folder
-from skytally.sources.tables import landed_between, read_table
+from skytally.sources.tables import landed_between, overwrite_table, read_table
 from skytally.sources.topics import KafkaBroker, TopicArchive, TopicFolder, from_kafka_records, to_kafka_records
 from skytally.streaming.runner import start
 from tests.support import NEW_YEAR, data_files, flight, frame, messages, rows_of, write_file
@@ -26,6 +26,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        overwrite_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_dimension_without_ord_takes_it_from_its_row_order(spark, tmp_path):
     (tmp_path / "airlines").mkdir()
     pq.write_table(pa.table({"name": ["Old", "New"], "icao": ["AAA", "AAA"]}), tmp_path / "airlines" / "part.parquet")

@@ -63,8 +63,9 @@ def scattered(chance, count):
     return [(math.degrees(math.asin(chance.uniform(-1, 1))), chance.uniform(-180, 180)) for _ in range(count)]
 
 
+@pytest.mark.parametrize("expected_points", [1, 10**9], ids=["coarse grid", "fine grid"])
 @pytest.mark.parametrize("layout", ["worldwide", "one cluster"])
-def test_the_nearest_site_is_exact_everywhere(spark, layout):
+def test_the_nearest_site_is_exact_everywhere(spark, layout, expected_points):
     chance = random.Random(7)
     cluster = [(chance.uniform(59, 61), chance.uniform(178, 180)) for _ in range(60)]
     places = cluster if layout == "one cluster" else [*cluster, *scattered(chance, 150), (89.9, -10.0), (0.0, -180.0)]
@@ -72,9 +73,8 @@ def test_the_nearest_site_is_exact_everywhere(spark, layout):
     extremes = [(90.0, 0.0), (-90.0, 180.0), (89.9, 170.0), (0.0, 180.0), (60.0, -179.9), (45.0, 45.0), *cluster[:5]]
     queries = [*scattered(chance, 1_500), *extremes, *((lat + 0.01, lon - 0.02) for lat, lon in cluster)]
 
-    found = with_nearest_site(
-        table(spark, queries, "latitude", "longitude"), table(spark, sites, "site", "latitude", "longitude"), "site"
-    )
+    site_table = table(spark, sites, "site", "latitude", "longitude")
+    found = with_nearest_site(table(spark, queries, "latitude", "longitude"), site_table, "site", expected_points)
     nearest = [min((haversine_km(*query, lat, lon), name) for name, lat, lon in sites) for query in queries]
     assert_same_rows(rows_of(found), [(*query, name, km) for query, (km, name) in zip(queries, nearest)])
 
