@@ -143,4 +143,4 @@ def _own(column: str) -> Column:
 
 def _send(state: DataFrame, links: DataFrame) -> GroupedData:
     """Send each node's state along its links, grouped by the receiving node."""
-    return state.withColumnRenamed("node", "src").join(links, "src").groupBy(F.col("dst").alias("node"))
+    return state.join(links, F.expr("node = src")).groupBy(F.expr("dst AS node"))

@@ -24,7 +24,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group, reduced before the shuffle as in `top_per_group`."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def winner(rows: DataFrame, measure: str, *tie_break: str) -> DataFrame:

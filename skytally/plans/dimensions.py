@@ -39,8 +39,7 @@ def airline_names(airlines: DataFrame) -> DataFrame:
 
 def in_role(airports: DataFrame, role: str, *columns: str) -> DataFrame:
     """Airports named for one end of a route: `<role>_airport_iata` to join on, and `<role>_<column>` for the rest."""
-    renamed = (F.col(name).alias(f"{role}_{name}") for name in columns)
-    return airports.select(F.col("iata").alias(f"{role}_airport_iata"), *renamed)
+    return airports.selectExpr(f"iata AS {role}_airport_iata", *(f"{name} AS {role}_{name}" for name in columns))
 
 
 def with_route_airports(rows: DataFrame, airports: DataFrame, *columns: str, how: str = "left") -> DataFrame:

@@ -77,7 +77,7 @@ def time_bounds() -> list[Column]:
 
 def last_known(code: str) -> Column:
     """An aggregate: the non-null code with the greatest time, ties to the smallest. Codes come and go in flight."""
-    return F.min(F.when(F.col(code).isNotNull(), F.struct(-F.col("time"), F.col(code))))[code]
+    return F.expr(f"min(struct(-time, {code})) FILTER (WHERE {code} IS NOT NULL)")[code]
 
 
 def located(observations: DataFrame) -> DataFrame:
