@@ -2,8 +2,8 @@
 
 A track is reduced to its typical offset from the direct way in each tenth of the route. Most flights are seen only
 in stretches, so a track is compared with a corridor just where it was seen. The first corridors are bands of similar
-bow, the size of the arc that fits a track best. Tracks are never compared with each other, and the work per track
-is the same on the busiest route as on any other.
+bow, the height of the arch that fits a track best, and corridors that turn out to lie together are merged. Tracks are
+never compared with each other, so the work per track is the same on the busiest route as on any other.
 """
 
 import math
@@ -37,27 +37,42 @@ def route_corridors(flights: DataFrame, airports: DataFrame, band_width: float =
     """
     airborne = timed_observations(flights, *ROUTE).where(is_airborne())
     frames = materialize(route_frames(airborne, airports))
+    bow = F.least(F.greatest("bow", F.lit(-_WIDEST_BOW)), F.lit(_WIDEST_BOW))
+    tracks = materialize(_shapes(airborne, frames).withColumn("band", F.floor(bow / band_width + 0.5)))
+
+    summary, misfit = [_centre_line(), F.avg("bow").alias("bow"), F.count("*").alias("flights")], _misfit()
+    for _ in range(passes):
+        corridors = _without_twins(tracks.groupBy(*_CORRIDOR).agg(*summary), band_width / 2)
+        choices = tracks.drop("band").join(corridors.select(*_CORRIDOR, "line"), ROUTE)
+        # A float hides the last digits of the misfit, which vary with the order in which means were summed.
+        tracks = materialize(first_per_group(choices, _TRACK, [misfit.cast("float"), F.asc("band")]).drop("line"))
+
+    corridors = tracks.groupBy(*_CORRIDOR).agg(*summary)
+    spreads = tracks.join(corridors, _CORRIDOR).groupBy(*_CORRIDOR).agg(F.sqrt(F.avg(misfit)).alias("spread"))
+    return _describe(corridors.join(spreads, _CORRIDOR).join(frames, ROUTE))
+
+
+def _shapes(airborne: DataFrame, frames: DataFrame) -> DataFrame:
+    """Per track: its `profile`, with an offset or null for each station, and its least-squares `bow`."""
     profile = F.array(*(F.expr(f"max(CASE station WHEN {station} THEN offset END)") for station in range(STATIONS)))
     arch = F.get(F.lit(_ARCH), "station")
-    bow = F.sum(F.col("offset") * arch) / F.sum(arch * arch)
-    first_band = F.floor(F.least(F.greatest(bow, F.lit(-_WIDEST_BOW)), F.lit(_WIDEST_BOW)) / band_width + 0.5)
-    tracks = materialize(
+    return (
         with_route_position(located(airborne).join(frames, ROUTE))
         .where(F.col("progress").between(0, 1))
         .groupBy(*_TRACK, "station")
         .agg(trimmed_mean("offset").alias("offset"))
         .groupBy(*_TRACK)
-        .agg(profile.alias("profile"), bow.alias("bow"), first_band.alias("band"))
+        .agg(profile.alias("profile"), (F.sum(F.col("offset") * arch) / F.sum(arch * arch)).alias("bow"))
     )
 
-    line, misfit = _centre_line(), _misfit()
-    for _ in range(passes):
-        choices = tracks.drop("band").join(tracks.groupBy(*_CORRIDOR).agg(line), ROUTE)
-        tracks = materialize(first_per_group(choices, _TRACK, [F.round(misfit, 12), F.asc("band")]).drop("line"))
 
-    corridors = tracks.groupBy(*_CORRIDOR).agg(line, F.avg("bow").alias("bow"), F.count("*").alias("flights"))
-    spreads = tracks.join(corridors, _CORRIDOR).groupBy(*_CORRIDOR).agg(F.sqrt(F.avg(misfit)).alias("spread"))
-    return _describe(corridors.join(spreads, _CORRIDOR).join(frames, ROUTE))
+def _without_twins(corridors: DataFrame, min_distance: float) -> DataFrame:
+    """Dissolve each corridor that lies next to a busier one, as happens when the edge of a band cuts through it."""
+    side_by_side = Window.partitionBy(*ROUTE).orderBy("bow")
+    this = F.struct("flights", "bow")
+    neighbours = F.array(F.lag(this).over(side_by_side), F.lead(this).over(side_by_side))
+    is_twin = F.exists("neighbours", lambda other: (F.abs(other["bow"] - F.col("bow")) < min_distance) & (other > this))
+    return corridors.withColumn("neighbours", F.array_compact(neighbours)).where(~is_twin).drop("neighbours")
 
 
 def _centre_line() -> Column:

@@ -1,9 +1,9 @@
 """Guessing where a flight is bound, from its origin, its airline and its last position.
 
-Several sources propose airports: the spot where the flight touched down or is about to, the routes that its airline
-flies from its origin, the airline's home base, and the commonest destination of all. Each proposal is put in a
-coarse situation, such as "a route with a quarter of the flights, 5 degrees off the nose". The model is the rate at
-which each situation turned out right on the training flights, and the proposal with the best rate wins.
+Several sources propose airports: the spot where the flight touched down or is about to, the routes of its airline from
+its origin that are common or lie ahead, the airline's home base, and the commonest destination of all. Each proposal
+is put in a coarse situation, such as "a route with a quarter of the flights, 5 degrees off the nose". The model is
+the rate at which each situation turned out right on the training flights, and the proposal with the best rate wins.
 """
 
 from functools import reduce
@@ -22,12 +22,15 @@ from skytally.sources.storage import materialize, materialize_and_measure
 
 # A situation starts with this many imagined misses, so that a few lucky hits do not make it look certain.
 _PRIOR_MISSES = 2
+_AHEAD_DEGREES = 30
+# The `rarity` of a route with under one in sixteen of the flights.
+_RARE = 4
 _FLIGHT = ["id", "is_test", "destination"]
 _SITUATION = ["source", "first_bin", "second_bin"]
 
 
 def predict_destinations(flights: DataFrame, airports: DataFrame) -> Fitted:
-    """Give every flight a `predicted_destination`, which never depends on the destination that it filed."""
+    """Give every flight a `predicted_destination`. The destination that it filed is a label, never an input."""
     described = materialize(_describe_flights(flights))
     places = current_airports(airports).select("iata", "latitude", "longitude")
     sources = [_by_touchdown(described, places), _by_habit(described, places), _by_popularity(described)]
@@ -36,7 +39,8 @@ def predict_destinations(flights: DataFrame, airports: DataFrame) -> Fitted:
     hit_rate = F.count_if(F.col("iata") == F.col("destination")) / (F.count("*") + _PRIOR_MISSES)
     rates = proposals.where(_trains()).groupBy(*_SITUATION).agg(hit_rate.alias("hit_rate"))
     rated = proposals.join(rates, _SITUATION, "left")
-    best = first_per_group(rated, ["id"], [F.isnull("iata"), F.desc_nulls_last("hit_rate"), *ascending("miss", "iata")])
+    best_first = [F.isnull("iata"), F.desc_nulls_last("hit_rate"), *ascending("miss", "iata")]
+    best = first_per_group(rated, ["id"], best_first)
     predictions = materialize(best.select(*_FLIGHT, F.col("iata").alias("predicted_destination")))
     return Fitted(predictions, accuracy_report(predictions, "destination", "predicted_destination"))
 
@@ -105,7 +109,7 @@ def _by_habit(described: DataFrame, places: DataFrame) -> DataFrame:
     routes = (
         described.join(links.join(totals, ["airline", "origin"]), ["airline", "origin"])
         .where(others > 0)
-        .withColumns({"source": F.lit("route"), "rarity": F.least(_magnitude(odds_against), F.lit(4))})
+        .withColumns({"source": F.lit("route"), "rarity": F.least(_magnitude(odds_against), F.lit(_RARE))})
     )
     departures = training.groupBy("airline", F.col("origin").alias("iata")).count()
     bases = first_per_group(departures, ["airline"], [F.desc("count"), F.asc("iata")])
@@ -115,7 +119,8 @@ def _by_habit(described: DataFrame, places: DataFrame) -> DataFrame:
     direction = bearing("latitude", "longitude", "airport_latitude", "airport_longitude")
     off_the_nose = F.when(F.col("airborne"), F.abs(F.pmod(direction - F.col("heading") + 180, F.lit(360)) - 180))
     aimed = habits.join(places.toDF("iata", "airport_latitude", "airport_longitude"), "iata")
-    return _proposal(aimed, off_the_nose, F.col("source"), F.col("rarity"), _magnitude(off_the_nose / 10))
+    plausible = aimed.where(~F.col("rarity").eqNullSafe(_RARE) | (off_the_nose < _AHEAD_DEGREES))
+    return _proposal(plausible, off_the_nose, F.col("source"), F.col("rarity"), _magnitude(off_the_nose / 10))
 
 
 def _by_popularity(described: DataFrame) -> DataFrame:

@@ -59,9 +59,9 @@ class TrackingSessions(LiveTable):
 class TakeoffsAndLandings(LiveTable):
     """Each change of a flight's ground state. A late message adds, moves or withdraws the events it overturns.
 
-    Spark's state store keeps the reported ground states per flight and hour, which is at most two per second. A
-    changed hour is boiled down to its turning points and stored, and the events of its flight are worked out again
-    from those.
+    The ground states are stored per flight and hour, at most one per second, together with the events inside that
+    hour. A batch updates the hours that it mentions and then links each to the flight's hour before it. That one
+    may be of any age, so a batch scans the keys and ends of all stored hours, though not their states.
     """
 
     _STATE = "struct<time: long, airborne: boolean>"
@@ -70,33 +70,27 @@ class TakeoffsAndLandings(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         hour = StructType.fromDDL(
-            f"id string, hour_start long, first {self._STATE}, last {self._STATE}, events array<struct<{self._EVENT}>>"
+            f"id string, hour_start long, states array<{self._STATE}>, first {self._STATE}, last {self._STATE}, "
+            f"events array<struct<{self._EVENT}>>"
         )
         event = StructType.fromDDL(f"id string, {self._EVENT}")
         self._hours = KeyedTable(spark, f"{folder}/hours", hour, ["id", "hour_start"])
         self._events = KeyedTable(spark, f"{folder}/events", event, ["id", "time"])
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        report = F.struct(F.col("time").cast("long").alias("time"), is_airborne().alias("airborne"))
-        hours = (
-            flight_reports(messages, "on_ground")
-            .where(is_airborne().isNotNull())
-            .groupBy("id", floor_to("time", HOUR).alias("hour_start"))
-            .agg(F.sort_array(F.collect_set(report)).alias("reports"))
-        )
-        # Where two reports of one time disagree, the airborne one sorts last and counts.
-        states = F.filter("reports", lambda this, index: ~this["time"].eqNullSafe(F.get("reports", index + 1)["time"]))
-        events = F.transform("states", lambda state, index: _event(F.get("states", index - 1), state))
-        return hours.withColumn("states", states).select(
-            "id",
-            "hour_start",
-            F.element_at("states", 1).alias("first"),
-            F.element_at("states", -1).alias("last"),
-            F.array_compact(events).alias("events"),
-        )
+        state = F.struct(F.col("time").cast("long").alias("time"), is_airborne().alias("airborne"))
+        readable = flight_reports(messages, "on_ground").where(is_airborne().isNotNull())
+        return readable.select("id", floor_to("time", HOUR).alias("hour_start"), state.alias("state"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, batch_id)
+        oldest_hour = batch.agg(F.min("hour_start")).first()[0]
+        stored = (
+            self._hours.read(before=batch_id)
+            .where(F.col("hour_start") >= oldest_hour)
+            .join(batch.select("id", "hour_start").distinct(), ["id", "hour_start"], "left_semi")
+            .select("id", "hour_start", F.explode("states").alias("state"))
+        )
+        self._hours.upsert(_flight_hours(batch.unionByName(stored)), batch_id)
 
         # Events before a flight's first changed hour stand as they are.
         changed = batch.groupBy("id").agg(F.min("hour_start").alias("since"))
@@ -116,6 +110,19 @@ class TakeoffsAndLandings(LiveTable):
         return self._events.read()
 
 
+def _flight_hours(reports: DataFrame) -> DataFrame:
+    """Per flight and hour: its ground `states` in order, the `first` and `last` of them, and the `events` between."""
+    # Where two reports of one time disagree, the airborne one sorts last and counts.
+    states = F.filter("reported", lambda this, index: ~this["time"].eqNullSafe(F.get("reported", index + 1)["time"]))
+    events = F.array_compact(F.transform("states", lambda state, index: _event(F.get("states", index - 1), state)))
+    return (
+        reports.groupBy("id", "hour_start")
+        .agg(F.sort_array(F.collect_set("state")).alias("reported"))
+        .withColumn("states", states)
+        .withColumns({"first": F.element_at("states", 1), "last": F.element_at("states", -1), "events": events})
+    )
+
+
 def _event(before: Column, after: Column) -> Column:
     """The event between two neighbouring ground states, or null if there is none."""
     name = movement(after["airborne"], before["airborne"])

@@ -136,17 +136,18 @@ def arch(degrees):
     return lambda progress: degrees * math.sin(math.pi * progress)
 
 
-def test_planted_corridors_are_found_from_partial_tracks(spark):
+@pytest.mark.parametrize("south", [-0.8, -0.4], ids=["inside a band", "on the edge of a band"])
+def test_planted_corridors_are_found_from_partial_tracks(spark, south):
     chance = random.Random(17)
     rows = []
-    for number, bow in enumerate([1.6] * 12 + [-0.8] * 6):
+    for number, bow in enumerate([1.6] * 12 + [south] * 6):
         seen = chance.choice([range(1, 40), range(1, 18), range(22, 40), range(3, 40, 7)])
         rows += crossing(f"f{number}", arch(bow + chance.uniform(-0.1, 0.1)), steps=seen)
     found = route_corridors(frame(spark, "flights", rows), frame(spark, "airports", PACIFIC))
 
     northern, southern = found.orderBy("corridor").collect()
     assert (northern.flights, southern.flights, northern.share) == (12, 6, pytest.approx(2 / 3))
-    assert (northern.bow_km, southern.bow_km) == pytest.approx((1.6 * 111.2, -0.8 * 111.2), abs=8)
+    assert (northern.bow_km, southern.bow_km) == pytest.approx((1.6 * 111.2, south * 111.2), abs=8)
     assert northern.spread_km < 15
     path = [tuple(map(float, point.split())) for point in northern.path.removeprefix("LINESTRING (")[:-1].split(", ")]
     assert (path[0], path[-1]) == ((175, 0), (-175, 0))

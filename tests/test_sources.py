@@ -131,7 +131,7 @@ class TestKeyedTable:
         table.upsert(self.rows(table, a=1), 0)
         unfinished = tmp_path / "000000000001.changes"
         unfinished.mkdir()
-        pq.write_table(pa.table({"key": ["half"]}), unfinished / "part.parquet")
+        pq.write_table(pa.table({"key": ["half"]}), unfinished / "part-00000.parquet")
         assert (rows_of(table.read()), table.next_version()) == ([("a", 1)], 1)
         for _ in range(2):
             table.upsert(self.rows(table, b=2), 1)
