@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.values import ColumnOrName, as_column
 
+# The Earth's mean radius, on which all reported distances are based.
 EARTH_RADIUS_KM = 6371
 KM_PER_NAUTICAL_MILE = 1.852
 

@@ -93,10 +93,11 @@ def avg_distance_by_continent(flights: DataFrame, airports: DataFrame, continent
     observation of the same flight, which lends its origin's continent. A long flight thus weighs quadratically.
     The pairs are never formed; each side is summed per flight, in doubles because the weights outgrow 64 bits.
     """
-    details = F.struct(*(name for name in FLIGHT_FIELDS if name not in ("id", *ROUTE)))
+    # Among the rows of one flight and second, 128 bits tell the other fields apart and are far less to shuffle.
+    details = F.array(*(F.coalesce(name, F.lit("")) for name in FLIGHT_FIELDS if name not in ("id", "time", *ROUTE)))
     lengths = (
         without_markers(flights, "id", *ROUTE)
-        .select("id", *ROUTE, details)
+        .select("id", "time", *ROUTE, F.xxhash64(details), F.xxhash64("id", details))
         .distinct()
         .join(_route_lengths(flights, airports), ROUTE)
         .groupBy("id")

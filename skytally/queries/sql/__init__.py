@@ -39,11 +39,15 @@ def statement_names() -> list[str]:
 
 def statement(query: str) -> str:
     """A self-contained statement for a query, over tables that are registered under their own names."""
-    return with_views(_read(f"{query}.sql"))
+    return _self_contained(_read(f"{query}.sql"))
 
 
-def with_views(sql: str) -> str:
-    """Make any SQL text self-contained, by spelling out the shorthands and the views that it uses."""
+def shared_view(name: str) -> str:
+    """A self-contained statement for one of the shared views."""
+    return _self_contained(_read(f"shared/{name}.sql"))
+
+
+def _self_contained(sql: str) -> str:
     text = _spelled_out(sql)
     views = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in _views(text).items())
     return f"WITH {views}\nSELECT * FROM (\n{text}\n)" if views else text

@@ -28,7 +28,7 @@ _STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDeb
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. `settings` and the cluster's own configuration win over the recommendations."""
+    """Get or create a session without a web UI. A recommended setting applies only where nobody has set it."""
     builder = SparkSession.builder.appName("skytally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from skytally.queries.sql import shared_view
 from skytally.schemas import TABLES
 
 MIDNIGHT = 1_735_689_600
@@ -82,6 +83,11 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), sorted(result.fetchall(), key=_sort_key)
 
 
+def view_rows(folder: str, name: str) -> list[tuple]:
+    """The sorted rows of a shared SQL view over a data folder."""
+    return run_sql(folder, shared_view(name))[1]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order, with floats equal to nine digits."""
     assert len(actual) == len(expected)

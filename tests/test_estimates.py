@@ -2,21 +2,21 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from skytally.plans import estimates
 from skytally.queries import health
-from skytally.queries.sql import with_views
-from tests.support import flight, frame, rows_of, run_sql
-
-
-def test_distinct_aircraft_are_within_five_percent(spark, large_dir):
-    exact = """
-        SELECT airline_icao, period, count(*), count(DISTINCT icao_24bit)
-        FROM (SELECT *, unnest(['all', CAST(make_date(year, month, day) AS VARCHAR)]) AS period FROM clean_flights)
-        WHERE airline_icao IS NOT NULL AND icao_24bit IS NOT NULL
-        GROUP BY ALL
-    """
-    _, expected = run_sql(large_dir, with_views(exact))
-    estimated = rows_of(health.approx_distinct_aircraft(spark, large_dir))
+from tests.support import flight, frame, rows_of, view_rows
+
+
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_aircraft_are_within_five_percent(spark, data_dir):
+    expected = view_rows(data_dir, "exact_distinct_aircraft")
+    estimated = rows_of(health.approx_distinct_aircraft(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in expected]
     for (*_, estimate), (*_, truth) in zip(estimated, expected):
         assert estimate >= 1 and abs(estimate - truth) <= max(0.05 * truth, 2)
@@ -31,16 +31,9 @@ def test_a_sketch_stays_small_and_accurate_for_a_huge_fleet(spark):
     assert all(abs(row[-1] / 300_001 - 1) < 0.05 for row in rows_of(estimates.distinct_aircraft(sketches)))
 
 
-def test_quantiles_are_real_values_within_one_percent_in_rank(spark, large_dir):
-    exact = """
-        SELECT aircraft_code, measure, list(value ORDER BY value)
-        FROM (SELECT aircraft_code, alt AS altitude, as_number(ground_speed) AS ground_speed
-              FROM typed_flights WHERE airborne AND aircraft_code IS NOT NULL)
-        UNPIVOT (value FOR measure IN (altitude, ground_speed))
-        GROUP BY ALL
-    """
-    _, expected = run_sql(large_dir, with_views(exact))
-    estimated = rows_of(health.approx_speed_quantiles(spark, large_dir))
+def test_quantiles_are_real_values_within_one_percent_in_rank(spark, data_dir):
+    expected = view_rows(data_dir, "sorted_speeds_and_altitudes")
+    estimated = rows_of(health.approx_speed_quantiles(spark, data_dir))
     assert [row[:3] for row in estimated] == [(code, measure, len(values)) for code, measure, values in expected]
     for row, (_, _, values) in zip(estimated, expected):
         for share, estimate in zip((0.1, 0.5, 0.9), row[3:]):
@@ -56,13 +49,9 @@ def assert_heavy_routes(estimated, counts):
     assert all(row[3] == total and abs(row[2] - counts[row[:2]]) <= 0.001 * total for row in estimated)
 
 
-def test_heavy_routes_of_the_sample(spark, large_dir):
-    exact = """
-        SELECT origin_airport_iata AS origin, destination_airport_iata AS destination, count(*)
-        FROM clean_flights WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY ALL
-    """
-    counts = {row[:2]: row[2] for row in run_sql(large_dir, with_views(exact))[1]}
-    assert_heavy_routes(rows_of(health.approx_heavy_routes(spark, large_dir)), counts)
+def test_heavy_routes_are_found_and_light_ones_are_not(spark, data_dir):
+    counts = {row[:2]: row[2] for row in view_rows(data_dir, "exact_route_observations")}
+    assert_heavy_routes(rows_of(health.approx_heavy_routes(spark, data_dir)), counts)
 
 
 def test_heavy_routes_stand_out_among_more_routes_than_the_sketch_can_track(spark):

@@ -9,9 +9,8 @@ import pandas as pd
 import pytest
 
 from skytally.operators.graph import connected_components, pagerank, shortest_paths
-from skytally.queries.sql import with_views
 from skytally.queries.traffic import airport_pagerank, shortest_routes_from_hub
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, view_rows
 
 
 def edge_table(spark, edges, *extra):
@@ -49,9 +48,9 @@ def test_pagerank_with_dead_ends_cycles_and_islands(spark):
     assert scores == pytest.approx(stationary_shares(edges), rel=1e-3)
 
 
-def test_airport_ranks_are_within_a_tenth_of_a_percent(spark, sample_dir):
-    _, edges = run_sql(sample_dir, with_views("SELECT src, dst, count(*) FROM flown_legs GROUP BY ALL"))
-    scores = dict(rows_of(airport_pagerank(spark, sample_dir)))
+def test_airport_ranks_are_within_a_tenth_of_a_percent(spark, data_dir):
+    edges = view_rows(data_dir, "flights_per_route")
+    scores = dict(rows_of(airport_pagerank(spark, data_dir)))
     assert scores == pytest.approx(stationary_shares(edges), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
@@ -62,20 +61,15 @@ def test_the_shortest_path_need_not_have_the_fewest_hops(spark):
     assert paths == [(node, node, node) for node in range(14)] + [(14, 14, 1), (15, 14, 2)]
 
 
-def test_routes_from_the_hub_match_dijkstra(spark, sample_dir):
-    measured = """
-        SELECT id, src, dst, CAST(floor(haversine_km(o.lat, o.lon, d.lat, d.lon)) AS INTEGER) AS km
-        FROM flown_legs JOIN current_airports o ON o.iata = src JOIN current_airports d ON d.iata = dst
-        WHERE km IS NOT NULL
-    """
-    _, legs = run_sql(sample_dir, with_views(measured))
+def test_routes_from_the_hub_match_dijkstra(spark, data_dir):
+    legs = view_rows(data_dir, "measured_legs")
     departures = defaultdict(set)
     for id_, src, _, _ in legs:
         departures[src].add(id_)
     hub = min(departures, key=lambda airport: (-len(departures[airport]), airport))
     km, hops = dijkstra([leg[1:] for leg in legs], hub), dijkstra([(*leg[1:3], 1) for leg in legs], hub)
     expected = [(airport, hub, km[airport], hops[airport]) for airport in sorted(km)]
-    assert rows_of(shortest_routes_from_hub(spark, sample_dir)) == expected
+    assert rows_of(shortest_routes_from_hub(spark, data_dir)) == expected
 
 
 def test_components_follow_long_chains_in_any_direction(spark):

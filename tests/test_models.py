@@ -14,15 +14,8 @@ from skytally.models.corridors import route_corridors
 from skytally.models.destination import predict_destinations
 from skytally.models.phases import MOTION, cluster_flight_phases
 from skytally.models.time_to_landing import predict_time_to_landing
-from skytally.queries.sql import with_views
 from skytally.sources.tables import read_table, read_tables
-from tests.support import airports, flight, frame, rows_of, run_sql
-
-LABELS = """
-    SELECT id, coalesce(right({split}, 1) IN ('0', '1', '2'), false),
-           first({label} ORDER BY time DESC, {label}) FILTER ({label} IS NOT NULL)
-    FROM timed_flights GROUP BY id
-"""
+from tests.support import airports, flight, frame, rows_of, view_rows
 
 
 def accuracy_and_baseline(fitted):
@@ -36,8 +29,7 @@ def accuracy_and_baseline(fitted):
 
 def test_aircraft_types_are_right_three_times_as_often_as_the_commonest(spark, large_dir):
     fitted = predict_aircraft_types(read_table(spark, large_dir, "flights"))
-    _, labels = run_sql(large_dir, with_views(LABELS.format(split="min(icao_24bit)", label="aircraft_code")))
-    assert rows_of(fitted.result, "id", "is_test", "aircraft_code") == labels
+    assert rows_of(fitted.result, "id", "is_test", "aircraft_code") == view_rows(large_dir, "aircraft_type_labels")
     accuracy, baseline = accuracy_and_baseline(fitted)
     assert accuracy >= 3 * baseline
 
@@ -54,8 +46,7 @@ def test_the_types_of_test_flights_do_not_reach_the_model(spark, sample_dir):
 def test_destinations_beat_the_commonest_without_seeing_the_answers(spark, sample_dir):
     flights, places = read_tables(spark, sample_dir, "flights", "airports")
     fitted = predict_destinations(flights, places)
-    _, labels = run_sql(sample_dir, with_views(LABELS.format(split="id", label="destination_airport_iata")))
-    assert rows_of(fitted.result, "id", "is_test", "destination") == labels
+    assert rows_of(fitted.result, "id", "is_test", "destination") == view_rows(sample_dir, "destination_labels")
     accuracy, baseline = accuracy_and_baseline(fitted)
     assert accuracy >= baseline + 0.15
 
@@ -67,16 +58,8 @@ def test_destinations_beat_the_commonest_without_seeing_the_answers(spark, sampl
 def test_time_to_landing_beats_the_median_without_seeing_the_future(spark, sample_dir):
     flights, places = read_tables(spark, sample_dir, "flights", "airports")
     fitted = predict_time_to_landing(flights, places)
-    answers = """
-        SELECT DISTINCT id, time, right(id, 1) IN ('0', '1', '2'), landing - time
-        FROM timed_flights
-        JOIN (SELECT id, min(time) AS landing FROM timed_flights f
-              WHERE NOT airborne AND time > (SELECT max(time) FROM timed_flights WHERE id = f.id AND airborne)
-              GROUP BY id) USING (id)
-        WHERE airborne
-    """
     rows = rows_of(fitted.result)
-    assert [row[:4] for row in rows] == run_sql(sample_dir, with_views(answers))[1]
+    assert [row[:4] for row in rows] == view_rows(sample_dir, "seconds_to_landing")
 
     is_test, actual, predicted = (np.array(column) for column in list(zip(*rows))[2:])
     errors = [np.abs(guess - actual)[is_test].mean() for guess in (predicted, np.median(actual[~is_test]))]
@@ -89,6 +72,50 @@ def test_time_to_landing_beats_the_median_without_seeing_the_future(spark, sampl
     assert [after_delay[row[:2]] for row in rows] == pytest.approx(list(predicted))
 
 
+def test_types_are_filled_in_from_speed_or_airline_and_else_by_the_commonest(spark):
+    def cruise(id_, code, speed, **fields):
+        return flight(id_, aircraft_code=code, ground_speed=speed, altitude=30_000, vertical_speed=0, **fields)
+
+    rows = [cruise(f"jet{number}", "JET", 480 + number) for number in range(6)]
+    rows += [cruise(f"prop{number}", "PROP", 250 + number, airline_icao="HOP") for number in range(3)]
+    rows += [cruise("?slow", "N/A", 251), flight("?hop", airline_icao="HOP", ground_speed="fast"), flight("?blank")]
+    rows += [cruise("?mislabelled", "GLIDER", 481, icao_24bit="A0"), flight("N/A"), flight("?untimed", None)]
+    predicted = predict_aircraft_types(frame(spark, "flights", rows)).result.where("id LIKE '?%'")
+    expected = {"?slow": "PROP", "?hop": "PROP", "?blank": "JET", "?mislabelled": "JET"}
+    assert dict(rows_of(predicted, "id", "predicted_code")) == expected
+
+
+def test_destinations_follow_the_touchdown_or_the_heading_and_else_the_commonest(spark):
+    def leaving(id_, destination, heading):
+        position = {"latitude": 0.5 * math.cos(math.radians(heading)), "longitude": 0}
+        return flight(id_, route=f"HUB-{destination}", airline_icao="AAA", heading=heading, **position)
+
+    rows = [leaving(f"north{number}f", "NTH", 0) for number in range(6)]
+    rows += [leaving(f"south{number}f", "STH", 180) for number in range(5)]
+    rows += [flight(f"east{number}f", route="HUB-EST", on_ground=1, latitude=0, longitude=9) for number in range(5)]
+    rows += [leaving("southbound0", "N/A", 180), flight("landed0", on_ground=1, latitude=0, longitude=-9)]
+    rows += [flight("blank0", latitude=95, heading="n/a")]
+    places = airports(("HUB", 0, 0), ("NTH", 9, 0), ("STH", -9, 0), ("EST", 0, 9), ("WST", 0, -9))
+    predicted = predict_destinations(frame(spark, "flights", rows), frame(spark, "airports", places)).result
+    expected = {"southbound0": "STH", "landed0": "WST", "blank0": "NTH"}
+    assert dict(rows_of(predicted.where("is_test"), "id", "predicted_destination")) == expected
+
+
+def test_a_steady_approach_is_learned_and_reports_without_inputs_get_a_prediction(spark):
+    rows = []
+    for id_ in map(str, range(40)):
+        approach = {"route": "FAR-END", "latitude": 0, "ground_speed": 600}
+        rows += [flight(id_, 3_600 - 180 * step, longitude=step / 4, **approach) for step in range(1, 21)]
+        rows += [flight(id_, 3_600, on_ground=1), flight(id_, 3_700, on_ground=1)]
+    rows += [flight("0", 1, latitude="NaN", ground_speed="-inf"), flight("never lands")]
+    fitted = predict_time_to_landing(frame(spark, "flights", rows), frame(spark, "airports", airports(("END", 0, 0))))
+
+    predicted = [seconds for (seconds,) in rows_of(fitted.result, "predicted_seconds")]
+    assert len(predicted) == 40 * 20 + 1 and all(0 < seconds < math.inf for seconds in predicted)
+    _, error, baseline_error = fitted.report.first()
+    assert error < 0.1 * baseline_error
+
+
 def test_flight_phases_are_tight_and_settled(spark, sample_dir):
     fitted = cluster_flight_phases(read_table(spark, sample_dir, "flights"))
     triples = fitted.result.toPandas()

@@ -60,6 +60,6 @@ def test_odd_shapes_match_the_recursion(spark, points, max_points):
     assert rows_of(simplify(table, 0.25, max_points)) == simplified(points, 0.25)
 
 
-def test_sample_tracks_match_the_recursion(spark, sample_dir):
-    tracks = rows_of(track_points(read_table(spark, sample_dir, "flights")))
-    assert rows_of(simplified_tracks(spark, sample_dir)) == simplified(tracks, 0.02)
+def test_stored_tracks_match_the_recursion(spark, data_dir):
+    tracks = rows_of(track_points(read_table(spark, data_dir, "flights")))
+    assert rows_of(simplified_tracks(spark, data_dir)) == simplified(tracks, 0.02)
