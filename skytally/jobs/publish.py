@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from skytally.functions.clock import iso_text
 from skytally.functions.envelope import open_envelopes, parse_json, seal
@@ -68,12 +68,11 @@ def _shaped(responses: DataFrame, kind: str, records: Column) -> DataFrame:
 
 def _listed_records(keys: dict[str, str]) -> Column:
     """The objects of the JSON array in `body`. They are parsed one by one, so that a stray value costs only itself."""
-    source, published = StructType(), StructType()
-    for field, key in keys.items():
-        source.add(key, "string")
-        published.add(field, "string")
+    source = StructType([StructField(key, StringType()) for key in keys.values()])
+    published = StructType([StructField(field, StringType()) for field in keys])
 
     def record(text: Column, value: Column) -> Column:
+        # As text, a string that quotes an object looks like the object itself. Only its variant tells them apart.
         is_quoted = F.schema_of_variant(value).eqNullSafe("STRING")
         return F.when(~is_quoted, parse_json(text, source).cast(published))
 
@@ -86,6 +85,7 @@ def publish_topic(publications: DataFrame, kind: str, target: MessageTarget, top
 
     Dimensions are sent in order, because lookups take the first matching zone and the last airport of a code.
     """
+    # For an inner explode, Catalyst would add a filter that shapes the records a second time.
     records = publications.withColumn("timestamp", iso_text("fetched_at")).select(
         "source_id", "fetched_at", "timestamp", F.posexplode_outer("records").alias("position", "record")
     )

@@ -12,6 +12,7 @@ from skytally.session import run_together
 from skytally.sources.tables import overwrite_table, read_tables
 
 PREVIEW_ROWS = 20
+_WIDEST_TABLE = 8
 
 # The columns of each answer that make its subject, detail and value in the digest.
 _DIGEST_COLUMNS = {
@@ -55,7 +56,7 @@ def run_report(spark: SparkSession, root: str, output: str) -> dict[str, DataFra
     for question, answer in stored.items():
         subject, _, value = _DIGEST_COLUMNS[question]
         print(question)
-        answer.orderBy(subject, F.desc(value)).show(PREVIEW_ROWS)
+        answer.orderBy(subject, F.desc(value)).show(PREVIEW_ROWS, vertical=len(answer.columns) > _WIDEST_TABLE)
     return stored
 
 

@@ -67,8 +67,9 @@ def compact(
 ) -> None:
     """Merge the small files of each hour of `source` into files of about the target size, under `target`.
 
-    `hours` is a partition filter such as `landed_between(...)`; the other hours of `target` stay as they are. Each
-    hour is a job of its own with one task per new file, so nothing is shuffled and no hour gains files.
+    `hours` is a partition filter such as `landed_between(...)`. Those hours of `target` are replaced, including any
+    rows that were merged into them, and the others stay as they are. Each hour is a job of its own with one task
+    per new file, so nothing is shuffled and no hour gains files.
     """
     if same_place(spark, source, target):
         raise ValueError("compaction needs a target apart from its source, or a stop could lose rows")
@@ -98,5 +99,5 @@ def hourly_checksums(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*HOUR_COLUMNS).agg(
         F.count("*").alias("observations"),
         F.count("time").alias("timed"),
-        F.try_sum(F.coalesce("time", F.lit(0))).alias("time_sum"),
+        F.sum(F.coalesce("time", F.lit(0))).alias("time_sum"),
     )

@@ -38,7 +38,8 @@ def nearby_pairs(
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = shared.select("cell", own_block.alias("a_block"), every_block.alias("b_block"), F.col("row").alias("a"))
     right = shared.select("cell", every_block.alias("a_block"), own_block.alias("b_block"), F.col("row").alias("b"))
-    pairs = left.join(right, ["cell", "a_block", "b_block"])
+    # The blocks only reach different tasks through a shuffle, however small the rows are on disk.
+    pairs = left.join(right.hint("merge"), ["cell", "a_block", "b_block"])
     return pairs.where(F.col(f"a.{owner}") < F.col(f"b.{owner}")).select("a", "b")
 
 

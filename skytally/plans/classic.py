@@ -75,12 +75,17 @@ def _best_grounded(flights: DataFrame, airports: DataFrame, by_route: list[Colum
     grounded = without_markers(flights.where(F.col("on_ground") != "0"), "on_ground", *ROUTE)
     contenders = first_per_group(grounded, ROUTE, by_row)
 
-    places = without_markers(airports, "iata").select("iata", "latitude", "longitude").distinct()
-    distance = whole_km(*(to_number(f"{role}_{axis}") for role in ROLES for axis in ("latitude", "longitude")))
+    places = (
+        without_markers(airports, "iata")
+        .select("iata", "latitude", "longitude")
+        .distinct()
+        .withColumns({"north": to_number("latitude"), "east": to_number("longitude")})
+        .dropna()
+    )
+    distance = whole_km("origin_north", "origin_east", "destination_north", "destination_east")
     return (
         with_route_airports(contenders, places, *places.columns, how="inner")
         .select(*FLIGHT_FIELDS, *_AIRPORT_FIELDS, distance.alias("distance"))
-        .where(F.col("distance").isNotNull())
         .orderBy(*by_route, *by_row, *ascending(*_AIRPORT_FIELDS))
         .limit(1)
     )
