@@ -36,6 +36,10 @@ _LIVE_TABLES = {
     "takeoffs-landings": TakeoffsAndLandings,
     "lost-contacts": LostContacts,
 }
+_KEYED_TABLES = {
+    "flights": (merges.flight_state_table, merges.seed_flight_state, merges.upsert_flight_state),
+    "airports": (merges.airport_table, merges.seed_airports, merges.upsert_airports),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -96,6 +100,15 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"added {added.count()} observations")
 
 
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert a topic into a table of one row per flight or airport. A new table starts from the landed one."""
+    open_table, seed, upsert = _KEYED_TABLES[options.table]
+    table = open_table(spark, options.output)
+    if table.next_version() == 0:
+        seed(table, read_table(spark, options.root, options.table))
+    upsert(table, options.transport.read(spark, _topics(options).of(options.table))).groupBy("change").count().show()
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the hourly summary per airline up to date."""
     rollup.refresh_hourly_airline_counts(read_table(spark, options.root, "flights"), options.output)
@@ -149,6 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_transport(command("merge", _merge, "output"))
     command("refresh", _refresh, "root", "output")
 
+    upsert = command("upsert", _upsert, "root", "output")
+    upsert.add_argument("table", choices=_KEYED_TABLES)
+    _add_transport(upsert)
+
     query = command("query", _query, "data")
     query.add_argument("name", choices=catalog(), metavar="name", help="one of those that `list` shows")
     query.add_argument("--output", help=_FOLDERS["output"])

@@ -30,6 +30,7 @@ def test_the_commands_work_together(spark, sample_dir, tmp_path, capsys):
     main(["query", "busiest_airline", "--data", root[1], "--output", f"{tmp_path}/answer"])
     main(["compact", *root, "--output", f"{tmp_path}/compacted", "--hours", "2000-01-01T00", "2999-01-01T00"])
     main(["merge", "--output", f"{tmp_path}/compacted", *transport])
+    main(["upsert", "flights", *root, "--output", f"{tmp_path}/states", *transport])
     main(["refresh", *root, "--output", f"{tmp_path}/hourly"])
     main(["follow", "zone-traffic", *root, "--output", f"{tmp_path}/live", *transport])
 
@@ -43,3 +44,4 @@ def test_the_commands_work_together(spark, sample_dir, tmp_path, capsys):
     questions = [folder.name for folder in (tmp_path / "report").iterdir()]
     assert len(questions) == 8 and all(question in printed for question in questions)
     assert "added 0 observations" in printed
+    assert "kept" in printed and "inserted" not in printed
