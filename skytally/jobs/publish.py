@@ -89,7 +89,7 @@ def publish_topic(publications: DataFrame, kind: str, target: MessageTarget, top
     records = publications.withColumn("timestamp", iso_text("fetched_at")).select(
         "source_id", "fetched_at", "timestamp", F.posexplode_outer("records").alias("position", "record")
     )
-    data = F.struct(*(F.col("record")[name].alias(name) for name in RECORDS[kind].names))
+    data = F.struct(*(f"record.{name}" for name in RECORDS[kind].names))
     messages = records.where(F.col("position").isNotNull()).select(
         "fetched_at", "source_id", F.col("position").cast("long"), seal("timestamp", data).alias("value")
     )

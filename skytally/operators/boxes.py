@@ -21,7 +21,7 @@ _MAX_CELLS = 16
 _GRID_EXTENT = 512.0
 
 MAX_INLINE_BOXES = 64
-_MAX_SQL_BOXES = 20_000
+_MAX_LISTED_BOXES = 20_000
 
 
 def usable_boxes(boxes: DataFrame) -> DataFrame:
@@ -70,11 +70,14 @@ class BoxLookup:
     def __init__(self, boxes: DataFrame, labels: Sequence[str], max_inline: int = MAX_INLINE_BOXES):
         usable = usable_boxes(boxes).select("ord", *BOX.names, *labels)
         self._boxes = first_per_group(usable, BOX.names, [F.asc("ord")])
-        self._inline = self._at_most(max_inline)
+        self._listed = _listed(usable)
+        if self._listed is None:
+            self._listed = _listed(self._boxes)
+        self._is_inline = self._listed is not None and len(self._listed) <= max_inline
 
     def attach(self, points: DataFrame, x: str, y: str, **columns: str) -> DataFrame:
         """Add a column for each `new_name=label`, null where no box matches. Every row is kept exactly once."""
-        if self._inline is None:
+        if not self._is_inline:
             return self._attach_by_join(points, x, y, columns)
         return (
             points.selectExpr("*", f"{never_null(x)} AS _x", f"{never_null(y)} AS _y")
@@ -85,20 +88,14 @@ class BoxLookup:
 
     def sql(self, x: str, y: str, label: str) -> str:
         """The lookup as a scalar SQL expression. An expression cannot join, so it has to spell out every box."""
-        if self._inline is not None:
+        if self._is_inline:
             return self._label_of(self._first_match(x, y), label)
-        boxes = self._at_most(_MAX_SQL_BOXES)
-        if boxes is None:
-            raise ValueError(f"more than {_MAX_SQL_BOXES} boxes are too many for a SQL function; use `attach`")
-        table = ", ".join(f"struct({', '.join(_corners(box))}, {_text_literal(box[label])})" for box in boxes)
+        if self._listed is None:
+            raise ValueError(f"more than {_MAX_LISTED_BOXES} boxes are too many for a SQL function; use `attach`")
+        table = ", ".join(f"struct({', '.join(_corners(box))}, {_text_literal(box[label])})" for box in self._listed)
         test = _contains(x, y, "box.col1", "box.col2", "box.col3", "box.col4")
         return f"get(filter(array({table}), box -> {test}), 0).col5"
 
-    def _at_most(self, limit: int) -> list[Row] | None:
-        """All boxes in order, or None if there are more than `limit`."""
-        leading = self._boxes.orderBy("ord").take(limit + 1)
-        return leading if len(leading) <= limit else None
-
     def _attach_by_join(self, points: DataFrame, x: str, y: str, columns: dict[str, str]) -> DataFrame:
         places = points.select(x, y).toDF("_x", "_y").distinct()
         firsts = first_per_group(join_containing_boxes(places, self._boxes, "_x", "_y"), ["_x", "_y"], [F.asc("ord")])
@@ -106,15 +103,24 @@ class BoxLookup:
         return points.join(labelled, (F.col(x) == F.col("_x")) & (F.col(y) == F.col("_y")), "left").drop("_x", "_y")
 
     def _first_match(self, x: str, y: str) -> str:
-        tests = (_contains(x, y, *_corners(box)) for box in self._inline)
+        tests = (_contains(x, y, *_corners(box)) for box in self._listed)
         branches = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
         return f"CASE {branches} ELSE -1 END" if branches else "-1"
 
     def _label_of(self, index: str, label: str) -> str:
-        labels = [_text_literal(box[label]) for box in self._inline] or [_text_literal(None)]
+        labels = [_text_literal(box[label]) for box in self._listed] or [_text_literal(None)]
         return f"get(array({', '.join(labels)}), {index})"
 
 
+def _listed(boxes: DataFrame) -> list[Row] | None:
+    """The boxes in order, without those that repeat an earlier one's corners. None if there are too many to fetch."""
+    leading = boxes.orderBy("ord").take(_MAX_LISTED_BOXES + 1)
+    firsts = {}
+    for box in leading:
+        firsts.setdefault(_corners(box), box)
+    return list(firsts.values()) if len(leading) <= _MAX_LISTED_BOXES else None
+
+
 def never_null(coordinate: str) -> str:
     """SQL for a coordinate with NaN, which lies in no box, in place of null.
 
@@ -123,8 +129,8 @@ def never_null(coordinate: str) -> str:
     return f"coalesce({coordinate}, CAST('NaN' AS DOUBLE))"
 
 
-def _corners(box: Row) -> list[str]:
-    return [f"{box[corner]!r}D" for corner in BOX.names]
+def _corners(box: Row) -> tuple[str, ...]:
+    return tuple(f"{box[corner]!r}D" for corner in BOX.names)
 
 
 def _contains(x: str, y: str, top: str, left: str, bottom: str, right: str) -> str:

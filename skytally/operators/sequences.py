@@ -41,9 +41,9 @@ def with_previous(
     linked = [sliced.select(*keys, *values, previous.alias("previous"))]
 
     # Each level up knows a slice only by its two ends, and links its head to the tail of the slice before.
-    position = F.col(f"head.{order[0]}") if len(order) == 1 else F.struct(*(f"head.{name}" for name in order))
-    head = F.struct(*(F.min_by(f"head.{name}", position).alias(name) for name in values))
-    tail = F.struct(*(F.max_by(f"tail.{name}", position).alias(name) for name in values))
+    position = f"({', '.join(f'head.{name}' for name in order)})"
+    head = F.struct(*(F.expr(f"min_by(head.{name}, {position}) AS {name}") for name in values))
+    tail = F.struct(*(F.expr(f"max_by(tail.{name}, {position}) AS {name}") for name in values))
     ends = sliced.select(*groups, row.alias("head"), row.alias("tail"))
     for _ in levels:
         ends = ends.groupBy(*groups).agg(head.alias("head"), tail.alias("tail"))

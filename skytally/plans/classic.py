@@ -99,7 +99,7 @@ def avg_distance_by_continent(flights: DataFrame, airports: DataFrame, continent
     The pairs are never formed; each side is summed per flight, in doubles because the weights outgrow 64 bits.
     """
     # Among the rows of one flight and second, 128 bits tell the other fields apart and are far less to shuffle.
-    details = F.array(*(F.coalesce(name, F.lit("")) for name in FLIGHT_FIELDS if name not in ("id", "time", *ROUTE)))
+    details = F.array(*(F.expr(f"nvl({name}, '')") for name in FLIGHT_FIELDS if name not in ("id", "time", *ROUTE)))
     lengths = (
         without_markers(flights, "id", *ROUTE)
         .select("id", "time", *ROUTE, F.xxhash64(details), F.xxhash64("id", details))

@@ -68,7 +68,7 @@ class Continents:
         appeared. And latitude is tested against a box's x range, longitude against its y range.
         """
         mirrored = {"tl_y": "br_x", "tl_x": "br_y", "br_y": "tl_x", "br_x": "tl_y", "subzone": "subzone"}
-        last_box = (F.max_by(source, "ord").alias(name) for name, source in mirrored.items())
+        last_box = (F.expr(f"max_by({source}, ord) AS {name}") for name, source in mirrored.items())
         return cls(zones.groupBy("zone").agg(*last_box, F.min("ord").alias("ord")))
 
     def label(self, rows: DataFrame, name: str = "continent") -> DataFrame:

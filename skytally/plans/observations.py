@@ -5,13 +5,12 @@ These functions settle what a flight's state, its track and its takeoffs are, so
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
-from skytally.functions.values import MISSING_MARKERS, is_airborne, is_known, to_integer, to_number
+from skytally.functions.values import MISSING_MARKERS, is_airborne, to_integer, to_number
 from skytally.operators.ranking import ascending, first_per_group
 from skytally.operators.sequences import with_previous
 from skytally.schemas import FLIGHT_FIELDS
@@ -26,9 +25,9 @@ def without_markers(table: DataFrame, *required: str) -> DataFrame:
     The rows are tested on their stored values, so that the test reaches the Parquet scan.
     """
     texts = [name for name, kind in table.dtypes if kind == "string"]
-    tests = [is_known(name) if name in texts else F.col(name).isNotNull() for name in required]
+    tests = [f"{name} NOT IN {MISSING_MARKERS}" if name in texts else f"{name} IS NOT NULL" for name in required]
     optional = [name for name in texts if name not in required]
-    return reduce(DataFrame.where, tests, table).replace(list(MISSING_MARKERS), None, optional)
+    return table.where(" AND ".join(tests) or "true").replace(list(MISSING_MARKERS), None, optional)
 
 
 def typed_observations(flights: DataFrame) -> DataFrame:
