@@ -1,5 +1,6 @@
 """What the streams share: how they start, and how they read flight messages."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from skytally.functions.envelope import open_envelopes
 from skytally.plans.observations import without_markers
 from skytally.schemas import FLIGHT, MESSAGE, only
 
+# The first `foreachBatch` of a process sets up PySpark's callbacks, which two threads must not do at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start or resume a stream.
@@ -53,7 +57,9 @@ class LiveTable(ABC):
 
     def follow(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
-        writer = self.changes(messages).writeStream.outputMode(self.output_mode).foreachBatch(self._write_cached)
+        writer = self.changes(messages).writeStream.outputMode(self.output_mode)
+        with _CALLBACK_SETUP:
+            writer = writer.foreachBatch(self._write_cached)
         return start(writer, f"{self.folder}/checkpoint", interval)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:

@@ -21,12 +21,11 @@ def results(request, spark):
         return result.columns, rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=8)
-    yield {
-        (case["query"], case["data"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return {
+            (case["query"], case["data"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("query", statement_names())

@@ -1,6 +1,7 @@
 """The live tables under shuffled arrival, restarts and a batch that is written twice."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -64,28 +65,42 @@ class Feed:
             table.catch_up(self.stream())
 
 
-@pytest.mark.parametrize("query", LIVE_TABLES)
-def test_order_batching_and_stops_do_not_matter(spark, awkward_dir, tmp_path, query):
-    kind = LIVE_TABLES[query]
-    if kind is ZoneSlidingTraffic:
-        kind = partial(kind, continents=Continents(read_table(spark, awkward_dir, "zones")))
-    feed = Feed(spark, tmp_path, kind)
-    topic = awkward.tables()["flight_messages"]
-    random.Random(13).shuffle(topic)
-
-    feed.deliver(topic[:100])
-    feed.catch_up()
-    feed.deliver(topic[100:-40])
-    feed.stop_before_the_batch_is_acknowledged()
-    feed.deliver(topic[-40:])
-    result = feed.catch_up()
+@pytest.fixture(scope="module")
+def topic():
+    shuffled = awkward.tables()["flight_messages"]
+    random.Random(13).shuffle(shuffled)
+    return shuffled
+
+
+@pytest.fixture(scope="module")
+def disturbed(spark, awkward_dir, tmp_path_factory, topic):
+    """Each live table after three deliveries, the second of them written twice. The streams run side by side."""
+    continents = Continents(read_table(spark, awkward_dir, "zones"))
+
+    def run(kind, folder):
+        feed = Feed(spark, folder, partial(kind, continents=continents) if kind is ZoneSlidingTraffic else kind)
+        feed.deliver(topic[:100])
+        feed.catch_up()
+        feed.deliver(topic[100:-40])
+        feed.stop_before_the_batch_is_acknowledged()
+        feed.deliver(topic[-40:])
+        feed.catch_up()
+        return feed.open()
 
+    with ThreadPoolExecutor(max_workers=len(LIVE_TABLES)) as pool:
+        return {query: pool.submit(run, kind, tmp_path_factory.mktemp(query)) for query, kind in LIVE_TABLES.items()}
+
+
+@pytest.mark.parametrize("query", LIVE_TABLES)
+def test_order_batching_and_stops_do_not_matter(awkward_dir, topic, disturbed, query):
+    table = disturbed[query].result()
+    result = table.read()
     _, expected = run_sql(awkward_dir, statement(query))
-    if kind is Quarantine:
+    if isinstance(table, Quarantine):
         original = {message["msg_offset"]: message["value"] for message in topic}
         expected = [(offset, reason, original[offset]) for offset, reason, _ in expected]
         result = result.select("msg_offset", "reason", "value")
-        assert feed.open().landed().count() == len(topic) - len(expected)
+        assert table.landed().count() == len(topic) - len(expected)
     assert_same_rows(rows_of(result), expected)
 
 
