@@ -1,10 +1,12 @@
 """Paths on any Hadoop-compatible file system, and scratch space that outlives a lost executor."""
 
+import contextlib
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,6 +41,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not be there yet."""
+    file_system, location = _locate(spark, path)
+    with contextlib.closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -48,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skytally-"))
     return context.getCheckpointDir()
@@ -76,3 +92,12 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
+
+
+def materialize_keys(keys: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+    """Store rows of a few fixed-width columns that are about to be joined to a much wider table.
+
+    Up to `broadcast_rows`, some 50 MB, they are broadcast and the wide table stays where it is. More are shuffled.
+    """
+    stored, measured = materialize_and_measure(keys, count=F.count("*"))
+    return F.broadcast(stored) if measured["count"] <= broadcast_rows else stored
