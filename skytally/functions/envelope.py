@@ -6,6 +6,9 @@ from pyspark.sql.types import DataType, StructType
 
 from skytally.functions.values import ColumnOrName, as_column, once
 
+STRING_MARK = "#"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
 
 def parse_json(text: ColumnOrName, schema: DataType) -> Column:
     """Parse one complete JSON value, or give null. A mistyped field of an object is null on its own."""
@@ -13,17 +16,57 @@ def parse_json(text: ColumnOrName, schema: DataType) -> Column:
 
 
 def _parse_in_frame(text: ColumnOrName, schema: DataType, non_finite: bool = False) -> Column:
-    """`from_json` ignores whatever trails a value. In this frame, trailing text keeps `complete` from being read."""
+    """`from_json` ignores whatever trails a value, so the text has to fit both into an array and into an object.
+
+    Nothing but white space can follow a value in both. In the object, other text keeps `complete` from being read.
+    """
     frame = StructType().add("content", schema).add("complete", "boolean")
     # Spark accepts single quotes and NaN by default. Neither is JSON.
     options = {"allowSingleQuotes": False, "allowNonNumericNumbers": non_finite}
-    return F.from_json(F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}')), frame, options)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    framed = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    return F.from_json(F.when(is_one_value, framed), frame, options)
 
 
 def _unframe(frame: Column) -> Column:
     return F.when(frame["complete"], frame["content"])
 
 
+def mark_strings(json: ColumnOrName) -> Column:
+    """JSON with `STRING_MARK` at the start of every string and name. Parsed as text, 7 and "7" then stay apart."""
+    return F.regexp_replace(json, _JSON_STRING, f'"{STRING_MARK}$1')
+
+
+def json_type(marked: Column) -> Column:
+    """What a value of marked JSON that was parsed as text is. A number is either "integer" or "decimal"."""
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(STRING_MARK), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.rlike("^-?[0-9]+$"), "integer")
+        .otherwise("decimal")
+    )
+
+
+def unmarked_json(marked: Column) -> Column:
+    """Such a value as JSON again, of the type that it had."""
+    quoted = F.btrim(F.to_json(F.array(F.substr(marked, F.lit(2)))), F.lit("[]"))
+    unmarked = F.regexp_replace(marked, f'"{STRING_MARK}{_JSON_STRING[1:]}', '"$1')
+    return F.when(marked.isNull(), "null").when(marked.startswith(STRING_MARK), quoted).otherwise(unmarked)
+
+
+def message_text() -> Column:
+    """A message's `value` as text, or null if it is not UTF-8."""
+    return F.try_validate_utf8(F.col("value").cast("string"))
+
+
+def seal_json(timestamp: ColumnOrName, record: ColumnOrName) -> Column:
+    """The message bytes for a record that is JSON text already."""
+    return F.format_string('{"timestamp":"%s","data":%s}', timestamp, record).cast("binary")
+
+
 def seal(timestamp: ColumnOrName, record: ColumnOrName) -> Column:
     """The message bytes for a record. Null fields are written as null, never left out."""
     envelope = F.struct(as_column(timestamp).alias("timestamp"), as_column(record).alias("data"))
@@ -38,5 +81,5 @@ def open_envelopes(messages: DataFrame, record: StructType, non_finite: bool = F
     a double field also reads the texts that `seal` writes for NaN and the infinities.
     """
     schema = StructType().add("timestamp", "string").add("data", record)
-    frame = _parse_in_frame(F.try_validate_utf8(F.col("value").cast("string")), schema, non_finite)
+    frame = _parse_in_frame(message_text(), schema, non_finite)
     return messages.withColumn("envelope", once(frame)).withColumn("envelope", _unframe(F.col("envelope")))

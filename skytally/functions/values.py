@@ -42,9 +42,14 @@ def finite(number: ColumnOrName) -> Column:
     return F.nanvl(number + number * 0.0, F.lit(None))
 
 
+def to_double(text: ColumnOrName) -> Column:
+    """Decimal text as a double, which may be NaN or infinite. A plain cast would also take Java's 12f and 0x1p3."""
+    return F.when(~as_column(text).rlike("[dDfFxX]"), as_column(text).try_cast("double"))
+
+
 def to_number(text: ColumnOrName) -> Column:
-    """The text as a double, or null unless it reads as a finite number."""
-    return finite(as_column(text).try_cast("double"))
+    """The text as a double, or null unless it reads as a finite decimal number."""
+    return finite(to_double(text))
 
 
 def to_integer(text: ColumnOrName) -> Column:

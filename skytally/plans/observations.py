@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
-from skytally.functions.values import MISSING_MARKERS, is_airborne, to_integer, to_number
+from skytally.functions.values import MISSING_MARKERS, is_airborne, to_double, to_integer, to_number
 from skytally.operators.ranking import ascending, first_per_group
 from skytally.operators.sequences import with_previous
 from skytally.schemas import FLIGHT_FIELDS
@@ -81,7 +81,7 @@ def last_known(code: str) -> Column:
 
 def located(observations: DataFrame) -> DataFrame:
     """The rows whose position lies on the globe, with `latitude` and `longitude` as numbers."""
-    numbers = {name: F.col(name).try_cast("double") for name in ("latitude", "longitude")}
+    numbers = {name: to_double(name) for name in ("latitude", "longitude")}
     return observations.withColumns(numbers).where(on_globe())
 
 

@@ -1,5 +1,6 @@
 import json
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -135,6 +136,34 @@ def test_anything_but_one_whole_json_object_is_unreadable(spark):
     assert decoded(spark, FLIGHT, [whole + b"\n", *damaged], "id") == [("f1",)] + [(None,)] * len(damaged)
 
 
+def test_damaged_messages_are_readable_exactly_if_they_are_json_objects(spark):
+    # Messages that are made up and damaged for the test. The first ones try to continue whatever surrounds them.
+    sound = '{"timestamp": "t", "data": {"id": "a", "time": 1, "more": [1.5, {"x": null}]}}'
+    values = [f'{sound},"timestamp":"x"', f'null,"content":{sound}', f'{sound},"complete":true}} junk', f"{sound}]"]
+    chance, junk = random.Random(3), ["", *"{}[],:\"' \n\\0e-", "null", "NaN", '"a":', sound]
+    for _ in range(5_000):
+        value = sound
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(value) + 1)
+            value = value[:at] + chance.choice(junk) + value[at + chance.randrange(3) :]
+        values.append(value)
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(value, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    opened = open_envelopes(frame(spark, "flight_messages", messages(*map(str.encode, values))), FLIGHT)
+    judged = rows_of(opened.selectExpr("value", "envelope IS NOT NULL"))
+    assert [value for value, readable in judged if readable != is_object(value)] == []
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["12f", "45D", "0x1p3", " 1.5e2 ", "-.5"]
+    assert evaluate(spark, "text string", texts, to_number("text")) == [None, None, None, 150.0, -0.5]
+
+
 def test_parsed_instants_are_utc(spark):
     instants = spark.range(1).select(parse_iso(F.lit("2025-01-02T04:00:03.5")))
     assert rows_of(instants) == [(datetime(2025, 1, 2, 4, 0, 3, 500_000),)]
