@@ -51,7 +51,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name on the same file system."""
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    _, new_location = _locate(spark, new_path)
+    if not (file_system.mkdirs(new_location.getParent()) and file_system.rename(location, new_location)):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

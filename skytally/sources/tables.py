@@ -37,6 +37,24 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
+def stream_files(spark: SparkSession, pattern: str, schema: StructType, max_files_per_batch: int = 1_000) -> DataFrame:
+    """Stream each Parquet file that turns up, once.
+
+    By default Spark skips files dated a week before the newest, as a restore or a copy may leave them. Here it doesn't.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="100000d")
+    return reader.schema(schema).parquet(pattern)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_batch: int = 1_000) -> DataFrame:
+    """Stream a table that grows by new files."""
+    path = table_path(spark, root, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no table {name} under {root}")
+    # The file source takes a folder or a pattern. As a pattern, the path may also be a single file.
+    return stream_files(spark, f"{path[:-1]}[{path[-1]}]", TABLES[name], max_files_per_batch)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
     """Scan some top-level partitions of a table without listing the files of the others."""
     wanted = {f"{column}={value}" for value in values}
@@ -92,10 +110,11 @@ def landed_between(start: datetime, end: datetime) -> Column:
     Times without a zone are UTC. The filter uses only comparisons of single partition columns, which any
     catalog can prune on.
     """
-    return _from_hour(start) & ~_from_hour(end)
+    return landed_from(start) & ~landed_from(end)
 
 
-def _from_hour(moment: datetime) -> Column:
+def landed_from(moment: datetime) -> Column:
+    """The same for all landing hours that begin at `moment` or later."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(timezone.utc)
     first = moment + (timedelta(hours=1) - timedelta.resolution)

@@ -2,21 +2,23 @@
 
 Whatever the transport, readers get the columns `msg_offset`, `received_at` and `value`. Publishers hand over
 `value` with its provenance: `fetched_at`, `source_id` (the poll or response) and `position` within that source.
+Messages that have the same optional `key` keep their order.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from skytally.schemas import MESSAGE, PROVENANCE, PUBLISHED_MESSAGE, TABLES
-from skytally.sources.storage import exists, list_names
-from skytally.sources.tables import no_rows, read_table, table_path
+from skytally.schemas import MESSAGE, PROVENANCE, PUBLISHED_MESSAGE
+from skytally.sources.storage import list_names, rename
+from skytally.sources.tables import no_rows, read_table, stream_files, stream_table
 
 _PUBLICATION_ORDER = ("fetched_at", "source_id", "position")
+_KAFKA_PARTITIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,11 @@ class MessageSource(Protocol):
 class MessageTarget(Protocol):
     """Something that messages can be published to."""
 
-    def publish(self, messages: DataFrame, topic: str, ordered: bool = False) -> None:
-        """Append messages to a topic. If `ordered`, their offsets follow the order of publication."""
+    def publish(self, messages: DataFrame, topic: str, ordered: bool = False, batch: str | None = None) -> None:
+        """Append messages to a topic. If `ordered`, their offsets follow the order of publication.
+
+        A target that can do so ignores a `batch` that has the same name as the last one it took.
+        """
 
 
 class Transport(MessageSource, MessageTarget, Protocol):
@@ -58,8 +63,9 @@ class Transport(MessageSource, MessageTarget, Protocol):
 class KafkaBroker:
     """Topics on Kafka. The session needs the `spark-sql-kafka-0-10` package.
 
-    Offsets are comparable only within a partition, so ordered messages all get one key. That suits the short
-    dimension lists. Flights carry no key and spread over every partition.
+    Offsets tell the order only within a partition, so ordered messages all get one key. That suits the short
+    dimension lists. Flights are spread over the partitions by id. Spark delivers to Kafka at least once, so a batch
+    that is sent again after a stop is there twice, with the same provenance.
     """
 
     bootstrap_servers: str
@@ -73,7 +79,7 @@ class KafkaBroker:
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.max_messages_per_batch)
         return from_kafka_records(reader.options(**self.read_options(topic)).load())
 
-    def publish(self, messages: DataFrame, topic: str, ordered: bool = False) -> None:
+    def publish(self, messages: DataFrame, topic: str, ordered: bool = False, batch: str | None = None) -> None:
         records = to_kafka_records(messages, topic, ordered)
         records.write.format("kafka").options(**self.connection_options()).mode("append").save()
 
@@ -89,7 +95,8 @@ class KafkaBroker:
 
 def to_kafka_records(messages: DataFrame, topic: str, ordered: bool) -> DataFrame:
     """Messages in the shape that the Kafka sink takes, with their provenance as headers."""
-    keyed = messages.withColumn("key", F.lit(topic if ordered else None).cast("binary"))
+    own_key = F.col("key") if "key" in messages.columns else F.lit(None)
+    keyed = messages.withColumn("key", (F.lit(topic) if ordered else own_key).cast("binary"))
     if ordered:
         keyed = keyed.repartition("key").sortWithinPartitions(*_PUBLICATION_ORDER)
     headers = [
@@ -100,14 +107,17 @@ def to_kafka_records(messages: DataFrame, topic: str, ordered: bool) -> DataFram
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages. The provenance is null if another publisher sent them."""
+    """Rows of the Kafka source as messages. The provenance is null if another publisher sent them.
+
+    `msg_offset` is Kafka's offset followed by five digits for the partition, which makes it unique in the topic.
+    """
 
     def header(name: str) -> Column:
         entry = F.get(F.filter("headers", lambda candidate: candidate["key"] == name), 0)
         return entry["value"].cast("string").try_cast("long").alias(name)
 
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        (F.col("offset") * _KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         "value",
         *map(header, PROVENANCE.names),
@@ -118,7 +128,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class TopicFolder:
     """Topics as Parquet files, for running without a broker. Each topic takes one publisher at a time.
 
-    Every publication adds a folder `<root>/<topic>/<its first offset>`. Offsets rise, with gaps.
+    Every publication is written aside and then appears whole, as `<root>/<topic>/<its first offset>-<its batch>`.
+    Offsets rise, with gaps.
     """
 
     root: str
@@ -130,11 +141,14 @@ class TopicFolder:
         return spark.read.schema(PUBLISHED_MESSAGE).parquet(f"{self.root}/{topic}", recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = _file_stream(spark, self.max_files_per_batch).schema(PUBLISHED_MESSAGE)
-        return reader.parquet(f"{self.root}/{topic}/*")
-
-    def publish(self, messages: DataFrame, topic: str, ordered: bool = False) -> None:
-        first_offset = self._next_offset(messages.sparkSession, topic)
+        return stream_files(spark, f"{self.root}/{topic}/*", PUBLISHED_MESSAGE, self.max_files_per_batch)
+
+    def publish(self, messages: DataFrame, topic: str, ordered: bool = False, batch: str | None = None) -> None:
+        spark, attempt = messages.sparkSession, uuid.uuid4().hex
+        newest = max(list_names(spark, f"{self.root}/{topic}"), default=None)
+        if newest and newest.partition("-")[2] == batch:
+            return
+        first_offset = self._offset_after(spark, topic, newest) if newest else 0
         if ordered:
             messages = messages.orderBy(*_PUBLICATION_ORDER)
         messages.select(
@@ -142,14 +156,12 @@ class TopicFolder:
             F.current_timestamp().alias("received_at"),
             "value",
             *PROVENANCE.names,
-        ).write.parquet(f"{self.root}/{topic}/{first_offset:019d}")
+        ).write.parquet(f"{self.root}/_unsent/{attempt}")
+        rename(spark, f"{self.root}/_unsent/{attempt}", f"{self.root}/{topic}/{first_offset:019d}-{batch or attempt}")
 
-    def _next_offset(self, spark: SparkSession, topic: str) -> int:
-        publications = list_names(spark, f"{self.root}/{topic}")
-        if not publications:
-            return 0
-        newest = spark.read.schema(MESSAGE).parquet(f"{self.root}/{topic}/{publications[-1]}")
-        return (newest.agg(F.max("msg_offset")).first()[0] or int(publications[-1])) + 1
+    def _offset_after(self, spark: SparkSession, topic: str, publication: str) -> int:
+        messages = spark.read.schema(MESSAGE).parquet(f"{self.root}/{topic}/{publication}")
+        return (messages.agg(F.max("msg_offset")).first()[0] or int(publication.partition("-")[0])) + 1
 
 
 @dataclass(frozen=True)
@@ -163,14 +175,7 @@ class TopicArchive:
         return self._messages(read_table(spark, self.root, self._table(topic)), topic)
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        table = self._table(topic)
-        path = table_path(spark, self.root, table)
-        if not exists(spark, path):
-            raise FileNotFoundError(f"no table {table} under {self.root}")
-        # The file source takes a folder or a pattern. As a pattern, the path may also be a single file.
-        pattern = f"{path[:-1]}[{path[-1]}]"
-        reader = _file_stream(spark, self.max_files_per_batch).schema(TABLES[table])
-        return self._messages(reader.parquet(pattern), topic)
+        return self._messages(stream_table(spark, self.root, self._table(topic), self.max_files_per_batch), topic)
 
     @staticmethod
     def _table(topic: str) -> str:
@@ -179,7 +184,3 @@ class TopicArchive:
     @staticmethod
     def _messages(table: DataFrame, topic: str) -> DataFrame:
         return table.where(F.col("topic") == topic).drop("topic") if "topic" in table.columns else table
-
-
-def _file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)

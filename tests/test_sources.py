@@ -78,11 +78,20 @@ def test_kafka_records_keep_order_and_provenance(spark):
     sent = to_kafka_records(outgoing(spark, 5, 40), "zones", ordered=True)
     assert {(row.topic, bytes(row.key)) for row in sent.collect()} == {("zones", b"zones")}
     on_broker = sent.withColumns({"offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()})
+    on_broker = on_broker.withColumn("partition", F.lit(3))
     received = rows_of(from_kafka_records(on_broker), "msg_offset", "source_id", "position", "value")
     assert [row[1:] for row in received] == [(5, position, str(position).encode()) for position in range(40)]
     assert rows_of(to_kafka_records(outgoing(spark, 5, 2), "flights", ordered=False), "key") == [(None,), (None,)]
 
 
+def test_kafka_messages_keep_their_key_and_equal_offsets_of_two_partitions_stay_apart(spark):
+    sent = to_kafka_records(outgoing(spark, 5, 4).withColumn("key", F.lit("f1")), "flights", ordered=False)
+    assert set(rows_of(sent, "key")) == {(b"f1",)}
+    places = "int(string(value)) % 2 AS partition", "int(string(value)) div 2 AS offset", "now() AS timestamp"
+    received = rows_of(from_kafka_records(sent.selectExpr("*", *places)), "msg_offset", "value")
+    assert received == [(0, b"0"), (1, b"1"), (100_000, b"2"), (100_001, b"3")]
+
+
 def test_kafka_is_read_from_the_earliest_offset():
     options = KafkaBroker("broker.invalid:9092", options={"failOnDataLoss": "false"}).read_options("flights")
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
