@@ -10,4 +10,4 @@ SELECT id, max(received_at) OVER c AS last_heard_at, time, callsign, lat AS lati
 FROM contacts
 WINDOW c AS (PARTITION BY id, contact)
 QUALIFY row_number() OVER (c ORDER BY time DESC, msg_offset DESC) = 1 AND airborne
-    AND max(heard_at) OVER c + 600 <= max(heard_at) OVER () - 120
+    AND max(heard_at) OVER c + 600 < max(heard_at) OVER ()

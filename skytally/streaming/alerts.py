@@ -1,52 +1,45 @@
-"""Alerts from the flights topic. An alert is final once raised, so a watermark can keep the state small."""
+"""Alerts from the flights topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.values import is_airborne, to_number
-from skytally.sources.tables import overwrite_table, read_if_present
-from skytally.streaming.runner import LiveTable, flight_reports
+from skytally.streaming.events import as_stretches, join_stretches
+from skytally.streaming.revised import RevisedTable
+from skytally.streaming.runner import flight_reports
 
 _POSITION = ("latitude", "longitude", "altitude")
+_FIELDS = ("on_ground", "callsign", *_POSITION)
 
 
-class LostContacts(LiveTable):
-    """Airborne flights that fell silent, with their last known position.
+class LostContacts(RevisedTable):
+    """Airborne flights that fell silent for more than `silence_seconds`, with their last known position.
 
-    Silence is measured by the time of arrival, which only moves forward, give or take `disorder_seconds` between
-    the partitions of the topic. The stream remembers only the flights that it has heard lately.
+    The table holds each flight's stretches of contact by time of arrival, and the newest arrival of any flight tells
+    the time. A backfilled message that falls into a silence withdraws or moves its alert.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 600, disorder_seconds: int = 120):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 600):
+        newest = f"struct<time: int, msg_offset: long, {', '.join(f'{name}: string' for name in _FIELDS)}>"
+        columns = f"id string, first_time long, last_time long, last_heard_at timestamp, newest {newest}"
+        super().__init__(spark, folder, "contacts", columns)
         self.silence_seconds = silence_seconds
-        self.disorder_seconds = disorder_seconds
-
-    def changes(self, messages: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("time", "msg_offset", "on_ground", "callsign", *_POSITION))
-        # Whole seconds let Spark combine a flood of messages from one flight before the shuffle.
-        return (
-            flight_reports(messages, "on_ground", "callsign", *_POSITION)
-            .withColumn("heard_at", F.date_trunc("second", "received_at"))
-            .withWatermark("heard_at", f"{self.disorder_seconds} seconds")
-            .groupBy("id", F.session_window("heard_at", f"{self.silence_seconds} seconds"))
-            .agg(F.max("received_at").alias("last_heard_at"), newest.alias("newest"))
-            .where(is_airborne("newest.on_ground"))
-            .select(
-                "id",
-                "last_heard_at",
-                F.col("newest.time").cast("long").alias("time"),
-                "newest.callsign",
-                *(to_number(f"newest.{name}").alias(name) for name in _POSITION),
-            )
-        )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, f"{self.folder}/alerts/batch={batch_id}")
+    def reports(self, messages: DataFrame) -> DataFrame:
+        values = F.col("received_at").alias("last_heard_at"), F.struct("time", "msg_offset", *_FIELDS).alias("newest")
+        return as_stretches(flight_reports(messages, *_FIELDS), F.unix_seconds("received_at"), *values)
+
+    def revise(self, reports: DataFrame, reopened: DataFrame, batch_id: int) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("last_heard_at", "newest"))
+        return join_stretches(reports.unionByName(reopened), self.silence_seconds, *latest)
 
     def read(self) -> DataFrame:
-        columns = ["id string", "last_heard_at timestamp", "time long", "callsign string"]
-        columns += [f"{name} double" for name in _POSITION]
-        return read_if_present(self.spark, f"{self.folder}/alerts", ", ".join(columns)).drop("batch")
+        contacts = self.table.read()
+        silence = contacts.agg(F.max("last_time")).scalar() - F.col("last_time")
+        return contacts.where(is_airborne("newest.on_ground") & (silence > self.silence_seconds)).select(
+            "id",
+            "last_heard_at",
+            F.col("newest.time").cast("long").alias("time"),
+            "newest.callsign",
+            *(to_number(f"newest.{name}").alias(name) for name in _POSITION),
+        )

@@ -2,125 +2,89 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skytally.functions.clock import HOUR, floor_to
 from skytally.functions.values import is_airborne
 from skytally.plans.observations import movement
-from skytally.sources.keyed_table import KeyedTable
-from skytally.streaming.runner import LiveTable, flight_reports
+from skytally.streaming.revised import RevisedTable
+from skytally.streaming.runner import flight_reports
 
 
-class TrackingSessions(LiveTable):
+class TrackingSessions(RevisedTable):
     """Each flight's sessions of unbroken coverage, open ones included. A late message can join two into one."""
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_seconds: int = 300):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "sessions", "id string, first_time long, last_time long, observations long")
         self.max_gap_seconds = max_gap_seconds
-        schema = StructType.fromDDL("id string, first_time long, last_time long, observations long")
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["id", "first_time"])
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        time = F.col("time").cast("long")
-        return flight_reports(messages).select(
-            "id", time.alias("first_time"), time.alias("last_time"), F.lit(1).cast("long").alias("observations")
-        )
+    def reports(self, messages: DataFrame) -> DataFrame:
+        return as_stretches(flight_reports(messages), F.col("time"), F.lit(1).cast("long").alias("observations"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Sessions that ended well before the batch's oldest report cannot change, so the scan skips them.
-        since = batch.agg(F.min("first_time") - self.max_gap_seconds).first()[0]
-        recent = self._sessions.read(before=batch_id).where(F.col("last_time") >= since)
-        reopened = recent.join(batch.select("id").distinct(), "id", "left_semi")
-        self._sessions.upsert(self._merge(batch.unionByName(reopened)), batch_id, retract=reopened)
+    def revise(self, reports: DataFrame, reopened: DataFrame, batch_id: int) -> DataFrame:
+        observations = F.sum("observations").alias("observations")
+        return join_stretches(reports.unionByName(reopened), self.max_gap_seconds, observations)
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
-
-    def _merge(self, stretches: DataFrame) -> DataFrame:
-        """Join the stretches of each flight that lie at most the allowed gap apart."""
-        extent = [
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("observations").alias("observations"),
-        ]
-        # Stretches that start within one gap belong together. Combining those first leaves the window a row per
-        # gap of elapsed time, however many messages a flight sends.
-        slots = stretches.groupBy("id", floor_to("first_time", self.max_gap_seconds + 1)).agg(*extent)
-        in_flight = Window.partitionBy("id").orderBy("first_time")
-        reach = F.max("last_time").over(in_flight.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            slots.withColumn("breaks", F.col("first_time") - reach > self.max_gap_seconds)
-            .withColumn("session", F.count_if("breaks").over(in_flight))
-            .groupBy("id", "session")
-            .agg(*extent)
-        )
+        return self.table.read().drop("hour_start")
+
+
+def as_stretches(reports: DataFrame, seconds: Column, *values: Column) -> DataFrame:
+    """Each report as a stretch of time that begins and ends with it."""
+    ends = (seconds.cast("long").alias(name) for name in ("first_time", "last_time"))
+    return reports.select("id", *ends, floor_to(seconds, HOUR).alias("hour_start"), *values)
+
+
+def join_stretches(stretches: DataFrame, max_gap_seconds: int, *aggregates: Column) -> DataFrame:
+    """Join the stretches of each flight that lie at most a gap apart. Each is filed in the hour in which it ends."""
+    extent = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *aggregates]
+    # Stretches that start within one gap belong together. Combining those first leaves the window a row per
+    # gap of elapsed time, however many messages a flight sends.
+    slots = stretches.groupBy("id", floor_to("first_time", max_gap_seconds + 1)).agg(*extent)
+    in_flight = Window.partitionBy("id").orderBy("first_time")
+    reach = F.max("last_time").over(in_flight.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slots.withColumn("breaks", F.col("first_time") - reach > max_gap_seconds)
+        .withColumn("session", F.count_if("breaks").over(in_flight))
+        .groupBy("id", "session")
+        .agg(*extent)
+        .withColumn("hour_start", floor_to("last_time", HOUR))
+    )
 
 
-class TakeoffsAndLandings(LiveTable):
+class TakeoffsAndLandings(RevisedTable):
     """Each change of a flight's ground state. A late message adds, moves or withdraws the events it overturns.
 
-    The ground states are stored per flight and hour, at most one per second, together with the events inside that
-    hour. A batch updates the hours that it mentions and then links each to the flight's hour before it. That one
-    may be of any age, so a batch scans the keys and ends of all stored hours, though not their states.
+    A row holds a flight's events of one hour, with the ground states that they follow from: at most one per second,
+    and the last one before that hour.
     """
 
-    _STATE = "struct<time: long, airborne: boolean>"
-    _EVENT = "time long, event string, previous_time long"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        hour = StructType.fromDDL(
-            f"id string, hour_start long, states array<{self._STATE}>, first {self._STATE}, last {self._STATE}, "
-            f"events array<struct<{self._EVENT}>>"
-        )
-        event = StructType.fromDDL(f"id string, {self._EVENT}")
-        self._hours = KeyedTable(spark, f"{folder}/hours", hour, ["id", "hour_start"])
-        self._events = KeyedTable(spark, f"{folder}/events", event, ["id", "time"])
+        state, event = "struct<time: long, airborne: boolean>", "struct<time: long, event: string, previous_time: long>"
+        columns = f"id string, events array<{event}>, states array<{state}>, before {state}"
+        super().__init__(spark, folder, "events", columns)
 
-    def changes(self, messages: DataFrame) -> DataFrame:
+    def reports(self, messages: DataFrame) -> DataFrame:
         state = F.struct(F.col("time").cast("long").alias("time"), is_airborne().alias("airborne"))
         readable = flight_reports(messages, "on_ground").where(is_airborne().isNotNull())
         return readable.select("id", floor_to("time", HOUR).alias("hour_start"), state.alias("state"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        oldest_hour = batch.agg(F.min("hour_start")).first()[0]
-        stored = (
-            self._hours.read(before=batch_id)
-            .where(F.col("hour_start") >= oldest_hour)
-            .join(batch.select("id", "hour_start").distinct(), ["id", "hour_start"], "left_semi")
-            .select("id", "hour_start", F.explode("states").alias("state"))
-        )
-        self._hours.upsert(_flight_hours(batch.unionByName(stored)), batch_id)
-
-        # Events before a flight's first changed hour stand as they are.
-        changed = batch.groupBy("id").agg(F.min("hour_start").alias("since"))
-        state_before = F.lag("last").over(Window.partitionBy("id").orderBy("hour_start"))
-        opening_event = F.array_compact(F.array(_event(F.col("before"), F.col("first"))))
-        events = (
-            self._hours.read()
-            .join(changed, "id")
-            .withColumn("before", state_before)
-            .where(F.col("hour_start") >= F.col("since"))
-            .select("id", F.inline(F.concat(opening_event, "events")))
+    def revise(self, reports: DataFrame, reopened: DataFrame, batch_id: int) -> DataFrame:
+        known = reopened.select("id", "hour_start", "before", F.explode("states").alias("state"))
+        # Where two reports of one time disagree, the airborne one sorts last and counts.
+        states = F.filter("reported", lambda this, at: ~this["time"].eqNullSafe(F.get("reported", at + 1)["time"]))
+        last_before = F.lag(F.element_at("states", -1)).over(Window.partitionBy("id").orderBy("hour_start"))
+        events = F.transform("states", lambda state, at: _event(F.coalesce(F.get("states", at - 1), "before"), state))
+        return (
+            reports.unionByName(known, allowMissingColumns=True)
+            .groupBy("id", "hour_start")
+            .agg(F.sort_array(F.collect_set("state")).alias("reported"), F.max("before").alias("before"))
+            .withColumn("states", states)
+            .withColumn("before", F.coalesce(last_before, "before"))
+            .withColumn("events", F.array_compact(events))
         )
-        outdated = self._events.read(before=batch_id).join(changed, "id").where(F.col("time") >= F.col("since"))
-        self._events.upsert(events, batch_id, retract=outdated)
 
     def read(self) -> DataFrame:
-        return self._events.read()
-
-
-def _flight_hours(reports: DataFrame) -> DataFrame:
-    """Per flight and hour: its ground `states` in order, the `first` and `last` of them, and the `events` between."""
-    # Where two reports of one time disagree, the airborne one sorts last and counts.
-    states = F.filter("reported", lambda this, index: ~this["time"].eqNullSafe(F.get("reported", index + 1)["time"]))
-    events = F.array_compact(F.transform("states", lambda state, index: _event(F.get("states", index - 1), state)))
-    return (
-        reports.groupBy("id", "hour_start")
-        .agg(F.sort_array(F.collect_set("state")).alias("reported"))
-        .withColumn("states", states)
-        .withColumns({"first": F.element_at("states", 1), "last": F.element_at("states", -1), "events": events})
-    )
+        return self.table.read().select("id", F.inline("events"))
 
 
 def _event(before: Column, after: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +13,7 @@ from skytally.schemas import FLIGHT, MESSAGE, only
 
 # The first `foreachBatch` of a process sets up PySpark's callbacks, which two threads must not do at once.
 _CALLBACK_SETUP = threading.Lock()
+_WATCH_SECONDS = 0.1
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -24,6 +26,18 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def each_batch(rows: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands the new or changed rows of each batch, and its number, to a function."""
+    with _CALLBACK_SETUP:
+        return rows.writeStream.outputMode("update").foreachBatch(write)
+
+
+def await_first(*queries: StreamingQuery) -> None:
+    """Wait until one of some streams ends, and raise its failure if it failed."""
+    while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+        continue
+
+
 def flight_reports(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages that have an id and a time, with those two and `fields` decoded and freed of markers."""
     decoded = open_envelopes(messages, only(FLIGHT, "id", "time", *fields))
@@ -33,12 +47,10 @@ def flight_reports(messages: DataFrame, *fields: str) -> DataFrame:
 class LiveTable(ABC):
     """A result that a stream of flight messages keeps up to date in one folder, next to the stream's progress.
 
-    Only the alerts use a watermark. A watermark drops rows according to how they happen to be batched, and the other
-    results must come out the same for any batching and any order of arrival.
+    None uses a watermark. A watermark drops rows according to how they happen to be batched, and these results must
+    come out the same for any batching and any order of arrival.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -57,10 +69,7 @@ class LiveTable(ABC):
 
     def follow(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress."""
-        writer = self.changes(messages).writeStream.outputMode(self.output_mode)
-        with _CALLBACK_SETUP:
-            writer = writer.foreachBatch(self._write_cached)
-        return start(writer, f"{self.folder}/checkpoint", interval)
+        return start(each_batch(self.changes(messages), self._write_cached), f"{self.folder}/checkpoint", interval)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Take in the messages that have arrived so far, and return the result."""

@@ -1,16 +1,14 @@
-"""The last known state of every flight, and the airline ranking that follows from it.
-
-Spark's state store holds one fixed-size row per flight. It combines a batch's messages before the shuffle and
-passes on only the flights that the batch mentions.
-"""
+"""The last known state of every flight, and the airline ranking that follows from it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.functions.clock import HOUR, floor_to
 from skytally.functions.values import is_airborne, to_number
 from skytally.operators.ranking import with_shared_places
 from skytally.sources.keyed_table import KeyedTable
+from skytally.streaming.revised import RevisedTable
 from skytally.streaming.runner import LiveTable, flight_reports
 
 
@@ -20,7 +18,11 @@ def _newest(*values: Column) -> Column:
 
 
 class LatestFlightState(LiveTable):
-    """Each flight's last known position. An older observation never replaces a newer one, and nothing expires."""
+    """Each flight's last known position. An older observation never replaces a newer one, and nothing expires.
+
+    Spark's state store holds one fixed-size row per flight. It combines a batch's messages before the shuffle and
+    passes on only the flights that the batch mentions.
+    """
 
     _COLUMNS = "id string, time long, msg_offset long, latitude double, longitude double, altitude double"
 
@@ -46,7 +48,7 @@ class LatestFlightState(LiveTable):
         return self._flights.read()
 
 
-class AirlineLeaderboard(LiveTable):
+class AirlineLeaderboard(RevisedTable):
     """The airlines ranked by flights in progress. Ties share a place, and an airline with none has no row.
 
     A batch adjusts the last ranking: each of its flights is taken from the airline it counted for and given to the
@@ -54,36 +56,29 @@ class AirlineLeaderboard(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        flight = StructType.fromDDL("id string, time long, counts_for string")
+        super().__init__(spark, folder, "flights", "id string, time long, msg_offset long, counts_for string")
         rank = StructType.fromDDL("airline_icao string, flights long, place int")
-        self._flights = KeyedTable(spark, f"{folder}/flights", flight, ["id"])
         self._ranking = KeyedTable(spark, f"{folder}/ranking", rank, ["airline_icao"])
 
-    def changes(self, messages: DataFrame) -> DataFrame:
+    def reports(self, messages: DataFrame) -> DataFrame:
         counts_for = F.when(is_airborne(), F.col("airline_icao")).alias("counts_for")
-        return (
-            flight_reports(messages, "on_ground", "airline_icao")
-            .groupBy("id")
-            .agg(_newest(counts_for).alias("newest"), F.min("time").alias("first_time"))
-            .select("id", "first_time", "newest.time", "newest.counts_for")
-        )
+        reports = flight_reports(messages, "on_ground", "airline_icao")
+        return reports.select("id", "time", "msg_offset", counts_for, floor_to("time", HOUR).alias("hour_start"))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        # No stored row of these flights is older than their first report, so the scan can skip all older data.
-        since = batch.agg(F.min("first_time")).first()[0]
-        replaced = self._flights.read(before=batch_id).where(F.col("time") >= since).join(batch, "id", "left_semi")
+    def revise(self, reports: DataFrame, reopened: DataFrame, batch_id: int) -> DataFrame:
+        newest = _newest(F.col("counts_for"), F.col("hour_start")).alias("newest")
+        flights = reports.unionByName(reopened).groupBy("id").agg(newest).select("id", "newest.*")
         counts = (
             self._ranking.read(before=batch_id)
             .select("airline_icao", "flights")
-            .union(replaced.select("counts_for", F.lit(-1)))
-            .union(batch.select("counts_for", F.lit(1)))
+            .union(reopened.select("counts_for", F.lit(-1)))
+            .union(flights.select("counts_for", F.lit(1)))
             .groupBy("airline_icao")
             .agg(F.sum("flights").alias("flights"))
             .where(F.col("airline_icao").isNotNull() & (F.col("flights") > 0))
         )
         self._ranking.replace(with_shared_places(counts, "flights"), batch_id)
-        self._flights.upsert(batch, batch_id)
+        return flights
 
     def read(self) -> DataFrame:
         return self._ranking.read()

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skytally.functions.clock import DAY
+from skytally.functions.clock import DAY, HOUR
 from skytally.plans.dimensions import Continents
 from skytally.queries.sql import statement
 from skytally.sources.tables import read_table
@@ -30,6 +30,7 @@ LIVE_TABLES = {
     "stream_zone_sliding_traffic": ZoneSlidingTraffic,
     "stream_tracking_sessions": TrackingSessions,
     "stream_takeoffs_landings": TakeoffsAndLandings,
+    "stream_lost_contacts": LostContacts,
 }
 
 
@@ -148,3 +149,36 @@ def test_only_an_airborne_flight_that_stays_silent_raises_an_alert_and_only_once
     assert hear(9, talking=0) == []
     assert hear(18, talking=0) == [("lost", NEW_YEAR)]
     assert hear(27, talking=0) == [("lost", NEW_YEAR)]
+
+
+def test_alerts_are_the_same_for_shuffled_files_at_any_batch_size(spark, awkward_dir, tmp_path, topic):
+    feed = Feed(spark, tmp_path, LostContacts)
+    feed.stream = partial(TopicFolder(str(tmp_path), max_files_per_batch=1).stream, spark, "flights")
+    newest_first = sorted(topic, key=lambda message: message["received_at"], reverse=True)
+    for part in (newest_first[:50], newest_first[-50:], newest_first[50:-50]):
+        feed.deliver(part)
+    assert_same_rows(rows_of(feed.catch_up()), run_sql(awkward_dir, statement("stream_lost_contacts"))[1])
+
+
+@pytest.mark.parametrize("kind", [TakeoffsAndLandings, TrackingSessions, AirlineLeaderboard])
+def test_a_batch_opens_only_the_hours_of_its_own_flights(spark, tmp_path, kind):
+    def report(id_, hour, on_ground):
+        return {"id": id_, "time": int(hour * HOUR), "on_ground": on_ground, "airline_icao": "AAA"}
+
+    history = [report(id_, hour, int(id_ == "parked")) for hour in range(40) for id_ in ("parked", f"f{hour}")]
+    news = [report("parked", 40, 0), report("f3", 3.05, 1)]
+    feed = Feed(spark, tmp_path / "in two batches", kind)
+    feed.send(*history)
+
+    # The files of all other hours are deliberately spoilt while the batch runs, so that opening one would fail it.
+    needed = {f"hour_start={hour * HOUR}" for hour in (3, 39)}
+    files = feed.folder.glob("table/*/hour_start=*/*/*.parquet")
+    others = {path: path.read_bytes() for path in files if path.parents[1].name not in needed}
+    assert len(others) >= 38
+    for path in others:
+        path.write_bytes(b"spoilt")
+    feed.deliver(messages(*(envelope(**data) for data in news), first_offset=100))
+    feed.open().follow(feed.stream()).awaitTermination()
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(feed.open().read()) == Feed(spark, tmp_path / "at once", kind).send(*history, *news)
