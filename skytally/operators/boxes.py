@@ -6,7 +6,7 @@ edges. A box that is upside down or lacks a finite corner contains nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.values import finite, once
@@ -15,13 +15,10 @@ from skytally.schemas import BOX
 from skytally.sources.storage import materialize
 
 # Cell sizes of the grids, in degrees. A box is filed in the finest grid on which it is at most _MAX_CELLS wide.
-_CELL_SIZES = (0.5, 8.0, 128.0)
+_CELL_SIZES = ("0.5D", "8D", "128D")
 _MAX_CELLS = 16
 # Coordinates beyond this share the outermost cells, so an absurdly large box still has few cells.
-_GRID_EXTENT = 512.0
-
-MAX_INLINE_BOXES = 64
-_MAX_LISTED_BOXES = 20_000
+_GRID_EXTENT = "512D"
 
 
 def usable_boxes(boxes: DataFrame) -> DataFrame:
@@ -35,108 +32,76 @@ def join_containing_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -
     A box is copied to at most 17 x 17 cells of one grid, whatever its size, and a point looks into one cell of
     each grid. So no pair is found twice, and a point meets only boxes that lie near it for their size.
     """
-    extent = F.greatest(_clamp("br_x") - _clamp("tl_x"), _clamp("tl_y") - _clamp("br_y"))
-    filed = materialize(
-        usable_boxes(boxes)
-        .withColumn("_size", F.coalesce(*(F.when(extent <= size * _MAX_CELLS, size) for size in _CELL_SIZES)))
-        .withColumn("_column", F.explode(F.sequence(_cell("tl_x"), _cell("br_x"))))
-        .withColumn("_row", F.explode(F.sequence(_cell("br_y"), _cell("tl_y"))))
-    )
-    probes = (
-        points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .withColumn("_size", F.explode(F.lit(list(_CELL_SIZES))))
-        .withColumns({"_column": _cell(x), "_row": _cell(y)})
-    )
-    inside = F.col(x).between(F.col("tl_x"), F.col("br_x")) & F.col(y).between(F.col("br_y"), F.col("tl_y"))
-    cell = ["_size", "_column", "_row"]
-    return probes.join(filed, cell).where(inside).drop(*cell, *BOX.names)
-
-
-def _clamp(coordinate: str) -> Column:
-    return F.least(F.greatest(coordinate, F.lit(-_GRID_EXTENT)), F.lit(_GRID_EXTENT))
-
-
-def _cell(coordinate: str) -> Column:
-    return F.floor(_clamp(coordinate) / F.col("_size"))
+    probes = points.dropna(subset=[x, y]).withColumn("_cell", F.explode(F.array(*map(F.expr, _cells_at(x, y)))))
+    filed = materialize(_filed(usable_boxes(boxes)))
+    return probes.join(filed, "_cell").where(_contains("", x, y)).drop("_cell", *BOX.names)
 
 
 class BoxLookup:
-    """Finds the box with the lowest `ord` that contains a point, and gives the point that box's text labels.
+    """Finds the box with the lowest `ord` that contains a point, and gives the point that box's labels.
 
-    Up to `max_inline` different boxes become a single CASE expression, which needs neither a join nor a
-    shuffle. With more than that, points are matched through the grid join.
+    The index has one row per grid cell, with the cell's boxes in order. A point is joined to its cell in each grid and
+    picks its box within the row, so the points are read once and never multiplied or regrouped. The index is stored,
+    and Spark broadcasts it or not by its true size.
     """
 
-    def __init__(self, boxes: DataFrame, labels: Sequence[str], max_inline: int = MAX_INLINE_BOXES):
-        usable = usable_boxes(boxes).select("ord", *BOX.names, *labels)
-        self._boxes = first_per_group(usable, BOX.names, [F.asc("ord")])
-        self._listed = _listed(usable)
-        if self._listed is None:
-            self._listed = _listed(self._boxes)
-        self._is_inline = self._listed is not None and len(self._listed) <= max_inline
+    def __init__(self, boxes: DataFrame, labels: Sequence[str]):
+        different = first_per_group(usable_boxes(boxes), BOX.names, [F.asc("ord")])
+        in_order = F.sort_array(F.collect_list(F.struct("ord", *BOX.names, *labels)))
+        self._index = materialize(_filed(different).groupBy("_cell").agg(in_order.alias("_boxes")))
 
     def attach(self, points: DataFrame, x: str, y: str, **columns: str) -> DataFrame:
         """Add a column for each `new_name=label`, null where no box matches. Every row is kept exactly once."""
-        if not self._is_inline:
-            return self._attach_by_join(points, x, y, columns)
-        return (
-            points.selectExpr("*", f"{never_null(x)} AS _x", f"{never_null(y)} AS _y")
-            .withColumn("_box", once(F.expr(self._first_match("_x", "_y"))))
-            .withColumns({name: F.expr(self._label_of("_box", label)) for name, label in columns.items()})
-            .drop("_x", "_y", "_box")
-        )
-
-    def sql(self, x: str, y: str, label: str) -> str:
-        """The lookup as a scalar SQL expression. An expression cannot join, so it has to spell out every box."""
-        if self._is_inline:
-            return self._label_of(self._first_match(x, y), label)
-        if self._listed is None:
-            raise ValueError(f"more than {_MAX_LISTED_BOXES} boxes are too many for a SQL function; use `attach`")
-        table = ", ".join(f"struct({', '.join(_corners(box))}, {_text_literal(box[label])})" for box in self._listed)
-        test = _contains(x, y, "box.col1", "box.col2", "box.col3", "box.col4")
-        return f"get(filter(array({table}), box -> {test}), 0).col5"
-
-    def _attach_by_join(self, points: DataFrame, x: str, y: str, columns: dict[str, str]) -> DataFrame:
-        places = points.select(x, y).toDF("_x", "_y").distinct()
-        firsts = first_per_group(join_containing_boxes(places, self._boxes, "_x", "_y"), ["_x", "_y"], [F.asc("ord")])
-        labelled = firsts.select("_x", "_y", *columns.values()).toDF("_x", "_y", *columns)
-        return points.join(labelled, (F.col(x) == F.col("_x")) & (F.col(y) == F.col("_y")), "left").drop("_x", "_y")
-
-    def _first_match(self, x: str, y: str) -> str:
-        tests = (_contains(x, y, *_corners(box)) for box in self._listed)
-        branches = " ".join(f"WHEN {test} THEN {index}" for index, test in enumerate(tests))
-        return f"CASE {branches} ELSE -1 END" if branches else "-1"
-
-    def _label_of(self, index: str, label: str) -> str:
-        labels = [_text_literal(box[label]) for box in self._listed] or [_text_literal(None)]
-        return f"get(array({', '.join(labels)}), {index})"
-
-
-def _listed(boxes: DataFrame) -> list[Row] | None:
-    """The boxes in order, without those that repeat an earlier one's corners. None if there are too many to fetch."""
-    leading = boxes.orderBy("ord").take(_MAX_LISTED_BOXES + 1)
-    firsts = {}
-    for box in leading:
-        firsts.setdefault(_corners(box), box)
-    return list(firsts.values()) if len(leading) <= _MAX_LISTED_BOXES else None
-
-
-def never_null(coordinate: str) -> str:
-    """SQL for a coordinate with NaN, which lies in no box, in place of null.
-
-    Without null checks, the code that Spark generates for a lookup stays small enough for the JVM to compile it.
-    """
-    return f"coalesce({coordinate}, CAST('NaN' AS DOUBLE))"
+        lists = [f"_boxes{grid}" for grid in range(len(_CELL_SIZES))]
+        for name, cell in zip(lists, _cells_at(x, y)):
+            points = points.join(self._index.toDF("_cell", name), F.expr(f"_cell = {cell}"), "left").drop("_cell")
+        labels = {name: F.col(f"_box.{label}") for name, label in columns.items()}
+        return points.withColumn("_box", once(F.expr(_first_box(lists, x, y)))).withColumns(labels).drop("_box", *lists)
+
+    def register(self, function: str, label: str) -> None:
+        """Define the SQL function `function(y, x)`, which reads the index through a view. Spark plans it as joins."""
+        spark, lists = self._index.sparkSession, [f"boxes{grid}" for grid in range(len(_CELL_SIZES))]
+        self._index.createOrReplaceTempView(f"{function}_index")
+        parameters = ", ".join(f"{name} {self._index.schema['_boxes'].dataType.simpleString()}" for name in lists)
+        lookups = ", ".join(f"(SELECT _boxes FROM {function}_index WHERE _cell = {at})" for at in _cells_at("x", "y"))
+        define = f"CREATE OR REPLACE TEMPORARY FUNCTION {function}"
+        spark.sql(f"{define}_among(y DOUBLE, x DOUBLE, {parameters}) RETURN {_first_box(lists, 'x', 'y')}.{label}")
+        spark.sql(f"{define}(y DOUBLE, x DOUBLE) RETURN {function}_among(y, x, {lookups})")
+
+
+def _filed(boxes: DataFrame) -> DataFrame:
+    """A copy of each box for every `_cell` that it touches in its grid."""
+    extent = f"greatest({_clamp('br_x')} - {_clamp('tl_x')}, {_clamp('tl_y')} - {_clamp('br_y')})"
+    fitting = " ".join(f"WHEN {extent} <= {size} * {_MAX_CELLS} THEN {size}" for size in _CELL_SIZES)
+    return (
+        boxes.selectExpr("*", f"CASE {fitting} END AS _size")
+        .selectExpr("*", f"explode(sequence({_line('tl_x', '_size')}, {_line('br_x', '_size')})) AS _column")
+        .selectExpr("*", f"explode(sequence({_line('br_y', '_size')}, {_line('tl_y', '_size')})) AS _row")
+        .selectExpr(*boxes.columns, f"{_cell('_size', '_column', '_row')} AS _cell")
+    )
+
+
+def _cells_at(x: str, y: str) -> list[str]:
+    return [_cell(size, _line(x, size), _line(y, size)) for size in _CELL_SIZES]
+
+
+def _cell(size: str, column: str, row: str) -> str:
+    """One number for a grid, a column and a row. No grid has more than 2,049 of either."""
+    return f"(floor({size}) * 4096 + {column}) * 4096 + {row}"
+
+
+def _line(coordinate: str, size: str) -> str:
+    return f"floor({_clamp(coordinate)} / {size})"
 
 
-def _corners(box: Row) -> tuple[str, ...]:
-    return tuple(f"{box[corner]!r}D" for corner in BOX.names)
+def _clamp(coordinate: str) -> str:
+    return f"least(greatest({coordinate}, -{_GRID_EXTENT}), {_GRID_EXTENT})"
 
 
-def _contains(x: str, y: str, top: str, left: str, bottom: str, right: str) -> str:
-    return f"{x} >= {left} AND {x} <= {right} AND {y} >= {bottom} AND {y} <= {top}"
+def _first_box(lists: Sequence[str], x: str, y: str) -> str:
+    firsts = (f"get(filter({boxes}, box -> {_contains('box.', x, y)}), 0)" for boxes in lists)
+    return f"least({', '.join(firsts)})"
 
 
-def _text_literal(text: str | None) -> str:
-    """Labels come from the data, so they enter SQL as hexadecimal, where no character can end the literal."""
-    return "CAST(NULL AS STRING)" if text is None else f"CAST(X'{text.encode().hex()}' AS STRING)"
+def _contains(box: str, x: str, y: str) -> str:
+    return f"{x} >= {box}tl_x AND {x} <= {box}br_x AND {y} >= {box}br_y AND {y} <= {box}tl_y"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import whole_km
 from skytally.functions.values import to_number
-from skytally.operators.boxes import MAX_INLINE_BOXES, BoxLookup
+from skytally.operators.boxes import BoxLookup
 from skytally.operators.ranking import first_per_group
 from skytally.plans.observations import without_markers
 
@@ -57,8 +57,8 @@ def route_km() -> Column:
 class Continents:
     """Tells which zone, that is which continent, a latitude and longitude lie in."""
 
-    def __init__(self, boxes: DataFrame, max_inline: int = MAX_INLINE_BOXES):
-        self._lookup = BoxLookup(boxes, ["zone", "subzone"], max_inline)
+    def __init__(self, boxes: DataFrame):
+        self._lookup = BoxLookup(boxes, ["zone", "subzone"])
 
     @classmethod
     def legacy(cls, zones: DataFrame) -> "Continents":
@@ -79,6 +79,6 @@ class Continents:
         """Like `label`, but add both `zone` and `subzone` of the matching box."""
         return self._lookup.attach(rows, "longitude", "latitude", zone="zone", subzone="subzone")
 
-    def sql(self) -> str:
-        """The zone of `latitude` and `longitude` as a SQL expression."""
-        return self._lookup.sql("longitude", "latitude", "zone")
+    def register(self, function: str) -> None:
+        """Define the SQL function `function(latitude, longitude)`, which gives the zone."""
+        self._lookup.register(function, "zone")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from skytally.functions.geo import EARTH_RADIUS_KM, on_globe
-from skytally.operators.boxes import never_null
 from skytally.plans.dimensions import Continents, current_airports, with_coordinates
 from skytally.plans.observations import without_markers
 
@@ -36,17 +35,10 @@ def register_geo_functions(zones: DataFrame) -> None:
 
     They are SQL functions, which Spark expands in place: no row goes through Python.
     """
-
-    def define(name: str, parameters: list[str], body: str) -> None:
-        signature = ", ".join(f"{parameter} DOUBLE" for parameter in parameters)
-        zones.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURN {body}")
-
-    point = ["latitude", "longitude"]
-    lookups = {"continent_of": Continents(zones), "legacy_continent_of": Continents.legacy(zones)}
-    for name, continents in lookups.items():
-        define(f"{name}_point", point, continents.sql())
-        define(name, point, f"{name}_point({', '.join(map(never_null, point))})")
-    define("distance_km", ["lat1", "lon1", "lat2", "lon2"], _WHOLE_KM)
+    Continents(zones).register("continent_of")
+    Continents.legacy(zones).register("legacy_continent_of")
+    ends = "lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE"
+    zones.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION distance_km({ends}) RETURN {_WHOLE_KM}")
 
 
 def locate_observations(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> DataFrame:

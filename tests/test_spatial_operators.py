@@ -49,23 +49,27 @@ def test_the_grid_join_finds_each_containing_box_once(spark, boxes, points):
     assert_same_rows(rows_of(joined, "point", "zone"), expected)
 
 
-@pytest.mark.parametrize("max_inline", [64, 3], ids=["as an expression", "as a join"])
-def test_the_first_containing_box_wins(spark, boxes, points, max_inline):
-    lookup = BoxLookup(frame(spark, "zones", boxes), ["zone"], max_inline)
+@pytest.mark.parametrize("n_more", [0, 50_000])
+def test_the_first_containing_box_wins_on_columns_and_in_sql(spark, boxes, points, n_more):
+    corners = ((number // 250 / 4 - 25, number % 250 / 4 - 25) for number in range(n_more))
+    more = zones(*((f"small {x} {y}", None, y + 0.1, x, y, x + 0.1) for x, y in corners))
+    boxes = [box | {"ord": place} for place, box in enumerate([*more[::2], *boxes, *more[1::2]])]
+    lookup = BoxLookup(frame(spark, "zones", boxes), ["zone"])
     places = table(spark, points, "point", "x", "y").union(spark.sql("SELECT -1, NULL, 0D"))
     expected = [(-1, None), *((point, next(iter(containing(boxes, x, y)), None)) for point, x, y in points)]
 
     assert rows_of(lookup.attach(places, "x", "y", found="zone"), "point", "found") == expected
-    assert rows_of(places.selectExpr("point", lookup.sql("x", "y", "zone"))) == expected
+    lookup.register("zone_at", "zone")
+    assert rows_of(places.selectExpr("point", "zone_at(y, x)")) == expected
 
 
 def scattered(chance, count):
     return [(math.degrees(math.asin(chance.uniform(-1, 1))), chance.uniform(-180, 180)) for _ in range(count)]
 
 
-@pytest.mark.parametrize("expected_points", [1, 10**9], ids=["coarse grid", "fine grid"])
+@pytest.mark.parametrize("refinements", [3, 4], ids=["coarse grid", "fine grid"])
 @pytest.mark.parametrize("layout", ["worldwide", "one cluster"])
-def test_the_nearest_site_is_exact_everywhere(spark, layout, expected_points):
+def test_the_nearest_site_is_exact_everywhere(spark, layout, refinements):
     chance = random.Random(7)
     cluster = [(chance.uniform(59, 61), chance.uniform(178, 180)) for _ in range(60)]
     places = cluster if layout == "one cluster" else [*cluster, *scattered(chance, 150), (89.9, -10.0), (0.0, -180.0)]
@@ -74,7 +78,7 @@ def test_the_nearest_site_is_exact_everywhere(spark, layout, expected_points):
     queries = [*scattered(chance, 1_500), *extremes, *((lat + 0.01, lon - 0.02) for lat, lon in cluster)]
 
     site_table = table(spark, sites, "site", "latitude", "longitude")
-    found = with_nearest_site(table(spark, queries, "latitude", "longitude"), site_table, "site", expected_points)
+    found = with_nearest_site(table(spark, queries, "latitude", "longitude"), site_table, "site", refinements)
     nearest = [min((haversine_km(*query, lat, lon), name) for name, lat, lon in sites) for query in queries]
     assert_same_rows(rows_of(found), [(*query, name, km) for query, (km, name) in zip(queries, nearest)])
 
