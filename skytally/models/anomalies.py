@@ -6,24 +6,24 @@ Each aspect is measured at several stages of the flight and compared with its pe
 - speed: the ground speed in each phase and altitude band, against the same aircraft type;
 - altitude: the altitude at each distance from the nearer end of the route, against the same aircraft type.
 
-Where a flight has too few peers, all flights at that stage stand in. What is usual is a median and a spread
-between quantiles, to which each flight contributes once, so neither outliers nor talkative flights distort it.
+Where a flight has too few peers, or no known type, all flights at that stage stand in. What is usual is a median and a
+spread between quantiles, to which each flight contributes once, so neither outliers nor talkative flights distort it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM, on_globe
 from skytally.functions.values import is_airborne, to_number
 from skytally.models.common import trimmed_mean, vertical_phase
 from skytally.models.route_frame import route_frames, with_route_position
-from skytally.plans.observations import ROUTE, last_known, timed_observations
+from skytally.plans.observations import DESTINATION, ORIGIN, ROUTE, last_known, timed_observations
 from skytally.sources.storage import materialize
 
 # Differences below these are noise, even among peers that happen to agree exactly: route lengths, knots, feet.
 _LEAST_SPREAD = {"path": 0.01, "speed": 10.0, "altitude": 1_000.0}
-# A single stage counts for at most this many spreads, so that one corrupt reading cannot dominate a long track.
-_GREATEST_DEVIATION = 20.0
+# Beyond about this many spreads a stage counts only by its logarithm, so one corrupt reading cannot dominate a track.
+_DAMPING = 10.0
 _ALTITUDE_BAND_FEET, _FULL_SPEED_FEET = 4_000, 20_000
 _DISTANCE_BAND_KM, _EN_ROUTE_KM = 50, 500
 
@@ -31,8 +31,9 @@ _DISTANCE_BAND_KM, _EN_ROUTE_KM = 50, 500
 def unusual_tracks(flights: DataFrame, airports: DataFrame, min_peers: int = 10) -> DataFrame:
     """One row per flight with `path_score`, `speed_score` and `altitude_score`, their greatest and its `reason`.
 
-    A score is the root mean square deviation from the usual, in units of the usual spread: about 1 is ordinary, and
-    above 3 is rare. It is null if the aspect could not be measured, as for a flight never seen in the air.
+    A score is the root mean square deviation from the usual, in units of the usual spread, so about 1 is ordinary.
+    It is null if the aspect could not be measured, as for a flight never seen in the air. Real tracks stray far more
+    often than normal data would, so set thresholds on `top_share`: the share of scored flights that score as high.
     """
     observations = timed_observations(flights)
     identities = materialize(
@@ -48,18 +49,26 @@ def unusual_tracks(flights: DataFrame, airports: DataFrame, min_peers: int = 10)
     scores = (
         readings.join(among_peers, [*stage, "peers"], "left")
         .join(_usual(readings, stage, "among_all"), stage)
-        .withColumn("squared", F.pow(F.least(deviation, F.lit(_GREATEST_DEVIATION)), 2))
+        .withColumn("squared", F.pow(_DAMPING * F.asinh(deviation / _DAMPING), 2))
         .groupBy("id")
         .agg(*(_root_mean(aspect).alias(f"{aspect}_score") for aspect in _LEAST_SPREAD))
     )
     reason = F.coalesce(*(F.when(F.col(f"{aspect}_score") == F.col("score"), aspect) for aspect in _LEAST_SPREAD))
-    return (
+    return _with_top_share(
         identities.join(scores, "id", "left")
         .withColumn("score", F.greatest(*(f"{aspect}_score" for aspect in _LEAST_SPREAD)))
         .withColumn("reason", reason)
     )
 
 
+def _with_top_share(scored: DataFrame) -> DataFrame:
+    """Only the different scores, to two decimals, are put in order. The damping keeps those to some thousands."""
+    scored = materialize(scored.withColumn("level", F.round("score", 2)))
+    as_high, in_all = (F.sum("count").over(rows) for rows in (Window.orderBy(F.desc("level")), Window.partitionBy()))
+    shares = scored.groupBy("level").count().dropna().select("level", (as_high / in_all).alias("top_share"))
+    return scored.join(shares, "level", "left").drop("level")
+
+
 def _root_mean(aspect: str) -> Column:
     return F.sqrt(F.avg(F.when(F.col("aspect") == aspect, F.col("squared"))))
 
@@ -85,14 +94,14 @@ def _readings(observations: DataFrame, identities: DataFrame, airports: DataFram
         km_from_end >= 0, F.concat(leg, F.floor(km_from_end / _DISTANCE_BAND_KM))
     )
 
-    def reading(aspect: str, stage: Column, peers: list[str], value: str) -> Column:
-        fields = {"aspect": F.lit(aspect), "stage": stage, "peers": F.concat_ws(">", *peers), "value": F.col(value)}
+    def reading(aspect: str, stage: Column, peers: Column, value: str) -> Column:
+        fields = {"aspect": F.lit(aspect), "stage": stage, "peers": peers, "value": F.col(value)}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     aspects = F.array(
-        reading("path", F.col("station").cast("string"), ROUTE, "offset"),
-        reading("speed", regime, ["aircraft_code"], "ground_speed"),
-        reading("altitude", part, ["aircraft_code"], "altitude"),
+        reading("path", F.col("station").cast("string"), F.concat(ORIGIN, F.lit(">"), DESTINATION), "offset"),
+        reading("speed", regime, F.col("aircraft_code"), "ground_speed"),
+        reading("altitude", part, F.col("aircraft_code"), "altitude"),
     )
     return (
         points.select("id", F.inline(aspects))

@@ -6,6 +6,7 @@ bow, the height of the arch that fits a track best, and corridors that turn out
 never compared with each other, so the work per track is the same on the busiest route as on any other.
 """
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,39 +18,60 @@ from skytally.models.common import trimmed_mean
 from skytally.models.route_frame import STATIONS, position_at, route_frames, with_route_position
 from skytally.operators.ranking import first_per_group
 from skytally.plans.observations import ROUTE, located, timed_observations
-from skytally.sources.storage import materialize
+from skytally.sources.storage import materialize, materialize_and_measure
 
 _TRACK = [*ROUTE, "id"]
 _CORRIDOR = [*ROUTE, "band"]
-# Tracks that bow out by more than this share of the route's length start in the outermost band of their side.
+# No corridor swings out by more than this share of its route's length. A track's bow is limited likewise.
 _WIDEST_BOW = 0.5
 # The middle of each station, and the offset there of a track whose bow is 1.
 _PROGRESS = [(station + 0.5) / STATIONS for station in range(STATIONS)]
 _ARCH = [math.sin(math.pi * progress) for progress in _PROGRESS]
 
 
-def route_corridors(flights: DataFrame, airports: DataFrame, band_width: float = 0.08, passes: int = 2) -> DataFrame:
-    """One row per corridor, numbered from the busiest of its route.
+def route_corridors(
+    flights: DataFrame, airports: DataFrame, band_width: float = 0.08, min_flights: int = 3, min_stations: int = 6
+) -> DataFrame:
+    """One row per corridor, numbered from the busiest of its route, and an unnumbered one for a route's other tracks.
 
     It has its `flights` and their `share` of the route, `bow_km` (how far it swings to the left, or to the right if
     negative), `spread_km` (how far its flights typically stray from it), and its typical `path` as a WKT line.
-    `band_width` is the distance between neighbouring corridors to start from, as a share of the route's length.
+    A corridor needs `min_flights` that were seen, between them, in `min_stations` tenths of the route. `band_width`, a
+    share of the route's length, is both the distance between the first corridors and the most a track may stray.
     """
     airborne = timed_observations(flights, *ROUTE).where(is_airborne())
     frames = materialize(route_frames(airborne, airports))
     bow = F.least(F.greatest("bow", F.lit(-_WIDEST_BOW)), F.lit(_WIDEST_BOW))
-    tracks = materialize(_shapes(airborne, frames).withColumn("band", F.floor(bow / band_width + 0.5)))
-
-    summary, misfit = [_centre_line(), F.avg("bow").alias("bow"), F.count("*").alias("flights")], _misfit()
-    for _ in range(passes):
-        corridors = _without_twins(tracks.groupBy(*_CORRIDOR).agg(*summary), band_width / 2)
-        choices = tracks.drop("band").join(corridors.select(*_CORRIDOR, "line"), ROUTE)
-        # A float hides the last digits of the misfit, which vary with the order in which means were summed.
-        tracks = materialize(first_per_group(choices, _TRACK, [misfit.cast("float"), F.asc("band")]).drop("line"))
+    shapes = _shapes(airborne, frames).withColumn("bow", bow)
+    tracks = materialize(shapes.withColumn("band", F.floor(F.col("bow") / band_width + 0.5)))
+
+    seen = F.expr(" + ".join(f"sign(count(profile[{station}]))" for station in range(STATIONS))).alias("stations")
+    summary, misfit = [_centre_line(), F.avg("bow").alias("bow"), F.count("*").alias("flights"), seen], _misfit()
+    near_route = F.forall("line", lambda offset: F.abs(offset) <= _WIDEST_BOW)
+    is_usual = (F.col("flights") >= min_flights) & (F.col("stations") >= min_stations) & near_route
+    # Each pass lowers the tracks' total misfit or ends a corridor, so the passes come to an end.
+    for passes in itertools.count():
+        corridors = _without_twins(tracks.dropna(subset="band").groupBy(*_CORRIDOR).agg(*summary), band_width / 2)
+        # The first pass lets the bands that were cut too fine gather their tracks, before they are judged.
+        assigned = _assign(tracks, corridors.where(is_usual) if passes else corridors, band_width)
+        tracks, found = materialize_and_measure(assigned, moved=F.count_if("moved"))
+        if passes and not found["moved"]:
+            break
 
     corridors = tracks.groupBy(*_CORRIDOR).agg(*summary)
     spreads = tracks.join(corridors, _CORRIDOR).groupBy(*_CORRIDOR).agg(F.sqrt(F.avg(misfit)).alias("spread"))
-    return _describe(corridors.join(spreads, _CORRIDOR).join(frames, ROUTE))
+    return _describe(corridors.join(spreads, _CORRIDOR, "left").join(frames, ROUTE))
+
+
+def _assign(tracks: DataFrame, corridors: DataFrame, max_distance: float) -> DataFrame:
+    """Give each track the `band` of its nearest corridor, or null if none is near, and tell whether it `moved`."""
+    lines = corridors.select(*ROUTE, F.col("band").alias("choice"), "line")
+    # A float hides the last digits of the misfit, which vary with the order in which means were summed.
+    choices = tracks.join(lines, ROUTE, "left").withColumn("misfit", _misfit().cast("float"))
+    nearest = first_per_group(choices, _TRACK, [F.asc("misfit"), F.expr("NOT (choice <=> band)"), F.asc("choice")])
+    band = F.when(F.col("misfit") <= max_distance**2, F.col("choice"))
+    moved = ~band.eqNullSafe(F.col("band"))
+    return nearest.select(*_TRACK, "profile", "bow", band.alias("band"), moved.alias("moved"))
 
 
 def _shapes(airborne: DataFrame, frames: DataFrame) -> DataFrame:
@@ -95,14 +117,14 @@ def _describe(corridors: DataFrame) -> DataFrame:
 
     at_airport = F.lit([0.0])
     waypoints = F.zip_with(F.lit([0.0, *_PROGRESS, 1.0]), F.concat(at_airport, "line", at_airport), waypoint)
-    on_route, km = Window.partitionBy(*ROUTE), F.col("arc") * EARTH_RADIUS_KM
+    on_route, km, assigned = Window.partitionBy(*ROUTE), F.col("arc") * EARTH_RADIUS_KM, F.col("band").isNotNull()
     return corridors.select(
         *ROUTE,
-        F.row_number().over(on_route.orderBy(F.desc("flights"), "band")).alias("corridor"),
+        F.when(assigned, F.row_number().over(on_route.orderBy(~assigned, F.desc("flights"), "band"))).alias("corridor"),
         "flights",
         (F.col("flights") / F.sum("flights").over(on_route)).alias("share"),
         km.alias("route_km"),
-        (F.col("bow") * km).alias("bow_km"),
+        F.when(assigned, F.col("bow") * km).alias("bow_km"),
         (F.col("spread") * km).alias("spread_km"),
-        F.format_string("LINESTRING (%s)", F.array_join(waypoints, ", ")).alias("path"),
+        F.when(assigned, F.format_string("LINESTRING (%s)", F.array_join(waypoints, ", "))).alias("path"),
     )

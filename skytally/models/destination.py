@@ -1,9 +1,10 @@
 """Guessing where a flight is bound, from its origin, its airline and its last position.
 
 Several sources propose airports: the spot where the flight touched down or is about to, the routes of its airline from
-its origin that are common or lie ahead, the airline's home base, and the commonest destination of all. Each proposal
-is put in a coarse situation, such as "a route with a quarter of the flights, 5 degrees off the nose". The model is
-the rate at which each situation turned out right on the training flights, and the proposal with the best rate wins.
+its origin, the airline's home base, and the commonest destination of all. Each proposal is put in a coarse situation,
+such as "a route with a quarter of the flights, 5 degrees off the nose". The model is the rate at which each situation
+turned out right on the training flights, and the proposal with the best rate wins. Proposals are reduced where they
+are made, once to the rates and once to the winners, and are never stored.
 """
 
 from functools import reduce
@@ -12,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import KM_PER_NAUTICAL_MILE, bearing, on_globe, travel
-from skytally.functions.values import finite, is_airborne, to_number
+from skytally.functions.values import finite, is_airborne, to_double, to_number
 from skytally.models.common import Fitted, accuracy_report, held_out, vertical_phase
 from skytally.operators.nearest import with_nearest_site
 from skytally.operators.ranking import ascending, first_per_group, winner
 from skytally.plans.dimensions import current_airports
 from skytally.plans.observations import DESTINATION, ORIGIN, last_known, timed_observations
-from skytally.sources.storage import materialize, materialize_and_measure
+from skytally.sources.storage import materialize
 
 # A situation starts with this many imagined misses, so that a few lucky hits do not make it look certain.
 _PRIOR_MISSES = 2
-_AHEAD_DEGREES = 30
+_PROPOSALS_PER_PART = 100_000
 # The `rarity` of a route with under one in sixteen of the flights.
 _RARE = 4
 _FLIGHT = ["id", "is_test", "destination"]
@@ -34,10 +35,10 @@ def predict_destinations(flights: DataFrame, airports: DataFrame) -> Fitted:
     described = materialize(_describe_flights(flights))
     places = current_airports(airports).select("iata", "latitude", "longitude")
     sources = [_by_touchdown(described, places), _by_habit(described, places), _by_popularity(described)]
-    proposals = materialize(reduce(DataFrame.unionByName, sources))
+    proposals = reduce(DataFrame.unionByName, sources)
 
     hit_rate = F.count_if(F.col("iata") == F.col("destination")) / (F.count("*") + _PRIOR_MISSES)
-    rates = proposals.where(_trains()).groupBy(*_SITUATION).agg(hit_rate.alias("hit_rate"))
+    rates = materialize(proposals.where(_trains()).groupBy(*_SITUATION).agg(hit_rate.alias("hit_rate")))
     rated = proposals.join(rates, _SITUATION, "left")
     best_first = [F.isnull("iata"), F.desc_nulls_last("hit_rate"), *ascending("miss", "iata")]
     best = first_per_group(rated, ["id"], best_first)
@@ -52,7 +53,7 @@ def _trains() -> Column:
 def _describe_flights(flights: DataFrame) -> DataFrame:
     """One row per flight with its label, its origin and airline, and its last report that has a valid position."""
     motion = ("latitude", "longitude", "heading", "altitude", "ground_speed", "vertical_speed")
-    has_position = on_globe(F.col("latitude").try_cast("double"), F.col("longitude").try_cast("double"))
+    has_position = on_globe(to_double("latitude"), to_double("longitude"))
     return (
         timed_observations(flights)
         .groupBy("id")
@@ -84,13 +85,12 @@ def _by_touchdown(described: DataFrame, places: DataFrame) -> DataFrame:
     descending = F.col("airborne") & (vertical_phase("vertical_speed") == "descent")
     hours_left = F.try_divide("altitude", -60 * F.col("vertical_speed"))
     glide = F.when(descending, hours_left * F.col("ground_speed") * KM_PER_NAUTICAL_MILE).when(~F.col("airborne"), 0.0)
-    spots, counted = materialize_and_measure(
+    spots = materialize(
         described.withColumn("glide_km", finite(glide))
         .where(on_globe() & F.col("glide_km").isNotNull())
-        .withColumns(travel("latitude", "longitude", F.coalesce("heading", F.lit(0.0)), F.col("glide_km"))),
-        spots=F.count("*"),
+        .withColumns(travel("latitude", "longitude", F.coalesce("heading", F.lit(0.0)), F.col("glide_km")))
     )
-    nearest = with_nearest_site(spots, places.where(on_globe()), "iata", counted["spots"])
+    nearest = with_nearest_site(spots, places.where(on_globe()), "iata")
     source = F.when(F.col("iata") == F.col("origin"), "still at origin").otherwise("touchdown")
     return _proposal(nearest, F.col("km"), source, _magnitude(F.col("glide_km") / 25), _magnitude(F.col("km") / 10))
 
@@ -100,27 +100,34 @@ def _by_habit(described: DataFrame, places: DataFrame) -> DataFrame:
     training = described.where(_trains() & (F.col("origin") != F.col("destination")))
     outbound = training.select("airline", "origin", F.col("destination").alias("iata"))
     links = outbound.union(outbound.select("airline", "iata", "origin")).groupBy(*outbound.columns).count()
-    totals = links.groupBy("airline", "origin").agg(F.sum("count").alias("total"))
+    hub, targets = ["airline", "origin"], places.toDF("iata", "airport_latitude", "airport_longitude")
+    # A hub's flights are dealt by id into parts that each meet all its routes, so that no key has many proposals.
+    hubs = materialize(
+        links.groupBy(*hub)
+        .agg(F.sum("count").alias("total"), F.count("*").alias("routes"))
+        .join(described.groupBy(*hub).count(), hub)
+        .selectExpr(*hub, "total", f"ceil(count * routes / {_PROPOSALS_PER_PART}) AS parts")
+    )
+    leaving = described.join(hubs, hub).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    offered = links.join(hubs, hub).selectExpr(*links.columns, "explode(sequence(0, parts - 1)) AS part")
 
     # A training flight must not vouch for itself, or its situations would look better than those of a new flight.
     counted = F.coalesce((_trains() & (F.col("origin") != F.col("destination"))).cast("int"), F.lit(0))
     others = F.col("count") - F.when(F.col("iata") == F.col("destination"), counted).otherwise(0)
     odds_against = F.try_divide(F.col("total") - counted - others, others)
     routes = (
-        described.join(links.join(totals, ["airline", "origin"]), ["airline", "origin"])
+        leaving.join(materialize(offered.join(targets, "iata")), [*hub, "part"])
         .where(others > 0)
         .withColumns({"source": F.lit("route"), "rarity": F.least(_magnitude(odds_against), F.lit(_RARE))})
     )
     departures = training.groupBy("airline", F.col("origin").alias("iata")).count()
-    bases = first_per_group(departures, ["airline"], [F.desc("count"), F.asc("iata")])
+    bases = first_per_group(departures, ["airline"], [F.desc("count"), F.asc("iata")]).join(targets, "iata")
     homeward = described.join(bases, "airline").where(~F.col("iata").eqNullSafe(F.col("origin")))
     habits = routes.unionByName(homeward.withColumn("source", F.lit("base")), allowMissingColumns=True)
 
     direction = bearing("latitude", "longitude", "airport_latitude", "airport_longitude")
     off_the_nose = F.when(F.col("airborne"), F.abs(F.pmod(direction - F.col("heading") + 180, F.lit(360)) - 180))
-    aimed = habits.join(places.toDF("iata", "airport_latitude", "airport_longitude"), "iata")
-    plausible = aimed.where(~F.col("rarity").eqNullSafe(_RARE) | (off_the_nose < _AHEAD_DEGREES))
-    return _proposal(plausible, off_the_nose, F.col("source"), F.col("rarity"), _magnitude(off_the_nose / 10))
+    return _proposal(habits, off_the_nose, F.col("source"), F.col("rarity"), _magnitude(off_the_nose / 10))
 
 
 def _by_popularity(described: DataFrame) -> DataFrame:

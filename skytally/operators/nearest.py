@@ -13,17 +13,15 @@ _HEMISPHERE_DEGREES = 180.0
 _SPLIT = 4
 _CELL = ["_row", "_column"]
 _SLACK = 1e-12
-_POINTS_FOR_FINEST_GRID = 2_000_000
 
 
-def with_nearest_site(points: DataFrame, sites: DataFrame, name: str, expected_points: int) -> DataFrame:
+def with_nearest_site(points: DataFrame, sites: DataFrame, name: str, refinements: int = 3) -> DataFrame:
     """Add the `name` of the nearest site, however far, and its distance `km`. Ties go to the smallest name.
 
     Points and sites have a valid `latitude` and `longitude`. Each cell of a grid lists the few sites that are
-    nearest to some place in it, so a point needs one equi-join and a handful of comparisons. `expected_points`
-    only decides how fine a grid is worth building; the result is the same.
+    nearest to some place in it, so a point needs one equi-join and a handful of comparisons. Three `refinements`
+    give 8,192 cells, which suits the world's airports; the result is the same for any number.
     """
-    refinements = 4 if expected_points >= _POINTS_FOR_FINEST_GRID else 3
     size = _HEMISPHERE_DEGREES / _SPLIT**refinements
     located = points.withColumns({"_row": _cell("latitude", 90, size), "_column": _cell("longitude", 180, size)})
 

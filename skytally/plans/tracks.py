@@ -110,7 +110,7 @@ def simplified_tracks(flights: DataFrame, tolerance_degrees: float = 0.02) -> Da
 def nearest_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The nearest airport to every track point and its distance. Both are null only if no airport has a position."""
     candidates = current_airports(airports).where(on_globe())
-    nearest = with_nearest_site(track_points(flights), candidates, "iata", expected_points=flights.count())
+    nearest = with_nearest_site(track_points(flights), candidates, "iata")
     return nearest.select("id", "time", "iata", "km")
 
 

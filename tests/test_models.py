@@ -101,6 +101,16 @@ def test_destinations_follow_the_touchdown_or_the_heading_and_else_the_commonest
     assert dict(rows_of(predicted.where("is_test"), "id", "predicted_destination")) == expected
 
 
+def test_a_rare_route_can_win_without_a_heading(spark):
+    rare = [f"R{number:02}" for number in range(17)]
+    rows = [flight(f"{code}{copy}f", route=f"HUB-{code}", airline_icao="AAA") for code in rare for copy in range(2)]
+    rows += [flight(f"other{number}f", route=f"N/A-O{max(number, 2)}") for number in range(150)]
+    rows += [flight("asked0", route="HUB-N/A", airline_icao="AAA")]
+    places = frame(spark, "airports", airports(*((code, 0, 0) for code in rare)))
+    predicted = predict_destinations(frame(spark, "flights", rows), places).result.where("is_test")
+    assert rows_of(predicted, "id", "predicted_destination") == [("asked0", "R00")]
+
+
 def test_a_steady_approach_is_learned_and_reports_without_inputs_get_a_prediction(spark):
     rows = []
     for id_ in map(str, range(40)):
@@ -181,6 +191,28 @@ def test_planted_corridors_are_found_from_partial_tracks(spark, south):
     assert all(abs(latitude - arch(1.6)((longitude - 175) % 360 / 10)) < 0.12 for longitude, latitude in path)
 
 
+def test_stray_fragments_are_unassigned_and_make_no_corridor(spark):
+    rows = [row for number in range(4) for row in crossing(f"usual{number}", arch(1 + number / 50))]
+    rows += crossing("alone", arch(-2)) + crossing("far off", lambda progress: 30, steps=[1, 2])
+    rows += [row for number in range(3) for row in crossing(f"glimpse{number}", arch(3.5), steps=[20])]
+    found = route_corridors(frame(spark, "flights", rows), frame(spark, "airports", PACIFIC))
+    assert rows_of(found.selectExpr("corridor", "flights", "path IS NULL")) == [(None, 5, True), (1, 4, False)]
+
+
+def test_real_corridors_have_support_and_stay_near_their_route(spark, large_dir):
+    found = route_corridors(*read_tables(spark, large_dir, "flights", "airports"))
+    corridors = found.dropna(subset="corridor").collect()
+    assert len(corridors) > 100
+    assert all(row.flights >= 3 and abs(row.bow_km) <= row.route_km / 2 for row in corridors)
+
+
+def test_wild_tracks_keep_their_order(spark):
+    rows = [row for number in range(17) for row in crossing(f"usual{number}", arch(1))]
+    rows += [row for speed in (900, 1_800, 3_600) for row in crossing(f"at {speed}", arch(1), speed=speed)]
+    scored = unusual_tracks(frame(spark, "flights", rows), frame(spark, "airports", PACIFIC)).where("score > 3")
+    assert rows_of(scored, "top_share", "id") == [(0.05, "at 3600"), (0.1, "at 1800"), (0.15, "at 900")]
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
     chance = random.Random(19)
     rows = [flight("parked", on_ground=1)]
