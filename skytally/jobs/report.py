@@ -9,6 +9,7 @@ from skytally.plans import classic
 from skytally.plans.dimensions import Continents
 from skytally.plans.observations import without_markers
 from skytally.session import run_together
+from skytally.sources.storage import materialize
 from skytally.sources.tables import overwrite_table, read_tables
 
 PREVIEW_ROWS = 20
@@ -28,17 +29,23 @@ _DIGEST_COLUMNS = {
 
 
 def answer_questions(flights: DataFrame, airports: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """The eight answers by name, not yet computed."""
+    """The eight answers by name. They take four scans of the flights, three of which run here, side by side."""
     continents = Continents.legacy(zones)
+    scans = (
+        lambda: materialize(classic.tally(flights)),
+        lambda: materialize(classic.grounded_contenders(flights)),
+        lambda: classic.avg_distance_by_continent(flights, airports, continents),
+    )
+    tally, grounded, distances = run_together(flights.sparkSession, lambda scan: scan(), scans)
     return {
-        "busiest_airline": classic.busiest_airline(flights),
-        "top_regional_airline": classic.top_regional_airline(flights, airports, continents),
-        "longest_route": classic.longest_route(flights, airports),
-        "latest_grounded_flight": classic.latest_grounded_flight(flights, airports),
-        "avg_distance_by_continent": classic.avg_distance_by_continent(flights, airports, continents),
+        "busiest_airline": classic.busiest_airline(tally),
+        "top_regional_airline": classic.top_regional_airline(tally, airports, continents),
+        "longest_route": classic.longest_route(grounded, airports),
+        "latest_grounded_flight": classic.latest_grounded_flight(grounded, airports),
+        "avg_distance_by_continent": distances,
         "avg_time_by_continent": classic.avg_time_by_continent(flights, continents),
-        "busiest_aircraft": classic.busiest_aircraft(flights),
-        "top_three_aircraft_by_airline": classic.top_aircraft_by_airline(flights),
+        "busiest_aircraft": classic.busiest_aircraft(tally),
+        "top_three_aircraft_by_airline": classic.top_aircraft_by_airline(tally),
     }
 
 

@@ -27,6 +27,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def least_row(columns: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """An aggregate: a struct of the `columns` of the group's first row by ascending keys, each with nulls last."""
+    keys = [part for key in order for part in (F.isnull(key), key)]
+    return F.min_by(F.struct(*columns), F.struct(*keys))
+
+
 def winner(rows: DataFrame, measure: str, *tie_break: str) -> DataFrame:
     """The one row with the greatest `measure`, null last. Ties go to the smallest `tie_break` columns."""
     return rows.orderBy(F.desc_nulls_last(measure), *ascending(*tie_break)).limit(1)

@@ -11,31 +11,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import whole_km
-from skytally.functions.values import is_airborne, to_number
-from skytally.operators.ranking import ascending, first_per_group, tied_winners, top_per_group, winner
+from skytally.functions.values import is_airborne, is_known, to_number
+from skytally.operators.ranking import ascending, first_per_group, least_row, tied_winners, top_per_group, winner
 from skytally.plans.dimensions import ROLES, Continents, in_role, route_km, with_coordinates, with_route_airports
 from skytally.plans.observations import DESTINATION, ORIGIN, ROUTE, without_markers
 from skytally.schemas import FLIGHT_FIELDS
+from skytally.sources.storage import materialize
 
 _AIRPORT_FIELDS = [f"{role}_{name}" for role in ROLES for name in ("iata", "latitude", "longitude")]
+_TIE_BREAK = [name for name in FLIGHT_FIELDS if name not in ("id", "time")]
+
+
+def tally(flights: DataFrame) -> DataFrame:
+    """The observations counted by airline, type, route and ground flag.
+
+    The questions about airlines and aircraft take this in place of the flights, and so can share one scan.
+    """
+    kinds = _counted(flights).groupBy("airline_icao", "airline_iata", "aircraft_code", *ROUTE, "on_ground")
+    return kinds.agg(F.sum("observations").alias("observations"), F.sum("with_id").alias("with_id"))
+
+
+def _counted(flights: DataFrame) -> DataFrame:
+    """A tally as it is, or flights as a tally of one observation per row."""
+    if "with_id" in flights.columns:
+        return flights
+    return flights.withColumns({"observations": F.lit(1), "with_id": F.when(is_known("id"), 1).otherwise(0)})
 
 
 def busiest_airline(flights: DataFrame) -> DataFrame:
     """Every airline tied for the most airborne observations that have an id."""
-    airborne = without_markers(flights, "airline_icao", "on_ground").where(is_airborne())
-    return tied_winners(airborne.groupBy("airline_icao").agg(F.count("id").alias("count")), "count")
+    airborne = without_markers(_counted(flights), "airline_icao", "on_ground").where(is_airborne())
+    return tied_winners(airborne.groupBy("airline_icao").agg(F.sum("with_id").alias("count")), "count")
 
 
 def busiest_aircraft(flights: DataFrame) -> DataFrame:
     """The aircraft type with the most airborne observations that have an id. The unknown type may win."""
-    airborne = without_markers(flights, "on_ground").where(is_airborne())
-    counts = airborne.groupBy("aircraft_code").agg(F.count("id").alias("count"))
+    airborne = without_markers(_counted(flights), "on_ground").where(is_airborne())
+    counts = airborne.groupBy("aircraft_code").agg(F.sum("with_id").alias("count"))
     return winner(counts, "count", "aircraft_code")
 
 
 def top_aircraft_by_airline(flights: DataFrame, places: int = 3) -> DataFrame:
     """Each airline's most observed aircraft types. The unknown airline and the unknown type take part."""
-    counts = without_markers(flights).groupBy("airline_iata", "aircraft_code").agg(F.count("id").alias("count"))
+    types = without_markers(_counted(flights)).groupBy("airline_iata", "aircraft_code")
+    counts = types.agg(F.sum("with_id").alias("count"))
     return top_per_group(counts, ["airline_iata"], [F.desc("count"), *ascending("aircraft_code")], places).drop("place")
 
 
@@ -47,7 +66,8 @@ def top_known_aircraft_by_airline(flights: DataFrame, places: int = 3) -> DataFr
 
 def top_regional_airline(flights: DataFrame, airports: DataFrame, continents: Continents) -> DataFrame:
     """Per continent, the airline with the most observations on routes that stay within it, airborne or not."""
-    routes = without_markers(flights, *ROUTE).groupBy(*ROUTE, "airline_iata").agg(F.count("*").alias("observations"))
+    routed = without_markers(_counted(flights), *ROUTE)
+    routes = routed.groupBy(*ROUTE, "airline_iata").agg(F.sum("observations").alias("observations"))
     combinations = F.col("observations") * F.col("origin_copies") * F.col("destination_copies")
     counts = (
         with_route_airports(routes, _copies_by_continent(airports, continents), "continent", "copies", how="inner")
@@ -69,11 +89,21 @@ def latest_grounded_flight(flights: DataFrame, airports: DataFrame) -> DataFrame
     return _best_grounded(flights, airports, [], [F.desc_nulls_last("time"), *ascending("id")])
 
 
+def grounded_contenders(flights: DataFrame) -> DataFrame:
+    """Each route's two observations that the last two questions could choose, which those take in place of all."""
+    orders = ["id", "time", *_TIE_BREAK], [-F.col("time").cast("long"), "id", *_TIE_BREAK]
+    best = F.array(*(least_row(FLIGHT_FIELDS, order) for order in orders))
+    return _grounded(flights).groupBy(*ROUTE).agg(best.alias("best")).select(F.inline("best"))
+
+
+def _grounded(flights: DataFrame) -> DataFrame:
+    return without_markers(flights.where(F.col("on_ground") != "0"), "on_ground", *ROUTE)
+
+
 def _best_grounded(flights: DataFrame, airports: DataFrame, by_route: list[Column], by_row: list[Column]) -> DataFrame:
     """Only a route's best observation can win, so one row per route meets the republished airports."""
-    by_row = [*by_row, *ascending(*(name for name in FLIGHT_FIELDS if name not in ("id", "time")))]
-    grounded = without_markers(flights.where(F.col("on_ground") != "0"), "on_ground", *ROUTE)
-    contenders = first_per_group(grounded, ROUTE, by_row)
+    by_row = [*by_row, *ascending(*_TIE_BREAK)]
+    contenders = first_per_group(_grounded(flights), ROUTE, by_row)
 
     places = (
         without_markers(airports, "iata")
@@ -97,26 +127,28 @@ def avg_distance_by_continent(flights: DataFrame, airports: DataFrame, continent
     The mean runs over pairs: every different observation of a flight that has a measurable route, with every
     observation of the same flight, which lends its origin's continent. A long flight thus weighs quadratically.
     The pairs are never formed; each side is summed per flight, in doubles because the weights outgrow 64 bits.
+    The flights are scanned once, down to a row per flight and route.
     """
     # Among the rows of one flight and second, 128 bits tell the other fields apart and are far less to shuffle.
-    details = F.array(*(F.expr(f"nvl({name}, '')") for name in FLIGHT_FIELDS if name not in ("id", "time", *ROUTE)))
+    details = F.array(*(F.expr(f"nvl({name}, '')") for name in _TIE_BREAK if name not in ROUTE))
+    legs = materialize(
+        without_markers(flights, "id")
+        .groupBy("id", *ROUTE, "time", F.xxhash64(details), F.xxhash64("id", details))
+        .count()
+        .groupBy("id", *ROUTE)
+        .agg(F.count("*").alias("different"), F.sum("count").alias("count"))
+    )
     lengths = (
-        without_markers(flights, "id", *ROUTE)
-        .select("id", "time", *ROUTE, F.xxhash64(details), F.xxhash64("id", details))
-        .distinct()
-        .join(_route_lengths(flights, airports), ROUTE)
+        legs.join(_route_lengths(legs, airports), ROUTE)
         .groupBy("id")
-        .agg(*(F.sum(F.col(name).cast("double")).alias(name) for name in ("km", "routes")))
+        .agg(*(F.sum(F.col(name).cast("double") * F.col("different")).alias(name) for name in ("km", "routes")))
     )
 
     copies = _copies_by_continent(airports, continents)
     arrivals = copies.groupBy("iata").agg(F.sum("copies").alias("copies"))
     weight = F.col("count") * F.nvl("origin_copies", F.lit(1)) * F.nvl("destination_copies", F.lit(1))
     labels = (
-        without_markers(flights, "id")
-        .groupBy("id", *ROUTE)
-        .count()
-        .join(in_role(copies, "origin", "continent", "copies"), ORIGIN, "left")
+        legs.join(in_role(copies, "origin", "continent", "copies"), ORIGIN, "left")
         .join(in_role(arrivals, "destination", "copies"), DESTINATION, "left")
         .select("id", "origin_continent", weight.alias("weight"))
     )

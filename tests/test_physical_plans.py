@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from skytally.jobs.report import answer_questions, digest
+from skytally.plans.classic import avg_distance_by_continent
+from skytally.plans.dimensions import Continents
 from skytally.queries.catalog import catalog
+from skytally.sources.tables import read_tables
 from tests.support import physical_plan
 
 ANALYSES = [name for name, query in catalog().items() if query.__module__.endswith((".questions", ".health"))]
@@ -57,3 +61,26 @@ def test_nothing_is_broadcast_beyond_the_size_that_the_session_allows(spark, sam
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
     for query in ("enriched_observations", "sector_hourly_load", "avg_distance_by_continent"):
         assert "Broadcast" not in physical_plan(catalog()[query](session, sample_dir))
+
+
+def test_a_continent_lookup_reads_the_flights_once_and_joins_on_cells(plan):
+    for query in ("avg_time_by_continent", "sql_geo_functions"):
+        text = plan(query)
+        assert text.count("flights.parquet") == 1
+        assert all("_cell" in join or "iata" in join for join in re.findall(r"HashJoin .*|MergeJoin .*", text))
+
+
+def test_the_mean_distance_takes_one_scan_of_the_flights_and_the_whole_report_four(spark, sample_dir):
+    flights, airports, zones = read_tables(spark, sample_dir, "flights", "airports", "zones")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = flights.mapInArrow(count, flights.schema)
+    avg_distance_by_continent(counted, airports, Continents.legacy(zones)).collect()
+    assert rows_read.value == flights.count()
+    digest(answer_questions(counted, airports, zones)).collect()
+    assert rows_read.value == (1 + 4) * flights.count()
