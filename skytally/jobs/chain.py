@@ -1,11 +1,15 @@
-"""The whole chain in one call: stored source responses, topics, landed tables, answers."""
+"""The jobs together: in a row from stored responses to answers, or side by side as they run in production."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skytally.jobs.ingest import ingest_all
-from skytally.jobs.publish import publish_all
+from skytally.jobs.ingest import ingest_all, load_dimensions, start_flight_ingest
+from skytally.jobs.publish import publish_all, publishing
 from skytally.jobs.report import run_report
 from skytally.sources.topics import TopicNames, Transport
+from skytally.streaming.runner import await_first
+
+_CATCH_UP_INTERVAL = "200 milliseconds"
 
 
 def run_chain(
@@ -16,3 +20,28 @@ def run_chain(
     publish_all(polls, responses, transport, topics)
     ingest_all(spark, transport, root, topics)
     return run_report(spark, root, f"{root}/report")
+
+
+def run_live(
+    polls: DataFrame,
+    responses: DataFrame,
+    transport: Transport,
+    root: str,
+    topics: TopicNames = TopicNames(),
+    interval: str | None = None,
+    clock: Column | None = None,
+) -> None:
+    """Publish streams of polls and responses while the ingest lands them, in the hour of `clock` or else of now.
+
+    The two sides share nothing but the topics. Each resumes from its own progress under `root`, and a failure of either
+    stops both and is raised. Without an `interval`, the job ends when all that was waiting has landed.
+    """
+    spark, clock = polls.sparkSession, F.current_timestamp() if clock is None else clock
+    ingest = start_flight_ingest(transport.stream(spark, topics.flights), root, interval or _CATCH_UP_INTERVAL, clock)
+    try:
+        with publishing(polls, responses, transport, f"{root}/publisher_checkpoint", topics, interval) as publishers:
+            load_dimensions(spark, transport, root, topics)
+            await_first(*publishers, ingest)
+        ingest.processAllAvailable()
+    finally:
+        ingest.stop()

@@ -59,24 +59,30 @@ def load_dimension(messages: DataFrame, kind: str, root: str) -> None:
     overwrite_table(rows, path)
 
 
+def load_dimensions(spark: SparkSession, source: MessageSource, root: str, topics: TopicNames = TopicNames()) -> None:
+    """Load the three dimensions side by side. One whose topic is empty stays as it is."""
+
+    def load(kind: str) -> None:
+        try:
+            load_dimension(source.read(spark, topics.of(kind)), kind, root)
+        except EmptyLoadError as refusal:
+            log.warning("%s", refusal)
+
+    run_together(spark, load, DIMENSIONS)
+
+
 def ingest_all(
     spark: SparkSession,
     source: MessageSource,
     root: str,
     topics: TopicNames = TopicNames(),
     interval: str | None = None,
+    clock: ColumnOrName = "received_at",
 ) -> None:
     """Start the flight stream, load the three dimensions beside it, and wait for the stream or its failure."""
-
-    def load(kind: str) -> None:
-        try:
-            load_dimension(source.read(spark, topics.of(kind)), kind, root)
-        except EmptyLoadError as refusal:
-            log.warning("%s", refusal)
-
-    flights = start_flight_ingest(source.stream(spark, topics.flights), root, interval)
+    flights = start_flight_ingest(source.stream(spark, topics.flights), root, interval, clock)
     try:
-        run_together(spark, load, DIMENSIONS)
+        load_dimensions(spark, source, root, topics)
         flights.awaitTermination()
     finally:
         flights.stop()

@@ -1,20 +1,38 @@
 """Publishing: turn stored responses of the flight source into messages on the four topics.
 
 Each `shape_*` function gives one row per poll or response, with `source_id`, `fetched_at` and the array `records`.
+Airline and airport records are JSON text, because each of their values keeps the type that the source gave it.
 """
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from skytally.functions.clock import iso_text
-from skytally.functions.envelope import open_envelopes, parse_json, seal
+from skytally.functions.envelope import (
+    STRING_MARK,
+    json_type,
+    mark_strings,
+    message_text,
+    open_envelopes,
+    parse_json,
+    seal,
+    seal_json,
+    unmarked_json,
+)
+from skytally.functions.values import known
 from skytally.schemas import AIRPORT, BOX, DIMENSIONS, POLLED_FLIGHT, PROVENANCE
 from skytally.session import run_together
+from skytally.sources.storage import list_names, touch
 from skytally.sources.topics import MessageTarget, TopicNames
+from skytally.streaming.runner import await_first, each_batch, start
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +57,7 @@ def shape_airlines(responses: DataFrame) -> DataFrame:
 
 
 def shape_airports(responses: DataFrame) -> DataFrame:
-    """The airports in each response whose body is a JSON array. Numbers become text, like the markers among them."""
+    """The airports in each response whose body is a JSON array."""
     return _shaped(responses, "airports", _listed_records(_AIRPORT_KEYS))
 
 
@@ -68,32 +86,37 @@ def _shaped(responses: DataFrame, kind: str, records: Column) -> DataFrame:
 
 def _listed_records(keys: dict[str, str]) -> Column:
     """The objects of the JSON array in `body`. They are parsed one by one, so that a stray value costs only itself."""
-    source = StructType([StructField(key, StringType()) for key in keys.values()])
-    published = StructType([StructField(field, StringType()) for field in keys])
+    source = StructType([StructField(STRING_MARK + key, StringType()) for key in keys.values()])
+    template = "{" + ",".join(f'"{field}":%s' for field in keys) + "}"
+    elements = parse_json(mark_strings("body"), ArrayType(StringType()))
+    objects = F.array_compact(F.transform(elements, lambda element: parse_json(element, source)))
+    return F.transform(objects, lambda row: F.format_string(template, *(unmarked_json(row[f.name]) for f in source)))
 
-    def record(text: Column, value: Column) -> Column:
-        # As text, a string that quotes an object looks like the object itself. Only its variant tells them apart.
-        is_quoted = F.schema_of_variant(value).eqNullSafe("STRING")
-        return F.when(~is_quoted, parse_json(text, source).cast(published))
 
-    texts, values = (parse_json("body", ArrayType(element)) for element in (StringType(), VariantType()))
-    return F.array_compact(F.zip_with(texts, F.coalesce(values, F.array()), record))
+_SHAPES = {"zones": shape_zones, "airlines": shape_airlines, "airports": shape_airports}
 
 
-def publish_topic(publications: DataFrame, kind: str, target: MessageTarget, topic: str) -> None:
+def publish_topic(
+    publications: DataFrame, kind: str, target: MessageTarget, topic: str, batch: str | None = None
+) -> None:
     """Send one message per record, stamped with the time at which its poll or response was fetched.
 
     Dimensions are sent in order, because lookups take the first matching zone and the last airport of a code.
+    Flights are keyed by id, so that each one's messages stay in order.
     """
     # For an inner explode, Catalyst would add a filter that shapes the records a second time.
     records = publications.withColumn("timestamp", iso_text("fetched_at")).select(
         "source_id", "fetched_at", "timestamp", F.posexplode_outer("records").alias("position", "record")
     )
-    data = F.struct(*(f"record.{name}" for name in RECORDS[kind].names))
+    if records.schema["record"].dataType == StringType():
+        value = seal_json("timestamp", "record")
+    else:
+        value = seal("timestamp", F.struct(*(f"record.{name}" for name in RECORDS[kind].names)))
+    keys = [] if kind in DIMENSIONS else [known("record.id").alias("key")]
     messages = records.where(F.col("position").isNotNull()).select(
-        "fetched_at", "source_id", F.col("position").cast("long"), seal("timestamp", data).alias("value")
+        "fetched_at", "source_id", F.col("position").cast("long"), value.alias("value"), *keys
     )
-    target.publish(messages, topic, ordered=kind in DIMENSIONS)
+    target.publish(messages, topic, ordered=kind in DIMENSIONS, batch=batch)
     log.info("published %s to topic %s", kind, topic)
 
 
@@ -101,12 +124,7 @@ def publish_all(
     polls: DataFrame, responses: DataFrame, target: MessageTarget, topics: TopicNames = TopicNames()
 ) -> DataFrame:
     """Publish the dimensions and then the flights, and return the number of messages of each poll and response."""
-    shaped = {
-        "zones": shape_zones(responses),
-        "airlines": shape_airlines(responses),
-        "airports": shape_airports(responses),
-        "flights": shape_flights(polls),
-    }
+    shaped = {kind: shape(responses) for kind, shape in _SHAPES.items()} | {"flights": shape_flights(polls)}
 
     def send(kind: str) -> None:
         publish_topic(shaped[kind], kind, target, topics.of(kind))
@@ -123,6 +141,66 @@ def publish_all(
     return reduce(DataFrame.union, receipts).select("topic", "source_id", stamp, "messages")
 
 
+@contextmanager
+def publishing(
+    polls: DataFrame,
+    responses: DataFrame,
+    target: MessageTarget,
+    checkpoint: str,
+    topics: TopicNames = TopicNames(),
+    interval: str | None = None,
+) -> Iterator[list[StreamingQuery]]:
+    """Publish two streams while the block runs, resuming from the progress in the folder `checkpoint`.
+
+    The responses that are waiting have gone out before the block begins and before the first poll does. Each batch is
+    named after this publisher and its number, so that a topic folder takes it only once, wherever a stop falls.
+    """
+    spark = polls.sparkSession
+    if not list_names(spark, f"{checkpoint}/name"):
+        touch(spark, f"{checkpoint}/name/{uuid.uuid4().hex}")
+    publisher = list_names(spark, f"{checkpoint}/name")[0]
+
+    def send_responses(batch: DataFrame, number: int) -> None:
+        for kind, shape in _SHAPES.items():
+            publish_topic(shape(batch), kind, target, topics.of(kind), f"{publisher}-{number}")
+
+    def send_polls(batch: DataFrame, number: int) -> None:
+        publish_topic(shape_flights(batch), "flights", target, topics.flights, f"{publisher}-{number}")
+
+    start(each_batch(responses, send_responses), f"{checkpoint}/responses", None).awaitTermination()
+    queries = [start(each_batch(polls, send_polls), f"{checkpoint}/polls", interval)]
+    try:
+        if interval:
+            queries.append(start(each_batch(responses, send_responses), f"{checkpoint}/responses", interval))
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def publish_new(
+    polls: DataFrame,
+    responses: DataFrame,
+    target: MessageTarget,
+    checkpoint: str,
+    topics: TopicNames = TopicNames(),
+    interval: str | None = None,
+) -> None:
+    """Publish what two streams hold that no earlier run has sent. With an `interval`, go on until one fails."""
+    with publishing(polls, responses, target, checkpoint, topics, interval) as queries:
+        await_first(*queries)
+
+
+def publication_sizes(messages: DataFrame) -> DataFrame:
+    """Per `envelope_timestamp` of a topic: its `messages`, and how many of their values are JSON `numbers`."""
+    schema = StructType().add(f"{STRING_MARK}timestamp", "string").add(f"{STRING_MARK}data", _MEMBERS)
+    opened = messages.select(F.inline(F.array(parse_json(mark_strings(message_text()), schema))))
+    numbers = F.filter(F.map_values("data"), lambda value: json_type(value).isin("integer", "decimal"))
+    sizes = F.count("*").alias("messages"), F.sum(F.array_size(numbers)).alias("numbers")
+    stamp = F.substr("timestamp", F.lit(2)).alias("envelope_timestamp")
+    return opened.toDF("timestamp", "data").groupBy(stamp).agg(*sizes)
+
+
 def published_records(messages: DataFrame, kind: str) -> DataFrame:
     """Published messages decoded again: their provenance, `envelope_timestamp` and the record's fields."""
     return open_envelopes(messages, RECORDS[kind], non_finite=True).select(

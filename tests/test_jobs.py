@@ -1,16 +1,20 @@
 """Publishing, ingest and the report: what they leave behind, and what happens when they stop or run twice."""
 
 import json
-from datetime import datetime
+import os
+import time
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import DAY, HOUR
+from skytally.jobs.chain import run_live
 from skytally.jobs.ingest import EmptyLoadError, ingest_all, landed_summary, load_dimension, start_flight_ingest
-from skytally.jobs.publish import publish_all, shape_zones
+from skytally.jobs.publish import publication_sizes, publish_all, publish_new, shape_zones
 from skytally.schemas import FLIGHT_FIELDS
-from skytally.sources.tables import read_table, read_tables
+from skytally.sources.tables import read_table, read_tables, stream_table
 from skytally.sources.topics import TopicArchive, TopicFolder, TopicNames
 from tests.support import NEW_YEAR, data_files, envelope, flight, frame, messages, rows_of, write_file
 
@@ -65,6 +69,61 @@ class TestPublishing:
         assert landed == ["z", "z", "z", "b", "unset", "mistyped", "a", ""]
 
 
+class TestRunningPublisher:
+    AIRPORT = {"name": '#["é\\', "iata": "N/A", "icao": {"a": ["#"]}, "altitude": 7, "latitude": 2.0, "longitude": "-1"}
+
+    @pytest.fixture(autouse=True)
+    def places(self, spark, tmp_path):
+        self.spark, self.folder, self.topics = spark, tmp_path, TopicFolder(str(tmp_path / "topics"))
+        body = json.dumps([self.AIRPORT, json.dumps(self.AIRPORT), {"size_rank": 1}])
+        response = {"response_id": 1, "topic": "airports", "fetched_at": NEW_YEAR, "body": body}
+        write_file(tmp_path / "reference_responses" / "part.parquet", "reference_responses", [response])
+
+    def poll(self, minute, *ids):
+        poll = {"poll_id": minute, "fetched_at": NEW_YEAR + timedelta(minutes=minute)}
+        poll["records"] = [{"id": id_, "time": minute} for id_ in ids]
+        write_file(self.folder / "flight_polls" / f"{minute}.parquet", "flight_polls", [poll])
+
+    def streams(self):
+        return [stream_table(self.spark, str(self.folder), name) for name in ("flight_polls", "reference_responses")]
+
+    def test_every_poll_and_response_goes_out_once_with_the_types_of_the_source(self):
+        class StoppingFolder(TopicFolder):
+            def publish(self, *arguments, **options):
+                super().publish(*arguments, **options)
+                raise InterruptedError("stopped on purpose")
+
+        self.poll(5, "a", "a")
+        publish_new(*self.streams(), self.topics, f"{self.folder}/progress")
+        self.poll(6, "b")
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            publish_new(*self.streams(), StoppingFolder(self.topics.root), f"{self.folder}/progress")
+        self.poll(1, "late")
+        for _ in range(2):
+            publish_new(*self.streams(), self.topics, f"{self.folder}/progress")
+
+        sizes = rows_of(publication_sizes(self.topics.read(self.spark, "flights")))
+        assert sizes == [("2025-01-01T00:01:00", 1, 1), ("2025-01-01T00:05:00", 2, 2), ("2025-01-01T00:06:00", 1, 1)]
+        sent = rows_of(self.topics.read(self.spark, "airports"), "position", "value")
+        records = [json.loads(value)["data"] for _, value in sent]
+        assert repr(records) == repr([self.AIRPORT, dict.fromkeys(self.AIRPORT)])
+
+    def test_side_by_side_each_run_lands_its_new_polls_in_the_hour_of_its_clock(self):
+        root = f"{self.folder}/landed"
+        for hour, ids in enumerate([("a", "a"), ("b",)]):
+            self.poll(hour, *ids)
+            run_live(*self.streams(), self.topics, root, clock=F.timestamp_seconds(F.lit(hour * HOUR)))
+        assert rows_of(read_table(self.spark, root, "flights"), "id", "hour") == [("a", 0), ("a", 0), ("b", 1)]
+        assert rows_of(read_table(self.spark, root, "airports"), "altitude", "latitude") == [(None, None), ("7", "2.0")]
+
+    def test_side_by_side_a_failing_ingest_stops_the_publisher_too(self):
+        self.poll(0, "a")
+        dying_clock = F.when(F.col("msg_offset") >= 0, F.raise_error("lost")).otherwise(F.col("received_at"))
+        with pytest.raises(StreamingQueryException, match="lost"):
+            run_live(*self.streams(), self.topics, f"{self.folder}/landed", interval="1 second", clock=dying_clock)
+        assert not self.spark.streams.active
+
+
 class TestFlightIngest:
     @pytest.fixture(autouse=True)
     def places(self, spark, tmp_path):
@@ -93,6 +152,15 @@ class TestFlightIngest:
         self.start().awaitTermination()
         assert self.landed() == [("a", 0), ("a", 0), ("b", 5)]
 
+    def test_a_file_dated_a_month_back_still_lands(self):
+        self.deliver("a")
+        self.start().awaitTermination()
+        self.deliver("restored")
+        os.utime(self.folder / "topics/flights/restored/part.parquet", (time.time() - 30 * DAY,) * 2)
+        topics, clock = TopicFolder(str(self.folder / "topics")), F.timestamp_seconds(F.lit(4 * HOUR))
+        ingest_all(self.spark, topics, self.root, clock=clock)
+        assert self.landed() == [("a", 0), ("restored", 4)]
+
     def test_a_batch_that_dies_is_never_seen_and_is_made_up_for(self):
         self.deliver("a")
         self.start().awaitTermination()
