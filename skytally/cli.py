@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skytally.jobs.chain import run_chain
+from skytally.jobs.chain import run_chain, run_live
 from skytally.jobs.ingest import ingest_all, landed_summary
-from skytally.jobs.publish import publish_all
+from skytally.jobs.publish import publish_all, publish_new
 from skytally.jobs.report import run_report
-from skytally.maintenance import layout, merges, rollup
+from skytally.maintenance import layout, merges, retention, rollup
 from skytally.plans.dimensions import Continents
 from skytally.queries.catalog import catalog
 from skytally.session import build_session
-from skytally.sources.tables import landed_between, read_table, read_tables
+from skytally.sources.tables import landed_between, read_table, read_tables, stream_table
 from skytally.sources.topics import KafkaBroker, TopicArchive, TopicFolder, TopicNames
 from skytally.streaming.alerts import LostContacts
 from skytally.streaming.events import TakeoffsAndLandings, TrackingSessions
@@ -55,17 +56,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn stored source responses into messages on the four topics."""
+    """Turn stored source responses into messages on the four topics: all, or with --checkpoint only the new ones."""
+    if options.checkpoint:
+        polls, responses = _sources(spark, options)
+        publish_new(polls, responses, options.transport, options.checkpoint, _topics(options), options.interval)
+        return
+    if options.interval:
+        raise SystemExit("--interval needs --checkpoint, to keep the publisher's progress")
     polls, responses = read_tables(spark, options.data, "flight_polls", "reference_responses")
     publish_all(polls, responses, options.transport, _topics(options)).groupBy("topic").sum("messages").show()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the flight stream and the three dimensions."""
-    ingest_all(spark, options.transport, options.root, _topics(options), options.interval)
+    clock = F.current_timestamp() if options.clock == "processing" else "received_at"
+    ingest_all(spark, options.transport, options.root, _topics(options), options.interval, clock)
     landed_summary(spark, options.root).show()
 
 
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish new polls and land them, side by side."""
+    run_live(*_sources(spark, options), options.transport, options.root, _topics(options), options.interval)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the eight questions of the classic report."""
     run_report(spark, options.root, options.output)
@@ -100,6 +113,11 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"added {added.count()} observations")
 
 
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Thin the landing hours before a time into an archive."""
+    retention.TieredHistory(spark, f"{options.root}/flights", options.output).expire(options.before)
+
+
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert a topic into a table of one row per flight or airport. A new table starts from the landed one."""
     open_table, seed, upsert = _KEYED_TABLES[options.table]
@@ -123,6 +141,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _sources(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    return [stream_table(spark, options.data, name) for name in ("flight_polls", "reference_responses")]
+
+
 def _topics(options: argparse.Namespace) -> TopicNames:
     return TopicNames(**{kind.name: getattr(options, f"{kind.name}_topic") for kind in fields(TopicNames)})
 
@@ -146,8 +168,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return subparser
 
-    _add_transport(command("publish", _publish, "data"), writes=True)
-    _add_transport(command("ingest", _ingest, "root"), streams=True)
+    publish = command("publish", _publish, "data")
+    publish.add_argument("--checkpoint", help="the folder in which to keep what has been sent")
+    _add_transport(publish, writes=True, streams=True)
+
+    ingest = command("ingest", _ingest, "root")
+    ingest.add_argument("--clock", choices=["arrival", "processing"], default="arrival", help="what picks the hour")
+    _add_transport(ingest, streams=True)
+
+    _add_transport(command("live", _live, "data", "root"), writes=True, streams=True)
     command("report", _report, "root", "output")
     _add_transport(command("chain", _chain, "data", "root"), writes=True)
 
@@ -161,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--file-megabytes", type=int, default=layout.TARGET_FILE_BYTES // 2**20)
     _add_transport(command("merge", _merge, "output"))
     command("refresh", _refresh, "root", "output")
+    command("expire", _expire, "root", "output").add_argument("before", type=datetime.fromisoformat, help="in UTC")
 
     upsert = command("upsert", _upsert, "root", "output")
     upsert.add_argument("table", choices=_KEYED_TABLES)

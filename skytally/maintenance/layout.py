@@ -3,15 +3,15 @@
 Each job writes to another place than it reads from, so a stop does no harm and a rerun simply replaces its output.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import hour_columns
 from skytally.plans.observations import typed_observations
 from skytally.schemas import HOUR_COLUMNS, LANDED_FLIGHT, only
-from skytally.session import run_together
-from skytally.sources.storage import list_names, same_place
-from skytally.sources.tables import no_rows, overwrite_table, read_if_present
+from skytally.sources.keyed_table import KeyedTable
+from skytally.sources.storage import list_names, materialize_and_measure, same_place
+from skytally.sources.tables import no_rows, overwrite_partitions, overwrite_table, read_if_present
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -52,10 +52,16 @@ def repartition_by_observation_time(flights: DataFrame, path: str) -> DataFrame:
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The hour and the size in `bytes` of each committed data file of a table. No file is opened."""
+    """The hour, `name` and size in `bytes` of each committed data file of a table. No file is opened."""
     if not list_names(spark, path):
-        return no_rows(spark, only(LANDED_FLIGHT, *HOUR_COLUMNS).add("bytes", "long"))
-    return spark.read.format("binaryFile").load(path).select(*HOUR_COLUMNS, F.col("length").alias("bytes"))
+        return no_rows(spark, only(LANDED_FLIGHT, *HOUR_COLUMNS).add("name", "string").add("bytes", "long"))
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr(*HOUR_COLUMNS, "substring_index(path, '/', -1) AS name", "length AS bytes")
+
+
+def merged_rows_path(table: str) -> str:
+    """Where a table keeps a second copy of the rows that were merged into it, out of its readers' sight."""
+    return f"{table}/_upkeep/merged"
 
 
 def compact(
@@ -67,22 +73,35 @@ def compact(
 ) -> None:
     """Merge the small files of each hour of `source` into files of about the target size, under `target`.
 
-    `hours` is a partition filter such as `landed_between(...)`. Those hours of `target` are replaced, including any
-    rows that were merged into them, and the others stay as they are. Each hour is a job of its own with one task
-    per new file, so nothing is shuffled and no hour gains files.
+    Only the hours whose files have changed since they were last compacted are written, all in one job with a task per
+    new file. Rows that were merged into such an hour stay. `hours` is a partition filter such as `landed_between(...)`.
     """
     if same_place(spark, source, target):
         raise ValueError("compaction needs a target apart from its source, or a stop could lose rows")
-    table = spark.read.schema(LANDED_FLIGHT).parquet(source)
+    hour = list(HOUR_COLUMNS)
+    done = KeyedTable(spark, f"{target}/_upkeep/compacted", only(LANDED_FLIGHT, *hour).add("listing", "long"), hour)
     files = data_files(spark, source) if hours is None else data_files(spark, source).where(hours)
     new_files = F.least(F.ceil(F.sum("bytes") / target_file_bytes), F.count("*"))
-
-    def rewrite(hour: Row) -> None:
-        partition = [f"{name}={hour[name]}" for name in HOUR_COLUMNS]
-        rows = table.where(" AND ".join(partition)).drop(*HOUR_COLUMNS)
-        overwrite_table(rows.coalesce(hour.files), "/".join([target, *partition]))
-
-    run_together(spark, rewrite, files.groupBy(*HOUR_COLUMNS).agg(new_files.alias("files")).collect())
+    plan, total = materialize_and_measure(
+        files.groupBy(*hour)
+        .agg(new_files.alias("files"), F.bit_xor(F.xxhash64("name", "bytes")).alias("listing"))
+        .join(done.read(), [*hour, "listing"], "left_anti")
+        .withColumn("first_task", F.sum("files").over(Window.orderBy(*hour)) - F.col("files")),
+        files=F.sum("files"),
+    )
+    if not total["files"]:
+        return
+
+    # A condition on the plan lets Spark skip the other hours' folders while the job runs.
+    plan = plan.where("files > 0")
+    lot = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
+    landed = spark.read.schema(LANDED_FLIGHT).parquet(source).withColumn("lot", lot).join(plan, hour)
+    merged = read_if_present(spark, merged_rows_path(target), LANDED_FLIGHT)
+    landed_since = landed.join(merged, [*hour, "id", "time"], "left_semi").select(merged.columns)
+    rows = landed.unionByName(merged.subtract(landed_since).withColumn("lot", F.hash("id", "time")).join(plan, hour))
+    dealt = rows.repartitionById(total["files"], (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
+    overwrite_partitions(dealt.select(*LANDED_FLIGHT.names), target, hour, gather=False)
+    done.upsert(plan, done.next_version())
 
 
 def compaction_summary(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -7,6 +7,7 @@ from skytally.functions.clock import parse_iso
 from skytally.functions.envelope import open_envelopes
 from skytally.functions.values import is_known
 from skytally.jobs.ingest import landed_rows
+from skytally.maintenance.layout import merged_rows_path
 from skytally.operators.ranking import first_per_group
 from skytally.plans.dimensions import current_rows
 from skytally.plans.observations import latest_flight_state, without_markers
@@ -23,7 +24,8 @@ def merge_new_observations(messages: DataFrame, path: str) -> DataFrame:
     """Add to the flights table at `path` each id and time that it lacks, and return the added rows from there.
 
     The first message of an id and time is taken, as it is, into the hour of its arrival. Rows are only appended, so
-    other hours stay untouched, and a repeated or resumed merge adds only what is still missing.
+    other hours stay untouched, and a repeated or resumed merge adds only what is still missing. They are first noted
+    aside, so that compacting their hour again keeps them.
     """
     spark = messages.sparkSession
     if exists(spark, f"{path}/_spark_metadata"):
@@ -41,6 +43,7 @@ def merge_new_observations(messages: DataFrame, path: str) -> DataFrame:
 
     held = stored_in_range().select(*_OBSERVATION_KEY).distinct()
     missing = materialize(candidates.join(held, _OBSERVATION_KEY, "left_anti").select(*LANDED_FLIGHT.names))
+    append_rows(missing, merged_rows_path(path), HOUR_COLUMNS)
     append_rows(missing, path, HOUR_COLUMNS)
     return stored_in_range().join(missing, _OBSERVATION_KEY, "left_semi").select(*LANDED_FLIGHT.names)
 

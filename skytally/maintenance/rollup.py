@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from skytally.functions.clock import HOUR, floor_to
 from skytally.plans.estimates import hourly_aircraft_sketches
 from skytally.plans.observations import without_markers
 from skytally.sources.storage import list_names, touch
-from skytally.sources.tables import overwrite_partitions, read_if_present, read_partitions
+from skytally.sources.tables import landed_from, overwrite_partitions, read_if_present, read_partitions
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,14 @@ def refresh_hourly_airline_counts(flights: DataFrame, path: str) -> DataFrame:
     columns = "airline_icao string, observations long, flights long, hour_start long"
     rollup = HourlyRollup(spark, path, columns, _count_airline_hours)
 
-    landing_day = F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
-    finished = [int(name) for name in list_names(spark, f"{path}/finished_days")]
-    pending = flights.where(landing_day >= max(finished)) if finished else flights
-    for (day,) in sorted(pending.select(landing_day).distinct().collect()):
-        landed = without_markers(flights.where(landing_day == day), "time")
-        rollup.take_in(landed.groupBy(floor_to("time", HOUR).alias("hour_start"), "airline_icao", "id").count(), day)
-        touch(spark, f"{path}/finished_days/{day}")
+    finished = list_names(spark, f"{path}/finished_days")
+    pending = flights.where(landed_from(datetime.strptime(finished[-1], "%Y%m%d"))) if finished else flights
+    for year, month, day in sorted(pending.select("year", "month", "day").distinct().collect()):
+        landed = without_markers(flights.where(f"year = {year} AND month = {month} AND day = {day}"), "time")
+        parts = landed.groupBy(floor_to("time", HOUR).alias("hour_start"), "airline_icao", "id").count()
+        delivery = f"{year:04}{month:02}{day:02}"
+        rollup.take_in(parts, int(delivery))
+        touch(spark, f"{path}/finished_days/{delivery}")
     return rollup.read().select("hour_start", "airline_icao", "observations", "flights")
 
 

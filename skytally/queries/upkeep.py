@@ -1,13 +1,15 @@
 """Cleaning, rewriting and updating stored tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.values import to_number
-from skytally.maintenance import history, layout, merges, rollup
+from skytally.maintenance import history, layout, merges, retention, rollup
 from skytally.plans import observations
+from skytally.schemas import FLIGHT_FIELDS
 from skytally.sources.storage import scratch_path
 from skytally.sources.tables import landed_between, read_table
 from skytally.sources.topics import TopicArchive
@@ -34,6 +36,21 @@ def scan_landed_hours(
     return observations.without_markers(table.where(landed_between(start, end)))
 
 
+def expire_landed_hours(
+    spark: SparkSession,
+    data_dir: str,
+    cut_offs: Sequence[datetime] = (datetime(2024, 12, 31, 12), datetime(2025, 1, 1, 6)),
+) -> DataFrame:
+    """Store the flights by landing hour, thin the old hours into an archive run by run, and return both tiers."""
+    root = scratch_path(spark, "tiers")
+    layout.write_by_hour(read_table(spark, data_dir, "flights"), f"{root}/live")
+    tiers = retention.TieredHistory(spark, f"{root}/live", f"{root}/archive")
+    for cut_off in cut_offs:
+        tiers.expire(cut_off)
+    live = observations.without_markers(tiers.live()).selectExpr("'live' AS tier", *FLIGHT_FIELDS, "1L AS observations")
+    return live.unionByName(tiers.archive().withColumn("tier", F.lit("archive")))
+
+
 def repartition_by_observation_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history by hour of observation, and return how many rows each hour holds and gained."""
     flights = read_table(spark, data_dir, "flights")

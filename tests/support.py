@@ -102,8 +102,9 @@ def haversine_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
 
 
 def data_files(folder: Path) -> dict[Path, int]:
-    """The Parquet files under a folder, with their times of modification."""
-    return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+    """The Parquet files that readers see under a folder, with their times of modification."""
+    files = {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+    return {path: modified for path, modified in files.items() if not path.parts[0].startswith("_")}
 
 
 def physical_plan(result: DataFrame) -> str:

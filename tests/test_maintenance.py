@@ -7,11 +7,13 @@ import pytest
 
 from skytally.functions.clock import DAY, HOUR
 from skytally.maintenance import layout, merges
+from skytally.maintenance.retention import TieredHistory
 from skytally.maintenance.rollup import HourlyRollup, refresh_hourly_airline_counts
-from skytally.schemas import LANDED_FLIGHT
+from skytally.schemas import HOUR_COLUMNS, LANDED_FLIGHT
+from skytally.sources import hourly_table
 from skytally.sources.tables import landed_between, read_table
 from skytally.sources.topics import TopicArchive
-from tests.support import MIDNIGHT, data_files, envelope, flight, frame, messages, rows_of, write_file
+from tests.support import MIDNIGHT, data_files, envelope, flight, frame, messages, physical_plan, rows_of, write_file
 
 
 def stored(spark, path, *columns):
@@ -52,6 +54,34 @@ class TestCompaction:
         assert old_year.items() < data_files(tmp_path).items()
         assert stored(spark, tmp_path) == stored(spark, source)
 
+    def test_only_changed_hours_are_written_again_and_merged_rows_stay(self, spark, tmp_path):
+        def land(id_, hour):
+            rows = frame(spark, "flights", [flight(id_, 1, on_ground=None, hour=hour)])
+            rows.write.partitionBy(*HOUR_COLUMNS).parquet(f"{tmp_path}/landed", "append")
+            layout.compact(spark, f"{tmp_path}/landed", str(target))
+
+        target = tmp_path / "compacted"
+        land("quiet", 5)
+        quiet_hour = data_files(target)
+        land("a", 0)
+        replay = messages(envelope(id="merged", time=1), envelope(id="lands later", time=1))
+        merges.merge_new_observations(frame(spark, "flight_messages", replay), str(target))
+        land("lands later", 0)
+        assert stored(spark, target, "id") == [("a",), ("lands later",), ("merged",), ("quiet",)]
+        assert quiet_hour.items() < data_files(target).items() and len(data_files(target)) == 2
+
+    def test_the_number_of_jobs_does_not_grow_with_the_hours(self, spark, tmp_path):
+        def jobs_for(hours):
+            rows = [flight(day=1 + hour // 24, hour=hour % 24) for hour in range(hours)]
+            layout.write_by_hour(frame(spark, "flights", rows), f"{tmp_path}/{hours}")
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"compact {hours}")
+            layout.compact(spark, f"{tmp_path}/{hours}", f"{tmp_path}/{hours} compacted")
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            assert len(stored(spark, f"{tmp_path}/{hours} compacted")) == hours
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"compact {hours}"))
+
+        assert 0 < jobs_for(40) <= jobs_for(4)
+
     def test_a_table_is_not_compacted_onto_itself(self, spark, source):
         with pytest.raises(ValueError, match="apart from its source"):
             layout.compact(spark, str(source), f"file:{source}/")
@@ -135,3 +165,35 @@ class TestHourlyRefresh:
             patch.setattr(HourlyRollup, "take_in", stop_afterwards)
             self.refresh(spark, tmp_path, self.FIRST_DAY + self.LATE_ROWS)
         assert self.refresh(spark, tmp_path, self.FIRST_DAY + self.LATE_ROWS) == self.FINAL
+
+    def test_the_filter_for_a_day_reaches_the_scan(self, spark, sample_dir, tmp_path, monkeypatch):
+        session, plans = spark.newSession(), []
+        session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+        monkeypatch.setattr(HourlyRollup, "take_in", lambda _, parts, day: plans.append(physical_plan(parts)))
+        refresh_hourly_airline_counts(read_table(session, sample_dir, "flights"), str(tmp_path))
+        assert "EqualTo(year,2024), EqualTo(month,12), EqualTo(day,31)" in plans[0]
+
+
+def test_expiry_thins_old_hours_and_counts_every_row_once_across_stops(spark, tmp_path, monkeypatch):
+    rows = [flight("a", 599, callsign="B"), flight("a", 599), flight("a", 600), flight("N/A"), flight("a", 0, hour=1)]
+    rows += [flight("a", 599, callsign="A", hour=2), flight("b", None, hour=2), flight("a", 1, hour=3)]
+    layout.write_by_hour(frame(spark, "flights", rows), f"{tmp_path}/live")
+    files, tiers = data_files(tmp_path / "live"), TieredHistory(spark, f"{tmp_path}/live", f"{tmp_path}/archive")
+
+    def archived():
+        return rows_of(tiers.archive(), "id", "time", "callsign", "observations")
+
+    def stop(*_):
+        raise InterruptedError
+
+    tiers.expire(datetime(2025, 1, 1, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(hourly_table, "touch", stop)
+        tiers.expire(datetime(2025, 1, 1, 2))
+    assert (archived(), tiers.live().count()) == ([(None, None, None, 1), ("a", 599, "B", 2), ("a", 600, None, 1)], 4)
+
+    for hour in (3, 3, 1):
+        tiers.expire(datetime(2025, 1, 1, hour))
+    assert archived() == [(None, None, None, 2), ("a", 599, "A", 4), ("a", 600, None, 1)]
+    assert rows_of(tiers.live(), "id", "hour") == [("a", 3)]
+    assert data_files(tmp_path / "live") == files
