@@ -103,24 +103,59 @@ def shared_transponder_addresses(flights: DataFrame) -> DataFrame:
     )
 
 
-def dimension_publications(messages: DataFrame, min_share: float = 0.9) -> DataFrame:
+def dimension_publications(messages: DataFrame, max_missing_share: float = 0.1) -> DataFrame:
     """The size of each publication on the dimension topics, and whether it was cut short.
 
-    It was if it has fewer different entries than `min_share` of those in its topic's largest publication.
+    Its `missing_tail` is the entries with which the list before it went on after the last one that both have. Those
+    that no later list brings back were removed on purpose and do not count, unless there is no later list yet. It was
+    cut short if this tail, less the damaged messages that follow its last entry, is a larger share of the earlier list.
     """
-    keys = StructType.fromDDL("icao string, iata string, zone string, subzone string")
+    keys, publication = StructType.fromDDL("icao string, iata string, zone string, subzone string"), ["topic", "at"]
     entry = F.expr(
         "CASE topic WHEN 'airlines' THEN array(icao) WHEN 'airports' THEN array(iata) ELSE array(zone, subzone) END"
     )
-    publications = (
+    decoded = materialize(
         open_envelopes(messages.where(F.col("topic").isin(*DIMENSIONS)), keys)
-        .select("topic", parse_iso("envelope.timestamp").alias("published_at"), "envelope.data.*")
-        .groupBy("topic", "published_at")
-        .agg(F.count("*").alias("messages"), F.count_distinct(F.when(is_known(entry[0]), entry)).alias("entries"))
-        .dropna(subset="published_at")
+        .select("topic", "msg_offset", parse_iso("envelope.timestamp").alias("at"), "envelope.data.*")
+        .select(*publication, "msg_offset", F.when(is_known(entry[0]), entry).alias("entry"))
+    )
+    listed = decoded.dropna().groupBy(*publication, "entry").agg(F.min("msg_offset").alias("place"))
+    in_order = Window.partitionBy("topic").orderBy("at")
+    publications = materialize(
+        decoded.dropna(subset="at")
+        .groupBy(*publication)
+        .agg(*map(F.expr, ("count(*) AS messages", "count(DISTINCT entry) AS entries", "min(msg_offset) AS first")))
+        .withColumn("earlier", F.lag(F.struct("at", "entries")).over(in_order))
+        .withColumn("next", F.lead("first").over(in_order))
+        .join(listed.groupBy(*publication).agg(F.max("place").alias("last_place")), publication, "left")
+    )
+
+    back_at = F.lead("at").over(Window.partitionBy("topic", "entry").orderBy("at"))
+    reached = F.max(F.when(F.expr("back_at = at"), F.col("place"))).over(Window.partitionBy(*publication))
+    tails = (
+        listed.select("topic", F.col("at").alias("earlier_at"), "place", back_at.alias("back_at"))
+        .join(publications.withColumn("earlier_at", F.col("earlier.at")), ["topic", "earlier_at"])
+        .withColumn("reached", reached)
+        .where("coalesce(place > reached, true) AND (next IS NULL OR back_at IS NOT NULL)")
+        .groupBy(*publication)
+        .agg(F.count("*").alias("missing_tail"))
+    )
+    damage = (
+        decoded.where("at IS NULL OR entry IS NULL")
+        .select("topic", "msg_offset")
+        .join(publications, "topic")
+        .where("msg_offset > last_place AND coalesce(msg_offset < next, true)")
+        .groupBy(*publication)
+        .agg(F.count("*").alias("damaged"))
+    )
+    unexplained = F.col("missing_tail") - F.col("damaged") > max_missing_share * F.nvl("earlier.entries", F.lit(0))
+    return (
+        publications.join(tails, publication, "left")
+        .join(damage, publication, "left")
+        .fillna(0, ["missing_tail", "damaged"])
+        .withColumns({"published_at": F.col("at"), "cut_short": unexplained})
+        .select("topic", "published_at", "messages", "entries", "missing_tail", "cut_short")
     )
-    largest = F.max("entries").over(Window.partitionBy("topic"))
-    return publications.withColumn("cut_short", F.col("entries") < min_share * largest)
 
 
 def poll_health(messages: DataFrame, poll_interval_seconds: int = 60) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, floor_to
-from skytally.functions.geo import whole_km
+from skytally.functions.geo import distance_km, whole_km
 from skytally.functions.values import is_airborne
+from skytally.operators.sequences import with_previous
 from skytally.plans.dimensions import (
+    ROLES,
     Continents,
     airline_names,
     current_airports,
@@ -23,8 +25,10 @@ from skytally.plans.observations import (
     located,
     takeoffs_and_landings,
     timed_observations,
+    track_points,
     without_markers,
 )
+from skytally.sources.storage import materialize
 
 
 def enriched_observations(
@@ -109,30 +113,40 @@ def airport_hourly_movements(flights: DataFrame) -> DataFrame:
     )
 
 
-def route_air_times(flights: DataFrame, airports: DataFrame, max_uncertainty_seconds: int = 300) -> DataFrame:
-    """Per route: how long its flights really took from takeoff to landing, and the speed that this implies.
+def route_air_times(
+    flights: DataFrame, airports: DataFrame, max_uncertainty_seconds: int = 300, max_airport_km: int = 50
+) -> DataFrame:
+    """Per route: how long its flights really took from a takeoff to the next landing, and the speed that this implies.
 
-    A takeoff or landing is known only to lie between two reports, and is used if those are close enough in time.
+    A takeoff or landing is known only to lie between two reports, and is used if those are close enough in time. A leg
+    counts for its filed route if it began near the origin and ended near the destination, each nearer than the other.
+    Diversions, returns and legs that cannot be placed are `flights_elsewhere`, and change no time.
     """
-    is_takeoff, seconds = F.col("event") == "takeoff", F.col("seconds")
-    air_time = F.max(F.when(~is_takeoff, F.col("time"))) - F.min(F.when(is_takeoff, F.col("time")))
-    times = (
-        _movements_with_routes(flights)
-        .where(F.col("time") - F.col("previous_time") <= max_uncertainty_seconds)
-        .dropna(subset=ROUTE)
-        .groupBy("id", *ROUTE)
-        .agg(air_time.alias("seconds"))
-        .where(seconds > 0)
+    position, is_takeoff = ("latitude", "longitude"), F.col("event") == "takeoff"
+    movements = _movements_with_routes(flights).dropna(subset=ROUTE).join(track_points(flights), ["id", "time"], "left")
+    to_origin, to_destination = (distance_km(*position, f"{role}_latitude", f"{role}_longitude") for role in ROLES)
+    at_right_end = F.when(is_takeoff, to_origin < to_destination).otherwise(to_destination < to_origin)
+    placed = with_route_airports(movements, current_airports(airports), *position).select(
+        "id",
+        "time",
+        "event",
+        *ROUTE,
+        route_km().alias("route_km"),
+        (F.col("time") - F.col("previous_time") <= max_uncertainty_seconds).alias("timed"),
+        (at_right_end & (F.least(to_origin, to_destination) <= max_airport_km)).alias("as_filed"),
+    )
+    seconds = F.expr("CASE WHEN as_filed AND previous.as_filed THEN time - previous.time END")
+    return (
+        with_previous(materialize(placed), ["id"])
+        .where(~is_takeoff & F.col("timed") & F.col("previous.timed"))
         .groupBy(*ROUTE)
         .agg(
-            F.count("*").alias("flights"),
+            F.count(seconds).alias("flights"),
+            F.count_if(seconds.isNull()).alias("flights_elsewhere"),
             F.min(seconds).alias("min_seconds"),
             F.avg(seconds).alias("avg_seconds"),
             F.max(seconds).alias("max_seconds"),
+            F.max("route_km").alias("route_km"),
         )
-    )
-    return (
-        with_route_airports(times, current_airports(airports), "latitude", "longitude")
-        .select(*times.columns, route_km().alias("route_km"))
         .withColumn("avg_kmh", F.col("route_km") * HOUR / F.col("avg_seconds"))
     )

@@ -1,9 +1,10 @@
 """Checks of the feed and the tables, and estimates from sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.maintenance.rollup import store_aircraft_sketches
-from skytally.plans import estimates, quality
+from skytally.plans import drift, estimates, quality
 from skytally.sources.storage import scratch_path
 from skytally.sources.tables import read_table, read_tables
 
@@ -33,6 +34,13 @@ def dimension_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dimension_publications(read_table(spark, data_dir, "reference_messages"))
 
 
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that each topic really carries, with the declared fields that messages lack."""
+    flights, references = read_tables(spark, data_dir, "flight_messages", "reference_messages")
+    dimensions = references.where("topic != 'flights'")
+    return drift.message_schema_drift(dimensions.unionByName(flights.withColumn("topic", F.lit("flights"))))
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each poll, and the pauses in which the feed was down."""
     return quality.poll_health(read_table(spark, data_dir, "flight_messages"))

@@ -1,17 +1,24 @@
-WITH air_times AS (
-    SELECT origin, destination, max(time) FILTER (NOT takeoff) - min(time) FILTER (takeoff) AS seconds
-    FROM routed_movements
-    WHERE time - previous_time <= 300 AND origin IS NOT NULL AND destination IS NOT NULL
-    GROUP BY id, origin, destination
-), per_route AS (
-    SELECT origin AS origin_airport_iata, destination AS destination_airport_iata, count(*) AS flights,
-           min(seconds) AS min_seconds, avg(seconds) AS avg_seconds, max(seconds) AS max_seconds
-    FROM air_times
-    WHERE seconds > 0
-    GROUP BY ALL
+WITH placed AS (
+    SELECT m.*, m.time - m.previous_time <= 300 AS timed,
+           haversine_km(p.lat, p.lon, o.lat, o.lon) AS to_origin,
+           haversine_km(p.lat, p.lon, d.lat, d.lon) AS to_destination,
+           least(to_origin, to_destination) <= 50
+               AND CASE WHEN takeoff THEN to_origin < to_destination ELSE to_destination < to_origin END AS as_filed,
+           CAST(floor(haversine_km(o.lat, o.lon, d.lat, d.lon)) AS INTEGER) AS route_km
+    FROM routed_movements m
+    LEFT JOIN track_points p USING (id, time)
+    LEFT JOIN current_airports o ON o.iata = m.origin
+    LEFT JOIN current_airports d ON d.iata = m.destination
+    WHERE origin IS NOT NULL AND destination IS NOT NULL
+), legs AS (
+    SELECT origin, destination, route_km,
+           CASE WHEN as_filed AND lag(as_filed) OVER w THEN time - lag(time) OVER w END AS seconds
+    FROM placed
+    WINDOW w AS (PARTITION BY id ORDER BY time)
+    QUALIFY NOT takeoff AND timed AND lag(timed) OVER w
 )
-SELECT r.*, CAST(floor(haversine_km(o.lat, o.lon, d.lat, d.lon)) AS INTEGER) AS route_km,
-       route_km * 3600 / avg_seconds AS avg_kmh
-FROM per_route r
-LEFT JOIN current_airports o ON o.iata = r.origin_airport_iata
-LEFT JOIN current_airports d ON d.iata = r.destination_airport_iata
+SELECT origin AS origin_airport_iata, destination AS destination_airport_iata, count(seconds) AS flights,
+       count(*) - count(seconds) AS flights_elsewhere, min(seconds) AS min_seconds, avg(seconds) AS avg_seconds,
+       max(seconds) AS max_seconds, route_km, route_km * 3600 / avg(seconds) AS avg_kmh
+FROM legs
+GROUP BY origin, destination, route_km
