@@ -51,7 +51,7 @@ def build_prefix_trees(
     tree_members: int = 1_024,
     part_turns: int = 4_096,
 ) -> DataFrame:
-    """Pack the rows of conversations (`conv_id`, `turn`, `role`, `text`) into one row per tree.
+    """Pack the rows of conversations (whole numbers `conv_id` and `turn`, `role`, `text`) into one row per tree.
 
     A tree has `token_ids`; `position_ids`, which count along each conversation; a `loss_mask` over just the texts of
     `trained_role`; `nodes`; and `members`, each with the node at which it ends. A node is one turn: its token interval,

@@ -22,6 +22,14 @@ ODD_ROWS = [
     (-7, "the same row twice"),
 ]
 
+# Names of results and of working columns, and some that need quoting.
+CLASHING_NAMES = """
+    n_words KEPT distance base_failed group point count size node label bucket text_digest class_id secrets
+    redacted_text item_ids hit_spans contaminated id start end spans walk kept_text host path rule verdict
+    prefix_tokens n_tokens token_ids decoded payload content turns part original
+    _fields0 _doc_id0 _paths0 _group0 _fit0 _match0 _digest0 a.b
+""".split()
+
 
 def prose(seed: int, n_words: int, vocabulary: int = 100_000) -> list[str]:
     """Random lower-case words of two to eight letters."""

@@ -77,7 +77,8 @@ def test_a_conversation_in_parts_is_read_back_whole(trees_of):
 def test_odd_turns_make_the_round_trip(spark):
     rows = chat(1, r"\### Assistant: </turn> ok", r"<turn>user<says><\/turn> é🛫<") + chat(2, None, None, "", "")
     rows += chat(None, "no id", "x") + chat(3, "twice", "twice") * 2 + chat(4, "long", " ".join(prose(1, 30_000)))
-    rows += [(5, None, "user", "first"), (5, 1, "user", "b"), (5, 1, "user", "a"), (5, -9, None, "\n"), (5, 2, "<says>", "")]
+    rows += [(5, None, "user", "first"), (5, 1, "user", "b"), (5, 1, "user", "a")]
+    rows += [(5, -9, None, "\n"), (5, 2, "<says>", "")]
     read = chat_round_trip(spark.createDataFrame(rows[::-1], TURNS))
     assert unordered(read.drop("formatted_chars")) == unordered(digests(rows))
 

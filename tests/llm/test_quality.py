@@ -61,7 +61,8 @@ def test_a_text_is_judged_by_its_own_language_and_source_without_python(spark):
     rows += [(text, "en", "tiny", False) for text in texts([400, 400], " | ")]
     rows += [(text, None, None, True) for text in texts([401], " ")]
     rows += [(text, "en", "essays", False) for text in (None, "", "too short", "again and again " * 30)]
-    judged = judge_quality(measure_texts(spark.createDataFrame(rows, "text string, lang string, source string, ok boolean")))
+    docs = spark.createDataFrame(rows, "text string, lang string, source string, ok boolean")
+    judged = judge_quality(measure_texts(docs))
     assert Counter(row.kept == row.ok for row in judged.collect()) == {True: len(rows)}
     assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().executedPlan().toString())
 

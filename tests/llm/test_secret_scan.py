@@ -80,7 +80,8 @@ def test_a_cut_off_stream_is_scanned_as_far_as_it_goes():
 
 def test_a_compression_bomb_is_reported_whole():
     bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * 5_000_000))).decode()
-    assert [secret[:3] for secret in find_secrets(f"x {bomb} y", decoded_bytes=100_000)] == [("opaque", 2, 2 + len(bomb))]
+    secrets = find_secrets(f"x {bomb} y", decoded_bytes=100_000)
+    assert [secret[:3] for secret in secrets] == [("opaque", 2, 2 + len(bomb))]
 
 
 def test_layers_that_decode_to_each_other_are_visited_once(monkeypatch):

@@ -55,7 +55,8 @@ def test_encoding_matches_the_library_and_decodes_back(codec, library_encode, te
 def test_joining_is_associative_under_any_ranks(tokens, parts):
     vocabulary = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    codec, library = TreeCodec(ranks, ".+"), tiktoken.Encoding("x", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    codec = TreeCodec(ranks, ".+")
+    library = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     # The dash merges with nothing, and keeps a whole part from being looked up as one token.
     first, second, third = (tuple(codec.encode(f"-{part}")[1:]) for part in parts)
     expected = tuple(library.encode_ordinary(f"-{''.join(parts)}")[1:])

@@ -11,7 +11,8 @@ from tests.llm.corpus import prose, stored_rows, unordered
 
 PAGES = "page_id long, url string, html string"
 # The messages and records in this file are made up for the test, some with deliberate damage.
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n4;note=1\r\nmade\r\nA\r\n up\r\n page\r\n0\r\nX: y\r\n\r\n"
+HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+MESSAGE = HEAD + b"4;note=1\r\nmade\r\nA\r\n up\r\n page\r\n0\r\nX: y\r\n\r\n"
 
 
 def record(block, **fields):
