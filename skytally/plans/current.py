@@ -50,8 +50,8 @@ def longest_route(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def longest_observed_flight(flights: DataFrame) -> DataFrame:
     """The flight in progress with the most time between its first and its last observation."""
-    airborne = flights_in_progress(flights, "id", "callsign")
-    return winner(airborne.join(observed_spans(flights), "id"), "span_seconds", "id")
+    airborne = observed_spans(flights, "callsign", "on_ground").where(is_airborne())
+    return winner(airborne.select("id", "callsign", "first_time", "last_time", "span_seconds"), "span_seconds", "id")
 
 
 def mean_route_km_by_continent(flights: DataFrame, airports: DataFrame, continents: Continents) -> DataFrame:
@@ -67,9 +67,8 @@ def mean_route_km_by_continent(flights: DataFrame, airports: DataFrame, continen
 
 def mean_observed_span_by_continent(flights: DataFrame, continents: Continents) -> DataFrame:
     """The number of flights and their mean observed span, by the continent where each was last seen."""
-    last_seen = continents.label(with_coordinates(latest_flight_state(flights, ["id", "latitude", "longitude"])))
     return (
-        last_seen.join(observed_spans(flights), "id")
+        continents.label(with_coordinates(observed_spans(flights, "latitude", "longitude")))
         .groupBy("continent")
         .agg(F.count("*").alias("flights"), F.avg("span_seconds").alias("avg_span_seconds"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
 from skytally.functions.values import MISSING_MARKERS, is_airborne, to_double, to_integer, to_number
-from skytally.operators.ranking import ascending, first_per_group
+from skytally.operators.ranking import ascending, first_per_group, least_row
 from skytally.operators.sequences import with_previous
 from skytally.schemas import FLIGHT_FIELDS
 
@@ -54,8 +54,12 @@ def newest_first(fields: Sequence[str] = FLIGHT_FIELDS) -> list[Column]:
 
     Fields after the last of `fields` cannot change the values of `fields`, so they are neither read nor compared.
     """
+    return [F.desc("time"), *ascending(*_tie_break(fields))]
+
+
+def _tie_break(fields: Sequence[str]) -> list[str]:
     deciding = FLIGHT_FIELDS[: max(map(FLIGHT_FIELDS.index, fields)) + 1]
-    return [F.desc("time"), *ascending(*(name for name in deciding if name not in ("id", "time")))]
+    return [name for name in deciding if name not in ("id", "time")]
 
 
 def latest_flight_state(flights: DataFrame, fields: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
@@ -63,9 +67,15 @@ def latest_flight_state(flights: DataFrame, fields: Sequence[str] = FLIGHT_FIELD
     return first_per_group(without_markers(flights, "id", "time"), ["id"], newest_first(fields)).select(*fields)
 
 
-def observed_spans(flights: DataFrame) -> DataFrame:
-    """The first and last time at which each flight was seen, and the seconds between them."""
-    spans = timed_observations(flights).groupBy("id").agg(*time_bounds())
+def latest_state_with(flights: DataFrame, fields: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The same with `id`, and with some aggregates over all of the flight's observations, from one scan."""
+    latest = least_row(fields, [-F.col("time"), *_tie_break(fields)]).alias("latest")
+    return timed_observations(flights).groupBy("id").agg(latest, *aggregates).select("*", "latest.*").drop("latest")
+
+
+def observed_spans(flights: DataFrame, *fields: str) -> DataFrame:
+    """The first and last time at which each flight was seen, the seconds between them, and its latest `fields`."""
+    spans = latest_state_with(flights, fields, *time_bounds())
     return spans.withColumn("span_seconds", F.col("last_time") - F.col("first_time"))
 
 

@@ -22,6 +22,7 @@ from skytally.plans.observations import (
     ROUTE,
     last_known,
     latest_flight_state,
+    latest_state_with,
     located,
     takeoffs_and_landings,
     timed_observations,
@@ -82,16 +83,15 @@ def route_traffic(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def diverted_flights(flights: DataFrame, airports: DataFrame, min_km: int = 50) -> DataFrame:
     """The flights that flew and were last seen on the ground at least `min_km` from their filed destination."""
-    latest = latest_flight_state(flights, ["id", "time", "latitude", "longitude", DESTINATION, "on_ground"])
+    first_airborne = F.min(F.when(is_airborne(), F.col("time"))).alias("first_airborne")
+    latest = latest_state_with(flights, ["time", "latitude", "longitude", DESTINATION, "on_ground"], first_airborne)
     km_off = whole_km("latitude", "longitude", "destination_latitude", "destination_longitude")
-    astray = (
-        located(latest.where(~is_airborne()))
+    return (
+        located(latest.where(~is_airborne() & (F.col("first_airborne") < F.col("time"))))
         .join(in_role(current_airports(airports), "destination", "latitude", "longitude"), DESTINATION)
-        .select("id", F.col("time").cast("long"), DESTINATION, km_off.alias("km_off"))
+        .select("id", "time", DESTINATION, km_off.alias("km_off"))
         .where(F.col("km_off") >= min_km)
     )
-    flown = timed_observations(flights).where(is_airborne()).groupBy("id").agg(F.min("time").alias("first_airborne"))
-    return astray.join(flown, "id").where(F.col("first_airborne") < F.col("time")).drop("first_airborne")
 
 
 def _movements_with_routes(flights: DataFrame) -> DataFrame:
