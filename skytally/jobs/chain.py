@@ -34,7 +34,8 @@ def run_live(
     """Publish streams of polls and responses while the ingest lands them, in the hour of `clock` or else of now.
 
     The two sides share nothing but the topics. Each resumes from its own progress under `root`, and a failure of either
-    stops both and is raised. Without an `interval`, the job ends when all that was waiting has landed.
+    stops both and is raised. The dimensions are loaded once per start, when the waiting responses have gone out.
+    Without an `interval`, the job ends when all that was waiting has landed.
     """
     spark, clock = polls.sparkSession, F.current_timestamp() if clock is None else clock
     ingest = start_flight_ingest(transport.stream(spark, topics.flights), root, interval or _CATCH_UP_INTERVAL, clock)
