@@ -84,6 +84,14 @@ def fold_blocks(
     return rows
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by a key, for a join back to the rows.
+
+    The key comes out as an aggregate. That gives this side a shuffle of its own, which Spark needs to split a hot key.
+    """
+    return rows.groupBy(F.col(key).alias("group")).agg(F.max(key).alias(key), *aggregates).drop("group")
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -23,21 +23,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import over_texts, spare_name, with_fields
+from skytally.llm.batches import over_texts, per_key, spare_name, with_fields
 from skytally.llm.words import Words, in_code_points, lists_of, merge_spans, replace_spans, spread
+from skytally.sources.storage import materialize
 
 # The context of a visit at which a walk begins or ends.
 _END_OF_WALK = 0
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
-_SPAN = [("start", pa.int32()), ("end", pa.int32())]
+_SPAN = [("start", pa.int32()), ("length", pa.int32())]
 _VISIT = pa.struct([("id", pa.int64()), ("context", pa.int64()), *_SPAN])
 _PATH = pa.struct([("id", pa.binary()), *_SPAN])
 _REMOVAL = pa.struct(
     [
         ("n_words", pa.int64()),
         ("n_removed", pa.int64()),
-        ("removed_spans", pa.list_(pa.struct(_SPAN))),
+        ("removed_spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
         ("kept_text", pa.string()),
     ]
 )
@@ -66,32 +67,30 @@ def _repeated_paths(docs: DataFrame, k: int) -> DataFrame:
 
     def visits(rows: DataFrame, find, item: pa.DataType, *more: Column) -> DataFrame:
         found = over_texts(rows, partial(find, k=k), pa.list_(item), *more)
-        return rows.select(_walk().alias("walk"), F.inline(found))
+        return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(found))
 
     repeated = F.count("*") > 1
     branching = repeated & ((F.min("context") != F.max("context")) | (F.min("context") == _END_OF_WALK))
 
-    stretches = _having(visits(docs, _stretches, _VISIT), branching)
-    junctions = _having(visits(_with_spans(docs, stretches, "spans"), _nodes, _VISIT, F.col("spans")), branching)
-    return _having(visits(_with_spans(docs, junctions, "spans"), _paths, _PATH, F.col("spans")), repeated)
+    # Once the stretches are stored, their shuffles are no longer needed when that of the texts begins.
+    stretches = materialize(_spans_having(visits(docs, _stretches, _VISIT), branching))
+    nodes = visits(_with_spans(docs, stretches, "spans"), _nodes, _VISIT, F.col("spans"))
+    paths = visits(_with_spans(docs, _spans_having(nodes, branching), "spans"), _paths, _PATH, F.col("spans"))
+    return _spans_having(paths, repeated)
 
 
-def _walk() -> Column:
-    return F.xxhash64("doc_id", "text")
+def _spans_having(visits: DataFrame, condition: Column) -> DataFrame:
+    """Per walk, the spans of its visits to those ids whose visits together meet an aggregate condition."""
+    chosen = per_key(visits, "id", condition.alias("chosen")).where("chosen")
+    spans = F.collect_set(F.struct("start", "length")).alias("spans")
+    return visits.join(chosen, "id", "left_semi").groupBy("doc_id", "text_hash").agg(spans)
 
 
-def _having(visits: DataFrame, condition: Column) -> DataFrame:
-    """The visits of those ids whose visits meet an aggregate condition."""
-    # Selecting the key as an aggregate gives this side a shuffle of its own, which Spark needs to split a hot key.
-    chosen = visits.groupBy(F.col("id").alias("group")).agg(F.max("id").alias("id"), condition.alias("chosen"))
-    return visits.join(chosen.where("chosen"), "id", "left_semi")
-
-
-def _with_spans(docs: DataFrame, visits: DataFrame, name: str, how: str = "inner") -> DataFrame:
-    """Give each document the spans of its visits. All these joins read the same shuffle of the texts."""
-    key = spare_name(docs, "walk")
-    spans = visits.groupBy(F.col("walk").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(name))
-    return docs.withColumn(key, _walk()).join(spans, key, how).drop(key)
+def _with_spans(docs: DataFrame, spans: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """Give each document its spans. The key stays an expression, so that all these joins share one shuffle of texts."""
+    doc_id, text_hash = spare_name(docs, "doc_id"), spare_name(docs, "text_hash")
+    same_walk = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+    return docs.join(spans.toDF(doc_id, text_hash, name), same_walk, how).drop(doc_id, text_hash)
 
 
 def _stretches(texts: pa.Array, k: int) -> pa.Array:
@@ -118,8 +117,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _nodes(texts: pa.Array, stretches: pa.ListArray, k: int) -> pa.Array:
     """Split the given stretches into their nodes."""
     words = Words(texts)
-    starts, ends = (field.to_numpy() for field in stretches.flatten().flatten())
-    stretch, step = spread(ends - starts - k + 2)
+    starts, lengths = (field.to_numpy() for field in stretches.flatten().flatten())
+    stretch, step = spread(lengths - k + 2)
     owners, places = spread(stretches.value_lengths().to_numpy())[0][stretch], starts[stretch] + step
     at = words.first[owners] + places
     return _visits(words, words.hash_runs(at, at + k - 1), owners, places, places + k - 1)
@@ -130,7 +129,7 @@ def _visits(words: Words, ids: np.ndarray, owners: np.ndarray, starts: np.ndarra
     inner = (starts > 0) & (ends < words.counts[owners])
     origins = words.first[owners]
     contexts = np.where(inner, words.hash_runs(origins + starts - inner, origins + ends + inner), _END_OF_WALK)
-    fields = [ids.view(np.int64), contexts.view(np.int64), starts.astype(np.int32), ends.astype(np.int32)]
+    fields = [ids.view(np.int64), contexts.view(np.int64), starts.astype(np.int32), (ends - starts).astype(np.int32)]
     return lists_of(pa.StructArray.from_arrays(fields, type=_VISIT), owners, len(words.texts))
 
 
@@ -140,14 +139,14 @@ def _paths(texts: pa.Array, junctions: pa.ListArray, k: int) -> list[list[tuple]
     for text, nodes in zip(texts.cast(pa.large_binary()).to_pylist(), junctions):
         words, starts = text.split(), sorted(nodes.values.field("start").to_pylist())
         spans = [(start, following + k - 1) for start, following in itertools.pairwise(starts)]
-        paths.append([(hashlib.sha256(b" ".join(words[a:b])).digest()[:16], a, b) for a, b in spans])
+        paths.append([(hashlib.sha256(b" ".join(words[a:b])).digest()[:16], a, b - a) for a, b in spans])
     return paths
 
 
 def _cut(texts: pa.Array, paths: pa.ListArray) -> list[tuple]:
     words, results = Words(texts), []
     for number, (text, found) in enumerate(zip(words.texts, paths.to_pylist())):
-        passages = merge_spans((path["start"], path["end"]) for path in found or ())
+        passages = merge_spans((path["start"], path["start"] + path["length"]) for path in found or ())
         spans = [words.byte_span(number, passage) for passage in passages]
         n_removed = sum(end - start for start, end in passages)
         removed_spans = in_code_points(text, spans) if spans else []

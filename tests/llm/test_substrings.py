@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from skytally.llm.queries import repeated_passages
 from skytally.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, sha256, stored_rows, unordered
+from tests.support import physical_plan
 
 
 def by_brute_force(rows, k):
@@ -30,7 +32,7 @@ def test_a_graph_full_of_branches_and_cycles_matches_brute_force(spark, k, vocab
 
 def test_copies_edits_loops_and_a_very_long_text_match_brute_force(spark):
     choose, original, long = random.Random(1), prose(1, 400), prose(2, 150_000)
-    edited = [[word if choose.random() > 0.01 else f"edit{choose.randrange(2)}" for word in original] for _ in range(30)]
+    edited = [[word if choose.random() > 0.01 else choose.choice("XY") for word in original] for _ in range(30)]
     texts = [*edited, long, long[70_000:70_035], long[90_000:90_034], ["la"] * 35, ["lu"] * 36, prose(3, 20) * 4]
     rows = [(number, " ".join(words)) for number, words in enumerate(texts)] + [(None, " ".join(prose(4, 35)))] * 2
     assert unordered(by_operator(spark, rows, 35)) == unordered(by_brute_force(rows, 35))
@@ -46,3 +48,11 @@ def test_spans_count_code_points_and_the_rest_keeps_its_spacing(spark):
 def test_the_sample_matches_brute_force(spark, sample_dir):
     expected = by_brute_force(stored_rows(sample_dir, "documents", "doc_id", "text"), 35)
     assert unordered(repeated_passages(spark, sample_dir)) == unordered((*row[:3], sha256(row[3])) for row in expected)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    plan = physical_plan(repeated_passages(session, sample_dir))
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*xxhash64\(text", plan)) == 1
