@@ -2,7 +2,6 @@
 
 import pytest
 
-from skytally.operators.boxes import MAX_INLINE_BOXES
 from skytally.plans import classic, current
 from skytally.plans.dimensions import Continents
 from skytally.plans.observations import latest_flight_state
@@ -33,7 +32,7 @@ def flights(spark, *rows):
     return frame(spark, "flights", list(rows))
 
 
-@pytest.mark.parametrize("islands", [0, 2 * MAX_INLINE_BOXES])
+@pytest.mark.parametrize("islands", [0, 50_000])
 def test_sql_users_get_both_lookups_and_the_distance(spark, islands):
     remote = [(f"island {number}", None, -80, number, -81, number + 1) for number in range(islands)]
     register_geo_functions(frame(spark, "zones", zones(*WORLD, *remote)))
