@@ -27,6 +27,8 @@ _DETECTORS = {
 }
 KINDS = tuple(_DETECTORS)
 OPAQUE = "opaque"
+# Mapping a span back through one step takes about as long as scanning this many bytes, and is charged likewise.
+_BYTES_PER_STEP = 64
 
 # A text in which none of the patterns occurs has neither a finding nor a second layer.
 _PATTERNS = [*(pattern for pattern, _ in _DETECTORS.values()), URL_ESCAPE, UNICODE_ESCAPE, BASE64_RUN]
@@ -101,7 +103,7 @@ def _unfold(stretch: Unwrapped, allowance: int) -> Iterator[tuple[str, Span, lis
             if not inner.data or identity in seen:
                 continue
             seen.add(identity)
-            allowance -= len(inner.data)
+            allowance -= len(inner.data) + _BYTES_PER_STEP * len(layer)
             if allowance < 0:
                 yield OPAQUE, stretch.source, [step.encoding for step in (*layer, inner)]
                 return

@@ -84,6 +84,11 @@ def test_a_compression_bomb_is_reported_whole():
     assert [secret[:3] for secret in secrets] == [("opaque", 2, 2 + len(bomb))]
 
 
+def test_deep_nesting_is_unwrapped_and_endless_nesting_is_reported():
+    assert [len(secret.encodings) for secret in find_secrets(f"token&{'amp;' * 299}#61;made-up-value")] == [300]
+    assert [secret.kind for secret in find_secrets(f"token&{'amp;' * 3_000}#61;made-up-value")] == ["opaque"]
+
+
 def test_layers_that_decode_to_each_other_are_visited_once(monkeypatch):
     visited = []
 
