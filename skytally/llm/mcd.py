@@ -53,9 +53,8 @@ def squared_distance(point: str, centre: str, precision: str, dimensions: int) -
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """The mean with the plain covariance, and the coordinates' medians with the floors alone."""
     dimensions = len(floors)
-    medians = F.array(*(F.percentile_approx(F.col("point")[i], 0.5) for i in range(dimensions)))
     means = [F.expr(f"avg({term}) AS {name}") for name, term in _moments(dimensions).items()]
-    groups = points.groupBy("group").agg(F.count("*").alias("size"), medians.alias("medians"), *means)
+    groups = points.groupBy("group").agg(F.count("*").alias("size"), *means).join(_medians(points, floors), "group")
     mean, covariance = _mean_and_covariance(dimensions)
     from_mean = f"struct(0 AS start, {mean} AS centre, {covariance} AS scatter)"
     from_medians = f"struct(1 AS start, medians AS centre, array_repeat(0D, {dimensions**2}) AS scatter)"
@@ -63,6 +62,21 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     return _inverted(both, floors)
 
 
+def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """Each coordinate's median to a quarter of its floor. Unlike a sketch, a histogram is the same in any row order."""
+    step = F.lit([floor / 4 for floor in floors])[F.col("pos")]
+    along = Window.partitionBy("group", "pos")
+    return (
+        points.select("group", F.posexplode("point"))
+        .groupBy("group", "pos", (F.rint(F.col("col") / step) * step).alias("value"))
+        .count()
+        .withColumn("past_half", 2 * F.sum("count").over(along.orderBy("value")) >= F.sum("count").over(along))
+        .where("past_half")
+        .groupBy("group")
+        .agg(F.array(*(F.expr(f"min(value) FILTER (WHERE pos = {i})") for i in range(len(floors)))).alias("medians"))
+    )
+
+
 def _concentrate(points: DataFrame, fits: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """One step. The outermost shell that is needed counts by the fraction of it that fills the support."""
     dimensions, moments = len(floors), _moments(len(floors))
