@@ -46,9 +46,10 @@ class BoxLookup:
     """
 
     def __init__(self, boxes: DataFrame, labels: Sequence[str]):
-        different = first_per_group(usable_boxes(boxes), BOX.names, [F.asc("ord")])
+        filed = _filed(usable_boxes(boxes)).repartition("_cell")
+        different = first_per_group(filed, ["_cell", *BOX.names], [F.asc("ord")])
         in_order = F.sort_array(F.collect_list(F.struct("ord", *BOX.names, *labels)))
-        self._index = materialize(_filed(different).groupBy("_cell").agg(in_order.alias("_boxes")))
+        self._index = materialize(different.groupBy("_cell").agg(in_order.alias("_boxes")))
 
     def attach(self, points: DataFrame, x: str, y: str, **columns: str) -> DataFrame:
         """Add a column for each `new_name=label`, null where no box matches. Every row is kept exactly once."""

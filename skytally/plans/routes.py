@@ -36,9 +36,11 @@ def enriched_observations(
     flights: DataFrame, airports: DataFrame, airlines: DataFrame, continents: Continents
 ) -> DataFrame:
     """Every observation, exactly once, with its airline, airports, continents and route length where known."""
-    placed = continents.label(current_airports(airports))
+    details = "name", "continent", "latitude", "longitude"
+    # Spark overestimates the result of a lookup, and would shuffle the flights before it learnt the true size.
+    placed = materialize(continents.label(current_airports(airports)).select("iata", *details))
     return (
-        with_route_airports(without_markers(flights), placed, "name", "continent", "latitude", "longitude")
+        with_route_airports(without_markers(flights), placed, *details)
         .join(airline_names(airlines), "airline_icao", "left")
         .select(
             "id",

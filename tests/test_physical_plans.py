@@ -70,6 +70,11 @@ def test_a_continent_lookup_reads_the_flights_once_and_joins_on_cells(plan):
         assert all("_cell" in join or "iata" in join for join in re.findall(r"HashJoin .*|MergeJoin .*", text))
 
 
+@pytest.mark.parametrize("query", ["enriched_observations", "sql_geo_functions", "avg_time_by_continent"])
+def test_small_dimensions_are_joined_without_moving_the_flights(plan, query):
+    assert "SortMergeJoin" not in plan(query)
+
+
 def test_the_mean_distance_takes_one_scan_of_the_flights_and_the_whole_report_four(spark, sample_dir):
     flights, airports, zones = read_tables(spark, sample_dir, "flights", "airports", "zones")
     rows_read = spark.sparkContext.accumulator(0)
