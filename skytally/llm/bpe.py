@@ -11,7 +11,6 @@ Halves and windows recur far more often than whole words, so most nodes of a tre
 
 import base64
 import heapq
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,11 +24,13 @@ from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, read_vocabulary_file
 from skytally.llm.words import offsets_of
 from skytally.shipping import ship_package
 
-Tokens = tuple[int, ...]
+# Inside the tree, an encoding is a string with one code point per token id. That is compact, and quick to cut and hash.
+Tokens = str
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 256
-_CACHED_BYTES = 3_000_000
+# The total length of the pieces that a worker remembers. With halves and windows, they take up to about 200 MB.
+_CACHED_LENGTH = 4_000_000
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
@@ -45,10 +46,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
         codec = shared.value
         encodings = [codec.encode(text) for text in texts.to_pylist()]
         offsets = offsets_of([len(ids) for ids in encodings]).astype(np.int32)
-        all_ids = np.fromiter(itertools.chain.from_iterable(encodings), np.int32, offsets[-1])
-        fields = [pa.ListArray.from_arrays(offsets, all_ids)]
+        fields = [pa.ListArray.from_arrays(offsets, np.concatenate(encodings))]
         if decode:
-            fields.append(pa.array([codec.decode(ids) for ids in encodings], pa.binary()))
+            fields.append(pa.array([codec.decode(ids.tolist()) for ids in encodings], pa.binary()))
         return pa.StructArray.from_arrays(fields, type=result)
 
     return with_fields(docs, over_texts(docs, encode, result))
@@ -80,9 +80,10 @@ class TreeCodec:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks, self._pattern = ranks, regex.compile(pattern)
         self._spelling = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._pieces = Memo(self._encode_piece, _CACHED_BYTES)
-        self._nodes = Memo(self._encode_halves, _CACHED_BYTES // 3)
-        self._windows = Memo(lambda window: self._merge(self.decode(window)), _CACHED_BYTES // 6)
+        self._token = {token: chr(rank) for token, rank in ranks.items()}.get
+        self._pieces = Memo(self._encode_piece, _CACHED_LENGTH)
+        self._nodes = Memo(self._encode_halves, _CACHED_LENGTH // 3)
+        self._windows = Memo(lambda window: self._merge(self.decode([*map(ord, window)])), _CACHED_LENGTH // 3)
         self.first_free_id = max(ranks.values()) + 1
 
     def __reduce__(self):
@@ -94,10 +95,10 @@ class TreeCodec:
         lines = (line.split() for line in read_vocabulary_file(path).splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No token crosses from one piece to the next, so there a join is plain concatenation."""
-        pieces = self._pattern.findall(text, concurrent=False)
-        return list(itertools.chain.from_iterable(map(self._pieces.__getitem__, pieces)))
+        tokens = "".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4")
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of some ids, concatenated from those of their halves."""
@@ -123,7 +124,7 @@ class TreeCodec:
     def _encode_piece(self, piece: str) -> Tokens:
         # A whole piece that has a rank is one token, even if no merges lead to it.
         data = piece.encode()
-        return (self._ranks[data],) if data in self._ranks else self._encode_halves(data)
+        return self._token(data) or self._encode_halves(data)
 
     def _encode_halves(self, data: bytes) -> Tokens:
         if len(data) <= _LEAF_BYTES:
@@ -133,18 +134,19 @@ class TreeCodec:
 
     def _merge(self, data: bytes) -> Tokens:
         """Encode a leaf or a window: keep merging the neighbours whose bytes have the lowest rank, leftmost first."""
-        ranks, size = self._ranks, len(data)
-        end_of, start_of = {at: at + 1 for at in range(size)}, {at + 1: at for at in range(size)}
-        pairs = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := data[at : at + 2]) in ranks]
+        token_of, size = self._token, len(data)
+        # The two ends of each part point to each other. Offsets inside a part have no end.
+        end_of, start_of = [*range(1, size + 1), -1], [*range(-1, size)]
+        pairs = [(token, at, at + 2) for at in range(size - 1) if (token := token_of(data[at : at + 2]))]
         heapq.heapify(pairs)
         while pairs:
             _, start, end = heapq.heappop(pairs)
-            middle = end_of.get(start)
-            if end_of.get(middle) != end:
+            middle = end_of[start]
+            if end_of[middle] != end:
                 continue
-            del end_of[middle]
-            end_of[start], start_of[end] = end, start
-            for first, last in ((start_of.get(start), end), (start, end_of.get(end))):
-                if first is not None and last is not None and data[first:last] in ranks:
-                    heapq.heappush(pairs, (ranks[data[first:last]], first, last))
-        return tuple(ranks[data[start:end]] for start, end in end_of.items())
+            end_of[start], end_of[middle], start_of[end] = end, -1, start
+            if start > 0 and (token := token_of(data[start_of[start] : end])):
+                heapq.heappush(pairs, (token, start_of[start], end))
+            if end < size and (token := token_of(data[start : end_of[end]])):
+                heapq.heappush(pairs, (token, start, end_of[end]))
+        return "".join([token_of(data[start:end]) for start, end in enumerate(end_of) if end > 0])

@@ -147,7 +147,7 @@ class _Tree:
         return dict(zip(_TREES.names, columns))
 
     def _render(self, turn: Turn) -> tuple[list[int], list[bool]]:
-        role, text = (self._codec.encode(escape(field)) for field in turn)
+        role, text = (self._codec.encode(escape(field)).tolist() for field in turn)
         opens, says, closes = range(self._codec.first_free_id, self._codec.first_free_id + len(MARKERS))
         mask = [False] * (len(role) + 2) + [turn[0] == self._trained_role] * len(text) + [False]
         return [opens, *role, says, *text, closes], mask

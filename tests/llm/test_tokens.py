@@ -46,8 +46,8 @@ def library_count():
 @settings(deadline=None, max_examples=500)
 @given(TEXTS)
 def test_encoding_matches_the_library_and_decodes_back(codec, library_encode, text):
-    assert codec.encode(text) == library_encode(text)
-    assert codec.decode(codec.encode(text)) == text.encode()
+    assert codec.encode(text).tolist() == library_encode(text)
+    assert codec.decode(codec.encode(text).tolist()) == text.encode()
 
 
 @settings(deadline=None, max_examples=200)
@@ -58,8 +58,8 @@ def test_joining_is_associative_under_any_ranks(tokens, parts):
     codec = TreeCodec(ranks, ".+")
     library = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     # The dash merges with nothing, and keeps a whole part from being looked up as one token.
-    first, second, third = (tuple(codec.encode(f"-{part}")[1:]) for part in parts)
-    expected = tuple(library.encode_ordinary(f"-{''.join(parts)}")[1:])
+    first, second, third = ("".join(map(chr, codec.encode(f"-{part}")[1:])) for part in parts)
+    expected = "".join(map(chr, library.encode_ordinary(f"-{''.join(parts)}")[1:]))
     assert codec.join(codec.join(first, second), third) == codec.join(first, codec.join(second, third)) == expected
 
 
