@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.bag_minhash import signatures
-from skytally.llm.batches import over_texts, spare_name, text_or_empty
+from skytally.llm.batches import over_texts, per_key, spare_name, text_or_empty
+from skytally.llm.components import component_labels
 from skytally.llm.words import GOLDEN, Words, lists_of, mix, offsets_of, spread
-from skytally.operators.graph import connected_components
 from skytally.sources.storage import materialize, materialize_and_measure, materialize_keys
 
 _FIRST_PIVOTS = 8
@@ -66,7 +66,7 @@ def near_duplicate_classes(
     labelled = linker.labelled(nodes.select("node", "text_digest", "first_id", "copies"))
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_digest"))
     described = first.first_id.alias("class_id"), first.text_digest.alias("first"), F.sum("copies").alias("class_size")
-    classes = labelled.join(_per_key(labelled, "label", *described), "label")
+    classes = labelled.join(per_key(labelled, "label", *described), "label")
     return rows.join(classes, "text_digest").selectExpr(
         "doc_id",
         "text_digest",
@@ -107,7 +107,7 @@ class _Linker:
     def in_mixed_groups(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key occurs in several classes, with the key's `frequency`."""
         mixed = (F.min("label") != F.max("label")).alias("mixed")
-        keys = _per_key(self.labelled(rows), key, mixed, F.count("*").alias("frequency"))
+        keys = per_key(self.labelled(rows), key, mixed, F.count("*").alias("frequency"))
         return rows.join(keys.where("mixed").drop("mixed"), key)
 
     def verify(self, pairs: DataFrame) -> None:
@@ -119,10 +119,9 @@ class _Linker:
         # The pivot may be a hot key. It is joined last, when the rows have their full size and Spark can split it.
         both = pairs.join(bags, "node").join(bags.toDF("pivot", "other"), "pivot")
         similar = self._suffices(F.size(F.array_intersect("bag", "other")), F.size("bag"), F.size("other"))
-        links, found = materialize_and_measure(both.where(similar).select("node", "pivot"), links=F.count("*"))
-        if found["links"]:
-            components = connected_components(links.union(self._labels).toDF("src", "dst"))
-            self._labels = materialize(components.select("node", "component").hint("rebalance"))
+        links = both.where(similar).select("node", "pivot").union(self._labels)
+        links, found = materialize_and_measure(links, links=F.count("*"))
+        self._labels = component_labels(links, found["links"])
 
     def search_exactly(self, nodes: DataFrame) -> None:
         """Merge all classes that have a link among these nodes.
@@ -178,14 +177,9 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
-def _per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Aggregate for a join back to the rows. As an aggregate, the key is shuffled anew, so a hot one can be split."""
-    return rows.groupBy(F.col(key).alias("group")).agg(F.max(key).alias(key), *aggregates).drop("group")
-
-
 def _shared_buckets(entries: DataFrame, anchor: Column, *more: Column) -> DataFrame:
     """The entries that are not alone in their `bucket`, with its number of `members` and its `anchor`."""
-    buckets = _per_key(entries, "bucket", F.count("*").alias("members"), anchor.alias("anchor"), *more)
+    buckets = per_key(entries, "bucket", F.count("*").alias("members"), anchor.alias("anchor"), *more)
     return entries.join(buckets.where("members > 1"), "bucket")
 
 

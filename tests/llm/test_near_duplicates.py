@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from skytally.llm.bag_minhash import signatures
+from skytally.llm.components import component_labels
 from skytally.llm.near_duplicates import keep_representatives, near_duplicate_classes
 from skytally.llm.queries import near_duplicates
 from skytally.llm.words import mix
@@ -58,6 +59,19 @@ def test_a_signature_does_not_depend_on_the_other_bags_of_its_batch():
     assert np.array_equal(sign(bags, 125)[:5], np.vstack([sign([bag], 125) for bag in bags[:5]]))
 
 
+@pytest.mark.parametrize("links_per_task", [400, 10_000])
+def test_components_do_not_depend_on_how_links_are_shared_among_tasks(spark, links_per_task):
+    nodes = random.Random(1).sample(range(-(10**6), 10**6), 1_200)
+    chain, star, rest = nodes[:200], nodes[200:1_100], nodes[1_100:]
+    pairs = list(zip(rest[0::2], rest[1::2]))
+    links = [*itertools.pairwise(chain), *((node, star[0]) for node in star), *pairs]
+    labels = component_labels(spark.createDataFrame(links, "a long, b long"), len(links), links_per_task)
+    members = defaultdict(list)
+    for node, label in labels.collect():
+        members[label].append(node)
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
+
+
 def test_chains_crowds_and_shared_passages_match_brute_force(spark):
     choose, stream, original, passage = random.Random(1), prose(1, 1_000), prose(2, 150), prose(3, 170)
     chain = [stream[at : at + 200] for at in range(0, 800, 20)]
