@@ -56,18 +56,31 @@ def _batch_bounds(sizes: np.ndarray, batch_bytes: int) -> Iterable[tuple[int, in
 
 
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """Turn each partition's stream of rows into another, with only a few rows held as Python objects at a time."""
+    """Turn each partition's stream of rows into another, with only a few rows held as Python objects at a time.
+
+    Arrays of numbers or booleans, which must not be null, arrive as NumPy arrays.
+    """
     ship_package(rows.sparkSession)
 
     def in_batches(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in arrivals for at in range(0, len(batch), _ROWS_AT_ONCE))
-        results = iter(convert(row for part in parts for row in part.to_pylist()))
+        results = iter(convert(row for part in parts for row in _as_rows(part)))
         while some := list(itertools.islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return rows.mapInArrow(in_batches, from_arrow_schema(schema))
 
 
+def _as_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    def values(column: pa.Array) -> list:
+        if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+            return [cell.values.to_numpy(zero_copy_only=False) for cell in column]
+        return column.to_pylist()
+
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
+
+
 def fold_blocks(
     rows: DataFrame, lookup: DataFrame, apply: Callable[[DataFrame, pa.Table], DataFrame], block_bytes: int
 ) -> DataFrame:

@@ -8,10 +8,10 @@ side, and deals even the commonest opening over as many tasks as it needs. In th
 each conversation does not share with the one before writes the tree depth-first.
 """
 
-import itertools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,21 +167,19 @@ class _Tree:
 def _read_member(codec: TreeCodec, tree: dict, member: dict) -> dict:
     last = tree["nodes"][member["last_node"]]
     visible = [slice(interval["start"], interval["end"]) for interval in (*last["ancestors"], last)]
-    ids, mask = ([value for part in visible for value in tree[name][part]] for name in ("token_ids", "loss_mask"))
+    ids, mask = (np.concatenate([tree[name][part] for part in visible]) for name in ("token_ids", "loss_mask"))
     formatted = _spell(codec, ids)
-    runs = itertools.groupby(zip(ids, mask), key=lambda token: token[1])
+    trained_runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
     return member | {
         "formatted": formatted,
         "turns": [(unescape(role), unescape(text)) for role, text in _FORMATTED_TURN.findall(formatted)],
-        "loss_text": "".join(unescape(_spell(codec, (token for token, _ in run))) for trained, run in runs if trained),
+        "loss_text": "".join(unescape(_spell(codec, ids[start:end])) for start, end in trained_runs),
     }
 
 
-def _spell(codec: TreeCodec, ids: Iterable[int]) -> str:
-    parts = []
-    for is_marker, run in itertools.groupby(ids, key=lambda token: token >= codec.first_free_id):
-        if is_marker:
-            parts += (MARKERS[token - codec.first_free_id] for token in run)
-        else:
-            parts.append(codec.decode(list(run)).decode())
-    return "".join(parts)
+def _spell(codec: TreeCodec, ids: np.ndarray) -> str:
+    tokens, parts, start = ids.tolist(), [], 0
+    for at in np.flatnonzero(ids >= codec.first_free_id).tolist():
+        parts += codec.decode(tokens[start:at]).decode(), MARKERS[tokens[at] - codec.first_free_id]
+        start = at + 1
+    return "".join(parts) + codec.decode(tokens[start:]).decode()
