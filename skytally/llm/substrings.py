@@ -31,9 +31,10 @@ from skytally.sources.storage import materialize
 _END_OF_WALK = 0
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
-_SPAN = [("start", pa.int32()), ("length", pa.int32())]
-_VISIT = pa.struct([("id", pa.int64()), ("context", pa.int64()), *_SPAN])
-_PATH = pa.struct([("id", pa.binary()), *_SPAN])
+# A `span` of words is one number, with its start above its length, which halves the shuffled lists of spans.
+_VISIT = pa.struct([("id", pa.int64()), ("context", pa.int64()), ("span", pa.int64())])
+_PATH = pa.struct([("id", pa.binary()), ("span", pa.int64())])
+_PER_START = 1 << 32
 _REMOVAL = pa.struct(
     [
         ("n_words", pa.int64()),
@@ -82,7 +83,7 @@ def _repeated_paths(docs: DataFrame, k: int) -> DataFrame:
 def _spans_having(visits: DataFrame, condition: Column) -> DataFrame:
     """Per walk, the spans of its visits to those ids whose visits together meet an aggregate condition."""
     chosen = per_key(visits, "id", condition.alias("chosen")).where("chosen")
-    spans = F.collect_set(F.struct("start", "length")).alias("spans")
+    spans = F.sort_array(F.collect_set("span")).alias("spans")
     return visits.join(chosen, "id", "left_semi").groupBy("doc_id", "text_hash").agg(spans)
 
 
@@ -117,7 +118,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _nodes(texts: pa.Array, stretches: pa.ListArray, k: int) -> pa.Array:
     """Split the given stretches into their nodes."""
     words = Words(texts)
-    starts, lengths = (field.to_numpy() for field in stretches.flatten().flatten())
+    starts, lengths = np.divmod(stretches.flatten().to_numpy(), _PER_START)
     stretch, step = spread(lengths - k + 2)
     owners, places = spread(stretches.value_lengths().to_numpy())[0][stretch], starts[stretch] + step
     at = words.first[owners] + places
@@ -129,7 +130,7 @@ def _visits(words: Words, ids: np.ndarray, owners: np.ndarray, starts: np.ndarra
     inner = (starts > 0) & (ends < words.counts[owners])
     origins = words.first[owners]
     contexts = np.where(inner, words.hash_runs(origins + starts - inner, origins + ends + inner), _END_OF_WALK)
-    fields = [ids.view(np.int64), contexts.view(np.int64), starts.astype(np.int32), (ends - starts).astype(np.int32)]
+    fields = [ids.view(np.int64), contexts.view(np.int64), starts * _PER_START + ends - starts]
     return lists_of(pa.StructArray.from_arrays(fields, type=_VISIT), owners, len(words.texts))
 
 
@@ -137,16 +138,21 @@ def _paths(texts: pa.Array, junctions: pa.ListArray, k: int) -> list[list[tuple]
     """Compact each walk into the paths from one of its junctions to the next, named by the words found there."""
     paths = []
     for text, nodes in zip(texts.cast(pa.large_binary()).to_pylist(), junctions):
-        words, starts = text.split(), sorted(nodes.values.field("start").to_pylist())
+        words, starts = text.split(), (nodes.values.to_numpy() // _PER_START).tolist()
         spans = [(start, following + k - 1) for start, following in itertools.pairwise(starts)]
-        paths.append([(hashlib.sha256(b" ".join(words[a:b])).digest()[:16], a, b - a) for a, b in spans])
+        paths.append([(_digest(words[start:end]), start * _PER_START + end - start) for start, end in spans])
     return paths
 
 
+def _digest(words: list[bytes]) -> bytes:
+    return hashlib.sha256(b" ".join(words)).digest()[:16]
+
+
 def _cut(texts: pa.Array, paths: pa.ListArray) -> list[tuple]:
     words, results = Words(texts), []
     for number, (text, found) in enumerate(zip(words.texts, paths.to_pylist())):
-        passages = merge_spans((path["start"], path["start"] + path["length"]) for path in found or ())
+        extents = (divmod(span, _PER_START) for span in found or ())
+        passages = merge_spans((start, start + length) for start, length in extents)
         spans = [words.byte_span(number, passage) for passage in passages]
         n_removed = sum(end - start for start, end in passages)
         removed_spans = in_code_points(text, spans) if spans else []
