@@ -78,18 +78,20 @@ def near_duplicate_classes(
 
 def keep_representatives(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Exactly one row of each of the documents' `classes`, with all its columns, even where that row is repeated."""
-    crowded = classes.where("class_size > 1").groupBy("doc_id", "text_digest", "is_representative").count()
-    crowded, found = materialize_and_measure(crowded, repeats=F.count_if(F.expr("is_representative AND count > 1")))
+    # Grouping the classes before they are stored would keep Spark from splitting a large group of copies in their join.
+    crowded, key = materialize(classes.where("class_size > 1")), ["doc_id", "text_digest"]
+    repeats = crowded.where("is_representative").groupBy(key).count().where("count > 1").select(key)
+    repeats, found = materialize_and_measure(repeats, repeats=F.count("*"))
     doc_id, digest = spare_name(docs, "doc_id"), spare_name(docs, "digest")
 
-    def listed(condition: str, how: str) -> DataFrame:
-        keys = materialize_keys(crowded.where(condition).select("doc_id", "text_digest").toDF(doc_id, digest))
-        return docs.join(keys, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (_digest() == F.col(digest)), how)
+    def listed(keys: DataFrame, how: str) -> DataFrame:
+        is_listed = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (_digest() == F.col(digest))
+        return docs.join(materialize_keys(keys.toDF(doc_id, digest)), is_listed, how)
 
-    kept = listed("NOT is_representative OR count > 1", "left_anti")
+    kept = listed(crowded.where("NOT is_representative").select(key).union(repeats), "left_anti")
     if not found["repeats"]:
         return kept
-    repeated = listed("is_representative AND count > 1", "left_semi").withColumn(digest, _digest())
+    repeated = listed(repeats, "left_semi").withColumn(digest, _digest())
     return kept.union(repeated.dropDuplicates(["doc_id", digest]).drop(digest))
 
 
