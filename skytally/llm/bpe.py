@@ -15,12 +15,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import over_texts, with_fields
-from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, read_vocabulary_file
+from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, Splitter, read_vocabulary_file
 from skytally.llm.words import offsets_of
 from skytally.shipping import ship_package
 
@@ -75,10 +74,10 @@ def decode_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
 class TreeCodec:
     """Encodes and decodes by a table of token ranks that has every single byte."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], split: Splitter):
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._ranks, self._split = ranks, split
         self._spelling = {rank: token for token, rank in ranks.items()}.__getitem__
         self._token = {token: chr(rank) for token, rank in ranks.items()}.get
         self._pieces = Memo(self._encode_piece, _CACHED_LENGTH)
@@ -87,17 +86,17 @@ class TreeCodec:
         self.first_free_id = max(ranks.values()) + 1
 
     def __reduce__(self):
-        return TreeCodec, (self._ranks, self._pattern.pattern)
+        return TreeCodec, (self._ranks, self._split)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "TreeCodec":
         """Load a file with a token in base64 and its rank on each line."""
         lines = (line.split() for line in read_vocabulary_file(path).splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, Splitter(pattern))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No token crosses from one piece to the next, so there a join is plain concatenation."""
-        tokens = "".join(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        tokens = "".join(map(self._pieces.__getitem__, self._split(text)))
         return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4")
 
     def decode(self, ids: Sequence[int]) -> bytes:

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import over_texts, text_or_empty
-from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, read_vocabulary_file
+from skytally.llm.vocabulary import Memo, Splitter, read_vocabulary_file
 from skytally.llm.words import offsets_of
 
-_PIECES = regex.compile(SPLIT_PATTERN)
 _WHITE_RUNS = regex.compile(r"\s\s+")
 _LONG_CONTRACTIONS = pa.array(["'re", "'ve", "'ll"])
 _NO_MERGE = -1
@@ -68,8 +67,8 @@ def truncated_to(budget: Column | int) -> Column:
 class PrefixCounter:
     """Fills the tables for one tokenizer."""
 
-    def __init__(self, tokenizer_json: bytes):
-        self._source = tokenizer_json
+    def __init__(self, tokenizer_json: bytes, split: Splitter | None = None):
+        self._source, self._split = tokenizer_json, split or Splitter()
         tokenizer = json.loads(tokenizer_json)
         _require_plain_byte_level(tokenizer)
         specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
@@ -89,7 +88,7 @@ class PrefixCounter:
         self._absorbed = Memo(self._absorb, 500_000, weigh=lambda pair: 1)
 
     def __reduce__(self):
-        return PrefixCounter, (self._source,)
+        return PrefixCounter, (self._source, self._split)
 
     def count(self, texts: list[str]) -> list[np.ndarray]:
         """The table of each text. A special token's string is ordinary text until its last character has come."""
@@ -108,7 +107,7 @@ class PrefixCounter:
         return tables
 
     def _count_ordinary(self, texts: list[str]) -> list[np.ndarray]:
-        split = [pa.array(_PIECES.findall(text, concurrent=False), pa.string()) for text in texts]
+        split = [pa.array(self._split(text), pa.string()) for text in texts]
         # Where a prefix ends with a run of white space, the run is one piece. In the whole text it may be two.
         white_runs = [(number, run) for number, text in enumerate(texts) for run in _WHITE_RUNS.finditer(text)]
         pieces = pa.concat_arrays([*split, pa.array([run[0] for _, run in white_runs], pa.string())])

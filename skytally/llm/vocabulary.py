@@ -1,13 +1,21 @@
 """What the tokenizing operators share: where vocabularies lie, how text is split, and a cache of bounded size."""
 
+import functools
 import os
+import re
+import sys
 from collections.abc import Callable, Hashable
 from pathlib import Path
 
+import regex
+import tiktoken
+
 # The pattern by which byte-level BPE vocabularies split text into pieces that no token crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LARGEST_FILE = 64 << 20
+# The last code point of the basic plane, which no version of Unicode assigns.
+_UNASSIGNED = "\uffff"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -25,6 +33,38 @@ def read_vocabulary_file(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+class Splitter:
+    """Cuts a text into the matches of a pattern, just where the tokenizer libraries cut it.
+
+    `regex` may follow a later version of Unicode than they do. Letters and digits that they do not know yet are
+    matched as unassigned characters, so that ids do not depend on which `regex` is installed.
+    """
+
+    def __init__(self, pattern: str = SPLIT_PATTERN):
+        self._pattern, self._unknown = regex.compile(pattern), _unknown_to_tokenizers()
+        # A set of basic characters and a single range for all others is quick to search for.
+        basic = "".join(sorted(letter for letter in self._unknown if letter < _UNASSIGNED))
+        self._suspects = re.compile(f"[{basic}{_UNASSIGNED}-{chr(sys.maxunicode)}]")
+
+    def __call__(self, text: str) -> list[str]:
+        masked = text if text.isascii() else self._suspects.sub(self._mask, text)
+        if masked == text:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
+    def _mask(self, suspect: re.Match) -> str:
+        return _UNASSIGNED if suspect[0] in self._unknown else suspect[0]
+
+
+@functools.cache
+def _unknown_to_tokenizers() -> frozenset[str]:
+    """The letters and digits of `regex` that get lost in an encoding that keeps just letters and digits."""
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    letters = regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1))))
+    sieve = tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(letters).difference(sieve.decode(sieve.encode_ordinary("".join(letters))))
+
+
 class Memo(dict):
     """The results of a function by argument. All are forgotten once their arguments weigh more than `capacity`."""
 

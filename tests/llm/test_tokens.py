@@ -1,9 +1,11 @@
 """The BPE encoder and the prefix counts, against the libraries that define their vocabularies."""
 
 import base64
+import sys
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from skytally.llm.bpe import TreeCodec, decode_tokens, encode_texts
 from skytally.llm.queries import RANKS_FILE, TOKENIZER_FILE, token_budgets, token_round_trip
 from skytally.llm.token_counts import PrefixCounter, chars_within, count_prefix_tokens, tokens_in_prefix, truncated_to
-from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, vocabulary_path
+from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, Splitter, vocabulary_path
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, sha256, stored_rows, unordered
 
 FRAGMENTS = [*" \n\t'aelrsv1!.é日🛫\u00a0\x1c\x85", "  ", "\n\n", "'re", "'ll", " the", "ing", "<|", "<|endoftext|>"]
@@ -55,7 +57,7 @@ def test_encoding_matches_the_library_and_decodes_back(codec, library_encode, te
 def test_joining_is_associative_under_any_ranks(tokens, parts):
     vocabulary = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    codec = TreeCodec(ranks, ".+")
+    codec = TreeCodec(ranks, Splitter(".+"))
     library = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     # The dash merges with nothing, and keeps a whole part from being looked up as one token.
     first, second, third = ("".join(map(chr, codec.encode(f"-{part}")[1:])) for part in parts)
@@ -116,6 +118,15 @@ def test_the_sample_is_counted_as_by_the_library(spark, sample_dir, library_coun
     assert unordered(token_budgets(spark, sample_dir).drop("chars_within_limit")) == unordered(expected)
 
 
+def test_letters_and_digits_of_every_age_are_split_as_by_the_libraries(spark, library_encode, library_count):
+    blocks = regex.findall(r"\p{L}+|\p{N}+", "".join(map(chr, range(sys.maxunicode + 1))))
+    rows = list(enumerate(f"a{block[0]}'s 1{block[-1]}'re.{block[len(block) // 2]}'d" for block in blocks))
+    encoded = encode_texts(spark.createDataFrame(rows, DOCUMENTS), vocabulary_path(RANKS_FILE))
+    counted = count_prefix_tokens(encoded, vocabulary_path(TOKENIZER_FILE))
+    expected = [(doc_id, library_encode(text), library_count(text)) for doc_id, text in rows]
+    assert unordered(counted.select("doc_id", "token_ids", "n_tokens")) == unordered(expected)
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         PrefixCounter(Path(vocabulary_path("word_bpe_49k.json")).read_bytes())
