@@ -8,6 +8,8 @@ side, and deals even the commonest opening over as many tasks as it needs. In th
 each conversation does not share with the one before writes the tree depth-first.
 """
 
+import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from skytally.llm.batches import map_rows, text_or_empty
 from skytally.llm.bpe import TreeCodec
 from skytally.llm.words import Span, merge_spans
+from skytally.sources.storage import materialize, materialize_keys
 
 Turn = tuple[str, str]
 
@@ -30,7 +33,7 @@ _FORMATTED_TURN = re.compile("(.*?)".join(MARKERS), re.DOTALL)
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = pa.struct([*_INTERVAL, ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("conversations", pa.int32())])
 _TURN = pa.struct([("role", pa.string()), ("text", pa.string())])
-_SEQUENCE = [("conv_id", pa.int64()), ("part", pa.int64())]
+_SEQUENCE = [("conv_id", pa.int64()), ("part", pa.int64()), ("n_parts", pa.int64())]
 _TREES = pa.schema(
     [
         ("token_ids", pa.list_(pa.int32())),
@@ -41,6 +44,16 @@ _TREES = pa.schema(
     ]
 )
 _READ_BACK = pa.schema([*_SEQUENCE, ("formatted", pa.string()), ("turns", pa.list_(_TURN)), ("loss_text", pa.string())])
+_DIGESTS = pa.schema(
+    [
+        ("conv_id", pa.int64()),
+        ("n_turns", pa.int64()),
+        ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()),
+        ("loss_sha256", pa.string()),
+        ("formatted_chars", pa.int64()),
+    ]
+)
 
 
 def build_prefix_trees(
@@ -58,7 +71,8 @@ def build_prefix_trees(
     the intervals of its `ancestors`, which are all else that it may attend to, and the number of `conversations`
     through it, by which its loss can be weighted. A new tree is begun before one would exceed `tree_tokens` or
     `tree_members`. Nothing is truncated: a conversation with more tokens has a tree to itself, and every `part_turns`
-    turn numbers it goes on in a new part, which is packed like a conversation of its own.
+    turn numbers it goes on in a new part, which is packed like a conversation of its own. A member names its `part`,
+    and the `n_parts` that its conversation has.
 
     A null role or text is empty. Null turn numbers come first, and equal ones go by role and text; a repeated row is a
     repeated turn. Rows without a `conv_id` are one conversation. Other columns are ignored; no rows give no trees.
@@ -68,7 +82,8 @@ def build_prefix_trees(
     def pack(conversations: Iterator[dict]) -> Iterator[dict]:
         tree = _Tree(shared.value, trained_role)
         for row in conversations:
-            member, said = (row["conv_id"], row["part"]), [(turn["role"], turn["text"]) for turn in row["turns"]]
+            member = row["conv_id"], row["part"], row["n_parts"]
+            said = [(turn["role"], turn["text"]) for turn in row["turns"]]
             if len(tree.members) >= tree_members or not tree.add(member, said, tree_tokens):
                 yield tree.as_row()
                 tree = _Tree(shared.value, trained_role)
@@ -78,30 +93,55 @@ def build_prefix_trees(
 
     part = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0))
     turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    order = F.transform("turns", lambda said: F.xxhash64(said.role, said.text)), "conv_id", "part"
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    keyed = turns.select(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"), turn.alias("said"))
+    in_parts = keyed.select("conv_id", "part").distinct().groupBy("conv_id").count().where("count > 1")
+    in_order = F.transform(F.sort_array(F.collect_list("said")), lambda said: said.dropFields("turn"))
+    conversations = (
+        keyed.groupBy("conv_id", "part")
+        .agg(in_order.alias("turns"))
+        .join(materialize_keys(in_parts.toDF("long_id", "n_parts")), F.expr("conv_id <=> long_id"), "left")
+        .select("conv_id", "part", F.coalesce("n_parts", F.lit(1)).alias("n_parts"), "turns")
     )
+    order = F.transform("turns", lambda said: F.xxhash64(said.role, said.text)), "conv_id", "part"
     return map_rows(conversations.repartitionByRange(*order).sortWithinPartitions(*order), pack, _TREES)
 
 
 def read_conversations(trees: DataFrame, ranks_path: str) -> DataFrame:
     """What a model sees of each conversation, worked out from the trees' tokens, intervals and masks alone.
 
-    Gives `conv_id`, the `formatted` text, the `turns` parsed from it, and the unescaped `loss_text` under the mask.
+    Gives a row for each member: `conv_id`, `part`, `n_parts`, the `formatted` text, the `turns` parsed from it, and the
+    unescaped `loss_text` under the mask. Nothing is shuffled.
     """
     shared = trees.sparkSession.sparkContext.broadcast(TreeCodec.from_file(ranks_path))
 
     def unpack(rows: Iterator[dict]) -> Iterator[dict]:
         return (_read_member(shared.value, tree, member) for tree in rows for member in tree["members"])
 
-    parts = map_rows(trees.select("token_ids", "loss_mask", "nodes", "members"), unpack, _READ_BACK)
-    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "turns", "loss_text")))
-    return parts.groupBy("conv_id").agg(
-        F.array_join(in_order.formatted, "").alias("formatted"),
-        F.flatten(in_order.turns).alias("turns"),
-        F.array_join(in_order.loss_text, "").alias("loss_text"),
+    return map_rows(trees.select("token_ids", "loss_mask", "nodes", "members"), unpack, _READ_BACK)
+
+
+def digest_conversations(parts: DataFrame) -> DataFrame:
+    """Sum up the rows of `read_conversations` for each `conv_id`, so that they can be held against the source.
+
+    Gives `n_turns`, `turns_sha256` (of each role and text, followed by a line break), `loss_chars`, `loss_sha256` and
+    `formatted_chars`. A conversation of one part is digested where it is. Only the parts of longer ones are shuffled,
+    to pass through the digests in order, so no conversation is ever held whole.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    is_long = F.col("n_parts") > 1
+    described = materialize(
+        parts.withColumn("lines", F.array_join(lines, "")).select(
+            *(name for name, _ in _SEQUENCE),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2("lines", 256).alias("turns_sha256"),
+            F.length("loss_text").cast("long").alias("loss_chars"),
+            F.sha2("loss_text", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            *(F.when(is_long, F.col(name)).alias(name) for name in ("lines", "loss_text")),
+        )
     )
+    in_order = described.where(is_long).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return described.where(~is_long).select(_DIGESTS.names).union(map_rows(in_order, _running_digests, _DIGESTS))
 
 
 def escape(text: str) -> str:
@@ -177,6 +217,17 @@ def _read_member(codec: TreeCodec, tree: dict, member: dict) -> dict:
     }
 
 
+def _running_digests(parts: Iterator[dict]) -> Iterator[dict]:
+    for conv_id, of_one_conversation in itertools.groupby(parts, key=lambda part: part["conv_id"]):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+        for part in of_one_conversation:
+            turns.update(part["lines"].encode())
+            loss.update(part["loss_text"].encode())
+            sums = {name: total + part[name] for name, total in sums.items()}
+        yield sums | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
 def _spell(codec: TreeCodec, ids: np.ndarray) -> str:
     tokens, parts, start = ids.tolist(), [], 0
     for at in np.flatnonzero(ids >= codec.first_free_id).tolist():

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.bpe import encode_texts
-from skytally.llm.chat import build_prefix_trees, read_conversations
+from skytally.llm.chat import build_prefix_trees, digest_conversations, read_conversations
 from skytally.llm.decontamination import find_benchmark_passages
 from skytally.llm.near_duplicates import near_duplicate_classes
 from skytally.llm.quality import judge_quality, measure_texts
@@ -49,15 +49,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack conversations into prefix trees, and return digests of what can be read back from these for each."""
     ranks = vocabulary_path(RANKS_FILE, tokenizer_dir)
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_conversations(build_prefix_trees(turns, ranks), ranks).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digest_conversations(read_conversations(build_prefix_trees(turns, ranks), ranks))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from skytally.llm.chat import MARKERS, build_prefix_trees, escape, read_conversations, unescape
+from skytally.llm.chat import MARKERS, build_prefix_trees, digest_conversations, escape, read_conversations, unescape
 from skytally.llm.queries import RANKS_FILE, chat_round_trip
 from skytally.llm.vocabulary import vocabulary_path
 from tests.llm.corpus import prose, sha256, stored_rows, unordered
@@ -67,11 +67,21 @@ def test_a_common_opening_is_dealt_over_bounded_trees(trees_of):
     assert len(trees) < 25
 
 
-def test_a_conversation_in_parts_is_read_back_whole(trees_of):
+def test_a_long_conversation_is_read_back_in_parts(trees_of):
     trees = trees_of(chat(1, "a", "b</turn>", "c", "<", "e", "says>"), part_turns=2)
-    (read,) = read_conversations(trees, vocabulary_path(RANKS_FILE)).collect()
-    assert (trees.count(), read.loss_text) == (3, "b</turn><says>")
-    assert read.formatted.startswith(r"<turn>user<says>a</turn><turn>assistant<says>b<\/turn></turn><turn>user<says>c")
+    parts = sorted(read_conversations(trees, vocabulary_path(RANKS_FILE)).collect())
+    assert [(part.n_parts, part.loss_text) for part in parts] == [(3, "b</turn>"), (3, "<"), (3, "says>")]
+    assert parts[0].formatted == r"<turn>user<says>a</turn><turn>assistant<says>b<\/turn></turn>"
+
+
+def test_digests_do_not_depend_on_the_size_of_the_parts(trees_of):
+    rows = chat(1, *prose(1, 500)) + chat(None, *prose(2, 30)) + chat(2, "short", "one") + [(3, 99, "assistant", "é")]
+    small, large = (
+        unordered(digest_conversations(read_conversations(trees_of(rows, part_turns=size), vocabulary_path(RANKS_FILE))))
+        for size in (7, 1_000)
+    )
+    assert small == large
+    assert unordered(row[:-1] for row in small) == unordered(digests(rows))
 
 
 def test_odd_turns_make_the_round_trip(spark):
