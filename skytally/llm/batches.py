@@ -102,7 +102,8 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 
     The key comes out as an aggregate. That gives this side a shuffle of its own, which Spark needs to split a hot key.
     """
-    return rows.groupBy(F.col(key).alias("group")).agg(F.max(key).alias(key), *aggregates).drop("group")
+    group = spare_name(rows, "group")
+    return rows.groupBy(F.col(key).alias(group)).agg(F.max(key).alias(key), *aggregates).drop(group)
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

@@ -29,9 +29,9 @@ def fit_mcd(points: DataFrame, floors: Sequence[float], support: float = 0.75, t
     """
     if not 0.5 <= support < 1 or min(floors) <= 0:
         raise ValueError("the support must be at least 0.5 and below 1, and every floor positive")
-    fits, progress = materialize_and_measure(_starts(points, floors), moving=F.count_if("moving"))
+    fits, progress = materialize_and_measure(starting_fits(points, floors), moving=F.count_if("moving"))
     while progress["moving"]:
-        stepped = _concentrate(points, fits.where("moving"), floors, support)
+        stepped = concentrate(points, fits.where("moving"), floors, support)
         stepped = stepped.withColumn("moving", F.col("log_determinant") < F.col("previous") - tolerance)
         fits = fits.where("NOT moving").unionByName(stepped.select(fits.columns))
         fits, progress = materialize_and_measure(fits.hint("rebalance", "group"), moving=F.count_if("moving"))
@@ -50,7 +50,7 @@ def squared_distance(point: str, centre: str, precision: str, dimensions: int) -
     return F.greatest(F.expr(" + ".join(terms)), F.lit(0.0))
 
 
-def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
+def starting_fits(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """The mean with the plain covariance, and the coordinates' medians with the floors alone."""
     dimensions = len(floors)
     means = [F.expr(f"avg({term}) AS {name}") for name, term in _moments(dimensions).items()]
@@ -77,19 +77,22 @@ def _medians(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     )
 
 
-def _concentrate(points: DataFrame, fits: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+def concentrate(points: DataFrame, fits: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """One step. The outermost shell that is needed counts by the fraction of it that fills the support."""
     dimensions, moments = len(floors), _moments(len(floors))
     distance = squared_distance("point", "centre", "precision", dimensions)
+    # Grouping by the join's own key would tie the sums to the join's partitions, and keep Spark from splitting one.
+    fit = F.struct("group", "start").alias("fit")
     shells = (
         points.join(fits, "group")
-        .groupBy("group", "start", F.floor(_SHELLS_PER_DOUBLING * F.log2(distance + 0.25)).alias("shell"))
+        .groupBy(fit, F.floor(_SHELLS_PER_DOUBLING * F.log2(distance + 0.25)).alias("shell"))
         .agg(
             F.count("*").alias("members"),
             F.max("size").alias("size"),
             F.max("log_determinant").alias("previous"),
             *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()),
         )
+        .select("fit.*", "*")
     )
     inside = F.sum("members").over(Window.partitionBy("group", "start").orderBy("shell")) - F.col("members")
     taken = F.least("members", F.ceil(support * F.col("size")) - inside)
