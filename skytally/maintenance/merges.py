@@ -1,6 +1,8 @@
 """Folding topic messages into stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import parse_iso
@@ -60,13 +62,8 @@ def seed_flight_state(table: KeyedTable, flights: DataFrame) -> None:
 
 def upsert_flight_state(table: KeyedTable, messages: DataFrame) -> DataFrame:
     """Store each flight's newest message if it is newer than the stored state. Returns the table with `change`."""
-    reports = flight_reports(messages, *FLIGHT_FIELDS)
-    newer = (
-        first_per_group(reports, ["id"], [F.desc("time"), F.desc("msg_offset")])
-        .join(table.read().select("id", F.col("time").alias("stored_time")), "id", "left")
-        .where(F.col("stored_time").isNull() | (F.col("time") > F.col("stored_time")))
-    )
-    return _upsert(table, newer)
+    newest = first_per_group(flight_reports(messages, *FLIGHT_FIELDS), ["id"], [F.desc("time"), F.desc("msg_offset")])
+    return _upsert(table, newest, ["time"], F.col("time") > F.col("stored.time"))
 
 
 def airport_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -89,14 +86,19 @@ def upsert_airports(table: KeyedTable, messages: DataFrame) -> DataFrame:
     )
     newest_first = [F.desc_nulls_last("published_at"), F.desc("msg_offset")]
     newest = first_per_group(without_markers(decoded, "iata"), ["iata"], newest_first)
-    return _upsert(table, newest.select(*AIRPORT.names).subtract(table.read()))
+    return _upsert(table, newest, AIRPORT.names, F.struct(*AIRPORT.names) != F.col("stored"))
 
 
-def _upsert(table: KeyedTable, changed: DataFrame) -> DataFrame:
-    """Write rows that are new or differ, and tell for each row of the table if it was inserted, updated or kept."""
-    before = table.read()
-    table.upsert(changed, table.next_version())
-    row = F.struct(*table.schema.names)
-    change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == row, "kept").otherwise("updated")
-    compared = table.read().join(before.select(*table.keys, row.alias("before")), list(table.keys), "left")
-    return compared.withColumn("change", change).drop("before")
+def _upsert(table: KeyedTable, candidates: DataFrame, compared: Sequence[str], replaces: Column) -> DataFrame:
+    """Write the candidates that count, and tell for each row of the table if it was inserted, updated or kept.
+
+    One counts if its key is new, or if it `replaces` the struct `stored` of the old row's `compared` columns. The join
+    that decides this also labels the change, so the new table is never compared with the old one.
+    """
+    keys = list(table.keys)
+    stored = table.read().select(*keys, F.struct(*compared).alias("stored"))
+    change = F.when(F.isnull("stored"), "inserted").when(replaces, "updated").alias("change")
+    changes = candidates.join(stored, keys, "left").select(*table.schema.names, change)
+    changes = materialize(changes.dropna(subset="change"))
+    table.upsert(changes, table.next_version())
+    return table.read().join(changes.select(*keys, "change"), keys, "left").fillna({"change": "kept"})
