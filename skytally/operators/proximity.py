@@ -22,7 +22,7 @@ def nearby_pairs(
 
     Each row is filed in the grid cells within half a reach of it, so rows within reach always share a cell.
     Cells with a single owner are skipped, and the comparisons of a crowded cell are cut into blocks that
-    different tasks take.
+    different tasks take. `rows` is read twice, and only those in shared cells are shuffled and stored, equal ones once.
     """
     filed = _file_in_cells(rows, axes)
     owner_hash = F.xxhash64(f"row.{owner}")
@@ -32,7 +32,7 @@ def nearby_pairs(
         .where("shared")
         .select("cell", F.ceil(F.col("rows") / rows_per_block).alias("blocks"))
     )
-    shared = materialize(filed.join(materialize(census), "cell"))
+    shared = materialize(filed.join(materialize(census), "cell").distinct())
 
     own_block = F.pmod(F.xxhash64("row"), "blocks")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -47,7 +47,7 @@ def _file_in_cells(rows: DataFrame, axes: Sequence[tuple[Column, float]]) -> Dat
     """One copy of a row per cell that it touches. A collision of cell hashes only adds candidates."""
     scaled = {f"_axis{number}": value / (reach * _CELL_REACHES) for number, (value, reach) in enumerate(axes)}
     margin = 0.5001 / _CELL_REACHES
-    filed = materialize(rows.withColumns(scaled))
+    filed = rows.withColumns(scaled)
     for axis in scaled:
         touched = F.sequence(F.floor(F.col(axis) - margin), F.floor(F.col(axis) + margin))
         filed = filed.withColumn(axis, F.explode(touched))

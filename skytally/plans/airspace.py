@@ -89,7 +89,6 @@ def close_encounters(
         located(timed_observations(flights).where(is_airborne()))
         .select("id", "time", "latitude", "longitude", to_number("altitude").alias("altitude"))
         .where(F.col("altitude") >= min_altitude)
-        .distinct()
     )
     space = [(axis * EARTH_RADIUS_KM, km) for axis in Vector.at("latitude", "longitude")]
     candidates = nearby_pairs(reports, "id", [*space, (F.col("time"), max(seconds, 1)), (F.col("altitude"), feet)])
