@@ -9,7 +9,6 @@ anew and keeps its outermost tokens, every two neighbours come from some encodin
 Halves and windows recur far more often than whole words, so most nodes of a tree are found in a cache.
 """
 
-import base64
 import heapq
 from collections.abc import Sequence
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import over_texts, with_fields
-from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, Splitter, read_vocabulary_file
+from skytally.llm.vocabulary import SPLIT_PATTERN, Memo, Splitter, read_ranks
 from skytally.llm.words import offsets_of
 from skytally.shipping import ship_package
 
@@ -83,16 +82,14 @@ class TreeCodec:
         self._pieces = Memo(self._encode_piece, _CACHED_LENGTH)
         self._nodes = Memo(self._encode_halves, _CACHED_LENGTH // 3)
         self._windows = Memo(lambda window: self._merge(self.decode([*map(ord, window)])), _CACHED_LENGTH // 3)
-        self.first_free_id = max(ranks.values()) + 1
 
     def __reduce__(self):
         return TreeCodec, (self._ranks, self._split)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "TreeCodec":
-        """Load a file with a token in base64 and its rank on each line."""
-        lines = (line.split() for line in read_vocabulary_file(path).splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, Splitter(pattern))
+        """Load a `.tiktoken` rank file."""
+        return cls(read_ranks(path), Splitter(pattern))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No token crosses from one piece to the next, so there a join is plain concatenation."""

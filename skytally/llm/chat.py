@@ -15,11 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.batches import map_rows, text_or_empty
 from skytally.llm.bpe import TreeCodec
+from skytally.llm.vocabulary import SPLIT_PATTERN, Splitter, read_ranks
 from skytally.llm.words import Span, merge_spans
 from skytally.sources.storage import materialize, materialize_keys
 
@@ -29,6 +31,8 @@ MARKERS = ("<turn>", "<says>", "</turn>")
 _REST_OF_MARKER = rf"(?=\\*(?:{'|'.join(marker[1:] for marker in MARKERS)}))"
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_REST_OF_MARKER}"), re.compile(rf"<\\{_REST_OF_MARKER}")
 _FORMATTED_TURN = re.compile("(.*?)".join(MARKERS), re.DOTALL)
+# The matcher in tiktoken overflows on very long runs of white space, so longer texts get the same ids from TreeCodec.
+_LONGEST_FOR_TIKTOKEN = 100_000
 
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = pa.struct([*_INTERVAL, ("ancestors", pa.list_(pa.struct(_INTERVAL))), ("conversations", pa.int32())])
@@ -77,7 +81,7 @@ def build_prefix_trees(
     A null role or text is empty. Null turn numbers come first, and equal ones go by role and text; a repeated row is a
     repeated turn. Rows without a `conv_id` are one conversation. Other columns are ignored; no rows give no trees.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(TreeCodec.from_file(ranks_path))
+    shared = turns.sparkSession.sparkContext.broadcast(_ChatCodec(ranks_path))
 
     def pack(conversations: Iterator[dict]) -> Iterator[dict]:
         tree = _Tree(shared.value, trained_role)
@@ -112,7 +116,7 @@ def read_conversations(trees: DataFrame, ranks_path: str) -> DataFrame:
     Gives a row for each member: `conv_id`, `part`, `n_parts`, the `formatted` text, the `turns` parsed from it, and the
     unescaped `loss_text` under the mask. Nothing is shuffled.
     """
-    shared = trees.sparkSession.sparkContext.broadcast(TreeCodec.from_file(ranks_path))
+    shared = trees.sparkSession.sparkContext.broadcast(_ChatCodec(ranks_path))
 
     def unpack(rows: Iterator[dict]) -> Iterator[dict]:
         return (_read_member(shared.value, tree, member) for tree in rows for member in tree["members"])
@@ -154,10 +158,30 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub("<", text)
 
 
+class _ChatCodec:
+    """The tokens of a rank file, followed by one for each marker."""
+
+    def __init__(self, ranks_path: str):
+        ranks = read_ranks(ranks_path)
+        self.marker_ids = dict(zip(MARKERS, itertools.count(max(ranks.values()) + 1)))
+        self._for_long_texts = TreeCodec(ranks, Splitter())
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.marker_ids
+        )
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) > _LONGEST_FOR_TIKTOKEN:
+            return self._for_long_texts.encode(text).tolist()
+        return self._encoding.encode_ordinary(text)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self._encoding.decode(ids.tolist(), errors="strict")
+
+
 class _Tree:
     """A tree that grows depth-first. Only the path of the conversation added last can still be shared."""
 
-    def __init__(self, codec: TreeCodec, trained_role: str):
+    def __init__(self, codec: _ChatCodec, trained_role: str):
         self._codec, self._trained_role = codec, trained_role
         self._token_ids, self._position_ids, self._loss_mask, self._nodes, self.members = [], [], [], [], []
         self._path: list[tuple[Turn, int]] = []
@@ -187,8 +211,8 @@ class _Tree:
         return dict(zip(_TREES.names, columns))
 
     def _render(self, turn: Turn) -> tuple[list[int], list[bool]]:
-        role, text = (self._codec.encode(escape(field)).tolist() for field in turn)
-        opens, says, closes = range(self._codec.first_free_id, self._codec.first_free_id + len(MARKERS))
+        role, text = (self._codec.encode(escape(field)) for field in turn)
+        opens, says, closes = self._codec.marker_ids.values()
         mask = [False] * (len(role) + 2) + [turn[0] == self._trained_role] * len(text) + [False]
         return [opens, *role, says, *text, closes], mask
 
@@ -204,16 +228,16 @@ class _Tree:
         self._loss_mask += mask
 
 
-def _read_member(codec: TreeCodec, tree: dict, member: dict) -> dict:
+def _read_member(codec: _ChatCodec, tree: dict, member: dict) -> dict:
     last = tree["nodes"][member["last_node"]]
     visible = [slice(interval["start"], interval["end"]) for interval in (*last["ancestors"], last)]
     ids, mask = (np.concatenate([tree[name][part] for part in visible]) for name in ("token_ids", "loss_mask"))
-    formatted = _spell(codec, ids)
+    formatted = codec.decode(ids)
     trained_runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
     return member | {
         "formatted": formatted,
         "turns": [(unescape(role), unescape(text)) for role, text in _FORMATTED_TURN.findall(formatted)],
-        "loss_text": "".join(unescape(_spell(codec, ids[start:end])) for start, end in trained_runs),
+        "loss_text": "".join(unescape(codec.decode(ids[start:end])) for start, end in trained_runs),
     }
 
 
@@ -226,11 +250,3 @@ def _running_digests(parts: Iterator[dict]) -> Iterator[dict]:
             loss.update(part["loss_text"].encode())
             sums = {name: total + part[name] for name, total in sums.items()}
         yield sums | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-
-
-def _spell(codec: TreeCodec, ids: np.ndarray) -> str:
-    tokens, parts, start = ids.tolist(), [], 0
-    for at in np.flatnonzero(ids >= codec.first_free_id).tolist():
-        parts += codec.decode(tokens[start:at]).decode(), MARKERS[tokens[at] - codec.first_free_id]
-        start = at + 1
-    return "".join(parts) + codec.decode(tokens[start:]).decode()

@@ -1,5 +1,6 @@
 """What the tokenizing operators share: where vocabularies lie, how text is split, and a cache of bounded size."""
 
+import base64
 import functools
 import os
 import re
@@ -33,6 +34,12 @@ def read_vocabulary_file(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Read a `.tiktoken` file, which has a token in base64 and its rank on each line."""
+    lines = (line.split() for line in read_vocabulary_file(path).splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class Splitter:
     """Cuts a text into the matches of a pattern, just where the tokenizer libraries cut it.
 

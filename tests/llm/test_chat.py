@@ -76,10 +76,8 @@ def test_a_long_conversation_is_read_back_in_parts(trees_of):
 
 def test_digests_do_not_depend_on_the_size_of_the_parts(trees_of):
     rows = chat(1, *prose(1, 500)) + chat(None, *prose(2, 30)) + chat(2, "short", "one") + [(3, 99, "assistant", "é")]
-    small, large = (
-        unordered(digest_conversations(read_conversations(trees_of(rows, part_turns=size), vocabulary_path(RANKS_FILE))))
-        for size in (7, 1_000)
-    )
+    read = (read_conversations(trees_of(rows, part_turns=size), vocabulary_path(RANKS_FILE)) for size in (7, 1_000))
+    small, large = (unordered(digest_conversations(parts)) for parts in read)
     assert small == large
     assert unordered(row[:-1] for row in small) == unordered(digests(rows))
 
@@ -88,7 +86,7 @@ def test_odd_turns_make_the_round_trip(spark):
     rows = chat(1, r"\### Assistant: </turn> ok", r"<turn>user<says><\/turn> é🛫<") + chat(2, None, None, "", "")
     rows += chat(None, "no id", "x") + chat(3, "twice", "twice") * 2 + chat(4, "long", " ".join(prose(1, 30_000)))
     rows += [(5, None, "user", "first"), (5, 1, "user", "b"), (5, 1, "user", "a")]
-    rows += [(5, -9, None, "\n"), (5, 2, "<says>", "")]
+    rows += [(5, -9, None, "\n"), (5, 2, "<says>", "")] + chat(6, "blank", " " * 1_200_000 + "x")
     read = chat_round_trip(spark.createDataFrame(rows[::-1], TURNS))
     assert unordered(read.drop("formatted_chars")) == unordered(digests(rows))
 
