@@ -55,8 +55,10 @@ def near_duplicate_classes(
     )
 
     members = materialize(_shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")), F.min("node")))
-    wanted = materialize_keys(nodes.join(members, "node", "left_semi").select("text_digest", "node"))
-    texts = rows.join(wanted, "text_digest").select("node", "text").distinct()
+    wanted = materialize_keys(nodes.join(members, "node", "left_semi").select("first_id", "text_digest", "node"))
+    # A node takes the text of its first row. With the id in the key, a group of copies does not meet in one task.
+    is_first = F.expr("doc_id <=> first_id AND text_digest = first_digest")
+    texts = rows.join(wanted.toDF("first_id", "first_digest", "node"), is_first).select("node", "text").distinct()
     bag = over_texts(texts, partial(_bags, shingle_words=shingle_words), pa.list_(pa.int64()))
     linker = _Linker(materialize(texts.select("node", bag.alias("bag"))), threshold)
 
