@@ -3,9 +3,10 @@
 A turn is written `<turn>role<says>text</turn>`, and each marker is one token beyond the vocabulary. In roles and
 texts, whatever looks like a marker gets one more backslash after its "<", which can always be undone.
 
-Conversations are sorted by their turns across the cluster. That puts those with the longest common opening side by
-side, and deals even the commonest opening over as many tasks as it needs. In that order, appending to a tree what
-each conversation does not share with the one before writes the tree depth-first.
+Conversations that share their first turn are sorted by their turns across the cluster. That puts those with the
+longest common opening side by side, and deals even the commonest opening over as many tasks as it needs. In that
+order, appending to a tree what each conversation does not share with the one before writes the tree depth-first.
+All others are trees without a branch, and are packed where their turns came together.
 """
 
 import hashlib
@@ -16,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import map_rows, text_or_empty
+from skytally.llm.batches import map_rows, per_key, text_or_empty
 from skytally.llm.bpe import TreeCodec
 from skytally.llm.vocabulary import SPLIT_PATTERN, Splitter, read_ranks
 from skytally.llm.words import Span, merge_spans
@@ -97,17 +98,28 @@ def build_prefix_trees(
 
     part = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0))
     turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    keyed = turns.select(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"), turn.alias("said"))
-    in_parts = keyed.select("conv_id", "part").distinct().groupBy("conv_id").count().where("count > 1")
-    in_order = F.transform(F.sort_array(F.collect_list("said")), lambda said: said.dropFields("turn"))
-    conversations = (
-        keyed.groupBy("conv_id", "part")
-        .agg(in_order.alias("turns"))
-        .join(materialize_keys(in_parts.toDF("long_id", "n_parts")), F.expr("conv_id <=> long_id"), "left")
-        .select("conv_id", "part", F.coalesce("n_parts", F.lit(1)).alias("n_parts"), "turns")
-    )
-    order = F.transform("turns", lambda said: F.xxhash64(said.role, said.text)), "conv_id", "part"
-    return map_rows(conversations.repartitionByRange(*order).sortWithinPartitions(*order), pack, _TREES)
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"))
+    keyed = turns.select(key.alias("key"), turn.alias("said"))
+
+    openings = materialize(_openings(keyed))
+    common = per_key(openings, "opening", F.count("*").alias("count")).where("count > 1")
+    sharing = materialize_keys(openings.join(common, "opening", "left_semi").select("key"))
+    in_parts = openings.groupBy("key.conv_id").agg(F.count_distinct("key.part").alias("n_parts"))
+    in_parts = materialize_keys(in_parts.where("n_parts > 1"))
+
+    def conversations(how: str) -> DataFrame:
+        in_order = F.transform(F.sort_array(F.collect_list("said")), lambda said: said.dropFields("turn"))
+        return (
+            keyed.groupBy("key")
+            .agg(in_order.alias("turns"))
+            .join(sharing, "key", how)
+            .join(in_parts, F.expr("key.conv_id <=> conv_id"), "left")
+            .select("key.*", F.coalesce("n_parts", F.lit(1)).alias("n_parts"), "turns")
+        )
+
+    order = F.transform("turns", _turn_hash), "conv_id", "part"
+    side_by_side = conversations("left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_rows(side_by_side, pack, _TREES).union(map_rows(conversations("left_anti"), pack, _TREES))
 
 
 def read_conversations(trees: DataFrame, ranks_path: str) -> DataFrame:
@@ -158,6 +170,17 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub("<", text)
 
 
+def _turn_hash(said: Column) -> Column:
+    return F.xxhash64(said.role, said.text)
+
+
+def _openings(keyed: DataFrame) -> DataFrame:
+    """The hash of each key's first turn, or of all the turns that tie for first. No text is shuffled."""
+    hashed = keyed.select("key", "said.turn", _turn_hash(F.col("said")).alias("opening"))
+    place = F.rank().over(Window.partitionBy("key").orderBy("turn"))
+    return hashed.withColumn("place", place).where("place = 1").select("key", "opening").distinct()
+
+
 class _ChatCodec:
     """The tokens of a rank file, followed by one for each marker."""
 

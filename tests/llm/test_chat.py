@@ -59,6 +59,12 @@ def test_shared_turns_are_emitted_once_and_branches_see_only_their_ancestors(tre
         assert below == list(range(number + 1, number + 1 + len(below))), "descendants must follow their node directly"
 
 
+def test_an_opening_is_shared_despite_tied_turn_numbers_and_null_ids(trees_of):
+    rows = chat(None, "a", "x") + [(1, 7, "user", text) for text in "dcba"] + chat(2, "b") + chat(3, "alone")
+    members = [{member.conv_id for member in tree.members} for tree in trees_of(rows).collect()]
+    assert len(members) == 3 and {None, 1} in members
+
+
 def test_a_common_opening_is_dealt_over_bounded_trees(trees_of):
     rows = [row for conv_id in range(300) for row in chat(conv_id, "hi", f"answer {max(conv_id, 150)}")]
     trees = trees_of(rows, tree_tokens=200, tree_members=50).collect()
