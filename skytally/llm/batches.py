@@ -44,6 +44,9 @@ def over_texts(
             for start, end in _batch_bounds(sizes, batch_bytes):
                 result = compute(*arrival[start:end].flatten())
                 yield result if isinstance(result, pa.Array) else pa.array(result, result_type)
+            # Workers outlive their tasks, and Arrow's allocator would keep their largest need ever for them.
+            del arrival
+            pa.default_memory_pool().release_unused()
 
     arguments = (column.alias(f"argument{place}") for place, column in enumerate((text_or_empty(text), *more)))
     return F.arrow_udf(in_batches, from_arrow_type(result_type))(F.struct(*arguments))
