@@ -31,9 +31,9 @@ ENCODERS = {
 FRAGMENTS = ["PassWord", "toKen", "api_key", "ſecret", *"\"' :=é\n", "AKIA", "A1B2C3", "0123456789abcdef", "x"]
 
 
-def in_plain_sight(text):
+def in_plain_sight(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(match.span(2), 0) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
+    found = [(match.span(group), 0) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 8]
     found += [(match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     found += [(match.span(), 2) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return [(KINDS[kind], *span) for span, kind in sorted(found, key=lambda item: (item[0][0], item[1]))]
@@ -109,10 +109,24 @@ def test_redaction_covers_every_secret_and_leaves_other_rows_alone(spark):
     assert unordered(scanned.select("doc_id", "redacted_text")) == unordered(ODD_ROWS + list(enumerate(clean)))
 
 
+def test_findings_list_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        (f"é🛫 {ASSIGNMENT}", (1, 0, 0), "assign:3:25", ""),
+        (f'"Token" : "{"ab12" * 8}"', (1, 0, 1), "assign:1:43,hex:11:43", ""),
+        (f"AKIA{'X' * 12}TOKEN=made-up-value", (1, 1, 0), "access:0:21,assign:16:35", ""),
+        (f"secret=short {ASSIGNMENT} token%3Dmade-up-value", (1, 0, 0), "assign:13:35", ",url_assign:44:57"),
+    ]
+    texts = [(doc_id, text) for doc_id, (text, *_) in enumerate(cases)]
+    spark.createDataFrame(texts, DOCUMENTS).write.parquet(f"{tmp_path}/documents")
+    expected = [(doc_id, *counts, sha256(plain), plain + more) for doc_id, (_, counts, plain, more) in enumerate(cases)]
+    assert unordered(secret_findings(spark, str(tmp_path))) == unordered(expected)
+
+
 def test_the_sample_matches_the_definition(spark, sample_dir):
     expected = []
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
-        found = in_plain_sight(text)
+        found = in_plain_sight(text, group=0)
         listed = ",".join(":".join(map(str, secret)) for secret in found)
         expected.append((doc_id, *([kind for kind, *_ in found].count(name) for name in KINDS), sha256(listed), listed))
     assert any(row[-1] for row in expected)
