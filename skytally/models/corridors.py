@@ -6,6 +6,7 @@ bow, the height of the arch that fits a track best, and corridors that turn out
 never compared with each other, so the work per track is the same on the busiest route as on any other.
 """
 
+import functools
 import itertools
 import math
 
@@ -49,18 +50,32 @@ def route_corridors(
     summary, misfit = [_centre_line(), F.avg("bow").alias("bow"), F.count("*").alias("flights"), seen], _misfit()
     near_route = F.forall("line", lambda offset: F.abs(offset) <= _WIDEST_BOW)
     is_usual = (F.col("flights") >= min_flights) & (F.col("stations") >= min_stations) & near_route
+    assignments = []
     # Each pass lowers the tracks' total misfit or ends a corridor, so the passes come to an end.
     for passes in itertools.count():
         corridors = _without_twins(tracks.dropna(subset="band").groupBy(*_CORRIDOR).agg(*summary), band_width / 2)
         # The first pass lets the bands that were cut too fine gather their tracks, before they are judged.
         assigned = _assign(tracks, corridors.where(is_usual) if passes else corridors, band_width)
         tracks, found = materialize_and_measure(assigned, moved=F.count_if("moved"))
-        if passes and not found["moved"]:
-            break
+        if passes:
+            assignments.append(tracks.withColumn("pass", F.lit(passes)))
+            if not found["moved"]:
+                break
+            tracks = _on_unsettled_routes(tracks)
 
+    tracks = materialize(first_per_group(functools.reduce(DataFrame.union, assignments), _TRACK, [F.desc("pass")]))
     corridors = tracks.groupBy(*_CORRIDOR).agg(*summary)
     spreads = tracks.join(corridors, _CORRIDOR).groupBy(*_CORRIDOR).agg(F.sqrt(F.avg(misfit)).alias("spread"))
-    return _describe(corridors.join(spreads, _CORRIDOR, "left").join(frames, ROUTE))
+    # Corridors are shuffled by route to be numbered, so broadcasting these tables would save little.
+    return _describe(corridors.join(spreads.hint("merge"), _CORRIDOR, "left").join(frames.hint("merge"), ROUTE))
+
+
+def _on_unsettled_routes(tracks: DataFrame) -> DataFrame:
+    """All tracks of the routes on which one has just `moved`. On any other route a further pass changes nothing.
+
+    A few busy routes need many passes, and the corridors of the rest must not be computed and sent out for each.
+    """
+    return tracks.join(tracks.where("moved").select(*ROUTE).distinct(), ROUTE, "left_semi")
 
 
 def _assign(tracks: DataFrame, corridors: DataFrame, max_distance: float) -> DataFrame:

@@ -14,6 +14,7 @@ from skytally.models.corridors import route_corridors
 from skytally.models.destination import predict_destinations
 from skytally.models.phases import MOTION, cluster_flight_phases
 from skytally.models.time_to_landing import predict_time_to_landing
+from skytally.sources.storage import materialize_and_measure
 from skytally.sources.tables import read_table, read_tables
 from tests.support import airports, flight, frame, rows_of, view_rows
 
@@ -199,6 +200,25 @@ def test_stray_fragments_are_unassigned_and_make_no_corridor(spark):
     assert rows_of(found.selectExpr("corridor", "flights", "path IS NULL")) == [(None, 5, True), (1, 4, False)]
 
 
+def test_a_settled_route_leaves_the_passes_and_keeps_its_corridor(spark, monkeypatch):
+    tracks_per_pass = []
+
+    def counting(tracks, **measures):
+        stored, found = materialize_and_measure(tracks, tracks=F.count("*"), **measures)
+        tracks_per_pass.append(found["tracks"])
+        return stored, found
+
+    monkeypatch.setattr("skytally.models.corridors.materialize_and_measure", counting)
+    back = {"origin_airport_iata": "EST", "destination_airport_iata": "WST"}
+    rows = [row | back for number in range(6) for row in crossing(f"back{number}", arch(1))]
+    rows += [row for number in range(3) for row in crossing(f"usual{number}", arch(1))] + crossing("alone", arch(-2))
+    found = route_corridors(frame(spark, "flights", rows), frame(spark, "airports", PACIFIC))
+
+    expected = [("EST", 1, 6), ("WST", None, 1), ("WST", 1, 3)]
+    assert rows_of(found, "origin_airport_iata", "corridor", "flights") == expected
+    assert tracks_per_pass == [10, 10, 4]
+
+
 def test_real_corridors_have_support_and_stay_near_their_route(spark, large_dir):
     found = route_corridors(*read_tables(spark, large_dir, "flights", "airports"))
     corridors = found.dropna(subset="corridor").collect()
