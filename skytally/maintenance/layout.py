@@ -94,11 +94,13 @@ def compact(
 
     # A condition on the plan lets Spark skip the other hours' folders while the job runs.
     plan = plan.where("files > 0")
+    # The plan has one row per hour. A shuffled join with it would gather each hour in one task, however large it is.
+    tasks = F.broadcast(plan)
     lot = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    landed = spark.read.schema(LANDED_FLIGHT).parquet(source).withColumn("lot", lot).join(plan, hour)
+    landed = spark.read.schema(LANDED_FLIGHT).parquet(source).withColumn("lot", lot).join(tasks, hour)
     merged = read_if_present(spark, merged_rows_path(target), LANDED_FLIGHT)
     landed_since = landed.join(merged, [*hour, "id", "time"], "left_semi").select(merged.columns)
-    rows = landed.unionByName(merged.subtract(landed_since).withColumn("lot", F.hash("id", "time")).join(plan, hour))
+    rows = landed.unionByName(merged.subtract(landed_since).withColumn("lot", F.hash("id", "time")).join(tasks, hour))
     dealt = rows.repartitionById(total["files"], (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
     overwrite_partitions(dealt.select(*LANDED_FLIGHT.names), target, hour, gather=False)
     done.upsert(plan, done.next_version())

@@ -2,13 +2,14 @@
 
 import json
 import math
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally.queries.sql import shared_view
@@ -111,6 +112,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def record_shuffles(monkeypatch) -> dict[str, int]:
+    """A record that receives, by path, the number of shuffles that each Parquet write plans."""
+    shuffles, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, *arguments, **options):
+        shuffles[path] = len(re.findall(r"\bExchange ", physical_plan(writer._df)))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return shuffles
+
+
 def _in_utc(value):
     return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
 

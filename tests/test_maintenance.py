@@ -13,7 +13,18 @@ from skytally.schemas import HOUR_COLUMNS, LANDED_FLIGHT
 from skytally.sources import hourly_table
 from skytally.sources.tables import landed_between, read_table
 from skytally.sources.topics import TopicArchive
-from tests.support import MIDNIGHT, data_files, envelope, flight, frame, messages, physical_plan, rows_of, write_file
+from tests.support import (
+    MIDNIGHT,
+    data_files,
+    envelope,
+    flight,
+    frame,
+    messages,
+    physical_plan,
+    record_shuffles,
+    rows_of,
+    write_file,
+)
 
 
 def stored(spark, path, *columns):
@@ -46,6 +57,13 @@ class TestCompaction:
         assert stored(spark, tmp_path) == stored(spark, source)
         assert set(self.files_per_hour(tmp_path).values()) == {3}
 
+    def test_rows_go_straight_to_their_files_without_automatic_broadcasts(self, spark, source, tmp_path, monkeypatch):
+        session, shuffles = spark.newSession(), record_shuffles(monkeypatch)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        layout.compact(session, str(source), str(tmp_path))
+        assert stored(spark, tmp_path) == stored(spark, source)
+        assert shuffles[str(tmp_path)] == 1
+
     def test_hours_can_be_compacted_one_range_at_a_time(self, spark, source, tmp_path):
         edges = datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1)
         layout.compact(spark, str(source), str(tmp_path), hours=landed_between(*edges[:2]))
