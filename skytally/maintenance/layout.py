@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import hour_columns
+from skytally.operators.parcels import send_to_tasks
 from skytally.plans.observations import typed_observations
 from skytally.schemas import HOUR_COLUMNS, LANDED_FLIGHT, only
 from skytally.sources.keyed_table import KeyedTable
@@ -14,6 +15,8 @@ from skytally.sources.storage import list_names, materialize_and_measure, same_p
 from skytally.sources.tables import no_rows, overwrite_partitions, overwrite_table, read_if_present
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Rows are dealt to files of that size in runs that are long enough to compress, and short enough to even out.
+_ROWS_PER_RUN = 8_192
 
 
 def write_by_hour(rows: DataFrame, path: str) -> DataFrame:
@@ -96,13 +99,16 @@ def compact(
     plan = plan.where("files > 0")
     # The plan has one row per hour. A shuffled join with it would gather each hour in one task, however large it is.
     tasks = F.broadcast(plan)
-    lot = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
+    run = max(1, _ROWS_PER_RUN * target_file_bytes // TARGET_FILE_BYTES)
+    lot = F.hash("_metadata.file_name") + F.floor(F.col("_metadata.row_index") / run)
     landed = spark.read.schema(LANDED_FLIGHT).parquet(source).withColumn("lot", lot).join(tasks, hour)
     merged = read_if_present(spark, merged_rows_path(target), LANDED_FLIGHT)
     landed_since = landed.join(merged, [*hour, "id", "time"], "left_semi").select(merged.columns)
-    rows = landed.unionByName(merged.subtract(landed_since).withColumn("lot", F.hash("id", "time")).join(tasks, hour))
-    dealt = rows.repartitionById(total["files"], (F.col("first_task") + F.pmod("lot", "files")).cast("int"))
-    overwrite_partitions(dealt.select(*LANDED_FLIGHT.names), target, hour, gather=False)
+    kept = merged.subtract(landed_since).withColumn("lot", F.hash("id", "time")).join(tasks, hour)
+    task = (F.col("first_task") + F.pmod("lot", "files")).cast("int")
+    # Merged rows leave their own shuffle in any order, and have to be brought into runs.
+    rows = landed.unionByName(kept.sortWithinPartitions(task)).select(*LANDED_FLIGHT.names, task.alias("task"))
+    overwrite_partitions(send_to_tasks(rows, total["files"]), target, hour, gather=False)
     done.upsert(plan, done.next_version())
 
 

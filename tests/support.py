@@ -124,6 +124,14 @@ def record_shuffles(monkeypatch) -> dict[str, int]:
     return shuffles
 
 
+def shuffled_bytes(result: DataFrame) -> list[int]:
+    """Run a query, and give the bytes that each task reads from its last shuffle."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    last_shuffle = execution.executedPlan().executedPlan().plan().collectLeaves().head()
+    return list(last_shuffle.mapStats().get().bytesByPartitionId())
+
+
 def _in_utc(value):
     return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, HOUR
 from skytally.maintenance import layout, merges
@@ -23,6 +24,7 @@ from tests.support import (
     physical_plan,
     record_shuffles,
     rows_of,
+    shuffled_bytes,
     write_file,
 )
 
@@ -64,6 +66,34 @@ class TestCompaction:
         assert stored(spark, tmp_path) == stored(spark, source)
         assert shuffles[str(tmp_path)] == 1
 
+    @pytest.mark.parametrize("new_files", [1, 2])
+    def test_a_task_reads_about_its_share_of_the_stored_bytes(self, spark, tmp_path, monkeypatch, new_files):
+        def measured(rows, *arguments, **options):
+            read.extend(shuffled_bytes(rows))
+            write(rows, *arguments, **options)
+
+        read, write, landed = [], layout.overwrite_partitions, tmp_path / "landed"
+        monkeypatch.setattr(layout, "overwrite_partitions", measured)
+        rows = spark.range(300_000, numPartitions=3).toDF("n").join(F.broadcast(frame(spark, "flights", [flight()])))
+        north, east = (F.round(F.rand(seed) * 90, 4).cast("string") for seed in (10, 20))
+        polls = {"id": F.hex(F.col("n") % 500), "time": F.expr("int(n / 500)"), "latitude": north, "longitude": east}
+        layout.write_by_hour(rows.withColumns(polls).drop("n"), str(landed))
+        share = sum((landed / file).stat().st_size for file in data_files(landed)) // new_files + 1
+        layout.compact(spark, str(landed), f"{tmp_path}/compacted", target_file_bytes=share)
+        before, after = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("landed", "compacted"))
+        assert after.count() == 300_000 and before.exceptAll(after).isEmpty()
+        assert len(read) == new_files and max(read) < 1.5 * share
+
+    def test_odd_texts_and_empty_rows_keep_their_bytes(self, spark, tmp_path):
+        # The texts are made up for the test, and the callsign is deliberately not valid UTF-8.
+        rows = [flight(text, on_ground=text) for text in ("", " ", "N/A", "a\0b", "é✈\U0001f6eb")]
+        flights = frame(spark, "flights", (rows + [flight(None, None, on_ground=None)]) * 2)
+        flights = flights.withColumn("callsign", F.concat("id", F.lit(b"\xff\xc3").cast("string")))
+        layout.write_by_hour(flights, f"{tmp_path}/landed")
+        layout.compact(spark, f"{tmp_path}/landed", f"{tmp_path}/compacted")
+        exact = [F.hex(name) for name in LANDED_FLIGHT.names]
+        assert stored(spark, tmp_path / "compacted", *exact) == rows_of(flights, *exact)
+
     def test_hours_can_be_compacted_one_range_at_a_time(self, spark, source, tmp_path):
         edges = datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1)
         layout.compact(spark, str(source), str(tmp_path), hours=landed_between(*edges[:2]))
