Shuffle distinct_observations in flight order

Symptom: distinct_observations shuffled over four times the size of its input.
Evidence: On 62 MB of flights it wrote and read 264 MB. The partial aggregation removed only 3% of the rows, and hashing on all 18 fields scattered each flight's reports, so their shared texts hardly compressed.
Fix: Shuffle the rows sorted and by flight and day, with their texts joined into one line to keep the sort small. A scan of ids and times finds crowded days, whose rows are still grouped as before. Nothing is broadcast and the results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 692 -> 628 s, shuffle 2.69 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.69 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 2884 -> 2353 s, shuffle 15.43 -> 4.75 GB, spill 5.76 -> 0.00 GB, read 3.78 -> 7.99 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 885 -> 470 MB; with hot keys, at 1 GB of input CPU 636 -> 694 s, shuffle 2.71 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.69 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
 from skytally.functions.values import MISSING_MARKERS, is_airborne, to_double, to_integer, to_number
+from skytally.operators.copies import count_copies
 from skytally.operators.ranking import ascending, first_per_group, least_row
 from skytally.operators.sequences import with_previous
 from skytally.schemas import FLIGHT_FIELDS
@@ -41,7 +42,7 @@ def typed_observations(flights: DataFrame) -> DataFrame:
 
 def distinct_observations(flights: DataFrame) -> DataFrame:
     """Each different observation once, with its number of `copies` in any landing hour."""
-    return without_markers(flights).groupBy(*FLIGHT_FIELDS).agg(F.count("*").alias("copies"))
+    return count_copies(without_markers(flights).select(*FLIGHT_FIELDS), ["id"])
 
 
 def timed_observations(flights: DataFrame, *required: str) -> DataFrame:
