Shuffle the points of resampled_tracks once

Symptom: resampled_tracks shuffled about three times the size of its input.
Evidence: On 62 MB of flights it wrote 169 MB and read 222 MB. Settling repeated reports (53 MB), linking neighbours (67 MB) and finding each day's ends (43 MB) each had a shuffle of their own.
Fix: Let one shuffle by flight and day serve all three. track_points can settle repeats in that layout, after reducing crowded days, and with_previous takes the ends from the window that makes the links. Nothing is broadcast and the results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 482 s, shuffle 1.77 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.36 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 336 -> 42 MB; at 6 GB of input CPU 1886 -> 1446 s, shuffle 12.69 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.19 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 470 -> 134 MB; with hot keys, at 1 GB of input CPU 543 -> 496 s, shuffle 1.77 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.36 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 336 -> 42 MB.

@@ -36,24 +36,19 @@ def with_previous(
     values = [name for name in rows.columns if name not in keys]
     levels = {f"_slice{depth}": cut for depth, cut in enumerate(slices or [slice_of(order[0])])}
     groups = [*keys, *levels]
-    sliced, row = rows.withColumns(levels), F.struct(*values)
-    previous = F.lag(row).over(Window.partitionBy(*groups).orderBy(*order))
-    linked = [sliced.select(*keys, *values, previous.alias("previous"))]
+    ends, linked = rows.withColumns(levels | {"_unlinked": F.lit(True)}), []
 
     # Each level up knows a slice only by its two ends, and links its head to the tail of the slice before.
-    position = f"({', '.join(f'head.{name}' for name in order)})"
-    head = F.struct(*(F.expr(f"min_by(head.{name}, {position}) AS {name}") for name in values))
-    tail = F.struct(*(F.expr(f"max_by(tail.{name}, {position}) AS {name}") for name in values))
-    ends = sliced.select(*groups, row.alias("head"), row.alias("tail"))
-    for _ in levels:
-        ends = ends.groupBy(*groups).agg(head.alias("head"), tail.alias("tail"))
-        *groups, level = groups
-        previous = F.lag("tail").over(Window.partitionBy(*groups).orderBy(level))
-        linked.append(ends.select(*keys, "head.*", previous.alias("previous")))
-
-    # A row that opens its slice gets its predecessor from the level above.
-    settled = [part.where(F.col("previous").isNotNull()) for part in linked[:-1]]
-    return reduce(DataFrame.unionByName, [*settled, linked[-1]])
+    # The links and the ends come from the same window, so that they share its shuffle.
+    for depth in reversed(range(len(keys), len(groups) + 1)):
+        window = Window.partitionBy(*groups[:depth]).orderBy(*groups[depth:], *order)
+        first, last = (step(F.lit(False), 1, True).over(window) for step in (F.lag, F.lead))
+        before = F.struct(*(F.lag(name).over(window).alias(name) for name in values))
+        ends = ends.withColumns({"_first": first, "_last": last, "_before": before})
+        settled = ends.where("_unlinked AND NOT _first" if depth > len(keys) else "_unlinked")
+        linked.append(settled.select(*keys, *values, F.when(~F.col("_first"), F.col("_before")).alias("previous")))
+        ends = ends.where("_first OR _last").select(*groups, *values, F.col("_first").alias("_unlinked"))
+    return reduce(DataFrame.unionByName, linked)
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], value: str, name: str, order: str = "time") -> DataFrame:

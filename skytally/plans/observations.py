@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import on_globe
 from skytally.functions.values import MISSING_MARKERS, is_airborne, to_double, to_integer, to_number
 from skytally.operators.copies import count_copies
+from skytally.operators.days import gather_days, split_off_crowded_days
 from skytally.operators.ranking import ascending, first_per_group, least_row
 from skytally.operators.sequences import with_previous
 from skytally.schemas import FLIGHT_FIELDS
@@ -96,10 +97,23 @@ def located(observations: DataFrame) -> DataFrame:
     return observations.withColumns(numbers).where(on_globe())
 
 
-def track_points(flights: DataFrame) -> DataFrame:
-    """One valid position per flight and time. Of several, the southernmost and then westernmost is taken."""
+def track_points(flights: DataFrame, by_day: bool = False) -> DataFrame:
+    """One valid position per flight and time. Of several, the southernmost and then westernmost is taken.
+
+    With `by_day`, the points get a `day_number` and lie in order by flight and day, so a pass over each day needs no
+    shuffle or sort of its own.
+    """
+    reports = timed_observations(flights).select("id", "time", "latitude", "longitude")
+    if not by_day:
+        return _one_position(located(reports), "id", "time")
+    usual, crowded = map(located, split_off_crowded_days(reports, ["id"]))
+    positions = usual.unionByName(_one_position(crowded, "id", "time"))
+    return _one_position(gather_days(positions, ["id"]), "id", "day_number", "time")
+
+
+def _one_position(positions: DataFrame, *keys: str) -> DataFrame:
     position = F.min(F.struct("latitude", "longitude")).alias("position")
-    return located(timed_observations(flights)).groupBy("id", "time").agg(position).select("id", "time", "position.*")
+    return positions.groupBy(*keys).agg(position).select(*keys, "position.*")
 
 
 def ground_states(observations: DataFrame) -> DataFrame:

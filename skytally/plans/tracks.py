@@ -90,7 +90,7 @@ def resampled_tracks(flights: DataFrame, step_seconds: int = 60, max_gap_seconds
     eastward = wrap_longitude(F.col("longitude") - F.col("previous.longitude"))
     longitude = wrap_longitude(F.col("previous.longitude") + progress * eastward)
     return (
-        with_previous(track_points(flights), ["id"])
+        with_previous(track_points(flights, by_day=True), ["id"], slices=[F.col("day_number")])
         .withColumn("tick", F.explode(ticks))
         .select(
             "id",

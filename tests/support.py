@@ -132,6 +132,23 @@ def shuffled_bytes(result: DataFrame) -> list[int]:
     return list(last_shuffle.mapStats().get().bytesByPartitionId())
 
 
+def shuffled_rows(result: DataFrame) -> tuple[int, int]:
+    """Run a query, and give the rows that all its shuffles write and the rows that are read from them."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    shuffles, nodes = {}, [execution.executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            shuffles[node.shuffle().id()] = node.shuffle().metrics()
+        if node.nodeName().endswith("QueryStage"):
+            leaves = node.plan().collectLeaves()
+            nodes += [leaves.apply(place) for place in range(leaves.size())]
+    counters = ("shuffleRecordsWritten", "recordsRead")
+    written, read = (sum(metrics.apply(name).value() for metrics in shuffles.values()) for name in counters)
+    return written, read
+
+
 def _in_utc(value):
     return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
 
