Number daily stays instead of points in zone_visits

Symptom: zone_visits shuffled more than its whole input to return about one row per flight.
Evidence: On 62 MB of flights it wrote 100 MB and read 140 MB. Every point was shuffled to settle repeats (53 MB) and again to number the visits (40 MB), and that second shuffle was read twice.
Fix: Shuffle the labelled points once, by flight and day, and reduce them there to each day's stays. Only those stays move on to be joined across days and numbered. No broadcast is added and the results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 605 -> 546 s, shuffle 1.08 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.36 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 308 -> 101 MB; at 6 GB of input CPU 2103 -> 1628 s, shuffle 6.99 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.19 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 411 -> 103 MB; with hot keys, at 1 GB of input CPU 561 -> 569 s, shuffle 1.08 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.36 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 308 -> 101 MB.

@@ -4,7 +4,7 @@ The landed `flights` table has one row per flight and poll, as text, with marker
 These functions settle what a flight's state, its track and its takeoffs are, so that all analyses agree on them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,9 +81,9 @@ def observed_spans(flights: DataFrame, *fields: str) -> DataFrame:
     return spans.withColumn("span_seconds", F.col("last_time") - F.col("first_time"))
 
 
-def time_bounds() -> list[Column]:
-    """The aggregates `first_time` and `last_time`."""
-    return [F.min("time").alias("first_time"), F.max("time").alias("last_time")]
+def time_bounds(until: str = "time") -> list[Column]:
+    """The aggregates `first_time` and `last_time`, of rows that each last from `time` to `until`."""
+    return [F.min("time").alias("first_time"), F.max(until).alias("last_time")]
 
 
 def last_known(code: str) -> Column:
@@ -97,22 +97,25 @@ def located(observations: DataFrame) -> DataFrame:
     return observations.withColumns(numbers).where(on_globe())
 
 
-def track_points(flights: DataFrame, by_day: bool = False) -> DataFrame:
+def track_points(
+    flights: DataFrame, by_day: bool = False, label: Callable[[DataFrame], DataFrame] = lambda positions: positions
+) -> DataFrame:
     """One valid position per flight and time. Of several, the southernmost and then westernmost is taken.
 
     With `by_day`, the points get a `day_number` and lie in order by flight and day, so a pass over each day needs no
-    shuffle or sort of its own.
+    shuffle or sort of its own. `label` adds columns that follow from the position, without disturbing that order.
     """
     reports = timed_observations(flights).select("id", "time", "latitude", "longitude")
     if not by_day:
-        return _one_position(located(reports), "id", "time")
+        return label(_one_position(located(reports), "id", "time"))
     usual, crowded = map(located, split_off_crowded_days(reports, ["id"]))
-    positions = usual.unionByName(_one_position(crowded, "id", "time"))
+    positions = label(usual.unionByName(_one_position(crowded, "id", "time")))
     return _one_position(gather_days(positions, ["id"]), "id", "day_number", "time")
 
 
 def _one_position(positions: DataFrame, *keys: str) -> DataFrame:
-    position = F.min(F.struct("latitude", "longitude")).alias("position")
+    labels = positions.drop(*keys, "latitude", "longitude").columns
+    position = F.min(F.struct("latitude", "longitude", *labels)).alias("position")
     return positions.groupBy(*keys).agg(position).select(*keys, "position.*")
 
 

@@ -1,11 +1,12 @@
 """What happened along each flight's track."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, ceil_to
 from skytally.functions.geo import cell_edge, distance_km, on_globe, wrap_longitude
 from skytally.functions.values import is_airborne, to_integer, to_number
+from skytally.operators.days import gather_days
 from skytally.operators.nearest import with_nearest_site
 from skytally.operators.sequences import with_previous, with_run_numbers
 from skytally.operators.simplify import simplify
@@ -120,11 +121,32 @@ def zone_visits(flights: DataFrame, continents: Continents) -> DataFrame:
     def stays(previous: Column, current: Column) -> Column:
         return previous["continent"].eqNullSafe(current["continent"])
 
-    points = continents.label(track_points(flights)).select("id", "time", "continent")
+    points = track_points(flights, by_day=True, label=continents.label)
+    # Numbering reads its input twice, so it gets a shuffle of each day's stays and not one of the points.
+    daily_stays = gather_days(_daily_stays(points), ["id"]).drop("day_number")
     return (
-        with_run_numbers(points, ["id"], stays)
+        with_run_numbers(daily_stays, ["id"], stays)
         .groupBy("id", F.col("run").cast("int").alias("visit"), "continent")
-        .agg(*time_bounds(), F.count("*").alias("points"))
+        .agg(*time_bounds(until="last_time"), F.sum("points").alias("points"))
+    )
+
+
+def _daily_stays(points: DataFrame) -> DataFrame:
+    """The stays in continents, cut at midnight: each with its first `time`, its `last_time` and its `points`."""
+    in_day = Window.partitionBy("id", "day_number").orderBy("time")
+    last_points = points.select(
+        "*",
+        F.row_number().over(in_day).alias("place"),
+        F.first("time").over(in_day).alias("day_start"),
+        F.lead("time").over(in_day).alias("next_time"),
+        F.lead("continent").over(in_day).alias("next_continent"),
+    ).where("next_time IS NULL OR next_continent IS DISTINCT FROM continent")
+    return last_points.select(
+        "id",
+        "continent",
+        F.col("time").alias("last_time"),
+        (F.col("place") - F.lag("place", 1, 0).over(in_day)).alias("points"),
+        F.coalesce(F.lag("next_time").over(in_day), "day_start").alias("time"),
     )
 
 

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY
+from skytally.plans.dimensions import Continents
 from skytally.plans.observations import track_points
-from skytally.plans.tracks import resampled_tracks
+from skytally.plans.tracks import resampled_tracks, zone_visits
 from skytally.sources.tables import read_table
-from tests.support import flight, frame, rows_of, shuffled_rows
+from tests.support import flight, frame, rows_of, shuffled_rows, zones
 
 
 @pytest.fixture
@@ -49,3 +50,25 @@ def test_a_crowded_day_is_reduced_before_it_is_gathered(spark):
     points = track_points(reports, by_day=True)
     assert rows_of(points.where("id = 'hot'"), "time", "latitude") == [(time, -3) for time in range(10)]
     assert 8 * DAY < shuffled_rows(points)[0] < 8 * DAY + 1_000
+
+
+def test_zone_visits_shuffle_the_points_once_and_then_only_their_stays(spark, sample_dir, flights):
+    visits = zone_visits(flights, Continents(read_table(spark, sample_dir, "zones")))
+    written, read = shuffled_rows(visits)
+    assert 0 < written <= read < 1.5 * flights.count()
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_visit_lasts_across_days_and_passes_over_repeats_and_unusable_rows(spark, copies):
+    boxes = zones(("west", None, 10, -20, -10, -1), ("east", None, 10, 1, -10, 20))
+    path = {-5: -9, 5: -8, 10: 50, DAY - 1: 60, DAY: 70, DAY + 1: 5, 9 * DAY: 6, 9 * DAY + 1: -5, 9 * DAY + 2: 5}
+    rows = [at("f", time, longitude) for time, longitude in path.items()] + [at("g", time, 50) for time in range(50)]
+    rows += [at("f", 5, -8), at("f", 5, 8), at("f", 10, 5, latitude=1), *UNUSABLE]
+    assert rows_of(zone_visits(frame(spark, "flights", rows * copies), Continents(frame(spark, "zones", boxes)))) == [
+        ("f", 1, "west", -5, 5, 2),
+        ("f", 2, None, 10, DAY, 3),
+        ("f", 3, "east", DAY + 1, 9 * DAY, 2),
+        ("f", 4, "west", 9 * DAY + 1, 9 * DAY + 1, 1),
+        ("f", 5, "east", 9 * DAY + 2, 9 * DAY + 2, 1),
+        ("g", 1, None, 0, 49, 50),
+    ]
